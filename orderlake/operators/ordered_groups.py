@@ -94,6 +94,7 @@ class OrderedGroups:
     sliced: DataFrame
     key: Sequence[str]
     order: Sequence[str]
+    oversized: Column | None
 
     @classmethod
     def of(
@@ -105,7 +106,10 @@ class OrderedGroups:
         something that is cheap to scan.
         """
         cuts = cut_points(rows if like is None else like, key, order)
-        return cls(rows.withColumn(SLICE, _slice_number(rows, key, order, cuts)) if cuts else rows, key, order)
+        if not cuts:
+            return cls(rows, key, order, None)
+        oversized = key_hash(key).isin(*cuts)
+        return cls(_with_slice_number(rows, key, order, cuts, oversized), key, order, oversized)
 
     @property
     def rows(self) -> DataFrame:
@@ -116,7 +120,7 @@ class OrderedGroups:
 
     def with_columns(self, **measures: Measure) -> OrderedGroups:
         """Add one new column per measure."""
-        is_cut = SLICE in self.sliced.columns
+        is_cut = self.oversized is not None
         window = Window.partitionBy(*self.key, *([SLICE] if is_cut else [])).orderBy(*self.order)
         rows = self.sliced.withColumns({name: m.over(m.value, window) for name, m in measures.items()})
         if is_cut:
@@ -132,7 +136,7 @@ class OrderedGroups:
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
         order = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         summaries = (
-            self.sliced.where(F.col(SLICE).isNotNull())
+            self.sliced.where(self.oversized)
             .groupBy(*self.key, SLICE)
             .agg(*[m.summarize(m.value, order).alias(name) for name, m in measures.items()])
         )
@@ -141,19 +145,20 @@ class OrderedGroups:
         return summaries.select(*self.key, SLICE, carried.alias("_carried"))
 
 
-def _slice_number(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], cuts: dict[int, list[tuple]]
-) -> Column:
-    """How many cut points lie at or before the row, by binary search; null in groups that aren't cut."""
+def _with_slice_number(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], cuts: dict[int, list[tuple]], oversized: Column
+) -> DataFrame:
+    """Add how many cut points lie at or before each row, or null in groups that are not cut."""
     point_type = columns(columns(_group=BIGINT), rows.select(*order).schema)
     points = [dict(zip(point_type.names, (group, *cut))) for group in sorted(cuts) for cut in cuts[group]]
     # One JSON literal is folded to a constant, and is far cheaper to build than thousands of columns.
     ascending = F.from_json(F.lit(json.dumps(points, default=str)), ArrayType(point_type))
-    point = F.struct(key_hash(key).alias("_group"), *order)
-    steps = [1 << power for power in reversed(range(len(points).bit_length()))]
-    passed = F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda count, step: F.when(F.get(ascending, count + step - 1) <= point, count + step).otherwise(count),
-    )
-    return F.when(key_hash(key).isin(*cuts), passed)
+    point, passed = F.struct(key_hash(key).alias("_group"), *order), F.col(SLICE)
+
+    # A binary search with one projection per step, which Spark compiles. It would interpret a lambda.
+    rows = rows.withColumns({SLICE: F.when(oversized, 0), "_point": F.when(oversized, point)})
+    for power in reversed(range(len(points).bit_length())):
+        further = passed + 2**power
+        reaches = F.get(ascending, further - 1) <= F.col("_point")
+        rows = rows.withColumn(SLICE, F.when(reaches, further).otherwise(passed))
+    return rows.drop("_point")

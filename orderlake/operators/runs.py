@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.support.scratch import materialize
+
 # The source recorded for runs that name none.
 DEFAULT_SOURCE_SYSTEM = "python_generator"
 
@@ -19,3 +21,8 @@ def with_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
 def with_listed_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Like `with_run`, but without the rows of runs that `runs` does not list."""
     return rows.join(runs, "run_id").withColumn("source_system", source_or_default())
+
+
+def including_unlisted(runs: DataFrame, feed: DataFrame) -> DataFrame:
+    """`runs`, plus a row without start time or source for each run that only the feed knows."""
+    return materialize(runs.join(feed.select("run_id").distinct(), "run_id", "full"), "runs")

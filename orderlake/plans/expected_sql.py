@@ -28,7 +28,7 @@ GROUP BY order_date
 """
 
 MEDALLION_REPEATED_RUNS = f"""
-WITH {QUALITY}
+WITH order_feed AS (SELECT * FROM order_feed SEMI JOIN load_runs USING (run_id)), {QUALITY}
 SELECT 'bronze' AS layer, {month()} AS month, count(*) AS stored_rows, count(order_id) AS order_count
 FROM feed GROUP BY 2
 UNION ALL SELECT 'silver', month, count(*), count(order_id) FROM silver GROUP BY 2

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.joins import join_nulls_equal
 from orderlake.operators.revenue import daily_revenue
-from orderlake.plans.silver import versions_loaded_now
+from orderlake.plans.silver import as_versions
 from orderlake.schemas import BIGINT, BOOLEAN, columns
 from orderlake.support.scratch import cached
 from orderlake.warehouse.layers import DAILY_REVENUE
@@ -34,7 +34,7 @@ def merge_and_refresh(feed: DataFrame, silver: Table, gold: Table) -> int:
     the replaced rows are superseded, a repeated job could no longer tell which days they were on.
     """
     refresh_no = _next_refresh_no(gold)
-    with cached(silver.current(versions_loaded_now(feed))) as arrivals:
+    with cached(silver.current(as_versions(feed))) as arrivals:
         stored = silver.read().where(silver.in_partitions(silver.partitions_of(arrivals)))
         key = silver.spec.key
         replaced = join_nulls_equal(silver.current(stored), arrivals.select(*key), key, "left_semi")

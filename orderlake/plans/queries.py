@@ -59,7 +59,7 @@ def bad_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     bad_runs, _ = together(
         spark,
         lambda: silver.poor_runs(feed),
-        lambda: warehouse.table(SILVER).upsert(silver.versions_loaded_now(feed)),
+        lambda: warehouse.table(SILVER).upsert(silver.as_versions(feed)),
     )
     return silver.roll_back(bad_runs, feed, warehouse)
 

@@ -2,14 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.cleaning import accepted_rows
-from orderlake.operators.joins import join_nulls_equal
+from orderlake.operators.joins import lookup
 from orderlake.plans.medallion import silver_rows
 from orderlake.quality.run_report import run_counters
 from orderlake.schemas import BIGINT, DOUBLE, STRING, columns
+from orderlake.support.literals import column_of
 from orderlake.support.scratch import materialize
 from orderlake.warehouse.catalog import Warehouse
 from orderlake.warehouse.layers import SILVER
@@ -17,6 +18,7 @@ from orderlake.warehouse.tables import Table, TableSpec
 
 log = logging.getLogger(__name__)
 
+WITHDRAWN_RUNS = TableSpec("silver_withdrawn_runs", columns(run_id=BIGINT), key=("run_id",))
 ROLLBACK_LOG = TableSpec(
     "silver_rollback_log",
     columns(
@@ -49,9 +51,10 @@ def merge_runs(feed: DataFrame, runs: DataFrame, silver: Table) -> None:
         silver.append_missing(silver_rows(feed.where(in_range), runs), in_range)
 
 
-def versions_loaded_now(feed: DataFrame) -> DataFrame:
-    """The feed's accepted rows as silver versions, for when the clocks of its runs are not at hand."""
-    stamps = {"row_seq": F.col("ingest_seq"), "loaded_at": F.current_timestamp()}
+def as_versions(feed: DataFrame) -> DataFrame:
+    """The accepted rows as silver versions. Rows of bronze keep their load time; others are stamped now."""
+    loaded_at = F.col("loaded_at") if "loaded_at" in feed.columns else F.current_timestamp()
+    stamps = {"row_seq": F.col("ingest_seq"), "loaded_at": loaded_at}
     return accepted_rows(feed).withColumns(stamps).select(*SILVER.schema.names)
 
 
@@ -61,51 +64,61 @@ def poor_runs(feed: DataFrame, min_accepted_percent: int = 30) -> list[int]:
     return sorted(run_id for (run_id,) in run_counters(feed).where(poor).select("run_id").collect())
 
 
-def roll_back(bad_runs: list[int], feed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Make silver what it would be had `bad_runs` never loaded, and return the log of rollbacks.
+def roll_back(runs: list[int], feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Make silver what it would be had `runs` never loaded, and return the log of rollbacks.
 
-    Compaction may have removed the versions that those runs replaced, so they are rebuilt from the raw
-    `feed`, which is only read. The log has a row for each key that a bad run held: 'restored' with the
-    row that holds it now, or 'removed'. Only months with rows of bad runs are rewritten.
+    Compaction may have removed the versions that those runs replaced, so they are rebuilt from `feed`, the
+    raw rows of all loaded runs, which is only read. Imported versions cannot be rebuilt that way, so after
+    a compaction import the history again first. The log has a row for each key that a withdrawn run held:
+    'restored' with the row that holds it now, or 'removed'. Months without such runs are not rewritten.
     """
     silver, rollbacks = warehouse.table(SILVER), warehouse.table(ROLLBACK_LOG)
-    is_bad = F.col("run_id").isNotNull() & F.col("run_id").isin(bad_runs)
-    months = silver.partitions_of(silver.read().where(is_bad))
+    withdrawn = _withdraw(runs, warehouse.table(WITHDRAWN_RUNS))
+    is_withdrawn = F.col("run_id").isNotNull() & F.col("run_id").isin(withdrawn)
+    months = silver.partitions_of(silver.read().where(is_withdrawn))
     if not months:
         return rollbacks.read()
 
     stored = silver.read().where(silver.in_partitions(months))
-    rebuilt = versions_loaded_now(feed.where(~is_bad))
-    bad_keys = stored.where(is_bad).select(*SILVER.key)
-    version, row = F.struct(*SILVER.version), F.struct(*SILVER.schema.names)
-    holders = materialize(
-        join_nulls_equal(
-            stored.withColumn("is_stored", F.lit(True)).unionByName(rebuilt.withColumn("is_stored", F.lit(False))),
-            bad_keys,
-            SILVER.key,
-            "left_semi",
-        )
-        .groupBy(*SILVER.key)
-        .agg(
-            F.max(F.when(F.col("is_stored"), F.col("run_id"))).alias("run_id"),
-            F.max_by(row, F.when(~is_bad, version)).alias("restored"),
-        )
-        .where(is_bad),
-        "rollback",
-    )
-    has_successor = F.col("restored").isNotNull()
-
-    # The log is written first: once silver is rewritten, nothing shows what was withdrawn.
-    entries = holders.select(
+    successions = materialize(_successions(stored, feed, is_withdrawn), "rollback")
+    has_successor = F.col("successor").isNotNull()
+    entries = successions.select(
         *SILVER.key,
         F.col("run_id").alias("bad_run_id"),
         F.when(has_successor, "restored").otherwise("removed").alias("action"),
-        F.col("restored.run_id").alias("restored_run_id"),
-        F.col("restored.row_seq").alias("restored_seq"),
-        "restored.amount",
+        F.col("successor.run_id").alias("restored_run_id"),
+        F.col("successor.row_seq").alias("restored_seq"),
+        "successor.amount",
     )
-    rollbacks.append_missing(entries, F.col("bad_run_id").isin(bad_runs))
-    remaining = stored.where(~is_bad).unionByName(holders.where(has_successor).select("restored.*"))
-    silver.rewrite(silver.current(remaining), months)
-    log.info("rolled back runs %s in %d months", bad_runs, len(months))
+    # The log is written first: once silver is rewritten, nothing shows what was withdrawn.
+    rollbacks.append_missing(entries, F.col("bad_run_id").isin(withdrawn))
+    rebuilt = successions.where(~F.col("successor.is_stored")).select("successor.*").drop("is_stored")
+    silver.rewrite(stored.where(~is_withdrawn).unionByName(rebuilt), months)
+    log.info("rolled back runs %s in %d months", runs, len(months))
     return rollbacks.read()
+
+
+def _withdraw(runs: list[int], register: Table) -> list[int]:
+    """Record the runs as withdrawn, so that no later rollback restores them, and list all that are."""
+    known = {run_id for (run_id,) in register.read().collect()}
+    if new := set(runs) - known:
+        register.append(column_of(register.spark, "run_id", new))
+    return sorted(known | new)
+
+
+def _successions(stored: DataFrame, feed: DataFrame, is_withdrawn: Column) -> DataFrame:
+    """For each key that a withdrawn run holds, that `run_id` and the best other version as `successor`."""
+    orders = materialize(stored.where(is_withdrawn).select("order_id").distinct(), "withdrawn-orders")
+    held = lookup(stored, orders, ["order_id"], "left_semi")
+    rebuilt = as_versions(lookup(feed.where(~is_withdrawn), orders, ["order_id"], "left_semi"))
+    precedence = F.when(~is_withdrawn, F.struct("run_id", "is_stored", "loaded_at", "row_seq"))
+    return (
+        held.withColumn("is_stored", F.lit(True))
+        .unionByName(rebuilt.withColumn("is_stored", F.lit(False)))
+        .groupBy(*SILVER.key)
+        .agg(
+            F.max(F.when(F.col("is_stored"), F.col("run_id"))).alias("run_id"),
+            F.max_by(F.struct(*SILVER.schema.names, "is_stored"), precedence).alias("successor"),
+        )
+        .where(is_withdrawn)
+    )

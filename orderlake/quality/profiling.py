@@ -9,6 +9,7 @@ from orderlake.functions.money import round_to_cents
 from orderlake.functions.orders import KNOWN_STATUSES, known_amount, status_is
 from orderlake.operators.runs import with_run
 from orderlake.schemas import DATE, DOUBLE, LOAD_RUNS, ORDER_FEED, STRING, require_schema
+from orderlake.support.literals import column_of
 
 
 def profile(rows: DataFrame) -> DataFrame:
@@ -24,9 +25,7 @@ def profile(rows: DataFrame) -> DataFrame:
         column_name.alias("column_name"), F.count("*").alias("_rows")
     )
     # A count of zero for every column keeps it in the profile of an empty table.
-    zeros = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(names)).alias("column_name"), F.lit(0).alias("_rows")
-    )
+    zeros = column_of(rows.sparkSession, "column_name", names).withColumn("_rows", F.lit(0))
     counts = counts.unionByName(zeros, allowMissingColumns=True)
     measure = F.coalesce(*[_measure(field).cast("double") for field in rows.schema])
     return counts.groupBy("column_name").agg(

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators.runs import including_unlisted
 from orderlake.plans import medallion
 from orderlake.reports import customers, revenue, saved
 from orderlake.sources.datasets import read_table, read_tables
@@ -14,9 +15,10 @@ from orderlake.warehouse.layers import BRONZE, GOLD, QUALITY, SILVER, current_ro
 
 
 def saved_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a warehouse, deliver the standard reports, and list how many rows each returned and counted."""
+    """Load the whole feed, deliver the standard reports, and list how many rows each returned and counted."""
+    feed, runs = read_tables(spark, data_dir, "order_feed", "load_runs")
     warehouse = scratch_warehouse(spark)
-    medallion.load_runs(*read_tables(spark, data_dir, "order_feed", "load_runs"), warehouse)
+    medallion.load_runs(feed, including_unlisted(runs, feed), warehouse)
     delivered = saved.deliver(saved.run_reports(warehouse), scratch_folder(spark, "reports"))
     summaries = [
         rows.agg(

@@ -47,18 +47,18 @@ def read_order_files(spark: SparkSession, folder: str, file_format: str) -> Data
     does not fit the schema or lacks its run or its place in the arrival order.
     """
     options = {**_options(file_format), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misfit"}
+    schema, file = columns(ORDER_FEED, misfit=STRING), F.col("_metadata.file_path").alias("file")
     if file_format == "csv":
-        # Spark reads both an empty field and this token as null. By default the token is '' itself.
-        options["nullValue"] = uuid.uuid4().hex
-    records = spark.read.load(folder, file_format, columns(ORDER_FEED, misfit=STRING), **options)
+        # Spark reads both an empty field and `nullValue` as null, and by default that is '' itself.
+        records = spark.read.load(folder, "csv", schema, nullValue=uuid.uuid4().hex, **options).select("*", file)
+        text = F.to_csv(F.struct(*ORDER_FEED.names), options)
+    else:
+        lines, text = spark.read.text(folder).where(F.trim("value") != ""), F.col("value")
+        parsed = lines.select(text, file, F.from_json(text, schema, options).alias("record"))
+        records = parsed.select("record.*", "file", text)
     unplaced = F.col("ingest_seq").isNull() | F.col("run_id").isNull()
-    return records.withColumns(
-        {
-            "amount": known_amount(),
-            "misfit": F.coalesce("misfit", F.when(unplaced, F.to_json(F.struct(*ORDER_FEED.names)))),
-            "file": F.col("_metadata.file_path"),
-        }
-    )
+    checked = records.withColumns({"amount": known_amount(), "misfit": F.coalesce("misfit", F.when(unplaced, text))})
+    return checked.select(*schema.names, "file")
 
 
 def ingest_order_files(folders: Mapping[str, str], warehouse: Warehouse) -> Table:

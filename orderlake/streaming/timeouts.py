@@ -10,6 +10,7 @@ from orderlake.operators.joins import join_nulls_equal, lookup
 from orderlake.schemas import BIGINT, BOOLEAN, DATE, TIMESTAMP, columns
 from orderlake.sources.topics import SHOP_ORDER_KEY, readable
 from orderlake.streaming.runner import TRIGGER_NO, StreamTarget, Trigger, appended_table, updated_table
+from orderlake.support.literals import column_of
 from orderlake.support.parallel import together
 from orderlake.support.scratch import cached
 
@@ -54,7 +55,7 @@ def track_overdue_orders(messages: DataFrame, target: StreamTarget, limit: timed
             history = news.union(lookup(stored, reviewed, SHOP_ORDER_KEY, "left_semi")) if trigger.number else news
             raised = alerts.current(join_nulls_equal(trigger.earlier(alerts), reviewed, SHOP_ORDER_KEY, "left_semi"))
             overdue = _overdue(history, now, patience)
-            reading = batch.sparkSession.range(1, numPartitions=1).toDF("clock_id").withColumn("now", F.lit(now))
+            reading = column_of(batch.sparkSession, "now", [now]).withColumn("clock_id", F.lit(0))
             together(
                 batch.sparkSession,
                 lambda: trigger.upsert(alerts, overdue, replacing=raised),

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from orderlake.operators.dedup import latest_per_key
 from orderlake.operators.joins import join_nulls_equal
 from orderlake.support.files import Folder
+from orderlake.support.literals import column_of
 
 DELETED = "deleted"
 STAGED, PUBLISHED = "STAGED", "PUBLISHED"
@@ -112,7 +113,7 @@ class Table:
         staged = rows.select(*self.spec.schema.names, F.lit(True).alias("_is_row"))
         if self.spec.partition_by:
             # A placeholder per partition records that it is to be replaced even if it gets no rows.
-            named = self.spark.range(1).select(F.explode(F.lit(list(partitions))).alias(self.spec.partition_by))
+            named = column_of(self.spark, self.spec.partition_by, partitions)
             staged = staged.unionByName(named.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
         folder = self.rewrites.new_subfolder("rewrite")
         staged.write.parquet((folder / "rows").path)
@@ -165,8 +166,6 @@ class Table:
 
     def _empty_partition(self, value: object) -> None:
         partition = f"PARTITION ({self.spec.partition_by} = :value)"
-        nothing = self.read().drop(self.spec.partition_by).limit(0)
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name} {partition} SELECT * FROM {{rows}}", {"value": value}, rows=nothing
-        )
+        no_rows = f"SELECT {', '.join(['NULL'] * (len(self.spec.schema) - 1))} WHERE false"
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} {no_rows}", {"value": value})
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}", {"value": value})
