@@ -8,24 +8,19 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import parse_iso_date
 from orderlake.functions.orders import known_amount
 from orderlake.operators.dedup import first_per_key, latest_per_key
-from orderlake.operators.ordered_groups import OrderedGroups, previous
+from orderlake.operators.gaps import missing_ranges
 from orderlake.sources.topics import PUBLICATION_ORDER, SHOP_ORDER_KEY, readable
 
 
 def id_gaps(*tables: DataFrame) -> DataFrame:
     """The ranges of order ids, between the least and the greatest, that occur in none of the tables."""
-    ids = reduce(DataFrame.union, [table.select("order_id") for table in tables]).dropna()
-    ascending = OrderedGroups.of(ids.distinct(), [], ["order_id"], like=ids)
-    below, above = F.col("below"), F.col("order_id")
-    return (
-        ascending.with_columns(below=previous(above))
-        .rows.where(below + 1 < above)
-        .select(
-            (below + 1).alias("first_missing"),
-            (above - 1).alias("last_missing"),
-            (above - 1 - below).alias("missing_ids"),
-        )
-    )
+    ids = reduce(DataFrame.union, [table.select("order_id") for table in tables])
+    return missing_ranges(ids, "order_id").withColumnRenamed("missing", "missing_ids")
+
+
+def offset_gaps(messages: DataFrame) -> DataFrame:
+    """The ranges of offsets that the log of each topic partition skips, where messages may be lost."""
+    return missing_ranges(messages, "message_offset", ["partition_id"]).withColumnRenamed("missing", "missing_offsets")
 
 
 def reconcile_stream_with_export(messages: DataFrame, exports: DataFrame) -> DataFrame:

@@ -161,6 +161,13 @@ SELECT order_id + 1 AS first_missing, lead(order_id) OVER (ORDER BY order_id) -
 FROM ids WHERE order_id IS NOT NULL QUALIFY missing_ids > 0
 """
 
+MESSAGE_OFFSET_GAPS = """
+SELECT partition_id, message_offset + 1 AS first_missing,
+       lead(message_offset) OVER (PARTITION BY partition_id ORDER BY message_offset) - 1 AS last_missing,
+       last_missing - first_missing + 1 AS missing_offsets
+FROM order_messages QUALIFY missing_offsets > 0
+"""
+
 STREAM_EXPORT_RECONCILIATION = f"""
 WITH {MESSAGES}, {EXPORTS},
 streamed AS (SELECT order_id, order_date AS day, struct_pack(city, amount, status) AS sent FROM last_messages),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.audit import completeness, gold, order_history, silver
-from orderlake.sources.datasets import read_table, read_tables
+from orderlake.sources.datasets import read_table, read_tables, spread_if_small
 from orderlake.warehouse.catalog import scratch_warehouse
 
 
@@ -64,7 +64,13 @@ def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.id_gaps(*read_tables(spark, data_dir, "order_feed", "silver_history"))
 
 
+def message_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of offsets that the message log skips, where messages may have been lost."""
+    return completeness.offset_gaps(read_table(spark, data_dir, "order_messages"))
+
+
 def stream_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the message log and the newest full export agree on the shop's orders, by day."""
     messages, exports = read_tables(spark, data_dir, "order_messages", "shop_exports")
+    messages = spread_if_small(messages, data_dir, "order_messages")
     return completeness.reconcile_stream_with_export(messages, exports)

@@ -11,6 +11,7 @@ from orderlake.functions.money import exact, exact_sum
 from orderlake.functions.orders import CANCELLED, status_is
 from orderlake.operators.cleaning import accepted_rows
 from orderlake.operators.dedup import latest_per_key
+from orderlake.operators.joins import lookup
 from orderlake.operators.ordered_groups import OrderedGroups, previous
 from orderlake.warehouse.layers import SILVER, current_rows, latest_rows
 
@@ -24,8 +25,7 @@ def replay_by_month(feed: DataFrame, runs: DataFrame) -> DataFrame:
     run_months = runs.select("run_id", month_label(utc_date(F.col("started_at"))).alias("run_month"))
     in_turn = Window.partitionBy(*SILVER.key).orderBy("run_month", "run_id")
     effects = (
-        accepted_rows(feed)
-        .join(run_months, "run_id")
+        lookup(accepted_rows(feed), run_months, ["run_id"], "inner", like=feed)
         .withColumn("held", F.max_by("amount", "run_id").over(in_turn.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("held_before", F.lag("held").over(in_turn))
         .groupBy("run_month", "month")
@@ -92,7 +92,8 @@ def stale_cancellations(feed: DataFrame) -> DataFrame:
         .where(F.col("cancelled_run_id").isNotNull())
     )
     stale = latest_per_key(accepted_rows(feed).join(cancelled, "order_id"), SILVER.key, ["run_id"])
-    return stale.select("month", "order_id", "city", "amount", F.col("run_id").alias("loaded_run_id"), "cancelled_run_id")
+    loaded_run_id = F.col("run_id").alias("loaded_run_id")
+    return stale.select("month", "order_id", "city", "amount", loaded_run_id, "cancelled_run_id")
 
 
 def double_submissions(history: DataFrame, max_days_apart: int = 1) -> DataFrame:

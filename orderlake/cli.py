@@ -18,6 +18,7 @@ from orderlake.streaming import feed_files, ingest, landing, order_state, timeou
 from orderlake.streaming.count_batches import DEFAULT_BATCH_SIZE
 from orderlake.streaming.runner import StreamTarget
 from orderlake.support.files import Folder
+from orderlake.support.literals import column_of
 from orderlake.warehouse.catalog import Warehouse
 from orderlake.warehouse.layers import BRONZE, GOLD, SILVER
 
@@ -84,7 +85,9 @@ def roll_back(spark: SparkSession, args: Namespace) -> None:
     """Withdraw runs from silver, restoring from bronze the versions that they replaced."""
     warehouse = _warehouse(spark, args)
     raw = warehouse.table(BRONZE).read()
-    silver.roll_back(args.run_ids or silver.poor_runs(raw), raw, warehouse).show()
+    runs = column_of(spark, "run_id", args.run_ids) if args.run_ids else silver.poor_runs(raw)
+    silver.withdraw(runs, warehouse)
+    silver.roll_back(raw, warehouse).show()
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:

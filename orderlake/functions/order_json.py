@@ -1,10 +1,11 @@
 """The JSON form of a shop order, used by the order topic and by the shop's order listing.
 
 Decoding goes through Spark's variant type. `from_json` would turn a number in a text field into text,
-and could not say which field of a record is at fault.
+and could not say which field of a record is at fault. An object that repeats a field is ambiguous, and
+counts as malformed.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import iso_text, parse_iso_date
@@ -29,41 +30,48 @@ def order_to_json() -> Column:
     return F.to_json(record, {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"})
 
 
-def parse_sealed(text: Column) -> Column:
-    """Parse `text` followed by its own hash, for `whole_value` to unpack.
+def with_json_value(rows: DataFrame, name: str, text: Column, as_type: str) -> DataFrame:
+    """Add the JSON value of `text` as `as_type`; null if it is malformed, cut off or of another shape.
 
-    Spark's JSON parsers stop after the first value and ignore the rest. The hash only ends up as second
-    element of the array if the text was one whole value with nothing after it.
+    Spark's JSON parsers stop after the first value and ignore the rest. So the text is parsed as an array
+    together with its own hash, which only ends up as second element if the text was one whole value.
     """
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    value = F.when(intact, F.try_variant_get("_sealed", "$[0]", as_type))
+    return rows.withColumn("_sealed", sealed).withColumn(name, _evaluated_once(value)).drop("_sealed")
 
 
-def whole_value(sealed: Column, text: Column, as_type: str) -> Column:
-    """The JSON value of `text` as `as_type`; null if it is malformed, cut off or of another shape."""
-    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(intact, F.try_variant_get(sealed, "$[0]", as_type))
+def with_order_fields(rows: DataFrame, record: Column, id_required: bool) -> DataFrame:
+    """Add the five typed values of an `UNTYPED_RECORD`, and `fault`, which is null if they can be trusted.
 
-
-def typed_record(record: Column) -> Column:
-    """Convert an `UNTYPED_RECORD` to a struct of its five values and `fits`, which has a flag for each.
-
-    A field fits if it is absent, null or of its declared type, and for the date, a real yyyy-MM-dd date.
-    A null record stays null.
+    The fault is the first that applies of 'not_object', 'bad_order_id' (not a 64-bit integer), 'bad_type'
+    and 'bad_date' (not a real yyyy-MM-dd date). Fields may be absent or null, except for a required id.
     """
-    values, fits = {}, {}
-    for field in SHOP_RECORD:
-        kind = F.substring_index(F.schema_of_variant(record[field.name]), "(", 1)
-        values[field.name] = record[field.name].try_cast(field.dataType)
-        fits[field.name] = F.coalesce(kind.isin(*FITTING_VARIANT_TYPES[field.dataType]), F.lit(True))
-    date_text = values["order_date"]
-    values["order_date"] = parse_iso_date(date_text)
-    fits["order_date"] = date_text.isNull() | values["order_date"].isNotNull()
-    flags = F.struct(*[flag.alias(name) for name, flag in fits.items()])
-    typed = F.struct(*[value.alias(name) for name, value in values.items()], flags.alias("fits"))
-    return F.when(record.isNotNull(), typed)
-
-
-def evaluated_once(value: Column) -> Column:
+    values = F.struct(*[F.col("_record")[f.name].try_cast(f.dataType).alias(f.name) for f in SHOP_RECORD])
+    types = F.struct(*[F.schema_of_variant(F.col("_record")[name]).alias(name) for name in SHOP_RECORD.names])
+    value = F.col("_fields.values")
+
+    def misfits(name: str) -> Column:
+        found = F.substring_index(F.coalesce(F.col("_fields.types")[name], F.lit("VOID")), "(", 1)
+        return ~found.isin(*FITTING_VARIANT_TYPES[SHOP_RECORD[name].dataType])
+
+    order_date = parse_iso_date(value["order_date"])
+    fault = (
+        F.when(F.col("_record").isNull(), "not_object")
+        .when(misfits("order_id") | (value["order_id"].isNull() & id_required), "bad_order_id")
+        .when(misfits("amount") | misfits("city") | misfits("status"), "bad_type")
+        .when(value["order_date"].isNotNull() & order_date.isNull(), "bad_date")
+    )
+    return (
+        rows.withColumn("_record", record)
+        .withColumn("_fields", _evaluated_once(F.struct(values.alias("values"), types.alias("types"))))
+        .withColumns({**{name: value[name] for name in SHOP_RECORD.names}, "order_date": order_date, "fault": fault})
+        .drop("_record", "_fields")
+    )
+
+
+def _evaluated_once(value: Column) -> Column:
     """Wrap a costly expression in a one-row generator, so that later filters cannot copy and repeat it."""
     return F.explode_outer(F.array(value))

@@ -50,12 +50,10 @@ def score_orders(incoming: DataFrame, stored: DataFrame) -> DataFrame:
         "amount": _saturating(error / (HALFWAY_DEVIATIONS * max(spread or 0, LEAST_LOG_SPREAD))),
     }
     weighted = {name: F.col(f"{name}_score") * weight for name, weight in WEIGHTS.items()}
-    strongest = F.greatest(*[F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in weighted.items()])
-    return known.select(
-        "ingest_seq", "order_id", *[score.alias(f"{name}_score") for name, score in aspects.items()]
-    ).withColumns(
-        {"score": 1 - reduce(mul, [1 - part for part in weighted.values()]), "main_aspect": strongest["name"]}
-    )
+    ranking = [F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in weighted.items()]
+    scores = known.select("ingest_seq", "order_id", *[score.alias(f"{name}_score") for name, score in aspects.items()])
+    overall = 1 - reduce(mul, [1 - part for part in weighted.values()])
+    return scores.withColumns({"score": overall, "main_aspect": F.greatest(*ranking)["name"]})
 
 
 def _rarity(stored_rows: str) -> Column:

@@ -6,12 +6,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.money import EXACT_TOTAL, exact_sum
 from orderlake.operators.components import connected_components
 from orderlake.operators.joins import lookup
+from orderlake.operators.revenue import revenue_figures
 from orderlake.support.scratch import materialize
 
 # Space, tab, the two line-break characters and the no-break space.
-BLANKS = "[ \t\r\n ]+"
+BLANKS = "[ \t\r\n\N{NO-BREAK SPACE}]+"
 
 # Shorter names that differ in one character are usually different places.
 MIN_LENGTH_FOR_TYPOS = 5
@@ -23,24 +25,41 @@ def spelling_groups(feed: DataFrame) -> DataFrame:
     Spellings are linked if they are equal but for case, blanks and Unicode form, or then differ by one
     inserted, deleted or replaced character. A group is everything that chains of links connect.
     """
-    spellings = materialize(
-        feed.where(F.col("city").isNotNull())
-        .groupBy("city")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("form", _comparable_form(F.col("city")))
-        .withColumn("node", F.sha2("form", 256)),
-        "spellings",
-    ).where(F.col("form") != "")
-
-    members = spellings.join(connected_components(_typo_links(spellings)), "node", "left").select(
-        "city", "row_count", F.coalesce("component", "node").alias("component")
-    )
+    members = _in_components(feed.groupBy("city").agg(F.count("*").alias("row_count")))
     members = materialize(members, "spelling-groups")
-    commonest = F.min(F.struct((-F.col("row_count")).alias("rarity"), "city"))["city"]
-    groups = members.groupBy("component").agg(commonest.alias("canonical_city"), F.count("*").alias("group_size"))
+    groups = members.groupBy("component").agg(_commonest().alias("canonical_city"), F.count("*").alias("group_size"))
     return lookup(members, groups, ["component"]).drop("component")
 
 
+def revenue_by_group(orders: DataFrame) -> DataFrame:
+    """Orders, revenue and average order value per group of spellings, under its commonest spelling."""
+    totals = orders.groupBy("city").agg(F.count("*").alias("row_count"), exact_sum(F.col("amount")).alias("total"))
+    cities = (
+        _in_components(totals, keep_blank=True)
+        .groupBy("component")
+        .agg(
+            _commonest().alias("city"),
+            F.count("*").alias("spellings"),
+            F.sum("row_count").alias("total_orders"),
+            *revenue_figures(F.sum("total").cast(EXACT_TOTAL), F.sum("row_count")),
+        )
+    )
+    return cities.drop("component").orderBy(F.desc("total_revenue"), "city")
+
+
+def _in_components(cities: DataFrame, keep_blank: bool = False) -> DataFrame:
+    """Add to each distinct city the `component` of its group. Those of blanks alone are one group, if kept."""
+    named = cities.where(F.col("city").isNotNull()).withColumn("form", _comparable_form(F.col("city")))
+    spellings = materialize(named.withColumn("node", F.sha2("form", 256)), "spellings")
+    components = connected_components(_typo_links(spellings))
+    members = lookup(spellings.where((F.col("form") != "") | keep_blank), components, ["node"])
+    return members.select(*cities.columns, F.coalesce("component", "node").alias("component"))
+
+
+def _commonest() -> Column:
+    return F.min(F.struct((-F.col("row_count")).alias("rarity"), "city"))["city"]
+
+
 def _comparable_form(city: Column) -> Column:
     @F.pandas_udf("string")
     def composed_lower_case(texts: pd.Series) -> pd.Series:

@@ -64,4 +64,5 @@ def cancellation_risks(feed: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFr
         {"amount_band": 50, "city": 50, "customer_id": 25},
     )
     risk = F.greatest(F.lit(LEAST_RISK), F.least("prediction", F.lit(1 - LEAST_RISK)))
-    return model.predict(orders.where(F.col("order_date") >= cutoff)).select("order_id", "cancelled", risk.alias("risk"))
+    recent = orders.where(F.col("order_date") >= cutoff)
+    return model.predict(recent).select("order_id", "cancelled", risk.alias("risk"))

@@ -18,6 +18,11 @@ def city_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_spelling.spelling_groups(read_table(spark, data_dir, "order_feed"))
 
 
+def revenue_by_canonical_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver's revenue per city with all spellings of a city counted together, best city first."""
+    return city_spelling.revenue_by_group(current_rows(read_table(spark, data_dir, "silver_history")))
+
+
 def amount_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's plausible amount range, after removing outliers until none remain."""
     return plausible_ranges(current_rows(read_table(spark, data_dir, "silver_history")))

@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.support.parallel import task_count
+
 MIN_SLICE_ROWS_SETTING = "spark.orderlake.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
-SLICES_PER_PARTITION = 4
+SLICES_PER_TASK = 4
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
 
@@ -41,6 +43,5 @@ def cut_points(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -
 
 
 def _slice_rows(spark: SparkSession, total: int) -> int:
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    slices = min(SLICES_PER_TASK * task_count(spark), MAX_SLICES)
     return max(total // slices, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))

@@ -18,10 +18,10 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how:
 def lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", like: DataFrame | None = None
 ) -> DataFrame:
-    """Join `rows` to a `table` of any size with one row per key, without sending a hot key to one task.
+    """Join `rows` to a `table` of any size with few rows per key, without sending a hot key to one task.
 
     A table within the session's broadcast limit is broadcast. Otherwise rows of a hot key are salted by a
-    hash of their content, which a retried task reproduces, and the table's row for that key is repeated
+    hash of their content, which a retried task reproduces, and the table's rows for that key are repeated
     once per salt. Hot keys are looked for in `like`, if `rows` is costly and `like` has the same keys.
     """
     if _fits_broadcast_limit(table):

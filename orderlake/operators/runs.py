@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import lookup
 from orderlake.support.scratch import materialize
 
 # The source recorded for runs that name none.
@@ -15,12 +16,12 @@ def source_or_default() -> Column:
 
 def with_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Add `started_at` and `source_system`. An unlisted run has no start time and the default source."""
-    return rows.join(runs, "run_id", "left").withColumn("source_system", source_or_default())
+    return lookup(rows, runs, ["run_id"]).withColumn("source_system", source_or_default())
 
 
 def with_listed_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Like `with_run`, but without the rows of runs that `runs` does not list."""
-    return rows.join(runs, "run_id").withColumn("source_system", source_or_default())
+    return lookup(rows, runs, ["run_id"], "inner").withColumn("source_system", source_or_default())
 
 
 def including_unlisted(runs: DataFrame, feed: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Daily revenue that always equals a recomputation from silver, kept up by redoing only touched days."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import join_nulls_equal
-from orderlake.operators.revenue import daily_revenue
+from orderlake.functions.money import exact_sum
+from orderlake.operators.revenue import daily_revenue, revenue_figures
 from orderlake.plans.silver import as_versions
 from orderlake.schemas import BIGINT, BOOLEAN, columns
 from orderlake.support.scratch import cached
@@ -23,29 +23,43 @@ GOLD_FROM_SILVER = TableSpec(
 def rebuild(silver: Table, gold: Table) -> int:
     """Recompute every day from silver. Returns the `refresh_no` that the days are stamped with."""
     refresh_no = _next_refresh_no(gold)
-    gold.upsert(daily_revenue(silver.current()), replacing=gold.current(), refresh_no=refresh_no)
+    earlier_days = gold.current() if refresh_no > 1 else None
+    gold.upsert(daily_revenue(silver.current()), replacing=earlier_days, refresh_no=refresh_no)
     return refresh_no
 
 
 def merge_and_refresh(feed: DataFrame, silver: Table, gold: Table) -> int:
     """Merge new runs into silver, and replace or delete the gold days that gain or lose a row.
 
-    Returns the `refresh_no` that those days are stamped with. Gold is written before silver, because once
-    the replaced rows are superseded, a repeated job could no longer tell which days they were on.
+    Returns the `refresh_no` that those days are stamped with. Only the months with new rows are read. Gold
+    is written first: once the replaced rows are superseded, a repeated job could not tell their days.
     """
     refresh_no = _next_refresh_no(gold)
-    with cached(silver.current(as_versions(feed))) as arrivals:
+    with cached(as_versions(feed)) as arrivals:
         stored = silver.read().where(silver.in_partitions(silver.partitions_of(arrivals)))
-        key = silver.spec.key
-        replaced = join_nulls_equal(silver.current(stored), arrivals.select(*key), key, "left_semi")
-        days = replaced.select("order_date").union(arrivals.select("order_date")).dropna().distinct().collect()
-        touched = F.col("order_date").isin([day for (day,) in days])
-
-        figures = daily_revenue(silver.current(stored.unionByName(arrivals)).where(touched))
-        gold.upsert(figures, replacing=gold.current().where(touched), refresh_no=refresh_no)
+        gold.upsert(_touched_days(silver.current(stored), arrivals, silver.spec), refresh_no=refresh_no)
         silver.upsert(arrivals)
     return refresh_no
 
 
+def _touched_days(current: DataFrame, arrivals: DataFrame, silver: TableSpec) -> DataFrame:
+    """The figures after the merge of each day on which a key with new versions is, or was until now."""
+    newest_first = Window.partitionBy(*silver.key).orderBy(*map(F.desc_nulls_last, silver.version))
+    contenders = (
+        current.withColumn("is_new", F.lit(False))
+        .unionByName(arrivals.withColumn("is_new", F.lit(True)))
+        .where(F.col("order_date").isNotNull())
+        .withColumn("wins", F.row_number().over(newest_first) == 1)
+    )
+    wins = F.col("wins")
+    days = contenders.groupBy("order_date").agg(
+        F.count(F.when(wins, F.col("order_id"))).alias("total_orders"),
+        *revenue_figures(exact_sum(F.when(wins, F.col("amount"))), F.count_if(wins)),
+        (F.count_if(wins) == 0).alias("deleted"),
+        F.bool_or(wins == F.col("is_new")).alias("touched"),
+    )
+    return days.where("touched")
+
+
 def _next_refresh_no(gold: Table) -> int:
     return gold.read().agg(F.zeroifnull(F.max("refresh_no")) + 1).first()[0]

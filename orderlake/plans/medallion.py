@@ -18,6 +18,7 @@ from orderlake.operators.revenue import daily_revenue
 from orderlake.operators.runs import with_listed_run, with_run
 from orderlake.quality.run_report import run_reports
 from orderlake.support.parallel import together
+from orderlake.support.scratch import cached
 from orderlake.warehouse.catalog import Warehouse
 from orderlake.warehouse.layers import Layers, open_layers
 from orderlake.warehouse.tables import Table
@@ -70,8 +71,9 @@ def load_runs(feed: DataFrame, runs: DataFrame, warehouse: Warehouse) -> Layers:
             figures = daily_revenue(stored, within=["run_id", "loaded_at"])
             layers.gold.append_missing(figures.withColumnRenamed("loaded_at", "calculated_at"), in_range)
 
-    together(warehouse.spark, load_bronze, load_silver_and_gold)
-    layers.quality.append(run_reports(feed, pending))
+    with cached(run_reports(feed, pending)) as reports:
+        together(warehouse.spark, load_silver_and_gold, load_bronze, reports.count)
+        layers.quality.append(reports)
     log.info("loaded %d runs, from %d to %d", count, first, last)
     return layers
 

@@ -56,12 +56,12 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def bad_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver, withdraw the runs with under 30 percent accepted rows, and list the keys that changed."""
     feed, warehouse = read_table(spark, data_dir, "order_feed"), scratch_warehouse(spark)
-    bad_runs, _ = together(
+    together(
         spark,
-        lambda: silver.poor_runs(feed),
+        lambda: silver.withdraw(silver.poor_runs(feed), warehouse),
         lambda: warehouse.table(SILVER).upsert(silver.as_versions(feed)),
     )
-    return silver.roll_back(bad_runs, feed, warehouse)
+    return silver.roll_back(feed, warehouse)
 
 
 def silver_merge_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:

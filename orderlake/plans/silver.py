@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.cleaning import accepted_rows
@@ -10,7 +10,6 @@ from orderlake.operators.joins import lookup
 from orderlake.plans.medallion import silver_rows
 from orderlake.quality.run_report import run_counters
 from orderlake.schemas import BIGINT, DOUBLE, STRING, columns
-from orderlake.support.literals import column_of
 from orderlake.support.scratch import materialize
 from orderlake.warehouse.catalog import Warehouse
 from orderlake.warehouse.layers import SILVER
@@ -58,14 +57,19 @@ def as_versions(feed: DataFrame) -> DataFrame:
     return accepted_rows(feed).withColumns(stamps).select(*SILVER.schema.names)
 
 
-def poor_runs(feed: DataFrame, min_accepted_percent: int = 30) -> list[int]:
-    """The runs in which a smaller share of rows is accepted."""
+def poor_runs(feed: DataFrame, min_accepted_percent: int = 30) -> DataFrame:
+    """The `run_id` of each run in which a smaller share of rows is accepted."""
     poor = F.col("accepted_rows") * 100 < F.col("total_raw_rows") * min_accepted_percent
-    return sorted(run_id for (run_id,) in run_counters(feed).where(poor).select("run_id").collect())
+    return run_counters(feed).where(poor).select("run_id")
 
 
-def roll_back(runs: list[int], feed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Make silver what it would be had `runs` never loaded, and return the log of rollbacks.
+def withdraw(runs: DataFrame, warehouse: Warehouse) -> None:
+    """Register runs for `roll_back`. They stay registered, so that no later rollback restores their rows."""
+    warehouse.table(WITHDRAWN_RUNS).append_missing(runs.select("run_id").distinct(), F.lit(True))
+
+
+def roll_back(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Make silver what it would be had the withdrawn runs never loaded, and return the log of rollbacks.
 
     Compaction may have removed the versions that those runs replaced, so they are rebuilt from `feed`, the
     raw rows of all loaded runs, which is only read. Imported versions cannot be rebuilt that way, so after
@@ -73,52 +77,43 @@ def roll_back(runs: list[int], feed: DataFrame, warehouse: Warehouse) -> DataFra
     'restored' with the row that holds it now, or 'removed'. Months without such runs are not rewritten.
     """
     silver, rollbacks = warehouse.table(SILVER), warehouse.table(ROLLBACK_LOG)
-    withdrawn = _withdraw(runs, warehouse.table(WITHDRAWN_RUNS))
-    is_withdrawn = F.col("run_id").isNotNull() & F.col("run_id").isin(withdrawn)
-    months = silver.partitions_of(silver.read().where(is_withdrawn))
+    register = warehouse.table(WITHDRAWN_RUNS).read()
+    flagged = lookup(silver.read(), register.withColumn("withdrawn", F.lit(True)), ["run_id"]).fillna(False)
+    affected = materialize(flagged.where("withdrawn").select(*SILVER.key), "withdrawn-keys")
+    months = silver.partitions_of(affected)
     if not months:
         return rollbacks.read()
 
-    stored = silver.read().where(silver.in_partitions(months))
-    successions = materialize(_successions(stored, feed, is_withdrawn), "rollback")
-    has_successor = F.col("successor").isNotNull()
+    stored, orders = flagged.where(silver.in_partitions(months)), affected.select("order_id")
+    raw = lookup(lookup(feed, register, ["run_id"], "left_anti"), orders, ["order_id"], "left_semi", like=feed)
+    held = lookup(stored, orders, ["order_id"], "left_semi")
+    successions = materialize(_successions(held, as_versions(raw)), "successions")
     entries = successions.select(
         *SILVER.key,
-        F.col("run_id").alias("bad_run_id"),
-        F.when(has_successor, "restored").otherwise("removed").alias("action"),
+        "bad_run_id",
+        F.when(F.col("successor").isNull(), "removed").otherwise("restored").alias("action"),
         F.col("successor.run_id").alias("restored_run_id"),
         F.col("successor.row_seq").alias("restored_seq"),
         "successor.amount",
     )
     # The log is written first: once silver is rewritten, nothing shows what was withdrawn.
-    rollbacks.append_missing(entries, F.col("bad_run_id").isin(withdrawn))
+    rollbacks.append_missing(entries, F.lit(True))
     rebuilt = successions.where(~F.col("successor.is_stored")).select("successor.*").drop("is_stored")
-    silver.rewrite(stored.where(~is_withdrawn).unionByName(rebuilt), months)
-    log.info("rolled back runs %s in %d months", runs, len(months))
+    silver.rewrite(stored.where(~F.col("withdrawn")).drop("withdrawn").unionByName(rebuilt), months)
+    log.info("rolled back withdrawn runs in %d months", len(months))
     return rollbacks.read()
 
 
-def _withdraw(runs: list[int], register: Table) -> list[int]:
-    """Record the runs as withdrawn, so that no later rollback restores them, and list all that are."""
-    known = {run_id for (run_id,) in register.read().collect()}
-    if new := set(runs) - known:
-        register.append(column_of(register.spark, "run_id", new))
-    return sorted(known | new)
-
-
-def _successions(stored: DataFrame, feed: DataFrame, is_withdrawn: Column) -> DataFrame:
-    """For each key that a withdrawn run holds, that `run_id` and the best other version as `successor`."""
-    orders = materialize(stored.where(is_withdrawn).select("order_id").distinct(), "withdrawn-orders")
-    held = lookup(stored, orders, ["order_id"], "left_semi")
-    rebuilt = as_versions(lookup(feed.where(~is_withdrawn), orders, ["order_id"], "left_semi"))
-    precedence = F.when(~is_withdrawn, F.struct("run_id", "is_stored", "loaded_at", "row_seq"))
+def _successions(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """For each key that a withdrawn run holds, that run and the best other version as `successor`."""
+    holder = F.max(F.when(F.col("is_stored"), F.struct("run_id", "withdrawn")))
+    precedence = F.when(~F.col("withdrawn"), F.struct("run_id", "is_stored", "loaded_at", "row_seq"))
+    successor = F.max_by(F.struct(*SILVER.schema.names, "is_stored"), precedence)
     return (
-        held.withColumn("is_stored", F.lit(True))
-        .unionByName(rebuilt.withColumn("is_stored", F.lit(False)))
+        stored.withColumn("is_stored", F.lit(True))
+        .unionByName(rebuilt.withColumns({"withdrawn": F.lit(False), "is_stored": F.lit(False)}))
         .groupBy(*SILVER.key)
-        .agg(
-            F.max(F.when(F.col("is_stored"), F.col("run_id"))).alias("run_id"),
-            F.max_by(F.struct(*SILVER.schema.names, "is_stored"), precedence).alias("successor"),
-        )
-        .where(is_withdrawn)
+        .agg(holder.alias("holder"), successor.alias("successor"))
+        .where("holder.withdrawn")
+        .select(*SILVER.key, F.col("holder.run_id").alias("bad_run_id"), "successor")
     )

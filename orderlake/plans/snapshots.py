@@ -54,15 +54,14 @@ def full_refresh(export: DataFrame, warehouse: Warehouse, target: str = CLEAN_OR
     rules but have an unparsable date go to `<target>_bad_dates`. A failed write is raised to the caller.
     """
     table = warehouse.table(CLEAN_ORDERS.named(target))
+    quarantine = warehouse.table(BAD_DATES.named(f"{target}_{BAD_DATES.name}"))
     with cached(survivors(export, LENIENT)) as kept:
-        after = kept.where(~bad_date()).count()
-        before, quarantined, _ = together(
-            warehouse.spark,
-            export.count,
-            lambda: quarantine_bad_dates(kept, warehouse, target),
-            lambda: table.replace_all(dated_and_priced(kept)),
-        )
-    counts = RowCounts(before, after, quarantined)
+        passed, quarantined, day = kept.agg(F.count("*"), F.count_if(bad_date()), F.min("export_date")).first()
+        steps = [export.count, lambda: table.replace_all(dated_and_priced(kept))]
+        if quarantined:
+            steps.append(lambda: quarantine.append_missing(kept.where(bad_date()), F.col("export_date") >= day))
+        before, *_ = together(warehouse.spark, *steps)
+    counts = RowCounts(before, passed - quarantined, quarantined)
     log.info("%s: %s", table.name, counts)
     return counts
 
@@ -80,16 +79,6 @@ def dated_and_priced(kept: DataFrame) -> DataFrame:
     return priced(dated, LENIENT).select(*CLEAN_ORDERS.schema.names)
 
 
-def quarantine_bad_dates(kept: DataFrame, warehouse: Warehouse, target: str) -> int:
-    """Set aside an export's survivors that have a bad date, once only, and count them."""
-    quarantine = warehouse.table(BAD_DATES.named(f"{target}_{BAD_DATES.name}"))
-    bad = kept.where(bad_date())
-    count, oldest = bad.agg(F.count("*"), F.min("export_date")).first()
-    if count:
-        quarantine.append_missing(bad, F.col("export_date") >= oldest)
-    return count
-
-
 def replace_from_listing(pages: DataFrame, warehouse: Warehouse, target: str) -> RowCounts:
     """Replace the schema and rows of `target` with the clean orders of one crawl of the order listing.
 

@@ -1,20 +1,41 @@
-"""Proposals that would let rejected rows be processed again."""
+"""Ways to get rejected rows accepted after all."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.orders import city_missing
+from orderlake.operators.cleaning import STRICT, priced
+from orderlake.operators.dedup import first_per_key
 from orderlake.operators.ordered_groups import OrderedGroups, previous
+from orderlake.schemas import ORDER_FEED
 
 
 def propose_cities(feed: DataFrame) -> DataFrame:
-    """For each row without a city, the city of the same customer's last earlier row that has one.
+    """The rows without a city, each with the city of the same customer's last earlier row that has one.
 
-    `donor_seq` names that row. Both are null for a row without a customer or without such a row.
+    `filled_city` is that city and `donor_seq` names its row. Both are null without a customer or such a row.
     """
-    has_customer = F.col("customer_id").isNotNull()
-    rows = feed.where(has_customer | city_missing())
-    donor = F.when(~city_missing(), F.struct(F.col("city").alias("filled_city"), F.col("ingest_seq").alias("donor_seq")))
+    rows = feed.where(F.col("customer_id").isNotNull() | city_missing())
+    donor = F.struct(F.col("city").alias("filled_city"), F.col("ingest_seq").alias("donor_seq"))
     accounts = OrderedGroups.of(rows, ["customer_id"], ["ingest_seq"], like=feed)
-    proposals = accounts.with_columns(donor=previous(donor)).rows.where(city_missing())
-    return proposals.select("ingest_seq", "order_id", "customer_id", "donor.*")
+    proposals = accounts.with_columns(donor=previous(F.when(~city_missing(), donor))).rows.where(city_missing())
+    return proposals.select(*feed.columns, "donor.*")
+
+
+def recover_orders(feed: DataFrame) -> DataFrame:
+    """A clean, priced row for each order of a run that strict cleaning loses but a `repair` can save.
+
+    The repair is 'later_copy', the first valid copy behind an invalid one, or failing that 'filled_city',
+    the first copy that is valid with a proposed city. Rows without an order id are not repaired.
+    """
+    filled = propose_cities(feed).withColumn("city", F.col("filled_city")).select(*ORDER_FEED.names)
+    candidates = (
+        feed.select(*ORDER_FEED.names, F.lit(False).alias("is_filled"))
+        .union(filled.withColumn("is_filled", F.lit(True)))
+        .where(STRICT.passes())
+    )
+    key = ["order_id", "run_id"]
+    lost = feed.groupBy(*key).agg(F.min_by(~STRICT.passes(), "ingest_seq").alias("is_lost")).where("is_lost")
+    recovered = first_per_key(candidates, key, ["is_filled", "ingest_seq"]).join(lost, key, "left_semi")
+    repair = F.when(F.col("is_filled"), "filled_city").otherwise("later_copy").alias("repair")
+    return priced(recovered, STRICT).select(*ORDER_FEED.names, "amount_with_tax", "month", repair)

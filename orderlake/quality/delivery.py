@@ -1,13 +1,15 @@
-"""How sources deliver: how late their orders come, and whether their amounts shift between runs."""
+"""How sources deliver: how late their orders come, whether amounts shift, and whether extracts repeat."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import utc_date
 from orderlake.functions.money import exact_sum
-from orderlake.functions.orders import amount_positive
+from orderlake.functions.orders import amount_positive, known_amount
+from orderlake.operators.joins import lookup
 from orderlake.operators.ordered_groups import OrderedGroups, running_sum
 from orderlake.operators.runs import with_listed_run
+from orderlake.schemas import ORDER
 from orderlake.support.scratch import materialize
 
 
@@ -36,20 +38,42 @@ def amount_drift(feed: DataFrame, runs: DataFrame) -> DataFrame:
     pairs = materialize(_successive_runs(values, runs), "run-pairs")
 
     # A run's values take part in up to two comparisons: its own, and that of the run after it.
-    roles = pairs.select(F.col("run_id").alias("pair"), F.explode(F.array("run_id", "previous_run_id")).alias("run_id"))
-    compared = values.join(roles, "run_id")
+    sizes = ["value_count", "previous_count"]
+    either_run = F.explode(F.array("run_id", "previous_run_id")).alias("run_id")
+    compared = lookup(values, pairs.select(F.col("run_id").alias("pair"), *sizes, either_run), ["run_id"], "inner")
     is_own = F.col("run_id") == F.col("pair")
-    counts = compared.groupBy("pair", "amount").agg(F.count_if(is_own).alias("own"), F.count_if(~is_own).alias("other"))
+    counts = compared.groupBy("amount", "pair", *sizes).agg(
+        F.count_if(is_own).alias("own"), F.count_if(~is_own).alias("other")
+    )
     cumulative = OrderedGroups.of(counts, ["pair"], ["amount"], like=compared).with_columns(
         own_so_far=running_sum(F.col("own")), other_so_far=running_sum(F.col("other"))
     )
     gap = F.abs(F.col("own_so_far") / F.col("value_count") - F.col("other_so_far") / F.col("previous_count"))
-    return (
-        cumulative.rows.withColumnRenamed("pair", "run_id")
-        .join(pairs, "run_id")
-        .groupBy(*pairs.columns)
-        .agg(F.max(gap).alias("distance"))
-        .select("run_id", "previous_run_id", "value_count", "previous_count", "distance", "mean_ratio")
+    distances = cumulative.rows.groupBy(F.col("pair").alias("run_id")).agg(F.max(gap).alias("distance"))
+    return pairs.join(distances, "run_id").select("run_id", "previous_run_id", *sizes, "distance", "mean_ratio")
+
+
+def repeated_extracts(feed: DataFrame) -> DataFrame:
+    """For each run, how many of its records an earlier run had delivered with all the same values.
+
+    `repeats_run_id` is the run that first delivered most of those, ties to the lower id. A `repeated_share`
+    near 1 shows an extract that was loaded twice, which doubles its rows in bronze and restates its days
+    in gold. Copies within one run count as one record.
+    """
+    deliveries = feed.withColumn("amount", known_amount()).select(*ORDER.names, "run_id").distinct()
+    # A record has at most one delivery per run, which bounds the window.
+    origins = (
+        deliveries.withColumn("origin", F.min("run_id").over(Window.partitionBy(*ORDER.names)))
+        .groupBy("run_id", "origin")
+        .agg(F.count("*").alias("shared"))
+    )
+    is_repeat = F.col("origin") < F.col("run_id")
+    repeated = F.sum(F.when(is_repeat, F.col("shared")).otherwise(0))
+    return origins.groupBy("run_id").agg(
+        F.sum("shared").alias("records"),
+        repeated.alias("repeated_records"),
+        (repeated / F.sum("shared")).alias("repeated_share"),
+        F.min_by("origin", F.when(is_repeat, F.struct(-F.col("shared"), "origin"))).alias("repeats_run_id"),
     )
 
 

@@ -172,3 +172,30 @@ FROM (SELECT * FROM order_feed WHERE coalesce(city, '') = '') AS lacking
 ASOF LEFT JOIN (SELECT * FROM order_feed WHERE city <> '') AS donor
   ON donor.customer_id = lacking.customer_id AND lacking.ingest_seq > donor.ingest_seq
 """
+
+RECOVERABLE_ORDERS = f"""
+WITH {ACCEPTED},
+candidates AS (
+    SELECT *, 'later_copy' AS repair FROM feed
+    UNION ALL
+    SELECT feed.* REPLACE (filled_city AS city), 'filled_city'
+    FROM feed JOIN ({MISSING_CITY_BACKFILL}) USING (ingest_seq)
+)
+SELECT * EXCLUDE (repair), {STRICT_TAXED} AS amount_with_tax, {month()} AS month, repair
+FROM candidates ANTI JOIN accepted USING (run_id, order_id)
+WHERE order_id IS NOT NULL AND {STRICT}
+QUALIFY row_number() OVER (PARTITION BY run_id, order_id ORDER BY repair = 'filled_city', ingest_seq) = 1
+"""
+
+REPEATED_EXTRACTS = f"""
+WITH {FEED},
+deliveries AS (SELECT DISTINCT run_id, (order_id, customer_id, order_date, city, amount, status) AS record FROM feed),
+traced AS (
+    SELECT run_id, nullif(first_run, run_id) AS origin
+    FROM deliveries JOIN (SELECT record, min(run_id) AS first_run FROM deliveries GROUP BY record) USING (record)
+)
+SELECT run_id, count(*) AS records, count(origin) AS repeated_records, count(origin) / count(*) AS repeated_share,
+       first(origin ORDER BY shared DESC, origin) AS repeats_run_id
+FROM (SELECT *, count(origin) OVER (PARTITION BY run_id, origin) AS shared FROM traced)
+GROUP BY run_id
+"""

@@ -66,9 +66,20 @@ def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.amount_drift(*read_tables(spark, data_dir, "order_feed", "load_runs"))
 
 
+def repeated_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each run repeats earlier runs, exposing extracts that were loaded twice."""
+    return delivery.repeated_extracts(read_table(spark, data_dir, "order_feed"))
+
+
 def missing_city_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed city for each raw row that lacks one, from the customer's last known city."""
-    return backfill.propose_cities(read_table(spark, data_dir, "order_feed"))
+    proposals = backfill.propose_cities(read_table(spark, data_dir, "order_feed"))
+    return proposals.select("ingest_seq", "order_id", "customer_id", "filled_city", "donor_seq")
+
+
+def recoverable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows for the orders that strict cleaning loses but a later copy or a proposed city would save."""
+    return backfill.recover_orders(read_table(spark, data_dir, "order_feed"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,15 +20,7 @@ def saved_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     medallion.load_runs(feed, including_unlisted(runs, feed), warehouse)
     delivered = saved.deliver(saved.run_reports(warehouse), scratch_folder(spark, "reports"))
-    summaries = [
-        rows.agg(
-            F.lit(position).alias("position"),
-            F.lit(name).alias("report"),
-            F.count("*").alias("result_rows"),
-            F.zeroifnull(F.sum("total_orders" if "total_orders" in rows.columns else "total_raw_rows")).alias("counted"),
-        )
-        for position, (name, rows) in enumerate(delivered.items(), start=1)
-    ]
+    summaries = [_summary(position, *report) for position, report in enumerate(delivered.items(), start=1)]
     return reduce(DataFrame.union, summaries)
 
 
@@ -88,5 +80,15 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(_current_silver(spark, data_dir))
 
 
+def _summary(position: int, name: str, result: DataFrame) -> DataFrame:
+    counter = "total_orders" if "total_orders" in result.columns else "total_raw_rows"
+    return result.agg(
+        F.lit(position).alias("position"),
+        F.lit(name).alias("report"),
+        F.count("*").alias("result_rows"),
+        F.zeroifnull(F.sum(counter)).alias("counted"),
+    )
+
+
 def _current_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(read_table(spark, data_dir, "silver_history"))

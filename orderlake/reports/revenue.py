@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import month_label
 from orderlake.functions.money import exact_sum, in_cents
 from orderlake.operators.ordered_groups import OrderedGroups, group_sum, position, running_sum
+from orderlake.support.parallel import spread_by
 from orderlake.support.scratch import materialize
 
 WEEK = 7
@@ -42,6 +43,7 @@ def city_trend(orders: DataFrame) -> DataFrame:
     series = (
         orders.groupBy("city", "order_date")
         .agg(F.count("*").alias("orders"), exact_sum(F.col("amount")).alias("total"))
+        .transform(spread_by, "city")
         .withColumn("until", day_before_next)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("until", "order_date"))))
         .withColumn("day", F.date_add("order_date", "offset"))

@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.order_json import (
-    UNTYPED_RECORD,
-    evaluated_once,
-    parse_sealed,
-    typed_record,
-    whole_value,
-)
+from orderlake.functions.order_json import UNTYPED_RECORD, with_json_value, with_order_fields
 from orderlake.schemas import SHOP_ORDER
 
 
@@ -21,22 +15,17 @@ def page_records(pages: DataFrame) -> DataFrame:
     what could not be used. A page that was saved twice counts once.
     """
     body, bad_page = F.col("body"), F.col("elements").isNull()
-    records = (
-        pages.select("page_id", "body")
-        .distinct()
-        .withColumn("sealed", parse_sealed(body))
-        .withColumn("elements", evaluated_once(whole_value(F.col("sealed"), body, "array<variant>")))
+    elements = (
+        with_json_value(pages.select("page_id", "body").distinct(), "elements", body, "array<variant>")
         .where(bad_page | (F.size("elements") > 0))
         .withColumn("bad_body", F.when(bad_page, body))
         .select("page_id", "bad_body", F.posexplode_outer("elements").alias("index", "element"))
-        .withColumn("untyped", F.col("element").try_cast(UNTYPED_RECORD))
-        .withColumn("record", evaluated_once(typed_record(F.col("untyped"))))
     )
-    good = F.coalesce(F.least(*[F.col("record.fits")[name] for name in SHOP_ORDER.names]), F.lit(False))
-    return records.select(
+    good = F.col("fault").isNull()
+    return with_order_fields(elements, F.col("element").try_cast(UNTYPED_RECORD), id_required=False).select(
         "page_id",
         F.coalesce(F.col("index") + 1, F.lit(0)).alias("position"),
-        *[F.when(good, F.col("record")[name]).alias(name) for name in SHOP_ORDER.names],
+        *[F.when(good, F.col(name)).alias(name) for name in SHOP_ORDER.names],
         F.when(F.col("index").isNull(), "bad_page").when(~good, "bad_record").alias("problem"),
         F.when(~good, F.coalesce("bad_body", F.to_json("element"))).alias("text"),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas
+from orderlake.support.files import Folder
 
 TABLES = {
     "order_feed": schemas.ORDER_FEED,
@@ -13,6 +14,9 @@ TABLES = {
     "order_messages": schemas.ORDER_MESSAGES,
 }
 
+# A table below this size may well be one Parquet row group, which only one task can read.
+SMALL_TABLE_BYTES = 16 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -30,3 +34,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of its files."""
     # A file stream insists on a folder unless it is given a pattern, so the name is written as one.
     return spark.readStream.schema(TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+
+
+def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal the rows of a small table out to all cores, ahead of costly work per row such as JSON."""
+    spark = rows.sparkSession
+    is_small = Folder(spark, table_path(data_dir, name)).size() < SMALL_TABLE_BYTES
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small else rows

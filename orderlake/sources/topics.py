@@ -8,15 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.order_json import (
-    UNTYPED_RECORD,
-    evaluated_once,
-    order_to_json,
-    parse_sealed,
-    typed_record,
-    whole_value,
-)
-from orderlake.schemas import ORDER_MESSAGES, SHOP_ORDER, SHOP_RECORD
+from orderlake.functions.order_json import UNTYPED_RECORD, order_to_json, with_json_value, with_order_fields
+from orderlake.schemas import ORDER_MESSAGES, SHOP_RECORD
 
 # The producer reuses ids after an outage, so it takes the date as well to identify a shop order.
 SHOP_ORDER_KEY = ("order_id", "order_date")
@@ -98,21 +91,10 @@ def decode(messages: DataFrame) -> DataFrame:
     The fault is the first that applies of 'empty', 'not_object', 'bad_order_id' (absent, null or not a
     64-bit integer), 'bad_type' and 'bad_date'.
     """
-    payload, record, fits = F.col("payload"), F.col("_record"), F.col("_record.fits")
-    fault = (
-        F.when(payload.isNull() | (payload == ""), "empty")
-        .when(record.isNull(), "not_object")
-        .when(record["order_id"].isNull() | ~fits["order_id"], "bad_order_id")
-        .when(~(fits["amount"] & fits["city"] & fits["status"]), "bad_type")
-        .when(~fits["order_date"], "bad_date")
-    )
-    return (
-        messages.withColumn("_sealed", parse_sealed(payload))
-        .withColumn("_untyped", whole_value(F.col("_sealed"), payload, UNTYPED_RECORD))
-        .withColumn("_record", evaluated_once(typed_record(F.col("_untyped"))))
-        .withColumns({"fault": fault, **{name: record[name] for name in SHOP_ORDER.names}})
-        .drop("_sealed", "_untyped", "_record")
-    )
+    payload = F.col("payload")
+    parsed = with_json_value(messages, "record", payload, UNTYPED_RECORD)
+    fault = F.when(payload.isNull() | (payload == ""), "empty").otherwise(F.col("fault"))
+    return with_order_fields(parsed, F.col("record"), id_required=True).withColumn("fault", fault).drop("record")
 
 
 def readable(messages: DataFrame) -> DataFrame:

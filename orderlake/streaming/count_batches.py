@@ -38,6 +38,7 @@ def batch_log(messages: DataFrame, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     The outcome is 'pending' for an incomplete batch, 'skipped' for one without survivors, else 'written'.
     """
     rows_out = F.count_if(F.col("is_full") & F.col("survives"))
+    outcome = F.when(~F.bool_and("is_full"), "pending").when(rows_out == 0, "skipped").otherwise("written")
     return (
         in_batches(messages, size)
         .groupBy("partition_id", "batch_no")
@@ -47,6 +48,6 @@ def batch_log(messages: DataFrame, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
             F.count("*").alias("rows_in"),
             F.count("fault").alias("unreadable"),
             rows_out.alias("rows_out"),
-            F.when(~F.bool_and("is_full"), "pending").when(rows_out == 0, "skipped").otherwise("written").alias("outcome"),
+            outcome.alias("outcome"),
         )
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.cleaning import accepted_rows
 from orderlake.operators.dedup import first_per_key, latest_per_key
-from orderlake.operators.joins import join_nulls_equal
 from orderlake.schemas import ORDER_FEED, TAX_AND_MONTH, columns
 from orderlake.streaming.runner import TRIGGER_NO, StreamTarget, Trigger, appended_table, updated_table
 from orderlake.support.parallel import together
@@ -34,16 +33,20 @@ def track_silver(feed: DataFrame, target: StreamTarget) -> DataFrame:
     silver, first_copies = target.table(LIVE_SILVER), target.side_table(FIRST_COPIES)
 
     def handle(batch: DataFrame, trigger: Trigger) -> None:
-        with cached(first_per_key(batch, ["order_id", "run_id"], ["ingest_seq"])) as arrived:
-            orders = arrived.select("order_id").distinct()
-            known = join_nulls_equal(trigger.earlier(first_copies), orders, ["order_id"], "left_semi")
-            before = silver.current(join_nulls_equal(trigger.earlier(silver), orders, ["order_id"], "left_semi"))
-            after = latest_per_key(accepted_rows(arrived.unionByName(known.drop(TRIGGER_NO))), SILVER.key, ["run_id"])
+        with (
+            cached(first_per_key(batch, ["order_id", "run_id"], ["ingest_seq"])) as arrived,
+            trigger.earlier_matching(first_copies, arrived, ["order_id"]) as known,
+        ):
+            known = known.drop(TRIGGER_NO)
             together(
                 batch.sparkSession,
-                lambda: trigger.upsert(silver, after, replacing=before),
+                lambda: trigger.upsert(silver, _silver_of(arrived.union(known)), replacing=_silver_of(known)),
                 lambda: trigger.append(first_copies, arrived),
             )
 
-    target.run(feed, handle, compacting=[silver])
+    target.run(feed, handle)
     return silver.current().drop(TRIGGER_NO)
+
+
+def _silver_of(feed: DataFrame) -> DataFrame:
+    return latest_per_key(accepted_rows(feed), SILVER.key, ["run_id"])

@@ -77,17 +77,15 @@ def track_daily_revenue(messages: DataFrame, target: StreamTarget) -> DataFrame:
     states = latest_states(messages).where(F.col("order_date").isNotNull()).select(*SHOP_ORDER_KEY, counted, "month")
 
     def handle(batch: DataFrame, trigger: Trigger) -> None:
-        with cached(batch) as changed:
-            nearby = trigger.earlier(contributions).where(contributions.in_partitions(contributions.partitions_of(changed)))
-            withdrawn = contributions.current(nearby.join(changed, list(SHOP_ORDER_KEY), "left_semi"))
-            totals = _adjusted(days.current(trigger.earlier(days)), changed, withdrawn)
+        with cached(batch) as changed, trigger.earlier_matching(contributions, changed, SHOP_ORDER_KEY) as known:
+            totals = _adjusted(days.current(trigger.earlier(days)), changed, contributions.current(known))
             together(
                 batch.sparkSession,
                 lambda: trigger.upsert(days, totals),
                 lambda: trigger.upsert(contributions, changed),
             )
 
-    target.run(states, handle, compacting=[days, contributions])
+    target.run(states, handle)
     return days.current().select(*DAILY_FIGURES)
 
 

@@ -8,13 +8,15 @@ wrote. The checkpoint lies in the warehouse, because tables and checkpoint only
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.operators.joins import lookup
 from orderlake.schemas import BIGINT, BOOLEAN, columns
+from orderlake.support.scratch import cached
 from orderlake.warehouse.catalog import Warehouse
 from orderlake.warehouse.tables import Table, TableSpec
 
@@ -61,29 +63,46 @@ class Trigger:
         """The stored rows as this trigger first found them."""
         return table.read().where(F.col(TRIGGER_NO) < self.number) if self.number else table.read().limit(0)
 
+    @contextmanager
+    def earlier_matching(self, table: Table, rows: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
+        """The earlier rows that share their `key` with one of `rows`.
+
+        Files outside the range of the keys are skipped. The keys are cached, so that their true size
+        decides whether they are broadcast, and an ordinary trigger does not shuffle the stored table.
+        """
+        if not self.number:
+            yield self.earlier(table)
+            return
+        with cached(rows.select(*key).distinct()) as keys:
+            ranges = [F.struct(F.min(name), F.max(name), F.bool_or(F.isnull(name))) for name in key]
+            nearby = self.earlier(table)
+            for name, (least, greatest, has_null) in zip(key, keys.agg(*ranges).first()):
+                nearby = nearby.where(F.col(name).between(least, greatest) | (F.isnull(name) & F.lit(has_null)))
+            yield lookup(nearby, keys, key, "left_semi")
+
 
 @dataclass(frozen=True)
 class StreamTarget:
     """Where a streaming job writes, and at what pace.
 
     `name` is its main table; further tables and the checkpoint are named after it. With `every`, such as
-    '30 seconds', the job runs until it is stopped. Without, it ends once it has caught up.
+    '30 seconds', the job runs until it is stopped. Without, it ends once it has caught up. Every so many
+    triggers, it tidies up the old versions and small files that have piled up in its tables.
     """
 
     warehouse: Warehouse
     name: str
     every: str | None = None
-    triggers_per_compaction: int = 100
+    triggers_per_tidy_up: int = 100
+    _tables: dict[str, Table] = field(default_factory=dict, init=False, repr=False)
 
     def table(self, spec: TableSpec) -> Table:
-        return self.warehouse.table(spec.named(self.name))
+        return self._open(spec.named(self.name))
 
     def side_table(self, spec: TableSpec) -> Table:
-        return self.warehouse.table(spec.named(f"{self.name}_{spec.name}"))
+        return self._open(spec.named(f"{self.name}_{spec.name}"))
 
-    def run(
-        self, stream: DataFrame, handle: Callable[[DataFrame, Trigger], None], compacting: Sequence[Table] = ()
-    ) -> None:
+    def run(self, stream: DataFrame, handle: Callable[[DataFrame, Trigger], None]) -> None:
         """Call `handle` with the new or changed rows of each trigger, and wait until the stream ends."""
         spark, just_started = self.warehouse.spark, True
 
@@ -92,10 +111,10 @@ class StreamTarget:
             with _in_session(spark, batch) as rows:
                 handle(rows, Trigger(number, may_be_repeat=just_started))
             just_started = False
-            if (number + 1) % self.triggers_per_compaction == 0:
+            if (number + 1) % self.triggers_per_tidy_up == 0:
                 # This trigger may yet be repeated, and must then still find the rows that it replaced.
-                for table in compacting:
-                    table.compact(sparing=F.col(TRIGGER_NO) == number)
+                for table in self._tables.values():
+                    table.tidy_up(sparing=F.col(TRIGGER_NO) == number)
 
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").trigger(**pace).foreachBatch(on_trigger)
@@ -109,9 +128,13 @@ class StreamTarget:
     def maintain(self, aggregated: DataFrame, spec: TableSpec) -> DataFrame:
         """Keep the main table equal to a streaming aggregate, and return its current rows."""
         table = self.table(spec)
-        self.run(aggregated, lambda changed, trigger: trigger.upsert(table, changed), compacting=[table])
+        self.run(aggregated, lambda changed, trigger: trigger.upsert(table, changed))
         return table.current().drop(TRIGGER_NO)
 
+    def _open(self, spec: TableSpec) -> Table:
+        self._tables[spec.name] = self.warehouse.table(spec)
+        return self._tables[spec.name]
+
 
 @contextmanager
 def _in_session(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:

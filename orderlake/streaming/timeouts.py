@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.orders import CANCELLED, COMPLETED, KNOWN_STATUSES, status_is
-from orderlake.operators.joins import join_nulls_equal, lookup
+from orderlake.operators.joins import lookup
 from orderlake.schemas import BIGINT, BOOLEAN, DATE, TIMESTAMP, columns
 from orderlake.sources.topics import SHOP_ORDER_KEY, readable
 from orderlake.streaming.runner import TRIGGER_NO, StreamTarget, Trigger, appended_table, updated_table
@@ -30,7 +30,9 @@ EVENTS = appended_table("events", EVENT, key=tuple(EVENT.names), sort_by=("at",)
 CLOCK = updated_table("clock", columns(clock_id=BIGINT, now=BIGINT), key=("clock_id",))
 
 
-def track_overdue_orders(messages: DataFrame, target: StreamTarget, limit: timedelta = timedelta(hours=24)) -> DataFrame:
+def track_overdue_orders(
+    messages: DataFrame, target: StreamTarget, limit: timedelta = timedelta(hours=24)
+) -> DataFrame:
     """Keep a table of the orders that were not completed or cancelled within `limit` of first pending.
 
     Time is the producer's clock. A timely settlement that arrives late withdraws the alert. A trigger
@@ -40,30 +42,34 @@ def track_overdue_orders(messages: DataFrame, target: StreamTarget, limit: timed
     patience = limit // timedelta(microseconds=1)
     settles = F.when(status_is(*KNOWN_STATUSES), status_is(COMPLETED, CANCELLED)).alias("settles")
 
+    def review(news: DataFrame, trigger: Trigger, then: int, now: int) -> None:
+        began_in_time = F.col("at").between(then - patience, now - patience)
+        fell_due = trigger.earlier(events).where(~F.col("settles") & began_in_time).drop(TRIGGER_NO)
+        with (
+            trigger.earlier_matching(events, news.union(fell_due), SHOP_ORDER_KEY) as known,
+            trigger.earlier_matching(alerts, news, SHOP_ORDER_KEY) as raised,
+        ):
+            overdue = _overdue(news.union(known.drop(TRIGGER_NO)), now, patience)
+            trigger.upsert(alerts, overdue, replacing=alerts.current(raised))
+
     def handle(batch: DataFrame, trigger: Trigger) -> None:
+        spark = batch.sparkSession
         reports = readable(batch).select(*SHOP_ORDER_KEY, F.unix_micros("published_at").alias("at"), settles)
         with cached(reports) as arrived:
-            (newest,) = arrived.agg(F.max("at")).first()
+            last_reading = trigger.earlier(clock).agg(F.max("now"))
+            (newest,), (then,) = together(spark, arrived.agg(F.max("at")).first, last_reading.first)
             if newest is None:
                 return
-            (then,) = trigger.earlier(clock).agg(F.coalesce(F.max("now"), F.lit(newest))).first()
-            now = max(then, newest)
-
-            news, stored = arrived.dropna(subset=["settles"]), trigger.earlier(events).drop(TRIGGER_NO)
-            fell_due = stored.where(~F.col("settles") & F.col("at").between(then - patience, now - patience))
-            reviewed = news.union(fell_due).select(*SHOP_ORDER_KEY).distinct()
-            history = news.union(lookup(stored, reviewed, SHOP_ORDER_KEY, "left_semi")) if trigger.number else news
-            raised = alerts.current(join_nulls_equal(trigger.earlier(alerts), reviewed, SHOP_ORDER_KEY, "left_semi"))
-            overdue = _overdue(history, now, patience)
-            reading = column_of(batch.sparkSession, "now", [now]).withColumn("clock_id", F.lit(0))
+            then = newest if then is None else then
+            news, now = arrived.dropna(subset=["settles"]), max(then, newest)
             together(
-                batch.sparkSession,
-                lambda: trigger.upsert(alerts, overdue, replacing=raised),
+                spark,
+                lambda: review(news, trigger, then, now),
                 lambda: trigger.append(events, news),
-                lambda: trigger.upsert(clock, reading),
+                lambda: trigger.upsert(clock, column_of(spark, "now", [now]).withColumn("clock_id", F.lit(0))),
             )
 
-    target.run(messages, handle, compacting=[alerts, clock])
+    target.run(messages, handle)
     return alerts.current().drop(TRIGGER_NO)
 
 
@@ -76,7 +82,7 @@ def _overdue(events: DataFrame, now: int, patience: int) -> DataFrame:
     )
     settlement = F.min(F.when(F.col("settles") & (F.col("at") >= F.col("since")), F.col("at")))
     return (
-        lookup(events.distinct(), waits, SHOP_ORDER_KEY, "inner", like=events)
+        lookup(events, waits, SHOP_ORDER_KEY, "inner")
         .groupBy(*SHOP_ORDER_KEY, "since")
         .agg(settlement.alias("until"))
         .where(F.col("until").isNull() | (F.col("until") > F.col("since") + patience))

@@ -99,7 +99,7 @@ def track_sessions(messages: DataFrame, target: StreamTarget, gap: timedelta = t
         with cached(_merged(before.unionByName(_bursts(batch, gap)), gap)) as after:
             trigger.upsert(sessions, after.exceptAll(before), replacing=before.exceptAll(after))
 
-    target.run(messages.drop("payload"), handle, compacting=[sessions])
+    target.run(messages.drop("payload"), handle)
     return sessions.current().drop(TRIGGER_NO)
 
 

@@ -27,6 +27,11 @@ class Folder:
         system, path = self._open()
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        system, path = self._open()
+        return system.getContentSummary(path).getLength()
+
     def create(self) -> None:
         system, path = self._open()
         system.mkdirs(path)

@@ -1,17 +1,30 @@
-"""Submit independent Spark actions at once, so that one fills the slots that another leaves idle."""
+"""Ways to keep all task slots of the cluster busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 4
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run the actions concurrently and return their results. A failure is raised once all have ended."""
+    """Run independent Spark actions at once and return their results. Failures are raised at the end."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffled stage should have."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def spread_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by `key` ahead of a step that does much work per byte.
+
+    Adaptive execution merges small partitions by their bytes, but leaves a stated number of them alone.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *key)

@@ -18,10 +18,16 @@ from orderlake.operators.dedup import latest_per_key
 from orderlake.operators.joins import join_nulls_equal
 from orderlake.support.files import Folder
 from orderlake.support.literals import column_of
+from orderlake.support.parallel import together
 
 DELETED = "deleted"
 STAGED, PUBLISHED = "STAGED", "PUBLISHED"
 
+# When a partition is worth tidying up: from this many versions per key, or from this many small files.
+BLOATED_VERSIONS_PER_KEY = 2
+MANY_FILES = 50
+SMALL_FILE_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -41,6 +47,10 @@ class TableSpec:
     def named(self, name: str) -> TableSpec:
         return replace(self, name=name)
 
+    @property
+    def partition_columns(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
     @property
     def takes_deletes(self) -> bool:
         return DELETED in self.schema.names
@@ -61,7 +71,9 @@ class Table:
 
     def current(self, versions: DataFrame | None = None) -> DataFrame:
         """The current row of each key, among all stored rows or a given part of them."""
-        rows = latest_per_key(self.read() if versions is None else versions, self.spec.key, self.spec.version)
+        rows = self.read() if versions is None else versions
+        if self.spec.version:
+            rows = latest_per_key(rows, self.spec.key, self.spec.version)
         return rows.where(~F.col(DELETED)).drop(DELETED) if self.spec.takes_deletes else rows
 
     def partitions_of(self, rows: DataFrame) -> list:
@@ -75,7 +87,7 @@ class Table:
         return listed | column.isNull() if None in values else listed
 
     def append(self, rows: DataFrame) -> None:
-        self._insert("INTO", rows)
+        self._insert(rows)
 
     def append_missing(self, rows: DataFrame, earlier_attempt: Column) -> None:
         """Append the rows that an interrupted attempt has not stored already.
@@ -102,7 +114,7 @@ class Table:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Keep the table's definition and make `rows` its only content."""
-        self._insert("OVERWRITE", rows, "WITH (partitionOverwriteMode = 'static')")
+        self._insert(rows, overwrite="static")
 
     def rewrite(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace the given partitions, or all of an unpartitioned table, with rows derived from them.
@@ -128,41 +140,63 @@ class Table:
         """Copy a staged rewrite into the table. Doing so twice is harmless."""
         staged = self.spark.read.parquet((rewrite / "rows").path)
         if self.spec.partition_by:
-            self._insert("OVERWRITE", staged.where("_is_row"), "WITH (partitionOverwriteMode = 'dynamic')")
             filled = staged.groupBy(self.spec.partition_by).agg(F.bool_or("_is_row").alias("has_rows"))
-            for partition, _ in filled.where(~F.col("has_rows")).collect():
+            emptied, _ = together(
+                self.spark,
+                filled.where(~F.col("has_rows")).collect,
+                lambda: self._insert(staged.where("_is_row"), overwrite="dynamic"),
+            )
+            for partition, _ in emptied:
                 self._empty_partition(partition)
         else:
             self.replace_all(staged)
         rewrite.mark(PUBLISHED)
 
-    def compact(self, sparing: Column | None = None) -> None:
-        """Physically remove superseded and deleted versions. Partitions without any are not rewritten.
-
-        Versions that match `sparing` are kept as they are, and do not count as superseding others.
-        """
-        spec, spared = self.spec, F.lit(False) if sparing is None else sparing
+    def compact(self) -> None:
+        """Physically remove all superseded and deleted versions. Partitions without any are not rewritten."""
         surplus = F.count("*") > 1
-        if spec.takes_deletes:
+        if self.spec.takes_deletes:
             surplus |= F.bool_or(DELETED)
-        grouping = sorted({*spec.key, spec.partition_by} - {None})
-        untidy = self.read().where(~spared).groupBy(*grouping).agg(surplus.alias("surplus")).where("surplus")
-        if spec.partition_by:
-            partitions = self.partitions_of(untidy)
-            needed, versions = bool(partitions), self.read().where(self.in_partitions(partitions))
-        else:
-            partitions, needed, versions = (), not untidy.isEmpty(), self.read()
-        if needed:
-            tidy = self.current(versions.where(~spared)).withColumn(DELETED, F.lit(False))
-            self.rewrite(versions.where(spared).unionByName(tidy.select(*versions.columns)), partitions)
+        keys = self.read().groupBy(*dict.fromkeys([*self.spec.key, *self.spec.partition_columns]))
+        self._keep_current(keys.agg(surplus.alias("due")), sparing=F.lit(False))
+
+    def tidy_up(self, sparing: Column) -> None:
+        """Compact only the partitions that are mostly old versions or have many small files.
 
-    def _insert(self, mode: str, rows: DataFrame, options: str = "") -> None:
-        partition = [self.spec.partition_by] if self.spec.partition_by else []
+        The test needs no shuffle, and a partition is rewritten ever more rarely as it grows, so this can be
+        called regularly. Versions that match `sparing` are kept, and do not count as superseding others.
+        """
+        rows, files = F.count("*"), F.approx_count_distinct("_metadata.file_path")
+        due = (files >= MANY_FILES) & (rows < files * SMALL_FILE_ROWS)
+        if self.spec.version:
+            due |= rows > F.approx_count_distinct(F.xxhash64(*self.spec.key)) * BLOATED_VERSIONS_PER_KEY
+        partitions = self.spark.table(self.name).groupBy(*self.spec.partition_columns)
+        self._keep_current(partitions.agg(due.alias("due")), sparing)
+
+    def _keep_current(self, findings: DataFrame, sparing: Column) -> None:
+        """Rewrite the partitions in which some finding is `due`."""
+        due, versions, partitions = findings.where("due"), self.read(), []
+        if self.spec.partition_by:
+            partitions = self.partitions_of(due)
+            if not partitions:
+                return
+            versions = versions.where(self.in_partitions(partitions))
+        elif due.isEmpty():
+            return
+        current = self.current(versions.where(~sparing)).withColumn(DELETED, F.lit(False))
+        self.rewrite(versions.where(sparing).unionByName(current.select(*versions.columns)), partitions)
+
+    def _insert(self, rows: DataFrame, overwrite: str | None = None) -> None:
+        """Add rows. A 'static' overwrite first removes all rows, a 'dynamic' one those of the same partitions."""
+        partition = self.spec.partition_columns
         # Rebalancing splits a large partition over many tasks and gathers small ones into few files.
         arranged = rows.select(*self.spec.schema.names).hint("rebalance", *partition)
         if self.spec.sort_by:
             arranged = arranged.sortWithinPartitions(*partition, *self.spec.sort_by)
-        self.spark.sql(f"INSERT {mode} {self.name} {options} BY NAME SELECT * FROM {{rows}}", rows=arranged)
+        into = f"INTO {self.name}"
+        if overwrite:
+            into = f"OVERWRITE {self.name} WITH (partitionOverwriteMode = '{overwrite}')"
+        self.spark.sql(f"INSERT {into} BY NAME SELECT * FROM {{rows}}", rows=arranged)
 
     def _empty_partition(self, value: object) -> None:
         partition = f"PARTITION ({self.spec.partition_by} = :value)"

@@ -42,7 +42,8 @@ def one_edit_apart(a, b):
 
 def spelling_groups(cities):
     counts = Counter(city for city in cities if city is not None)
-    form = {city: re.sub("[ \t\r\n ]+", " ", unicodedata.normalize("NFC", city).lower()).strip(" ") for city in counts}
+    lower_case = {city: unicodedata.normalize("NFC", city).lower() for city in counts}
+    form = {city: re.sub("[ \t\r\n\N{NO-BREAK SPACE}]+", " ", text).strip(" ") for city, text in lower_case.items()}
     named = [city for city in counts if form[city]]
     links = [
         (a, b)

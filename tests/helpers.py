@@ -100,9 +100,9 @@ def stopped_at_write(table_name: str, after_writing: bool = False):
     """Expect the job inside to be killed just before, or just after, it writes to the named table."""
     insert = Table._insert
 
-    def stopping_insert(table, *arguments):
+    def stopping_insert(table, rows, **options):
         if table.spec.name != table_name or after_writing:
-            insert(table, *arguments)
+            insert(table, rows, **options)
         if table.spec.name == table_name:
             raise Stopped(f"Stopped at {table_name}")
 

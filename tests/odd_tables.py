@@ -12,8 +12,8 @@ from datetime import UTC, date, datetime, timedelta
 HOT_ORDER, HOT_CUSTOMER, HOT_CITY = 7, 7001, "Riverton"
 
 CITIES = [
-    *("riverton", " Riverton ", "Rivertan", "Rivetan", "Riv", "Rix", "Łódź Bay", "Łódź  Bay", "Сосновка"),
-    *("Caféville", "Caféville", "\U0001f3d9 Town", "ﬁ Town", "\\N", "null"),
+    *("riverton", " Riverton ", "Rivertan", "Rivetan", "Riv", "Rix", "Łódź Bay", "Łódź\N{NO-BREAK SPACE} Bay"),
+    *("Сосновка", "Cafe\N{COMBINING ACUTE ACCENT}ville", "Caféville", "\U0001f3d9 Town", "ﬁ Town", "\\N", "null"),
     'a note, with "quotes",\\ a\ttab\r\nand\nbreaks\r' + "x" * 300,
     " ",
 ]

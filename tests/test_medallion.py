@@ -2,7 +2,6 @@
 
 from datetime import UTC, date, datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators.revenue import DAILY_FIGURES, daily_revenue
@@ -46,9 +45,8 @@ def test_a_second_extract_replaces_keys_and_days(spark, warehouse):
 
 
 def test_layers_that_get_no_rows_get_no_files(spark, warehouse):
-    medallion.load_extract(feed_of(spark, (0, 1, JANUARY, 5.0, "pending")), warehouse)
-    written = {file.relative_to(warehouse.folder.path.removeprefix("file:")).parts[0] for file in data_files(warehouse.folder.path)}
-    assert written == {BRONZE.name, QUALITY.name}
+    layers = medallion.load_extract(feed_of(spark, (0, 1, JANUARY, 5.0, "pending")), warehouse)
+    assert [name for name, table in vars(layers).items() if table.read().inputFiles()] == ["bronze", "quality"]
 
 
 def test_runs_loaded_in_parts_with_a_stop_at_every_layer(spark, warehouse, odd_dir):
@@ -95,14 +93,15 @@ def test_rollback_restores_versions_that_compaction_removed(spark, warehouse, od
     table.upsert(silver.as_versions(feed))
     table.compact()
     bad_runs = silver.poor_runs(feed)
+    silver.withdraw(bad_runs, warehouse)
     with stopped_at_write(silver.ROLLBACK_LOG.name, after_writing=True):
-        silver.roll_back(bad_runs, feed, warehouse)
-    assert_matches_sql(silver.roll_back(bad_runs, feed, warehouse), expected_sql.BAD_RUN_ROLLBACK, odd_dir)
+        silver.roll_back(feed, warehouse)
+    assert_matches_sql(silver.roll_back(feed, warehouse), expected_sql.BAD_RUN_ROLLBACK, odd_dir)
 
-    never_loaded = table.current(silver.as_versions(feed.where(~F.col("run_id").isin(bad_runs))))
+    never_loaded = table.current(silver.as_versions(feed.join(bad_runs, "run_id", "left_anti")))
     assert_same_rows(tuples(table.current().drop("loaded_at")), tuples(never_loaded.drop("loaded_at")))
     files = data_files(warehouse.folder.path)
-    silver.roll_back(bad_runs, feed, warehouse)
+    silver.roll_back(feed, warehouse)
     assert data_files(warehouse.folder.path) == files
 
 
@@ -112,7 +111,8 @@ def test_rollback_does_not_bring_back_a_run_withdrawn_earlier(spark, warehouse):
     silver.import_history(history_of(spark, (1, JANUARY)), table)
     table.upsert(silver.as_versions(feed))
     for withdrawn, holder in [(2, 3), (3, 1), (1, None)]:
-        silver.roll_back([withdrawn], feed, warehouse)
+        silver.withdraw(feed.where(F.col("run_id") == withdrawn), warehouse)
+        silver.roll_back(feed, warehouse)
         assert tuples(table.current(), "run_id") == [(holder,)]
 
 

@@ -2,7 +2,9 @@
 
 import math
 import random
+from collections import defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -53,6 +55,19 @@ def test_spelling_groups_of_odd_short_and_long_names(spark, odd_dir):
     assert_same_rows(tuples(found), brute_force.spelling_groups(cities))
 
 
+def test_revenue_by_canonical_city_adds_up_the_spellings(spark, odd_dir):
+    orders = tuples(current_rows(read_table(spark, odd_dir, "silver_history")), "city", "amount")
+    canonical = {row[0]: row[2:] for row in brute_force.spelling_groups(city for city, _ in orders)}
+    amounts = defaultdict(list)
+    for city, amount in orders:
+        amounts[canonical.get(city, (city, 1))].append(Decimal(str(amount)))
+    expected = [
+        (*group, len(found), float(round(sum(found), 2)), float(round(sum(found) / len(found), 2)))
+        for group, found in amounts.items()
+    ]
+    assert tuples(queries.revenue_by_canonical_city(spark, odd_dir)) == sorted(expected, key=lambda row: -row[3])
+
+
 def test_amount_limits_of_the_stored_orders(spark, medium_dir):
     amounts = tuples(current_rows(read_table(spark, medium_dir, "silver_history")), "city", "amount")
     assert_same_rows(tuples(queries.amount_limits(spark, medium_dir)), brute_force.plausible_ranges(amounts))
@@ -81,7 +96,8 @@ def test_the_forecast_lists_every_held_out_day_and_does_not_look_at_them(spark,
         WITH {CURRENT_ROWS},
         daily AS (SELECT city, order_date, {UNROUNDED_TOTAL} AS revenue FROM current_rows GROUP BY ALL),
         origin AS (SELECT max(order_date) - 28 FROM daily),
-        grid AS (SELECT DISTINCT city, CAST(unnest(range(28)) AS INTEGER) AS n FROM daily WHERE order_date <= (FROM origin))
+        grid AS (SELECT DISTINCT city, CAST(unnest(range(28)) AS INTEGER) AS n
+                 FROM daily WHERE order_date <= (FROM origin))
         SELECT city, (FROM origin) + 1 + n AS order_date,
                (SELECT coalesce(sum(revenue), 0) FROM daily
                 WHERE city = grid.city AND daily.order_date = (FROM origin) + 1 + n) AS actual,
@@ -134,7 +150,8 @@ def test_cancellation_risks_rank_orders_and_are_calibrated(spark, medium_dir):
 def test_cancellation_risks_use_no_status_or_later_row_of_the_orders_scored(spark, odd_dir):
     sql = f"""
         SELECT order_id,
-               CASE arg_max_null(status, ingest_seq) WHEN 'cancelled' THEN true WHEN 'completed' THEN false END AS cancelled
+               CASE arg_max_null(status, ingest_seq) WHEN 'cancelled' THEN true
+                                                     WHEN 'completed' THEN false END AS cancelled
         FROM order_feed WHERE order_id IS NOT NULL
         GROUP BY order_id HAVING arg_min_null(order_date, ingest_seq) >= '{CUTOFF}'"""
     feed = read_table(spark, odd_dir, "order_feed")

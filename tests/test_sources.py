@@ -51,7 +51,12 @@ def test_records_that_do_not_fit_are_reported(warehouse, tmp_path):
         "3,1,5,,2026-02-30,Oslo,1.0,completed",
         "4,1,5",
     ]
-    json_lines = ['{"ingest_seq": 5, "run_id": 2}', '{"ingest_seq": 6, "run_id": 2, "amount": "much"}', '{"run_id": 2}', "{"]
+    json_lines = [
+        '{"ingest_seq": 5, "run_id": 2}',
+        '{"ingest_seq": 6, "run_id": 2, "amount": "much"}',
+        '{"run_id": 2}',
+        "{",
+    ]
     for name, text in {"csv": "\r\n".join(csv_lines), "json": "\n".join(json_lines)}.items():
         (tmp_path / name).mkdir()
         (tmp_path / name / "orders").write_text(text)

@@ -38,8 +38,10 @@ def inbox(spark, tmp_path):
 
 
 @pytest.fixture
-def target(warehouse):
-    return StreamTarget(warehouse, "result", triggers_per_compaction=3)
+def target(warehouse, monkeypatch):
+    """A target whose tables are all rewritten after every third trigger."""
+    monkeypatch.setattr("orderlake.warehouse.tables.MANY_FILES", 1)
+    return StreamTarget(warehouse, "result", triggers_per_tidy_up=3)
 
 
 def message(offset, order_id, hours=0.0, status="completed", amount=10.0):
@@ -48,7 +50,7 @@ def message(offset, order_id, hours=0.0, status="completed", amount=10.0):
 
 
 def run_in_four_triggers(job, inbox, target, rows, stop_at):
-    """The second trigger is killed after it has written to `stop_at`, and the third compacts."""
+    """The second trigger is killed after it has written to `stop_at`."""
     parts = [rows[len(rows) * part // 4 : len(rows) * (part + 1) // 4] for part in range(4)]
     inbox.deliver(parts[0])
     job(inbox.stream, target)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from orderlake.schemas import BIGINT, BOOLEAN, STRING, columns
 from orderlake.support.scratch import SHARED_FOLDER_SETTING, materialize
 from orderlake.warehouse.catalog import Warehouse
-from orderlake.warehouse.tables import Table, TableSpec
-from tests.helpers import Stopped, assert_same_rows, data_files, frame, tuples
+from orderlake.warehouse.tables import MANY_FILES, Table, TableSpec
+from tests.helpers import Stopped, assert_same_rows, data_files, frame, tuples, write_table
 
 ITEM = columns(item=BIGINT, shelf=STRING, label=STRING)
 PLAIN = TableSpec("items", ITEM, key=("item", "shelf"), partition_by="shelf", sort_by=("item",))
@@ -47,10 +47,22 @@ def test_compaction_rewrites_only_untidy_partitions_and_only_once(warehouse, rev
     assert data_files(warehouse.folder.path) == files
 
 
-def test_compaction_can_spare_versions(revised):
-    revised.upsert(revised.current().where("item = 1").withColumn("label", F.lit("newest")), revision=3)
-    revised.compact(sparing=F.col("revision") == 3)
-    assert_same_rows(tuples(revised.read().drop("deleted")), [*CURRENT, (1, "a", "newest", 3)])
+def test_tidying_up_rewrites_only_bloated_partitions_and_spares_versions(spark, revised):
+    for revision in (3, 4):
+        revised.upsert(frame(spark, ITEM, [(1, "a", "again")]), revision=revision)
+    revised.tidy_up(sparing=F.col("revision") == 4)
+    assert_same_rows(tuples(revised.read().where("shelf = 'a'"), "item", "revision"), [(None, 1), (1, 3), (1, 4)])
+    assert revised.read().where("shelf = 'b'").count() == 2
+
+
+def test_tidying_up_merges_small_files_and_keeps_repeated_rows(spark, warehouse, tmp_path):
+    for number in range(2 * MANY_FILES):
+        write_table(tmp_path / f"warehouse/items/shelf=a/{number}.parquet", columns(item=BIGINT), [(number % 7,)])
+    table = warehouse.table(PLAIN)
+    rows = tuples(table.read())
+    table.tidy_up(sparing=F.lit(False))
+    assert_same_rows(tuples(table.read()), rows)
+    assert (len(rows), len(data_files(warehouse.folder.path))) == (2 * MANY_FILES, 1)
 
 
 def test_a_rewrite_stopped_after_losing_a_partition_is_finished_on_opening(spark, warehouse, revised):
