@@ -48,10 +48,11 @@ stays AS (
 ),
 moves AS (
     SELECT order_id, state AS from_state, lead(state) OVER in_turn AS to_state,
-           (epoch(lead(started_at) OVER in_turn) - epoch(started_at)) / 3600 AS hours
+           epoch_us(lead(started_at) OVER in_turn) - epoch_us(started_at) AS elapsed
     FROM stays WINDOW in_turn AS (PARTITION BY order_id ORDER BY ingest_seq)
 )
-SELECT from_state, to_state, count(*) AS transitions, count(DISTINCT order_id) AS orders, avg(hours) AS mean_hours
+SELECT from_state, to_state, count(*) AS transitions, count(DISTINCT order_id) AS orders,
+       avg(elapsed) / 3600000000 AS mean_hours
 FROM moves WHERE to_state IS NOT NULL GROUP BY ALL
 """
 

@@ -28,7 +28,8 @@ ORDER_VERSIONS = TableSpec(
         is_current=BOOLEAN,
     ),
     key=("order_id", "version"),
-    sort_by=("order_id", "version"),
+    sort_by=("order_id",),
+    rebalance=False,
 )
 
 

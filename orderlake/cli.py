@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.named_queries import named_queries
@@ -14,6 +13,7 @@ from orderlake.plans import gold_refresh, live_orders, medallion, silver, snapsh
 from orderlake.plans.daily_refresh import DailyRefresh
 from orderlake.reports import saved
 from orderlake.sources import order_files, topics
+from orderlake.sources.datasets import read_checked
 from orderlake.streaming import feed_files, ingest, landing, order_state, timeouts, windows
 from orderlake.streaming.count_batches import DEFAULT_BATCH_SIZE
 from orderlake.streaming.runner import StreamTarget
@@ -37,13 +37,14 @@ TOPIC_JOBS = {
 
 def load_extract(spark: SparkSession, args: Namespace) -> None:
     """Load one raw extract into bronze, silver, gold and the quality table."""
-    extract = _read(spark, args.source, schemas.ORDER_FEED)
+    extract = read_checked(spark, args.source, schemas.EXTRACT)
     medallion.load_extract(extract, _warehouse(spark, args), args.run_time, args.source_system, args.run_id)
 
 
 def load_runs(spark: SparkSession, args: Namespace) -> None:
     """Load all listed runs that the warehouse has not loaded yet."""
-    feed, runs = _read(spark, args.source, schemas.ORDER_FEED), _read(spark, args.runs, schemas.LOAD_RUNS)
+    feed = read_checked(spark, args.source, schemas.ORDER_FEED)
+    runs = read_checked(spark, args.runs, schemas.LOAD_RUNS)
     medallion.load_runs(feed, runs, _warehouse(spark, args))
 
 
@@ -54,13 +55,14 @@ def ingest_files(spark: SparkSession, args: Namespace) -> None:
 
 def import_history(spark: SparkSession, args: Namespace) -> None:
     """Store the versions of an exported silver table in this warehouse's silver."""
-    history = _read(spark, args.source, schemas.SILVER_HISTORY)
+    history = read_checked(spark, args.source, schemas.SILVER_HISTORY)
     silver.import_history(history, _warehouse(spark, args).table(SILVER))
 
 
 def merge_runs(spark: SparkSession, args: Namespace) -> None:
     """Upsert the listed runs into silver alone."""
-    feed, runs = _read(spark, args.source, schemas.ORDER_FEED), _read(spark, args.runs, schemas.LOAD_RUNS)
+    feed = read_checked(spark, args.source, schemas.ORDER_FEED)
+    runs = read_checked(spark, args.runs, schemas.LOAD_RUNS)
     silver.merge_runs(feed, runs, _warehouse(spark, args).table(SILVER))
 
 
@@ -68,8 +70,8 @@ def merge_with_deletes(spark: SparkSession, args: Namespace) -> None:
     """Apply a feed's corrections and cancellations to the table of live orders."""
     live = _warehouse(spark, args).table(live_orders.LIVE_ORDERS)
     if args.history:
-        live_orders.start_from_history(_read(spark, args.history, schemas.SILVER_HISTORY), live)
-    live_orders.merge_with_deletes(_read(spark, args.source, schemas.ORDER_FEED), live)
+        live_orders.start_from_history(read_checked(spark, args.history, schemas.SILVER_HISTORY), live)
+    live_orders.merge_with_deletes(read_checked(spark, args.source, schemas.ORDER_FEED), live)
 
 
 def refresh_gold(spark: SparkSession, args: Namespace) -> None:
@@ -78,7 +80,7 @@ def refresh_gold(spark: SparkSession, args: Namespace) -> None:
     orders, days = warehouse.table(SILVER), warehouse.table(gold_refresh.GOLD_FROM_SILVER)
     if days.read().isEmpty():
         gold_refresh.rebuild(orders, days)
-    gold_refresh.merge_and_refresh(_read(spark, args.source, schemas.ORDER_FEED), orders, days)
+    gold_refresh.merge_and_refresh(read_checked(spark, args.source, schemas.ORDER_FEED), orders, days)
 
 
 def roll_back(spark: SparkSession, args: Namespace) -> None:
@@ -99,18 +101,19 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def full_refresh(spark: SparkSession, args: Namespace) -> None:
     """Replace all rows of the target with each shop export in turn."""
-    snapshots.refresh_in_turn(_read(spark, args.source, schemas.SHOP_EXPORTS), _warehouse(spark, args), args.target)
+    exports = read_checked(spark, args.source, schemas.SHOP_EXPORTS)
+    snapshots.refresh_in_turn(exports, _warehouse(spark, args), args.target)
 
 
 def replace_table(spark: SparkSession, args: Namespace) -> None:
     """Replace the schema and rows of the target with the shop's cleaned order listing."""
-    pages = _read(spark, args.source, schemas.SHOP_API_PAGES)
+    pages = read_checked(spark, args.source, schemas.SHOP_API_PAGES)
     snapshots.replace_from_listing(pages, _warehouse(spark, args), args.target)
 
 
 def daily_extract(spark: SparkSession, args: Namespace) -> None:
     """First task of the daily refresh: store the day's raw export."""
-    exports = _read(spark, args.source, schemas.SHOP_EXPORTS)
+    exports = read_checked(spark, args.source, schemas.SHOP_EXPORTS)
     DailyRefresh(_warehouse(spark, args), args.target).extract(exports, args.day)
 
 
@@ -126,7 +129,7 @@ def daily_load(spark: SparkSession, args: Namespace) -> None:
 
 def reports(spark: SparkSession, args: Namespace) -> None:
     """Run every saved SQL report in a folder, in file-name order."""
-    results = saved.run_reports(Warehouse(spark, args.warehouse, args.database, repair=False), args.folder)
+    results = saved.run_reports(Warehouse(spark, args.warehouse, args.database, read_only=True), args.folder)
     if args.output:
         results = saved.deliver(results, Folder(spark, args.output))
     for name, rows in results.items():
@@ -236,10 +239,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(SparkSession.builder.appName("orderlake").getOrCreate(), args)
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database)
 

@@ -1,8 +1,8 @@
 """The JSON form of a shop order, used by the order topic and by the shop's order listing.
 
 Decoding goes through Spark's variant type. `from_json` would turn a number in a text field into text,
-and could not say which field of a record is at fault. An object that repeats a field is ambiguous, and
-counts as malformed.
+and could not say which field of a record is at fault. An object that repeats a field counts as malformed,
+unless the session sets `spark.sql.variant.allowDuplicateKeys`, under which the last value wins.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -45,22 +45,23 @@ def _linked_accounts(feed: DataFrame, max_links: int) -> DataFrame:
     """The customers that share an order: whether each is `shared`, and if not, all `others` it links to."""
     memberships = feed.select("order_id", "customer_id").dropna()
     orders = OrderedGroups.of(memberships.distinct(), ["order_id"], ["customer_id"], like=memberships)
-    sized = orders.with_columns(customers=group_size()).rows
 
-    # One order with too many customers makes them all shared, so its links never have to be listed.
+    # An order with too many customers makes them all shared. Each gets one link to null instead of to the rest.
     crowded = F.col("customers") > max_links + 1
+    company = Window.partitionBy("order_id", F.when(crowded, F.col("customer_id")))
     links = (
-        sized.where((F.col("customers") > 1) & ~crowded)
-        .withColumn("members", F.collect_list("customer_id").over(Window.partitionBy("order_id")))
-        .select("customer_id", F.explode(F.array_remove("members", F.col("customer_id"))).alias("other"))
+        orders.with_columns(customers=group_size())
+        .rows.where(F.col("customers") > 1)
+        .withColumn("members", F.collect_list("customer_id").over(company))
+        .select("customer_id", F.explode_outer(F.array_remove("members", F.col("customer_id"))).alias("other"))
         .distinct()
     )
     # One link beyond the limit proves an account shared, and the links of shared accounts are not used.
-    link_no = F.row_number().over(Window.partitionBy("customer_id").orderBy("other"))
-    deciding = links.withColumn("link_no", link_no).where(F.col("link_no") <= max_links + 1)
-    proven = sized.where(crowded).select("customer_id", F.lit(max_links + 1).alias("link_no"))
+    link_no = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("other")))
+    shared = F.bool_or(F.col("other").isNull()) | (F.count("*") > max_links)
     return (
-        deciding.unionByName(proven, allowMissingColumns=True)
+        links.withColumn("link_no", link_no)
+        .where(F.col("link_no") <= max_links + 1)
         .groupBy("customer_id")
-        .agg((F.max("link_no") > max_links).alias("shared"), F.collect_list("other").alias("others"))
+        .agg(shared.alias("shared"), F.collect_list("other").alias("others"))
     )

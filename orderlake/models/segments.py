@@ -38,7 +38,8 @@ def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
 
     centres = [[0.0] * len(AXES)]
     if overall.today is not None:
-        kmeans = KMeans(k=segments, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
+        # The block solver fails if it finds fewer distinct points than segments.
+        kmeans = KMeans(k=segments, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS, solver="row")
         model = kmeans.fit(points.select(array_to_vector(F.array(*AXES)).alias("features")))
         centres = _all_in_use(points, [centre.tolist() for centre in model.clusterCenters()], segments)
     return points.select(

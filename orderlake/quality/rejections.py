@@ -22,7 +22,7 @@ from orderlake.schemas import ORDER_FEED, ORDER_VALUES, STRING, columns
 from orderlake.warehouse.tables import Table, TableSpec
 
 QUARANTINE = TableSpec(
-    "rejected_orders", columns(ORDER_FEED, reasons=STRING), key=("ingest_seq", "run_id"), sort_by=("ingest_seq",)
+    "rejected_orders", columns(ORDER_FEED, reasons=STRING), key=("ingest_seq", "run_id"), rebalance=False
 )
 
 

@@ -25,6 +25,7 @@ ORDER = columns(
 ORDER_VALUES = ("customer_id", "order_date", "city", "amount", "status")
 TAX_AND_MONTH = columns(amount_with_tax=DOUBLE, month=STRING)
 
+EXTRACT = columns(columns(ingest_seq=BIGINT), ORDER)
 ORDER_FEED = columns(columns(ingest_seq=BIGINT, run_id=BIGINT), ORDER)
 LOAD_RUNS = columns(run_id=BIGINT, started_at=TIMESTAMP, source_system=STRING)
 SILVER_HISTORY = columns(columns(row_seq=BIGINT), ORDER, TAX_AND_MONTH, loaded_at=TIMESTAMP)

@@ -24,6 +24,7 @@ KNOWN_ORDERS = TableSpec(
     columns(block_count=BIGINT, block=BIGINT, **dict.fromkeys(WORDS, BIGINT)),
     key=("block",),
     sort_by=("block",),
+    rebalance=False,
 )
 
 

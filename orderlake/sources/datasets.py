@@ -1,6 +1,7 @@
-"""The input tables of a data folder, each a Parquet file or folder named `<table>.parquet`."""
+"""Parquet inputs. A data folder holds each input table as a file or folder named `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.support.files import Folder
@@ -18,6 +19,25 @@ TABLES = {
 SMALL_TABLE_BYTES = 16 * 2**20
 
 
+def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read Parquet with a declared schema, refusing files without its columns, which Spark would read as null."""
+    missing = set(schema.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise schemas.SchemaMismatch(f"{path} lacks the columns {sorted(missing)}")
+    return spark.read.schema(schema).parquet(path)
+
+
+def watch_folder(
+    spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The Parquet files that are in a folder or land there later, as a stream."""
+    # By default Spark skips a new file whose timestamp is a week older than that of the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
@@ -33,7 +53,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of its files."""
     # A file stream insists on a folder unless it is given a pattern, so the name is written as one.
-    return spark.readStream.schema(TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    return watch_folder(spark, table_path(data_dir, f"{{{name}}}"), TABLES[name])
 
 
 def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from orderlake.warehouse.tables import Table, TableSpec
 
 log = logging.getLogger(__name__)
 
-RAW_ORDERS = TableSpec("orders_from_files", ORDER_FEED, key=("ingest_seq",), sort_by=("ingest_seq",))
+RAW_ORDERS = TableSpec("orders_from_files", ORDER_FEED, key=("ingest_seq",), sort_by=("ingest_seq",), rebalance=False)
 MISFITS = TableSpec("order_file_misfits", columns(file=STRING, record=STRING))
 
 # CSV follows RFC 4180: quotes are doubled and quoted values may span lines. An empty field is null and
@@ -26,6 +26,7 @@ FORMAT_OPTIONS = {
         "header": "true",
         "multiLine": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "enforceSchema": "false",

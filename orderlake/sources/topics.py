@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.order_json import UNTYPED_RECORD, order_to_json, with_json_value, with_order_fields
 from orderlake.schemas import ORDER_MESSAGES, SHOP_RECORD
+from orderlake.sources.datasets import watch_folder
 
 # The producer reuses ids after an outage, so it takes the date as well to identify a shop order.
 SHOP_ORDER_KEY = ("order_id", "order_date")
@@ -62,8 +63,7 @@ def subscribe(spark: SparkSession, source: KafkaTopic | str, max_per_trigger: in
     `max_per_trigger` counts messages for a topic and files for a folder. The rest waits for later triggers.
     """
     if not isinstance(source, KafkaTopic):
-        pace = {"maxFilesPerTrigger": max_per_trigger} if max_per_trigger else {}
-        return spark.readStream.load(source, "parquet", ORDER_MESSAGES, **pace)
+        return watch_folder(spark, source, ORDER_MESSAGES, max_per_trigger)
     options = {
         "kafka.bootstrap.servers": source.bootstrap_servers,
         "subscribe": source.name,

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.operators.cleaning import accepted_rows
 from orderlake.operators.dedup import first_per_key, latest_per_key
 from orderlake.schemas import ORDER_FEED, TAX_AND_MONTH, columns
+from orderlake.sources.datasets import watch_folder
 from orderlake.streaming.runner import TRIGGER_NO, StreamTarget, Trigger, appended_table, updated_table
 from orderlake.support.parallel import together
 from orderlake.support.scratch import cached
@@ -20,8 +21,7 @@ FIRST_COPIES = appended_table("first_copies", ORDER_FEED, key=("ingest_seq",), s
 
 def watch_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The Parquet files of raw orders that land in a folder, as a stream."""
-    pace = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
-    return spark.readStream.load(folder, "parquet", ORDER_FEED, **pace)
+    return watch_folder(spark, folder, ORDER_FEED, max_files_per_trigger)
 
 
 def track_silver(feed: DataFrame, target: StreamTarget) -> DataFrame:

@@ -40,7 +40,8 @@ def land_messages(messages: DataFrame, target: StreamTarget) -> DataFrame:
     spelling = {"city": F.coalesce("city", F.lit("")), "yyyymm": month_key(F.col("order_date"))}
 
     def handle(batch: DataFrame, trigger: Trigger) -> None:
-        with cached(decode(batch)) as decoded:
+        faulty_payload = F.when(F.col("fault").isNotNull(), F.col("payload"))
+        with cached(decode(batch).withColumn("payload", faulty_payload)) as decoded:
             together(
                 batch.sparkSession,
                 lambda: trigger.append(bronze, decoded.where(F.col("fault").isNull()).withColumns(spelling)),

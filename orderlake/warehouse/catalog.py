@@ -17,14 +17,16 @@ class Warehouse:
     """The tables under `location`.
 
     The files are the record: a session without a lasting metastore finds the tables again when it opens
-    them. The database is named after the location unless a name is given. A job that only reads passes
-    `repair=False`, so that it never takes over a rewrite that another job is still working on.
+    them. The database is named after the location unless a name is given. A `read_only` warehouse must
+    exist already, and never takes over a rewrite, since another job may still be working on it.
     """
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None, repair: bool = True):
+    def __init__(self, spark: SparkSession, location: str, database: str | None = None, read_only: bool = False):
         self.spark = spark
         self.folder = Folder(spark, location).absolute()
-        self.repair = repair
+        self.read_only = read_only
+        if read_only and not self.folder.exists():
+            raise FileNotFoundError(f"there is no warehouse at {self.folder.path}")
         digest = hashlib.sha256(self.folder.path.encode()).hexdigest()
         self.database = _checked(database or f"orders_{digest[:16]}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :path", {"path": self.folder.path})
@@ -43,7 +45,7 @@ class Warehouse:
         if spec.version:
             self._create_view_of_current_rows(table)
         for rewrite in table.unfinished_rewrites():
-            if not self.repair:
+            if self.read_only:
                 raise RuntimeError(f"{table.name} is being rewritten from {rewrite.path} and may lack rows")
             log.warning("finishing the interrupted rewrite %s, which can be deleted afterwards", rewrite.path)
             table.publish(rewrite)

@@ -35,6 +35,9 @@ class TableSpec:
 
     `key` identifies a row. With `version` columns the table takes upserts, and the greatest version of a
     key is the current one; a boolean column named `deleted` then lets a version remove its key.
+
+    Rows are rebalanced before they are written, which splits a large partition over many tasks and gathers
+    small ones into few files. An unpartitioned table that is written in bulk can do without that shuffle.
     """
 
     name: str
@@ -43,6 +46,7 @@ class TableSpec:
     version: tuple[str, ...] = ()
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    rebalance: bool = True
 
     def named(self, name: str) -> TableSpec:
         return replace(self, name=name)
@@ -189,8 +193,9 @@ class Table:
     def _insert(self, rows: DataFrame, overwrite: str | None = None) -> None:
         """Add rows. A 'static' overwrite first removes all rows, a 'dynamic' one those of the same partitions."""
         partition = self.spec.partition_columns
-        # Rebalancing splits a large partition over many tasks and gathers small ones into few files.
-        arranged = rows.select(*self.spec.schema.names).hint("rebalance", *partition)
+        arranged = rows.select(*self.spec.schema.names)
+        if self.spec.rebalance:
+            arranged = arranged.hint("rebalance", *partition)
         if self.spec.sort_by:
             arranged = arranged.sortWithinPartitions(*partition, *self.spec.sort_by)
         into = f"INTO {self.name}"

@@ -5,6 +5,7 @@ import pytest
 from orderlake.cli import main
 from orderlake.plans import expected_sql as plans_sql
 from orderlake.reports import expected_sql as reports_sql
+from orderlake.schemas import SchemaMismatch
 from orderlake.sources.datasets import read_table
 from orderlake.sources.order_files import write_order_files
 from orderlake.streaming import expected_sql as streaming_sql
@@ -51,6 +52,16 @@ def test_consume_and_track_a_topic(run, table, odd_dir):
     assert_matches_sql(table("activity").drop("trigger_no"), streaming_sql.STREAM_ACTIVITY_SESSIONS, odd_dir)
 
 
+def test_a_source_with_other_columns_is_refused(run, small_dir):
+    with pytest.raises(SchemaMismatch, match="run_id"):
+        run(f"load-runs --source {small_dir}/shop_exports.parquet --runs {small_dir}/load_runs.parquet")
+
+
+def test_reports_do_not_create_a_mistyped_warehouse(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        main(["reports", "--warehouse", f"{tmp_path}/mistyped"])
+
+
 def test_a_query_by_name(spark, small_dir, tmp_path):
     main(["query", "revenue_by_city", "--data", small_dir, "--output", f"{tmp_path}/cities"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/cities"), reports_sql.REVENUE_BY_CITY, small_dir)

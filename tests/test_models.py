@@ -192,6 +192,11 @@ def test_segments_are_all_used_when_nearly_all_customers_are_alike(spark, distin
     assert set(tuples(segments.segment_customers(orders), "segment")) == {(n,) for n in range(distinct_points)}
 
 
+def test_a_single_customer_is_one_segment(spark):
+    orders = frame(spark, PURCHASE, [(1, "Oslo", CUTOFF, 10.0)])
+    assert tuples(segments.segment_customers(orders)) == [(1, 0, 1, 10.0, 0)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_each_planted_anomaly_raises_the_score_and_is_named(spark):
     rng, day = random.Random(0), date(2025, 12, 31)

@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from orderlake.schemas import (
     BIGINT,
     BINARY,
     INT,
+    ORDER_FEED,
     ORDER_MESSAGES,
     SHOP_ORDER,
     SHOP_RECORD,
@@ -22,7 +24,7 @@ from orderlake.schemas import (
 from orderlake.sources import queries, topics
 from orderlake.sources.datasets import read_table, read_tables, stream_table
 from orderlake.sources.order_files import MISFITS, ingest_order_files, write_order_files
-from tests.helpers import assert_same_rows, frame, physical_plan, tuples
+from tests.helpers import assert_same_rows, frame, physical_plan, settings, tuples
 
 NOW = datetime(2026, 7, 1, tzinfo=UTC)
 
@@ -32,13 +34,22 @@ def feed(spark, odd_dir):
     return read_table(spark, odd_dir, "order_feed")
 
 
+@pytest.fixture
+def awkward_feed(spark, feed):
+    """The odd feed, plus made-up cities and statuses from all characters that file formats treat specially."""
+    characters = '",\\\n\r\t #\0a\N{ZERO WIDTH NO-BREAK SPACE}\N{LINE SEPARATOR}'
+    texts = ["".join(text) for length in (1, 2, 3) for text in product(characters, repeat=length)]
+    rows = [(-2000 - seq, 1, 1, 1, date(1, 1, 1), text, 1e-06, text) for seq, text in enumerate(texts)]
+    return feed.union(frame(spark, ORDER_FEED, rows))
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json"])
-def test_order_files_change_no_value(feed, warehouse, tmp_path, file_format):
+def test_order_files_change_no_value(awkward_feed, warehouse, tmp_path, file_format):
     folder = str(tmp_path / "files")
-    write_order_files(feed, folder, file_format)
+    write_order_files(awkward_feed, folder, file_format)
     for _ in range(2):
         table = ingest_order_files({folder: file_format}, warehouse)
-        assert sorted(tuples(table.read())) == sorted(tuples(feed.withColumn("amount", known_amount())))
+        assert sorted(tuples(table.read())) == sorted(tuples(awkward_feed.withColumn("amount", known_amount())))
     assert warehouse.table(MISFITS).read().isEmpty()
 
 
@@ -110,6 +121,12 @@ def test_only_strict_unambiguous_json_is_readable(spark):
     assert dict(tuples(decoded, "payload", "fault")) == faults
 
 
+def test_the_session_can_let_the_last_of_a_repeated_field_win(spark):
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        messages = frame(spark, ORDER_MESSAGES, [(0, 0, NOW, '{"order_id": 1, "order_id": 2}')])
+        assert tuples(topics.readable(messages), "order_id") == [(2,)]
+
+
 def test_a_message_is_parsed_once_whatever_filters_follow(spark, odd_dir):
     messages = topics.readable(read_table(spark, odd_dir, "order_messages")).where("amount > 0 AND city <> ''")
     assert physical_plan(messages).count("parseJson") == 1

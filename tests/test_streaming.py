@@ -25,11 +25,11 @@ class Inbox:
         self.folder, self.schema, self.files = folder, schema, 0
         self.stream = watch(spark, str(folder), 1)
 
-    def deliver(self, rows):
+    def deliver(self, rows, written_at=START):
         self.files += 1
         path = self.folder / f"{self.files}.parquet"
         write_table(path, self.schema, rows)
-        os.utime(path, (START.timestamp() + self.files,) * 2)
+        os.utime(path, (written_at.timestamp() + self.files,) * 2)
 
 
 @pytest.fixture
@@ -127,6 +127,13 @@ def test_live_ingest_of_a_backlog_adds_the_waiting_orders_to_the_full_batches(in
     assert sorted(tuples(result, "message_offset", "batch_no", "order_id")) == [(1, 0, 2), (10, 1, 1)]
 
 
+def test_a_file_that_lands_a_year_late_is_still_read(inbox, target):
+    inbox.deliver([message(0, 1)])
+    landing.land_messages(inbox.stream, target)
+    inbox.deliver([message(1, 2)], written_at=START - timedelta(days=365))
+    assert landing.land_messages(inbox.stream, target).count() == 2
+
+
 def test_sending_the_log_again_adds_no_record(inbox, target):
     inbox.deliver([message(0, 1), message(1, 1), message(2, 1, amount=11.0)])
     inbox.deliver([message(3, 1), message(4, 1, amount=11)])

@@ -73,7 +73,7 @@ def test_a_rewrite_stopped_after_losing_a_partition_is_finished_on_opening(spark
     with patch.object(Table, "publish", lose_a_partition), pytest.raises(Stopped):
         revised.compact()
     with pytest.raises(RuntimeError, match="being rewritten"):
-        Warehouse(spark, warehouse.folder.path, repair=False).table(VERSIONED)
+        Warehouse(spark, warehouse.folder.path, read_only=True).table(VERSIONED)
 
     reopened = warehouse.table(VERSIONED)
     assert_same_rows(tuples(reopened.read().drop("deleted")), CURRENT)
