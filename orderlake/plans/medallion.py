@@ -1,6 +1,6 @@
 """Load raw order extracts into the bronze, silver, gold and quality tables.
 
-Any number of runs is loaded in one pass over the feed, with the same outcome as loading them one by one.
+Any number of runs is loaded by one write per layer, with the same outcome as loading them one by one.
 A run counts as loaded once it has its quality row, which is written last. Until then a load can be
 repeated, and adds only what the stopped attempt had not stored.
 """
@@ -65,11 +65,11 @@ def load_runs(feed: DataFrame, runs: DataFrame, warehouse: Warehouse) -> Layers:
 
     def load_silver_and_gold() -> None:
         layers.silver.append_missing(silver_rows(feed, pending), in_range)
-        # Reading back three columns is cheaper than cleaning the feed again or caching all of it.
+        # Reading back four columns is cheaper than cleaning the feed again or caching all of it.
         stored = layers.silver.read().where(in_range & F.col("order_date").isNotNull())
         if not stored.isEmpty():
-            figures = daily_revenue(stored, within=["run_id", "loaded_at"])
-            layers.gold.append_missing(figures.withColumnRenamed("loaded_at", "calculated_at"), in_range)
+            figures = daily_revenue(stored, within=["run_id"]).join(pending, "run_id")
+            layers.gold.append_missing(figures.withColumnRenamed("started_at", "calculated_at"), in_range)
 
     with cached(run_reports(feed, pending)) as reports:
         together(warehouse.spark, load_silver_and_gold, load_bronze, reports.count)
@@ -112,10 +112,6 @@ def silver_rows(feed: DataFrame, runs: DataFrame) -> DataFrame:
     return with_listed_run(accepted_rows(feed), runs).withColumnsRenamed(stamps)
 
 
-def _unreported(runs: DataFrame, quality: Table) -> DataFrame:
-    return runs.join(quality.read(), "run_id", "left_anti")
-
-
 def layer_inventory(layers: Layers) -> DataFrame:
     """Current rows and orders that each layer holds, by month."""
     order_month = month_label(F.col("order_date"))
@@ -130,3 +126,7 @@ def layer_inventory(layers: Layers) -> DataFrame:
         .union(summary("gold", layers.gold.current(), order_month, F.sum("total_orders")))
         .union(summary("quality", layers.quality.read(), month_label(F.col("check_date")), F.sum("accepted_rows")))
     )
+
+
+def _unreported(runs: DataFrame, quality: Table) -> DataFrame:
+    return runs.join(quality.read(), "run_id", "left_anti")

@@ -7,7 +7,6 @@ from orderlake.operators.dedup import first_per_key, latest_per_key
 from orderlake.schemas import ORDER_FEED, TAX_AND_MONTH, columns
 from orderlake.sources.datasets import watch_folder
 from orderlake.streaming.runner import TRIGGER_NO, StreamTarget, Trigger, appended_table, updated_table
-from orderlake.support.parallel import together
 from orderlake.support.scratch import cached
 from orderlake.warehouse.layers import SILVER
 
@@ -38,11 +37,8 @@ def track_silver(feed: DataFrame, target: StreamTarget) -> DataFrame:
             trigger.earlier_matching(first_copies, arrived, ["order_id"]) as known,
         ):
             known = known.drop(TRIGGER_NO)
-            together(
-                batch.sparkSession,
-                lambda: trigger.upsert(silver, _silver_of(arrived.union(known)), replacing=_silver_of(known)),
-                lambda: trigger.append(first_copies, arrived),
-            )
+            trigger.upsert(silver, _silver_of(arrived.unionByName(known)), replacing=_silver_of(known))
+            trigger.append(first_copies, arrived)
 
     target.run(feed, handle)
     return silver.current().drop(TRIGGER_NO)

@@ -41,7 +41,7 @@ def land_messages(messages: DataFrame, target: StreamTarget) -> DataFrame:
 
     def handle(batch: DataFrame, trigger: Trigger) -> None:
         faulty_payload = F.when(F.col("fault").isNotNull(), F.col("payload"))
-        with cached(decode(batch).withColumn("payload", faulty_payload)) as decoded:
+        with cached(decode(batch).withColumn("payload", faulty_payload), at_once=True) as decoded:
             together(
                 batch.sparkSession,
                 lambda: trigger.append(bronze, decoded.where(F.col("fault").isNull()).withColumns(spelling)),

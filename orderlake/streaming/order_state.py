@@ -77,7 +77,10 @@ def track_daily_revenue(messages: DataFrame, target: StreamTarget) -> DataFrame:
     states = latest_states(messages).where(F.col("order_date").isNotNull()).select(*SHOP_ORDER_KEY, counted, "month")
 
     def handle(batch: DataFrame, trigger: Trigger) -> None:
-        with cached(batch) as changed, trigger.earlier_matching(contributions, changed, SHOP_ORDER_KEY) as known:
+        with (
+            cached(batch, at_once=True) as changed,
+            trigger.earlier_matching(contributions, changed, SHOP_ORDER_KEY) as known,
+        ):
             totals = _adjusted(days.current(trigger.earlier(days)), changed, contributions.current(known))
             together(
                 batch.sparkSession,

@@ -5,6 +5,7 @@ row carries its trigger's number, so the repeat can tell what it wrote before fr
 wrote. The checkpoint lies in the warehouse, because tables and checkpoint only make sense together.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from orderlake.support.scratch import cached
 from orderlake.warehouse.catalog import Warehouse
 from orderlake.warehouse.tables import Table, TableSpec
 
+log = logging.getLogger(__name__)
+
 TRIGGER_NO = "trigger_no"
 
 # Used unless the session says otherwise. No message is too late, so state only grows and belongs on disk.
@@ -65,7 +68,7 @@ class Trigger:
 
     @contextmanager
     def earlier_matching(self, table: Table, rows: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
-        """The earlier rows that share their `key` with one of `rows`.
+        """The earlier rows that share their `key` with one of `rows`, cached until the table is written to.
 
         Files outside the range of the keys are skipped. The keys are cached, so that their true size
         decides whether they are broadcast, and an ordinary trigger does not shuffle the stored table.
@@ -78,7 +81,8 @@ class Trigger:
             nearby = self.earlier(table)
             for name, (least, greatest, has_null) in zip(key, keys.agg(*ranges).first()):
                 nearby = nearby.where(F.col(name).between(least, greatest) | (F.isnull(name) & F.lit(has_null)))
-            yield lookup(nearby, keys, key, "left_semi")
+            with cached(lookup(nearby, keys, key, "left_semi")) as matching:
+                yield matching
 
 
 @dataclass(frozen=True)
@@ -111,6 +115,7 @@ class StreamTarget:
             with _in_session(spark, batch) as rows:
                 handle(rows, Trigger(number, may_be_repeat=just_started))
             just_started = False
+            log.info("%s: trigger %d is stored", self.name, number)
             if (number + 1) % self.triggers_per_tidy_up == 0:
                 # This trigger may yet be repeated, and must then still find the rows that it replaced.
                 for table in self._tables.values():

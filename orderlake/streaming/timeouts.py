@@ -62,9 +62,9 @@ def track_overdue_orders(
                 return
             then = newest if then is None else then
             news, now = arrived.dropna(subset=["settles"]), max(then, newest)
+            review(news, trigger, then, now)
             together(
                 spark,
-                lambda: review(news, trigger, then, now),
                 lambda: trigger.append(events, news),
                 lambda: trigger.upsert(clock, column_of(spark, "now", [now]).withColumn("clock_id", F.lit(0))),
             )

@@ -29,10 +29,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached for several actions. Lost blocks are recomputed from the lineage."""
+def cached(rows: DataFrame, at_once: bool = False) -> Iterator[DataFrame]:
+    """Keep `rows` cached for several actions. Lost blocks are recomputed from the lineage.
+
+    Fill the cache `at_once` ahead of concurrent actions, which might otherwise each compute the rows.
+    """
     rows.persist()
     try:
+        if at_once:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -38,10 +38,7 @@ class Warehouse:
         """
         stored_name = _checked(f"{spec.name}_versions" if spec.version else spec.name)
         table = Table(self.spark, spec, f"{self.database}.{stored_name}", self.folder / "_rewrites" / stored_name)
-        if self.spark.catalog.tableExists(table.name):
-            self.spark.catalog.refreshTable(table.name)
-        else:
-            self._create(table, self.folder / stored_name)
+        self._register(table, self.folder / stored_name)
         if spec.version:
             self._create_view_of_current_rows(table)
         for rewrite in table.unfinished_rewrites():
@@ -57,7 +54,7 @@ class Warehouse:
         rows.write.saveAsTable(qualified, format="parquet", mode="overwrite", path=(self.folder / name).path)
         return self.spark.table(qualified)
 
-    def _create(self, table: Table, folder: Folder) -> None:
+    def _register(self, table: Table, folder: Folder) -> None:
         spec, has_files = table.spec, folder.exists()
         folder.create()
         declared = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in spec.schema)
@@ -66,8 +63,11 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {table.name} ({declared}) USING parquet {partitioning} LOCATION :path",
             {"path": folder.path},
         )
+        # The catalog may not know of files from another session, or from a write that was killed at its end.
         if has_files and spec.partition_by:
             self.spark.catalog.recoverPartitions(table.name)
+        elif has_files:
+            self.spark.catalog.refreshTable(table.name)
 
     def _create_view_of_current_rows(self, table: Table) -> None:
         spec = table.spec

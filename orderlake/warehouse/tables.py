@@ -7,6 +7,7 @@ A table expects one writer at a time.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 
@@ -167,7 +168,7 @@ class Table:
     def tidy_up(self, sparing: Column) -> None:
         """Compact only the partitions that are mostly old versions or have many small files.
 
-        The test needs no shuffle, and a partition is rewritten ever more rarely as it grows, so this can be
+        The test shuffles no rows, and a partition is rewritten ever more rarely as it grows, so this can be
         called regularly. Versions that match `sparing` are kept, and do not count as superseding others.
         """
         rows, files = F.count("*"), F.approx_count_distinct("_metadata.file_path")
@@ -198,10 +199,13 @@ class Table:
             arranged = arranged.hint("rebalance", *partition)
         if self.spec.sort_by:
             arranged = arranged.sortWithinPartitions(*partition, *self.spec.sort_by)
-        into = f"INTO {self.name}"
+        # Writes share one folder for finished tasks unless their attempt ids differ, so this one would also
+        # commit the files that a killed write left there.
+        options = f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
         if overwrite:
-            into = f"OVERWRITE {self.name} WITH (partitionOverwriteMode = '{overwrite}')"
-        self.spark.sql(f"INSERT {into} BY NAME SELECT * FROM {{rows}}", rows=arranged)
+            options += f", 'partitionOverwriteMode' = '{overwrite}'"
+        target = f"{'OVERWRITE' if overwrite else 'INTO'} {self.name} WITH ({options})"
+        self.spark.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows=arranged)
 
     def _empty_partition(self, value: object) -> None:
         partition = f"PARTITION ({self.spec.partition_by} = :value)"

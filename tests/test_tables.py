@@ -103,6 +103,22 @@ def test_append_missing_completes_a_partial_attempt(spark, warehouse):
     assert_same_rows(tuples(table.read()), rows)
 
 
+def test_finished_tasks_of_a_killed_write_are_not_committed_with_the_next(spark, warehouse, tmp_path):
+    leftover = tmp_path / "warehouse/items/_temporary/0/task_202601010000_0001_m_000000/shelf=a/part.parquet"
+    write_table(leftover, columns(item=BIGINT, label=STRING), [(1, "x")])
+    table = warehouse.table(PLAIN)
+    table.append_missing(frame(spark, ITEM, [(1, "a", "x")]), F.lit(True))
+    assert tuples(table.read()) == [(1, "a", "x")]
+
+
+def test_a_partition_that_a_killed_write_did_not_register_is_found(spark, warehouse, tmp_path):
+    warehouse.table(PLAIN)
+    write_table(tmp_path / "warehouse/items/shelf=a/part.parquet", columns(item=BIGINT, label=STRING), [(1, "x")])
+    table = warehouse.table(PLAIN)
+    table.append_missing(frame(spark, ITEM, [(1, "a", "x"), (2, "a", "x")]), F.lit(True))
+    assert sorted(tuples(table.read(), "item")) == [(1,), (2,)]
+
+
 def test_locations_may_hold_spaces_and_quotes(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path / "Ann's warehouse")).table(PLAIN)
     table.append(frame(spark, ITEM, [(1, "a", "x")]))
