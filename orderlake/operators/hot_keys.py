@@ -7,7 +7,7 @@ which rows the sample holds.
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.support.parallel import task_count
@@ -30,8 +30,10 @@ def cut_points(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -
     The sample has about `SAMPLES_PER_SLICE` rows for each of at most `MAX_SLICES` slices, whatever the
     size of the input. `rows` is read twice, so it should be a scan or a stored result.
     """
-    total = rows.count()
-    slice_rows = _slice_rows(rows.sparkSession, total)
+    spark, total = rows.sparkSession, rows.count()
+    # Without a key all rows are one group, which is always cut so that no task gets a whole table.
+    least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))) if key else 1
+    slice_rows = max(total // min(SLICES_PER_TASK * task_count(spark), MAX_SLICES), least)
     if total <= slice_rows:
         return {}
     step = min(SAMPLES_PER_SLICE, slice_rows)
@@ -40,8 +42,3 @@ def cut_points(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -
     for row in sample.collect():
         points[row[0]].append(row[1:])
     return {group: sorted(found)[step::step] for group, found in points.items() if len(found) > step}
-
-
-def _slice_rows(spark: SparkSession, total: int) -> int:
-    slices = min(SLICES_PER_TASK * task_count(spark), MAX_SLICES)
-    return max(total // slices, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))

@@ -38,14 +38,15 @@ def load_extract(
     The run id defaults to the run time in microseconds, so that later runs win and the same run time
     resumes or skips the same run. Give ids explicitly in a warehouse that `load_runs` fills as well.
     """
-    started_at = F.lit(run_time or datetime.now(UTC))
-    number = F.unix_micros(started_at) if run_id is None else F.lit(run_id).cast("bigint")
-    run = warehouse.spark.range(1, numPartitions=1).select(
-        number.alias("run_id"),
-        started_at.alias("started_at"),
+    run_time = run_time or datetime.now(UTC)
+    number = round(run_time.timestamp() * 1_000_000) if run_id is None else run_id
+    run = warehouse.spark.range(number, number + 1, numPartitions=1).select(
+        F.col("id").alias("run_id"),
+        F.lit(run_time).alias("started_at"),
         F.lit(source_system).cast("string").alias("source_system"),
     )
-    return load_runs(extract.withColumn("run_id", number), run, warehouse)
+    # A literal id would be folded out of the joins with the run, leaving them without a key.
+    return load_runs(extract.withColumn("run_id", run.select("run_id").scalar()), run, warehouse)
 
 
 def load_runs(feed: DataFrame, runs: DataFrame, warehouse: Warehouse) -> Layers:

@@ -74,7 +74,8 @@ def roll_back(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     Compaction may have removed the versions that those runs replaced, so they are rebuilt from `feed`, the
     raw rows of all loaded runs, which is only read. Imported versions cannot be rebuilt that way, so after
     a compaction import the history again first. The log has a row for each key that a withdrawn run held:
-    'restored' with the row that holds it now, or 'removed'. Months without such runs are not rewritten.
+    'restored' with the row that holds it now, or 'removed'. Months without such runs are not rewritten,
+    and gold keeps the figures that those runs published.
     """
     silver, rollbacks = warehouse.table(SILVER), warehouse.table(ROLLBACK_LOG)
     register = warehouse.table(WITHDRAWN_RUNS).read()

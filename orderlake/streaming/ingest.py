@@ -52,16 +52,10 @@ def ingest_full_batches(messages: DataFrame, target: StreamTarget, batch_size: i
 
     def handle(batch: DataFrame, trigger: Trigger) -> None:
         before = progress.current(trigger.earlier(progress))
-        waiting = before.select(F.inline("waiting"), F.lit(False).alias("is_new"))
-        with cached(batch) as arrived:
-            queue = arrived.withColumn("is_new", F.lit(True)).unionByName(waiting)
-            standing = before.select("partition_id", "last_offset", "next_batch_no")
-            numbered = lookup(in_batches(queue, batch_size, like=arrived), standing, ["partition_id"], like=arrived)
-            numbered = numbered.withColumn("batch_no", F.col("batch_no") + F.zeroifnull("next_batch_no"))
-            with cached(numbered) as batched:
-                _require_offset_order(batched)
-                _write(batched, trigger, orders, dead_letters)
-                trigger.upsert(progress, _progress_after(batched))
+        with cached(batch) as arrived, cached(_continued_batches(arrived, before, batch_size)) as batched:
+            _require_offset_order(batched)
+            _write(batched, trigger, orders, dead_letters)
+            trigger.upsert(progress, _progress_after(batched))
 
     target.run(messages, handle)
     return orders.read().drop(TRIGGER_NO)
@@ -78,14 +72,26 @@ def ingest_without_waiting(
     orders, dead_letters = target.table(STREAM_ORDERS), target.side_table(DEAD_LETTERS)
 
     def handle(batch: DataFrame, trigger: Trigger) -> None:
-        nothing_waits = {"is_full": F.lit(True), "is_new": F.lit(True)}
-        with cached(batch) as arrived, cached(in_batches(arrived, batch_size).withColumns(nothing_waits)) as batched:
+        with cached(batch) as arrived, cached(_closed_batches(arrived, batch_size), at_once=True) as batched:
             _write(batched, trigger, orders, dead_letters)
 
     target.run(messages, handle)
     return orders.read()
 
 
+def _continued_batches(arrived: DataFrame, progress: DataFrame, size: int) -> DataFrame:
+    """Batches of the waiting messages and the new ones (`is_new`), numbered on from where each partition stood."""
+    waiting = progress.select(F.inline("waiting"), F.lit(False).alias("is_new"))
+    batched = in_batches(arrived.withColumn("is_new", F.lit(True)).unionByName(waiting), size, like=arrived)
+    standing = progress.select("partition_id", "last_offset", "next_batch_no")
+    batch_no = F.col("batch_no") + F.zeroifnull("next_batch_no")
+    return lookup(batched, standing, ["partition_id"], like=arrived).withColumn("batch_no", batch_no)
+
+
+def _closed_batches(arrived: DataFrame, size: int) -> DataFrame:
+    return in_batches(arrived, size).withColumns({"is_full": F.lit(True), "is_new": F.lit(True)})
+
+
 def _require_offset_order(batched: DataFrame) -> None:
     late = F.when(F.col("is_new") & (F.col("message_offset") <= F.col("last_offset")), F.col("partition_id"))
     (partition,) = batched.agg(F.min(late)).first()

@@ -40,40 +40,40 @@ def track_overdue_orders(
     """
     alerts, events, clock = target.table(ALERTS), target.side_table(EVENTS), target.side_table(CLOCK)
     patience = limit // timedelta(microseconds=1)
-    settles = F.when(status_is(*KNOWN_STATUSES), status_is(COMPLETED, CANCELLED)).alias("settles")
 
-    def review(news: DataFrame, trigger: Trigger, then: int, now: int) -> None:
-        began_in_time = F.col("at").between(then - patience, now - patience)
-        fell_due = trigger.earlier(events).where(~F.col("settles") & began_in_time).drop(TRIGGER_NO)
+    def update_alerts(news: DataFrame, trigger: Trigger, clock_before: int, now: int) -> None:
+        deadline_passed = F.col("at").between(clock_before - patience, now - patience)
+        fell_due = trigger.earlier(events).where(~F.col("settles") & deadline_passed).drop(TRIGGER_NO)
         with (
-            trigger.earlier_matching(events, news.union(fell_due), SHOP_ORDER_KEY) as known,
+            trigger.earlier_matching(events, news.unionByName(fell_due), SHOP_ORDER_KEY) as known,
             trigger.earlier_matching(alerts, news, SHOP_ORDER_KEY) as raised,
         ):
-            overdue = _overdue(news.union(known.drop(TRIGGER_NO)), now, patience)
+            overdue = _overdue(news.unionByName(known.drop(TRIGGER_NO)), now, patience)
             trigger.upsert(alerts, overdue, replacing=alerts.current(raised))
 
     def handle(batch: DataFrame, trigger: Trigger) -> None:
-        spark = batch.sparkSession
-        reports = readable(batch).select(*SHOP_ORDER_KEY, F.unix_micros("published_at").alias("at"), settles)
-        with cached(reports) as arrived:
-            last_reading = trigger.earlier(clock).agg(F.max("now"))
-            (newest,), (then,) = together(spark, arrived.agg(F.max("at")).first, last_reading.first)
+        with cached(_as_events(batch)) as arrived:
+            newest = arrived.agg(F.max("at")).first()[0]
             if newest is None:
                 return
-            then = newest if then is None else then
-            news, now = arrived.dropna(subset=["settles"]), max(then, newest)
-            review(news, trigger, then, now)
-            together(
-                spark,
-                lambda: trigger.append(events, news),
-                lambda: trigger.upsert(clock, column_of(spark, "now", [now]).withColumn("clock_id", F.lit(0))),
-            )
+            clock_before = trigger.earlier(clock).agg(F.coalesce(F.max("now"), F.lit(newest))).first()[0]
+            news, now = arrived.where(F.col("settles").isNotNull()), max(clock_before, newest)
+            update_alerts(news, trigger, clock_before, now)
+            reading = column_of(batch.sparkSession, "now", [now]).withColumn("clock_id", F.lit(0))
+            together(batch.sparkSession, lambda: trigger.append(events, news), lambda: trigger.upsert(clock, reading))
 
     target.run(messages, handle)
     return alerts.current().drop(TRIGGER_NO)
 
 
+def _as_events(messages: DataFrame) -> DataFrame:
+    """The readable messages as events. `settles` is null for an unknown status, which only moves the clock."""
+    settles = F.when(status_is(*KNOWN_STATUSES), status_is(COMPLETED, CANCELLED)).alias("settles")
+    return readable(messages).select(*SHOP_ORDER_KEY, F.unix_micros("published_at").alias("at"), settles)
+
+
 def _overdue(events: DataFrame, now: int, patience: int) -> DataFrame:
+    """The alerts that hold at `now`, given all events of the orders concerned."""
     waits = (
         events.where(~F.col("settles"))
         .groupBy(*SHOP_ORDER_KEY)

@@ -81,6 +81,7 @@ def unusual_session(spark):
     unusual = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.crossJoin.enabled": "false",
     }
     with settings(spark, unusual):
         yield

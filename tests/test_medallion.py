@@ -9,7 +9,7 @@ from orderlake.plans import expected_sql, gold_refresh, live_orders, medallion,
 from orderlake.schemas import ORDER_FEED, SILVER_HISTORY
 from orderlake.sources.datasets import read_table, read_tables
 from orderlake.warehouse.layers import BRONZE, GOLD, QUALITY, SILVER, SILVER_BY_LOAD_TIME
-from tests.helpers import assert_matches_sql, assert_same_rows, data_files, frame, stopped_at_write, tuples
+from tests.helpers import assert_matches_sql, assert_same_rows, data_files, frame, settings, stopped_at_write, tuples
 
 JANUARY, LATE_JANUARY, FEBRUARY = date(2026, 1, 10), date(2026, 1, 20), date(2026, 2, 5)
 MONDAY, TUESDAY = datetime(2026, 3, 2, tzinfo=UTC), datetime(2026, 3, 3, tzinfo=UTC)
@@ -44,6 +44,14 @@ def test_a_second_extract_replaces_keys_and_days(spark, warehouse):
     )
 
 
+def test_an_extract_is_loaded_once_and_without_a_cross_join(spark, warehouse, odd_dir):
+    extract = read_table(spark, odd_dir, "order_feed").drop("run_id")
+    with settings(spark, {"spark.sql.crossJoin.enabled": "false"}):
+        for _ in range(2):
+            layers = medallion.load_extract(extract, warehouse, MONDAY)
+    assert (layers.bronze.read().count(), layers.quality.read().count()) == (extract.count(), 1)
+
+
 def test_layers_that_get_no_rows_get_no_files(spark, warehouse):
     layers = medallion.load_extract(feed_of(spark, (0, 1, JANUARY, 5.0, "pending")), warehouse)
     assert [name for name, table in vars(layers).items() if table.read().inputFiles()] == ["bronze", "quality"]

@@ -2,6 +2,8 @@
 
 import json
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
@@ -27,9 +29,10 @@ class Inbox:
 
     def deliver(self, rows, written_at=START):
         self.files += 1
-        path = self.folder / f"{self.files}.parquet"
-        write_table(path, self.schema, rows)
-        os.utime(path, (written_at.timestamp() + self.files,) * 2)
+        hidden = self.folder / f"_{self.files}.parquet"
+        write_table(hidden, self.schema, rows)
+        os.utime(hidden, (written_at.timestamp() + self.files,) * 2)
+        hidden.rename(self.folder / f"{self.files}.parquet")
 
 
 @pytest.fixture
@@ -134,6 +137,23 @@ def test_a_file_that_lands_a_year_late_is_still_read(inbox, target):
     assert landing.land_messages(inbox.stream, target).count() == 2
 
 
+def test_a_running_stream_takes_new_files_until_it_is_stopped(spark, inbox, warehouse):
+    target = StreamTarget(warehouse, "result", every="200 milliseconds")
+    inbox.deliver([message(0, 1)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(ingest.ingest_without_waiting, inbox.stream, target)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            inbox.deliver([message(1, 2)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert sorted(tuples(job.result(), "trigger_no", "order_id")) == [(0, 1), (1, 2)]
+
+
 def test_sending_the_log_again_adds_no_record(inbox, target):
     inbox.deliver([message(0, 1), message(1, 1), message(2, 1, amount=11.0)])
     inbox.deliver([message(3, 1), message(4, 1, amount=11)])

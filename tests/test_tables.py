@@ -1,14 +1,14 @@
 """Tables keep their layout, take upserts, and lose nothing when a write is interrupted."""
 
 from dataclasses import replace
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake.schemas import BIGINT, BOOLEAN, STRING, columns
-from orderlake.support.scratch import SHARED_FOLDER_SETTING, materialize
+from orderlake.support.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from orderlake.warehouse.catalog import Warehouse
 from orderlake.warehouse.tables import MANY_FILES, Table, TableSpec
 from tests.helpers import Stopped, assert_same_rows, data_files, frame, tuples, write_table
@@ -137,3 +137,10 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        scratch_folder(cluster, "rows")
