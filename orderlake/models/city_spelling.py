@@ -1,8 +1,11 @@
 """One spelling for all variants of a city name, so that revenue by city is not split among them."""
 
 import hashlib
+from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ BLANKS = "[ \t\r\n\N{NO-BREAK SPACE}]+"
 # Shorter names that differ in one character are usually different places.
 MIN_LENGTH_FOR_TYPOS = 5
 
+PATTERNS_PER_BATCH = 50_000
+
 
 def spelling_groups(feed: DataFrame) -> DataFrame:
     """Each spelling with its row count, the commonest spelling of its group, and the group's size.
@@ -50,7 +55,7 @@ def revenue_by_group(orders: DataFrame) -> DataFrame:
 def _in_components(cities: DataFrame, keep_blank: bool = False) -> DataFrame:
     """Add to each distinct city the `component` of its group. Those of blanks alone are one group, if kept."""
     named = cities.where(F.col("city").isNotNull()).withColumn("form", _comparable_form(F.col("city")))
-    spellings = materialize(named.withColumn("node", F.sha2("form", 256)), "spellings")
+    spellings = materialize(named.withColumn("node", F.unhex(F.sha2("form", 256))), "spellings")
     components = connected_components(_typo_links(spellings))
     members = lookup(spellings.where((F.col("form") != "") | keep_blank), components, ["node"])
     return members.select(*cities.columns, F.coalesce("component", "node").alias("component"))
@@ -76,12 +81,33 @@ def _typo_links(spellings: DataFrame) -> DataFrame:
     and an edge from each to the least of them will do. A pattern fits at most one form per character.
     """
     forms = spellings.where(F.length("form") >= MIN_LENGTH_FOR_TYPOS).select("node", "form").distinct()
-    patterns = forms.select("node", F.explode_outer(_hole_patterns(F.col("form"))).alias("pattern"))
+    patterns = _hole_patterns(forms.join(_isolated(forms), "node", "left_anti"))
     return patterns.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("pattern")).alias("b"))
 
 
-def _hole_patterns(form: Column) -> Column:
-    """Digests of a form's patterns. Running hashes keep the work linear in the length of the text."""
+def _isolated(forms: DataFrame) -> DataFrame:
+    """Forms that surely have no link. This spares most pasted notes their thousands of patterns.
+
+    An edit leaves the first or the last half of the shorter text intact, so linked forms share a half.
+    """
+    halves = [
+        F.xxhash64(F.lit(end.__name__), shorter, end(F.col("form"), F.shiftright(shorter, 1)))
+        for shorter in (F.length("form"), F.length("form") - 1)
+        for end in (F.left, F.right)
+    ]
+    return (
+        forms.select("node", F.explode(F.array(*halves)).alias("half"))
+        .groupBy("half")
+        .agg(F.count("*").alias("forms"), F.min("node").alias("node"))
+        .where(F.col("forms") == 1)
+        .groupBy("node")
+        .count()
+        .where(F.col("count") == len(halves))
+    )
+
+
+def _hole_patterns(forms: DataFrame) -> DataFrame:
+    """A digest of each `pattern` of each `node`. Running hashes keep the work linear in a text's length."""
 
     def running_digests(text: str) -> list[bytes]:
         state = hashlib.blake2b(digest_size=16)
@@ -91,12 +117,14 @@ def _hole_patterns(form: Column) -> Column:
             digests.append(state.digest())
         return digests
 
-    def patterns_of(text: str) -> list[bytes]:
+    def patterns_of(text: str) -> Iterator[bytes]:
         heads, tails = running_digests(text), running_digests(text[::-1])[::-1]
-        return [head + tail for hole in (0, 1) for head, tail in zip(heads, tails[hole:])]
+        return (head + tail for hole in (0, 1) for head, tail in zip(heads, tails[hole:]))
 
-    @F.pandas_udf("array<binary>")
-    def patterns(texts: pd.Series) -> pd.Series:
-        return texts.map(patterns_of)
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (row for batch in batches for row in batch.to_pylist())
+        rows = ({"node": row["node"], "pattern": pattern} for row in texts for pattern in patterns_of(row["form"]))
+        while chunk := list(islice(rows, PATTERNS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk)
 
-    return patterns(form)
+    return forms.mapInArrow(expand, "node binary, pattern binary")

@@ -43,7 +43,7 @@ def merge_and_refresh(feed: DataFrame, silver: Table, gold: Table) -> int:
 
 
 def _touched_days(current: DataFrame, arrivals: DataFrame, silver: TableSpec) -> DataFrame:
-    """The figures after the merge of each day on which a key with new versions is, or was until now."""
+    """The figures after the merge of each day that gains a winning new row or loses a replaced one."""
     newest_first = Window.partitionBy(*silver.key).orderBy(*map(F.desc_nulls_last, silver.version))
     contenders = (
         current.withColumn("is_new", F.lit(False))

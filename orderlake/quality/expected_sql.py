@@ -199,3 +199,11 @@ SELECT run_id, count(*) AS records, count(origin) AS repeated_records, count(ori
 FROM (SELECT *, count(origin) OVER (PARTITION BY run_id, origin) AS shared FROM traced)
 GROUP BY run_id
 """
+
+SAMPLE_POPULATION = f"""
+WITH {ACCEPTED}
+SELECT ingest_seq, run_id, order_id, city, amount, status, is_first AND {STRICT} AS kept,
+       count(*) OVER (PARTITION BY run_id, kept) AS stratum_rows,
+       (row_number() OVER (PARTITION BY run_id, kept ORDER BY ingest_seq) - 0.5) / stratum_rows AS relative_rank
+FROM marked
+"""

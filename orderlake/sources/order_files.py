@@ -47,19 +47,11 @@ def read_order_files(spark: SparkSession, folder: str, file_format: str) -> Data
     `file` is where a record came from. `misfit` is null for a good record, and holds the text of one that
     does not fit the schema or lacks its run or its place in the arrival order.
     """
-    options = {**_options(file_format), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misfit"}
-    schema, file = columns(ORDER_FEED, misfit=STRING), F.col("_metadata.file_path").alias("file")
-    if file_format == "csv":
-        # Spark reads both an empty field and `nullValue` as null, and by default that is '' itself.
-        records = spark.read.load(folder, "csv", schema, nullValue=uuid.uuid4().hex, **options).select("*", file)
-        text = F.to_csv(F.struct(*ORDER_FEED.names), options)
-    else:
-        lines, text = spark.read.text(folder).where(F.trim("value") != ""), F.col("value")
-        parsed = lines.select(text, file, F.from_json(text, schema, options).alias("record"))
-        records = parsed.select("record.*", "file", text)
-    unplaced = F.col("ingest_seq").isNull() | F.col("run_id").isNull()
-    checked = records.withColumns({"amount": known_amount(), "misfit": F.coalesce("misfit", F.when(unplaced, text))})
-    return checked.select(*schema.names, "file")
+    options = {**_options(file_format), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
+    records = (_read_csv if file_format == "csv" else _read_json_lines)(spark, folder, options)
+    fits = F.col("unparsed").isNull() & F.col("ingest_seq").isNotNull() & F.col("run_id").isNotNull()
+    misfit = F.when(~fits, F.col("text")).alias("misfit")
+    return records.withColumn("amount", known_amount()).select(*ORDER_FEED.names, misfit, "file")
 
 
 def ingest_order_files(folders: Mapping[str, str], warehouse: Warehouse) -> Table:
@@ -79,6 +71,22 @@ def ingest_order_files(folders: Mapping[str, str], warehouse: Warehouse) -> Tabl
     return orders
 
 
+def _read_csv(spark: SparkSession, folder: str, options: dict[str, str]) -> DataFrame:
+    # Spark reads both an empty field and `nullValue` as null, and by default that is '' itself.
+    records = spark.read.csv(folder, columns(ORDER_FEED, unparsed=STRING), nullValue=uuid.uuid4().hex, **options)
+    text = F.coalesce("unparsed", F.to_csv(F.struct(*ORDER_FEED.names), options))
+    return records.withColumns({"text": text, "file": F.col("_metadata.file_path")})
+
+
+def _read_json_lines(spark: SparkSession, folder: str, options: dict[str, str]) -> DataFrame:
+    lines = spark.read.text(folder).select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("file"))
+    # Inside an outer object, anything after a line's record is an error. Otherwise Spark would skip it.
+    wrapped = F.concat(F.lit('{"record":'), "text", F.lit("}"))
+    parsed = F.from_json(wrapped, columns(record=ORDER_FEED, unparsed=STRING), options).alias("parsed")
+    records = lines.where(F.trim("text") != "").select("text", "file", parsed)
+    return records.select("parsed.record.*", "parsed.unparsed", "text", "file")
+
+
 def _options(file_format: str) -> dict[str, str]:
     if file_format not in FORMAT_OPTIONS:
         raise ValueError(f"format must be one of {sorted(FORMAT_OPTIONS)}, not {file_format!r}")

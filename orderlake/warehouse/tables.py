@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.operators.dedup import latest_per_key
 from orderlake.operators.joins import join_nulls_equal
+from orderlake.schemas import DATE
 from orderlake.support.files import Folder
 from orderlake.support.literals import column_of
 from orderlake.support.parallel import together
@@ -56,6 +57,12 @@ class TableSpec:
     def partition_columns(self) -> list[str]:
         return [self.partition_by] if self.partition_by else []
 
+    @property
+    def clustering(self) -> list[str]:
+        """Rows that agree in these columns go to the same files. A partition sorted by date is split by day."""
+        leading_date = [name for name in self.sort_by[:1] if self.schema[name].dataType == DATE]
+        return [self.partition_by, *leading_date] if self.partition_by else []
+
     @property
     def takes_deletes(self) -> bool:
         return DELETED in self.schema.names
@@ -196,7 +203,7 @@ class Table:
         partition = self.spec.partition_columns
         arranged = rows.select(*self.spec.schema.names)
         if self.spec.rebalance:
-            arranged = arranged.hint("rebalance", *partition)
+            arranged = arranged.hint("rebalance", *self.spec.clustering)
         if self.spec.sort_by:
             arranged = arranged.sortWithinPartitions(*partition, *self.spec.sort_by)
         # Writes share one folder for finished tasks unless their attempt ids differ, so this one would also

@@ -2,6 +2,7 @@
 
 from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from orderlake.operators.revenue import DAILY_FIGURES, daily_revenue
@@ -85,6 +86,17 @@ def test_landing_leaves_earlier_files_alone_and_adds_no_row_twice(spark, warehou
     assert_matches_sql(bronze.read(), expected_sql.BRONZE_LANDING, odd_dir)
 
 
+def test_bronze_files_hold_one_month_sorted_by_date_and_order(spark, warehouse, small_dir):
+    feed, runs = read_tables(spark, small_dir, "order_feed", "load_runs")
+    medallion.land(feed.dropna(subset=["order_date", "order_id"]), runs, warehouse.table(BRONZE))
+    files = data_files(warehouse.folder.path)
+    assert files
+    for file in files:
+        rows = tuples(pq.ParquetFile(file).read(), "order_date", "order_id")
+        assert rows == sorted(rows)
+        assert {f"yyyymm={day:%Y%m}" for day, _ in rows} == {file.parent.name}
+
+
 def test_merges_may_be_repeated_around_a_compaction(spark, warehouse, odd_dir):
     feed, runs, history = read_tables(spark, odd_dir, "order_feed", "load_runs", "silver_history")
     table = warehouse.table(SILVER_BY_LOAD_TIME)

@@ -11,9 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.models import amount_limits, anomalies, city_spelling, estimates, forecast, identity, queries, segments
+from orderlake.models.expected_sql import (
+    CUSTOMER_ACTIVITY,
+    HELD_OUT_CITY_DAYS,
+    MEDIAN_TRAINING_AMOUNT,
+    RECENT_ORDER_OUTCOMES,
+    ROWS_TO_ESTIMATE,
+)
 from orderlake.schemas import BIGINT, DATE, DOUBLE, ORDER_FEED, STRING, columns
 from orderlake.sources.datasets import read_table
-from orderlake.support.sql_fragments import CURRENT_ROWS, FEED, UNROUNDED_TOTAL
 from orderlake.warehouse.layers import current_rows
 from tests import brute_force
 from tests.helpers import assert_matches_sql, assert_same_rows, duckdb_result, frame, tuples
@@ -92,21 +98,9 @@ def test_the_forecast_beats_last_week_and_gets_the_total_about_right(spark, larg
 
 
 def test_the_forecast_lists_every_held_out_day_and_does_not_look_at_them(spark, odd_dir):
-    sql = f"""
-        WITH {CURRENT_ROWS},
-        daily AS (SELECT city, order_date, {UNROUNDED_TOTAL} AS revenue FROM current_rows GROUP BY ALL),
-        origin AS (SELECT max(order_date) - 28 FROM daily),
-        grid AS (SELECT DISTINCT city, CAST(unnest(range(28)) AS INTEGER) AS n
-                 FROM daily WHERE order_date <= (FROM origin))
-        SELECT city, (FROM origin) + 1 + n AS order_date,
-               (SELECT coalesce(sum(revenue), 0) FROM daily
-                WHERE city = grid.city AND daily.order_date = (FROM origin) + 1 + n) AS actual,
-               (SELECT coalesce(sum(revenue), 0) FROM daily
-                WHERE city = grid.city AND daily.order_date = (FROM origin) - 6 + n % 7) AS naive
-        FROM grid"""
     orders = current_rows(read_table(spark, odd_dir, "silver_history"))
     result = forecast.backtest(orders)
-    assert_matches_sql(result.drop("forecast"), sql, odd_dir)
+    assert_matches_sql(result.drop("forecast"), HELD_OUT_CITY_DAYS, odd_dir)
 
     (first_day,) = min(tuples(result, "order_date"))
     changed = forecast.backtest(orders.union(orders.where(F.col("order_date") >= first_day)))
@@ -116,8 +110,7 @@ def test_the_forecast_lists_every_held_out_day_and_does_not_look_at_them(spark,
 
 
 def test_amount_estimates_beat_the_median(spark, medium_dir):
-    sql = f"WITH {FEED} SELECT median(amount) FROM feed WHERE amount > 0 AND order_date < '{CUTOFF}'"
-    [(median,)] = tuples(duckdb_result(sql, medium_dir))
+    [(median,)] = tuples(duckdb_result(MEDIAN_TRAINING_AMOUNT, medium_dir))
     rows = queries.missing_amount_estimates(spark, medium_dir).where("role = 'check'").toArrow().to_pandas()
     assert len(rows) > 1000
     assert np.log(rows.estimate / rows.actual).abs().mean() < 0.85 * np.log(median / rows.actual).abs().mean()
@@ -125,13 +118,9 @@ def test_amount_estimates_beat_the_median(spark, medium_dir):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_amount_estimates_cover_odd_rows_and_ignore_amounts_outside_the_training_rows(spark, odd_dir):
-    sql = f"""
-        WITH {FEED}
-        SELECT ingest_seq, if(amount IS NULL, 'missing', 'check') AS role, amount AS actual
-        FROM feed WHERE amount IS NULL OR (amount > 0 AND order_date >= '{CUTOFF}')"""
     feed = read_table(spark, odd_dir, "order_feed")
     result = estimates.missing_amounts(feed)
-    assert_matches_sql(result.drop("estimate"), sql, odd_dir)
+    assert_matches_sql(result.drop("estimate"), ROWS_TO_ESTIMATE, odd_dir)
 
     doubled = feed.withColumn("amount", F.col("amount") * F.when(F.col("order_date") < CUTOFF, 1).otherwise(2))
     found = tuples(result, "ingest_seq", "estimate")
@@ -148,15 +137,9 @@ def test_cancellation_risks_rank_orders_and_are_calibrated(spark, medium_dir):
 
 
 def test_cancellation_risks_use_no_status_or_later_row_of_the_orders_scored(spark, odd_dir):
-    sql = f"""
-        SELECT order_id,
-               CASE arg_max_null(status, ingest_seq) WHEN 'cancelled' THEN true
-                                                     WHEN 'completed' THEN false END AS cancelled
-        FROM order_feed WHERE order_id IS NOT NULL
-        GROUP BY order_id HAVING arg_min_null(order_date, ingest_seq) >= '{CUTOFF}'"""
     feed = read_table(spark, odd_dir, "order_feed")
     result = estimates.cancellation_risks(feed)
-    assert_matches_sql(result.drop("risk"), sql, odd_dir)
+    assert_matches_sql(result.drop("risk"), RECENT_ORDER_OUTCOMES, odd_dir)
 
     risks = dict(tuples(result, "order_id", "risk"))
     assert all(0 <= risk <= 1 for risk in risks.values())
@@ -166,13 +149,8 @@ def test_cancellation_risks_use_no_status_or_later_row_of_the_orders_scored(spar
 
 
 def test_segments_are_compact_and_customers_lie_nearest_their_own(spark, medium_dir):
-    sql = f"""
-        WITH {CURRENT_ROWS}
-        SELECT customer_id, (SELECT max(order_date) FROM current_rows) - max(order_date) AS recency_days,
-               count(*) AS total_orders, {UNROUNDED_TOTAL} AS revenue
-        FROM current_rows GROUP BY customer_id"""
     result = queries.customer_segments(spark, medium_dir)
-    assert_matches_sql(result.drop("segment"), sql, medium_dir)
+    assert_matches_sql(result.drop("segment"), CUSTOMER_ACTIVITY, medium_dir)
 
     customers = result.toArrow().to_pandas()
     points = np.column_stack([customers.recency_days, np.log(customers.total_orders), np.log1p(customers.revenue)])

@@ -7,10 +7,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.quality.expected_sql import SAMPLE_POPULATION
 from orderlake.quality.sampling import review_sample
-from orderlake.sketches import distinct_counts, distributions, queries
+from orderlake.sketches import distinct_counts, distributions, expected_sql, queries
 from orderlake.sources.datasets import read_table
-from orderlake.support.sql_fragments import ACCEPTED, FEED, STRICT
 from tests.helpers import duckdb_result, tuples
 
 
@@ -27,12 +27,7 @@ def by_first_column(result):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    sql = """
-        SELECT period, count(*), count(DISTINCT customer_id), count(DISTINCT order_id)
-        FROM (SELECT *, unnest([CAST(order_date AS VARCHAR), strftime(order_date, '%Y-%m'), 'all']) AS period
-              FROM order_feed WHERE order_date IS NOT NULL)
-        GROUP BY period"""
-    exact = by_first_column(duckdb_result(sql, data_dir))
+    exact = by_first_column(duckdb_result(expected_sql.DISTINCT_COUNTS_BY_PERIOD, data_dir))
     estimated = by_first_column(queries.approx_distinct_customers(spark, data_dir))
     assert estimated.keys() == exact.keys()
     for period, (rows, *distinct) in exact.items():
@@ -49,8 +44,7 @@ def test_sketches_of_separate_loads_answer_any_range(spark, odd_dir):
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
-    sql = f"WITH {FEED} SELECT city, list(amount ORDER BY amount) FROM feed WHERE amount > 0 AND city <> '' GROUP BY 1"
-    exact = dict(tuples(duckdb_result(sql, data_dir)))
+    exact = dict(tuples(duckdb_result(expected_sql.SORTED_AMOUNTS_BY_CITY, data_dir)))
     estimated = by_first_column(queries.approx_amount_quantiles(spark, data_dir))
     assert estimated.keys() == exact.keys()
     for city, (count, *quantiles) in estimated.items():
@@ -80,10 +74,7 @@ def test_a_customer_on_the_threshold_is_found_among_more_customers_than_counters
 
 
 def test_the_filter_misses_no_stored_order_and_passes_few_new_ones(spark, data_dir):
-    sql = """
-        SELECT order_id, count(*), order_id IN (SELECT order_id FROM silver_history)
-        FROM order_feed WHERE order_id IS NOT NULL GROUP BY order_id"""
-    exact = by_first_column(duckdb_result(sql, data_dir))
+    exact = by_first_column(duckdb_result(expected_sql.KNOWN_AND_NEW_ORDERS, data_dir))
     screened = by_first_column(queries.approx_known_orders(spark, data_dir))
     assert screened.keys() == exact.keys()
     assert all(screened[order][0] == rows and screened[order][1] >= known for order, (rows, known) in exact.items())
@@ -92,13 +83,7 @@ def test_the_filter_misses_no_stored_order_and_passes_few_new_ones(spark, data_d
 
 
 def test_the_review_sample_is_uniform_within_each_stratum(spark, data_dir):
-    sql = f"""
-        WITH {ACCEPTED}
-        SELECT ingest_seq, run_id, order_id, city, amount, status, is_first AND {STRICT} AS kept,
-               count(*) OVER (PARTITION BY run_id, kept) AS size,
-               (row_number() OVER (PARTITION BY run_id, kept ORDER BY ingest_seq) - 0.5) / size
-        FROM marked"""
-    population = by_first_column(duckdb_result(sql, data_dir))
+    population = by_first_column(duckdb_result(SAMPLE_POPULATION, data_dir))
     drawn = by_first_column(review_sample(read_table(spark, data_dir, "order_feed")))
     assert all(population[seq][:-1] == row for seq, row in drawn.items())
     strata = [(row[0], *row[5:7]) for row in drawn.values()]

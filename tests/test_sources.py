@@ -23,7 +23,7 @@ from orderlake.schemas import (
 )
 from orderlake.sources import queries, topics
 from orderlake.sources.datasets import read_table, read_tables, stream_table
-from orderlake.sources.order_files import MISFITS, ingest_order_files, write_order_files
+from orderlake.sources.order_files import MISFITS, ingest_order_files, read_order_files, write_order_files
 from tests.helpers import assert_same_rows, frame, physical_plan, settings, tuples
 
 NOW = datetime(2026, 7, 1, tzinfo=UTC)
@@ -66,12 +66,16 @@ def test_records_that_do_not_fit_are_reported(warehouse, tmp_path):
         '{"ingest_seq": 5, "run_id": 2}',
         '{"ingest_seq": 6, "run_id": 2, "amount": "much"}',
         '{"run_id": 2}',
+        '{"ingest_seq": 7, "run_id": 2}{"ingest_seq": 8, "run_id": 2}',
+        "null",
         "{",
     ]
     for name, text in {"csv": "\r\n".join(csv_lines), "json": "\n".join(json_lines)}.items():
         (tmp_path / name).mkdir()
         (tmp_path / name / "orders").write_text(text)
 
+    assert read_order_files(warehouse.spark, str(tmp_path / "json"), "json").where("misfit IS NULL").count() == 1
+    assert read_order_files(warehouse.spark, str(tmp_path / "csv"), "csv").where("misfit IS NULL").count() == 1
     for _ in range(2):
         table = ingest_order_files({str(tmp_path / name): name for name in ("csv", "json")}, warehouse)
         assert sorted(tuples(table.read())) == [(1, 1, 5, None, date(2026, 1, 2), "", None, None), (5, 2, *[None] * 6)]
