@@ -21,6 +21,7 @@ from orderlake.support.scratch import materialize
 
 BIN_WIDTH = 2.0**-12
 
+# Where a city stands after a pass. Logarithms outside `floor` and `ceiling` have been removed from its `total`.
 PROGRESS = columns(
     city=STRING,
     total=BIGINT,
@@ -87,26 +88,28 @@ def _bins(values: DataFrame, carried: list[str], width: float) -> DataFrame:
     )
 
 
-def _clip(bins: DataFrame, deviations: float) -> DataFrame:
+def _clip(binned: DataFrame, deviations: float) -> DataFrame:
+    """Clip each city until it is settled or a limit cuts through a bin, and return its `PROGRESS` row."""
+    names = PROGRESS.names
+
     def clip_city(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        bin_ = {name: table[name].to_numpy() for name in table.column_names if name != "city"}
-        rounds, floor, ceiling = (bin_[name][0].item() for name in ("rounds", "floor", "ceiling"))
-        total = int(bin_["total"][0] or bin_["orders"].sum())
+        bins = {name: table[name].to_numpy() for name in table.column_names if name != "city"}
+        rounds, floor, ceiling = (bins[name][0].item() for name in ("rounds", "floor", "ceiling"))
+        total = int(bins["total"][0] or bins["orders"].sum())
         while True:
-            kept, low, high = bin_["orders"].sum(), bin_["low"].min(), bin_["high"].max()
-            mean = np.average(bin_["mean"], weights=bin_["orders"])
-            squares = max(np.sum(bin_["squares"] + bin_["orders"] * (bin_["mean"] - mean) ** 2), 0.0)
-            reach = deviations * math.sqrt(squares / (kept - 1)) if low < high and squares else math.inf
+            kept, least, greatest = bins["orders"].sum(), bins["least_log"], bins["greatest_log"]
+            mean = np.average(bins["mean"], weights=bins["orders"])
+            squares = max(np.sum(bins["squares"] + bins["orders"] * (bins["mean"] - mean) ** 2), 0.0)
+            # Without the allowance, the rounding error of the mean could remove a city's only value.
+            reach = deviations * math.sqrt(squares / max(kept - 1, 1)) + 8 * math.ulp(abs(mean) + 1)
             floor, ceiling = max(floor, mean - reach), min(ceiling, mean + reach)
-            inside = (bin_["least_log"] >= floor) & (bin_["greatest_log"] <= ceiling)
-            outside = (bin_["greatest_log"] < floor) | (bin_["least_log"] > ceiling)
+            inside, outside = (least >= floor) & (greatest <= ceiling), (greatest < floor) | (least > ceiling)
             settled = bool(inside.all())
             rounds += not settled
             if settled or not (inside | outside).all():
                 break
-            bin_ = {name: column[inside] for name, column in bin_.items()}
-        row = (key[0], total, rounds, floor, ceiling, settled, kept, low, high, math.exp(mean))
-        return pa.table([[value] for value in row], names=names)
+            bins = {name: column[inside] for name, column in bins.items()}
+        figures = (kept, bins["low"].min(), bins["high"].max(), math.exp(mean))
+        return pa.table([[value] for value in (*key, total, rounds, floor, ceiling, settled, *figures)], names=names)
 
-    names = PROGRESS.names
-    return bins.groupBy("city").applyInArrow(clip_city, PROGRESS)
+    return binned.groupBy("city").applyInArrow(clip_city, PROGRESS)

@@ -51,7 +51,5 @@ def heavy_customers(feed: DataFrame, min_share: float = 0.005) -> DataFrame:
         )
     )
     candidates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {TRACKED_CUSTOMERS})"))
-    return (
-        merged.select(candidates.alias("customer_id", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= F.col("total_rows") * threshold)
-    )
+    estimates = merged.select(candidates.alias("customer_id", "estimated_rows"), "total_rows")
+    return estimates.where(F.col("estimated_rows") >= F.col("total_rows") * threshold)

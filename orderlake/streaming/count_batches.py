@@ -15,7 +15,8 @@ def in_batches(messages: DataFrame, size: int, like: DataFrame | None = None) ->
 
     Messages fill batches in offset order, readable or not; gaps in the offsets don't count. A survivor is
     its batch's first readable message of an order id, if that passes the lenient rules. A partition's
-    messages are numbered in slices, so even a topic with one partition is spread over many tasks.
+    messages are numbered in slices, so even a topic with one partition is spread over many tasks. Only
+    unreadable messages and those of incomplete batches keep their payload.
     """
     if size < 1:
         raise ValueError("a batch needs at least one message")
@@ -29,7 +30,9 @@ def in_batches(messages: DataFrame, size: int, like: DataFrame | None = None) ->
     )
     readable_offset = F.when(F.col("fault").isNull(), F.col("message_offset"))
     first_offset = F.min(readable_offset).over(Window.partitionBy("batch_no", "partition_id", "order_id"))
-    return decode(batched).withColumn("survives", first_offset.eqNullSafe(F.col("message_offset")) & LENIENT.passes())
+    survives = first_offset.eqNullSafe(F.col("message_offset")) & LENIENT.passes()
+    still_needed = F.when(F.col("fault").isNotNull() | ~F.col("is_full"), F.col("payload"))
+    return decode(batched).withColumn("payload", still_needed).withColumn("survives", survives)
 
 
 def batch_log(messages: DataFrame, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:

@@ -85,6 +85,7 @@ def test_amount_limits_do_not_depend_on_the_bin_width(spark, bin_width):
     rng = random.Random(0)
     amounts = [("wide", round(math.exp(4 + rng.gauss(0, 0.3) * rng.expovariate(1)), 2)) for _ in range(3000)]
     amounts += [("flat", 19.99)] * 40 + [("flat", 20.0), ("flat", 1999.0), ("single", 0.000001), (None, 3.0)]
+    amounts += [("close", 999_999_999.999999), ("close", 999_999_999.999998)] * 35
     amounts += [("none", amount) for amount in (None, math.nan, 0.0, -1.0)]
     orders = frame(spark, columns(city=STRING, amount=DOUBLE), amounts)
     found = amount_limits.plausible_ranges(orders, bin_width=bin_width)
