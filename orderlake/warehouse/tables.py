@@ -125,8 +125,14 @@ class Table:
         self.append(changes.withColumns({name: F.lit(value) for name, value in version.items()}))
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Keep the table's definition and make `rows` its only content."""
-        self._insert(rows, overwrite="static")
+        """Keep the table's definition and make `rows` its only content.
+
+        A partitioned table keeps its old rows until all new ones are written.
+        """
+        if self.spec.partition_by:
+            self._replace_partitions(self.partitions_of(self.read()), rows)
+        else:
+            self._insert(rows, overwrite="static")
 
     def rewrite(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace the given partitions, or all of an unpartitioned table, with rows derived from them.
@@ -152,14 +158,7 @@ class Table:
         """Copy a staged rewrite into the table. Doing so twice is harmless."""
         staged = self.spark.read.parquet((rewrite / "rows").path)
         if self.spec.partition_by:
-            filled = staged.groupBy(self.spec.partition_by).agg(F.bool_or("_is_row").alias("has_rows"))
-            emptied, _ = together(
-                self.spark,
-                filled.where(~F.col("has_rows")).collect,
-                lambda: self._insert(staged.where("_is_row"), overwrite="dynamic"),
-            )
-            for partition, _ in emptied:
-                self._empty_partition(partition)
+            self._replace_partitions(self.partitions_of(staged.where("NOT _is_row")), staged.where("_is_row"))
         else:
             self.replace_all(staged)
         rewrite.mark(PUBLISHED)
@@ -214,6 +213,16 @@ class Table:
         target = f"{'OVERWRITE' if overwrite else 'INTO'} {self.name} WITH ({options})"
         self.spark.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows=arranged)
 
+    def _replace_partitions(self, partitions: Collection, rows: DataFrame) -> None:
+        """Overwrite the partitions that occur in `rows`, and empty the rest of `partitions`."""
+        filled, _ = together(
+            self.spark,
+            lambda: self.partitions_of(rows) if partitions else [],
+            lambda: self._insert(rows, overwrite="dynamic"),
+        )
+        for partition in set(partitions) - set(filled):
+            self._empty_partition(partition)
+
     def _empty_partition(self, value: object) -> None:
         partition = f"PARTITION ({self.spec.partition_by} = :value)"
         no_rows = f"SELECT {', '.join(['NULL'] * (len(self.spec.schema) - 1))} WHERE false"

@@ -96,6 +96,17 @@ def test_files_are_partitioned_and_sorted(spark, warehouse):
         assert items == sorted(items)
 
 
+def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse):
+    table, old = warehouse.table(PLAIN), [(1, "a", "old"), (2, None, "old")]
+    table.replace_all(frame(spark, ITEM, old))
+    new = frame(spark, ITEM, [(3, "a", "new")]).repartition(2)
+    with pytest.raises(Exception, match="disk full"):
+        table.replace_all(new.withColumn("label", F.raise_error("disk full").cast("string")))
+    assert_same_rows(tuples(table.read()), old)
+    table.replace_all(new)
+    assert tuples(table.read()) == [(3, "a", "new")]
+
+
 def test_append_missing_completes_a_partial_attempt(spark, warehouse):
     table, rows = warehouse.table(PLAIN), [(1, "a", "x"), (None, None, "x"), (3, "b", "x")]
     table.append(frame(spark, ITEM, rows[:2]))
