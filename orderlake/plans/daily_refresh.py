@@ -49,8 +49,11 @@ class DailyRefresh:
     target: str = CLEAN_ORDERS.name
 
     def extract(self, exports: DataFrame, day: date) -> None:
-        """Store the raw records of the day's export."""
-        self._hand_over(export_of(exports, day), day, "extract")
+        """Store the raw records of the day's export. Fails if there is none, which would empty the target."""
+        export = export_of(exports, day)
+        if export.isEmpty():
+            raise LookupError(f"there is no export of {day}")
+        self._hand_over(export, day, "extract")
 
     def transform(self, day: date) -> None:
         """Clean the stored raw records under the lenient rules, and store them with dates as ISO text."""

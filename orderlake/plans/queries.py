@@ -7,7 +7,7 @@ from orderlake.operators.cleaning import accepted_rows
 from orderlake.operators.revenue import DAILY_FIGURES
 from orderlake.plans import gold_refresh, live_orders, medallion, silver, snapshots
 from orderlake.plans.daily_refresh import DailyRefresh
-from orderlake.sources.datasets import read_table, read_tables
+from orderlake.sources.datasets import read_spread, read_table, read_tables
 from orderlake.support.parallel import together
 from orderlake.warehouse.catalog import scratch_warehouse
 from orderlake.warehouse.layers import BRONZE, SILVER, SILVER_BY_LOAD_TIME
@@ -90,7 +90,7 @@ def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the shop's JSON order listing into a cleaned table with timestamps."""
     warehouse, target = scratch_warehouse(spark), "listed_orders_clean"
-    snapshots.replace_from_listing(read_table(spark, data_dir, "shop_api_pages"), warehouse, target)
+    snapshots.replace_from_listing(read_spread(spark, data_dir, "shop_api_pages", "page_id"), warehouse, target)
     return spark.table(f"{warehouse.database}.{target}")
 
 

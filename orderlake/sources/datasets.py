@@ -56,8 +56,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return watch_folder(spark, table_path(data_dir, f"{{{name}}}"), TABLES[name])
 
 
-def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+def spread_if_small(rows: DataFrame, data_dir: str, name: str, *key: str) -> DataFrame:
     """Deal the rows of a small table out to all cores, ahead of costly work per row such as JSON."""
     spark = rows.sparkSession
     is_small = Folder(spark, table_path(data_dir, name)).size() < SMALL_TABLE_BYTES
-    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small else rows
+    return rows.repartition(spark.sparkContext.defaultParallelism, *key) if is_small else rows
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str, *key: str) -> DataFrame:
+    """`read_table` followed by `spread_if_small`, by `key` if one is given."""
+    return spread_if_small(read_table(spark, data_dir, name), data_dir, name, *key)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.sources import api_pages, exports, topics
-from orderlake.sources.datasets import read_table
+from orderlake.sources.datasets import read_spread, read_table
 from orderlake.support.scratch import scratch_folder
 
 
 def api_pages_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's JSON pages as typed records in arrival order, with what cannot be used marked."""
-    return api_pages.page_records(read_table(spark, data_dir, "shop_api_pages")).drop("text")
+    return api_pages.page_records(read_spread(spark, data_dir, "shop_api_pages", "page_id")).drop("text")
 
 
 def export_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,5 +20,5 @@ def export_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the raw feed as JSON messages to a scratch folder, and return what arrived there."""
     folder = scratch_folder(spark, "topic").path
-    topics.publish(read_table(spark, data_dir, "order_feed"), folder)
+    topics.publish(read_spread(spark, data_dir, "order_feed", "ingest_seq"), folder)
     return topics.read_published(spark, folder)

@@ -50,6 +50,11 @@ def test_full_refresh_raises_a_failed_write(warehouse, exports):
         snapshots.full_refresh(export_of(exports, FIRST), warehouse)
 
 
+def test_full_refresh_does_not_mix_exports(warehouse, exports):
+    with pytest.raises(ValueError, match="one export"):
+        snapshots.full_refresh(exports, warehouse)
+
+
 def test_the_listing_replaces_a_table_with_other_columns(spark, warehouse):
     # The second body is deliberately cut off.
     order = '{"order_id": 1, "city": "Oslo", "amount": 10, "status": "completed", "order_date": "2026-06-01"}'
@@ -86,3 +91,8 @@ def test_a_task_refuses_to_run_before_its_predecessor(warehouse, exports):
     DailyRefresh(warehouse).extract(exports, FIRST)
     with pytest.raises(FileNotFoundError, match="transform"):
         DailyRefresh(warehouse).load(FIRST)
+
+
+def test_a_day_without_an_export_is_not_extracted(warehouse, exports):
+    with pytest.raises(LookupError):
+        DailyRefresh(warehouse).extract(exports, date(2026, 7, 9))

@@ -138,6 +138,7 @@ def test_locations_may_hold_spaces_and_quotes(spark, tmp_path):
 
 @pytest.mark.parametrize("name", ["../outside", "a.b", "", "x; DROP TABLE y"])
 def test_table_names_cannot_leave_the_warehouse(spark, warehouse, name):
+    # The hostile names are made up for the test.
     with pytest.raises(ValueError):
         warehouse.replace_table(name, spark.range(1))
     with pytest.raises(ValueError):
