@@ -2,23 +2,17 @@
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
 analysis", ICDE 2020). Every pass removes a constant share of the nodes in expectation, even on a long
-chain. Once the edges that are left are counted and found to fit one task, that task finishes them.
+chain, so the number of passes grows with the logarithm of the largest component.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
-from orderlake.schemas import columns
 from orderlake.support.scratch import materialize
 
-MAX_TASK_EDGES = 500_000
-
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges (`a`, `b`), whose ids may be numbers or text.
 
     Returns `node` and `component`, which is the id of an arbitrary member. Nodes linked only to
@@ -26,12 +20,12 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     """
     edges = _simplified(edges)
     contractions = []
-    while edges.count() > max_task_edges:
+    while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(contractions)), "leaders")
         contractions.append(leaders)
         edges = _simplified(_between_leaders(edges, leaders))
 
-    labels = materialize(_label_in_one_task(edges), "components")
+    labels = (contractions.pop() if contractions else edges).toDF("node", "component")
     for leaders in reversed(contractions):
         known = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
         component = F.coalesce("component", "leader").alias("component")
@@ -59,26 +53,3 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in "ab":
         moved = lookup(moved, leaders.toDF(end, f"leader_{end}"), [end], like=edges)
     return moved.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
-
-
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            id_type = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(b)] = root(a)
-        if parent:
-            nodes = list(parent)
-            arrays = [pa.array(nodes, id_type), pa.array(map(root, nodes), id_type)]
-            yield pa.record_batch(arrays, names=["node", "component"])
-
-    node_type = edges.schema["a"].dataType
-    return edges.coalesce(1).mapInArrow(union_find, columns(node=node_type, component=node_type))

@@ -91,15 +91,15 @@ def test_lookup_broadcasts_only_within_the_limit(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("max_task_edges", "node_type", "node"), [(1000, BIGINT, int), (60, STRING, str)])
-def test_components_of_chains_stars_and_random_edges(spark, max_task_edges, node_type, node):
+@pytest.mark.parametrize(("node_type", "node"), [(BIGINT, int), (STRING, str)])
+def test_components_of_chains_stars_and_random_edges(spark, node_type, node):
     rng = random.Random(1)
     chain = [(number, number + 1) for number in range(200)]
     star = [(2**60, 1000 + number) for number in range(150)]
     scattered = [tuple(rng.sample(range(2000, 2200), 2)) for _ in range(100)]
     edges = [(node(a), node(b)) for a, b in [*chain, *star, *scattered, *chain[:5], (3, 2), (5, 5)]]
 
-    labels = connected_components(frame(spark, columns(a=node_type, b=node_type), edges), max_task_edges)
+    labels = connected_components(frame(spark, columns(a=node_type, b=node_type), edges))
     found = defaultdict(list)
     for member, component in tuples(labels):
         found[component].append(member)
