@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import distinct, lists_of, per_chunk, per_text, struct_of
+from orderlake.llm.batches import distinct, per_chunk, per_text, struct_of
 from orderlake.llm.words import Words, places_in, window_hashes
 
 CLASSES = ("space", "symbol", "pause", "emphasis", "lower", "upper", "caseless", "digit", "other")
@@ -23,7 +23,7 @@ CLASSES = ("space", "symbol", "pause", "emphasis", "lower", "upper", "caseless",
 LISTED = {"space": " \t\n\v\f\r", "symbol": "#*$%&|<>", "pause": ".,;:、。，", "emphasis": "!?¡¿！？"}
 BY_CATEGORY = {"Ll": "lower", "Lu": "upper", "L": "caseless", "M": "caseless", "N": "digit"}
 REPEAT_WINDOW = 5
-MAX_LANGUAGES = 1_000
+MAX_LANGUAGES, SHARE_STEPS, FULL_WEIGHT_WORDS = 1_000, 2_000, 500
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -86,22 +86,15 @@ def judge_quality(docs: DataFrame, references: Sequence[Reference], rules: Quali
 def fit_references(docs: DataFrame, common_words: int = 24, min_documents: int = 5) -> list[Reference]:
     """A reference, from all its documents, for each `lang` that has `min_documents` texts. Null counts as `und`.
 
-    Class shares are medians over documents, and common words are those in most documents, so junk and large
-    groups of copies barely move a reference while they are a minority.
+    Common words are those in most documents, and shares are medians over documents, so junk and large groups of
+    copies barely move a reference while they are a minority.
     """
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where(F.col("text") != "")
-    found = _median_class_shares(texts, min_documents).join(_common_words(texts, common_words), "lang")
-    rows = found.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(rows) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where(F.col("text").rlike(r"\S"))
+    common = _common_words(texts, common_words)
     return [
-        Reference(
-            row.lang,
-            _shares(np.array([entry.share for entry in row.classes])).tolist(),
-            [entry.word for entry in row.common],
-            _shares(np.array([*(entry.uses for entry in row.common), row.other_uses])).tolist(),
-        )
-        for row in rows
+        Reference(lang, classes.tolist(), common[lang], words.tolist())
+        for lang, medians in _median_shares(texts, common, min_documents).collect()
+        for classes, words in [map(_shares, np.split(np.array(medians), [len(CLASSES)]))]
     ]
 
 
@@ -115,52 +108,62 @@ def jensen_shannon(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(divergence, 0, 1))
 
 
-def _median_class_shares(texts: DataFrame, min_documents: int) -> DataFrame:
-    def per_mille(chunk: pa.Array) -> pa.Array:
-        shares = np.rint(1000 * _shares(_class_counts(chunk))).astype(np.int32)
-        return lists_of(shares.ravel(), np.full(len(chunk), len(CLASSES)))
+def _common_words(texts: DataFrame, n_common: int) -> dict[str, list[str]]:
+    def count(batch: pa.RecordBatch) -> dict:
+        words, langs = Words.of(batch["text"]).folded(), batch["lang"].dictionary_encode()
+        width = max(len(words.vocabulary), 1)
+        rows, codes = np.divmod(distinct(words.rows * width + words.codes), width)
+        keys, n_texts = np.unique(langs.indices.to_numpy().astype(np.int64)[rows] * width + codes, return_counts=True)
+        lang, word = langs.dictionary.take(keys // width), words.vocabulary.take(keys % width)
+        return {"lang": lang, "word": word, "texts": n_texts}
 
-    # A median keeps one counter per distinct value, and shares in thousandths have at most 1,001.
-    return (
-        texts.select("lang", F.posexplode(per_text(per_mille, "text", "array<int>")).alias("class", "share"))
-        .groupBy("lang", "class")
-        .agg(F.median("share").alias("share"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= min_documents)
+    found = (
+        per_chunk(texts, count, "lang string, word string, texts long")
+        .groupBy("word", "lang")
+        .agg(F.sum("texts").alias("texts"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("texts"), "word")))
+        .where(F.col("place") <= n_common)
         .groupBy("lang")
-        .agg(F.array_sort(F.collect_list(F.struct("class", "share"))).alias("classes"))
+        .agg(F.array_sort(F.collect_list(F.struct("place", "word")))["word"])
+        .limit(MAX_LANGUAGES + 1)
+        .collect()
     )
+    if len(found) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    return dict(found)
 
 
-def _common_words(texts: DataFrame, n_common: int) -> DataFrame:
-    """Per language the uses of its common words, and of all others. On the way, a null word carries the total."""
+def _median_shares(texts: DataFrame, common: dict[str, list[str]], min_documents: int) -> DataFrame:
+    """Per language the median shares of the classes and word bins, in which a text counts by its length.
+
+    A median keeps one counter per distinct value, and there are only `SHARE_STEPS` of those.
+    """
 
     def count(batch: pa.RecordBatch) -> dict:
-        words, langs = Words.of(batch["text"]).folded(), batch["lang"].dictionary_encode()
-        lang_of, width = langs.indices.to_numpy().astype(np.int64), max(len(words.vocabulary), 1)
-        keys, uses = np.unique(lang_of[words.rows] * width + words.codes, return_counts=True)
-        rows, codes = np.divmod(distinct(words.rows * width + words.codes), width)
-        _, n_texts = np.unique(lang_of[rows] * width + codes, return_counts=True)
-        totals = np.bincount(lang_of[words.rows], minlength=len(langs.dictionary))
-        return {
-            "lang": pa.concat_arrays([langs.dictionary.take(keys // width), langs.dictionary]),
-            "word": pa.concat_arrays([words.vocabulary.take(keys % width), pa.nulls(len(totals), pa.string())]),
-            "uses": np.concatenate([uses, totals]),
-            "texts": np.concatenate([n_texts, totals]),
-        }
-
-    is_total = F.col("word").isNull()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(is_total.desc(), F.desc("texts"), "word"))
+        found = []
+        for lang in batch["lang"].unique().to_pylist():
+            chunk = batch["text"].filter(pc.equal(batch["lang"], lang))
+            words = Words.of(chunk)
+            shares = np.hstack([_shares(_class_counts(chunk)), _word_shares(words.folded(), common[lang])])
+            columns = {
+                "lang": pa.repeat(lang, shares.size),
+                "bin": np.tile(np.arange(shares.shape[1]), len(chunk)),
+                "share": np.rint(SHARE_STEPS * shares).astype(np.int64).ravel(),
+                "weight": np.repeat(words.counts().clip(max=FULL_WEIGHT_WORDS), shares.shape[1]),
+            }
+            found.append(pa.record_batch(columns))
+        return {name: pa.concat_arrays([part[name] for part in found]) for name in columns}
+
     return (
-        per_chunk(texts, count, "lang string, word string, uses long, texts long")
-        .groupBy("word", "lang")
-        .agg(F.sum("uses").alias("uses"), F.sum("texts").alias("texts"))
-        .withColumn("place", place)
-        .where(F.col("place") <= n_common + 1)
+        per_chunk(texts.where(F.col("lang").isin(*common)), count, "lang string, bin long, share long, weight long")
+        .groupBy("share", "bin", "lang")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("texts"))
+        .groupBy("bin", "lang")
+        .agg(F.percentile("share", 0.5, F.col("weight")).alias("share"), F.sum("texts").alias("texts"))
+        .where(F.col("texts") >= min_documents)
         .groupBy("lang")
-        .agg(
-            F.array_sort(F.collect_list(F.when(~is_total, F.struct("place", "word", "uses")))).alias("common"),
-            F.sum(F.when(is_total, F.col("uses")).otherwise(-F.col("uses"))).alias("other_uses"),
-        )
+        .agg(F.array_sort(F.collect_list(F.struct("bin", "share")))["share"])
+        .orderBy("lang")
     )
 
 
@@ -180,11 +183,8 @@ def _nearest_reference(words: Words, classes: np.ndarray, references: Sequence[R
     folded, class_shares = words.folded(), _shares(classes)
     nearest, best = np.zeros(words.n_texts, np.int64), np.full((2, words.n_texts), np.inf)
     for number, reference in enumerate(references):
-        n_bins = len(reference.word_shares)
-        bins = places_in(folded.vocabulary, pa.array(reference.words, pa.string())) % n_bins
-        word_shares = _shares(_histograms(folded.rows, bins[folded.codes], words.n_texts, n_bins))
         by_class = jensen_shannon(class_shares, np.array(reference.class_shares))
-        by_word = jensen_shannon(word_shares, np.array(reference.word_shares))
+        by_word = jensen_shannon(_word_shares(folded, reference.words), np.array(reference.word_shares))
         nearer = by_class + by_word < best.sum(axis=0)
         nearest[nearer], best[:, nearer] = number, (by_class[nearer], by_word[nearer])
     unknown = (words.counts() == 0) | np.isinf(best[0])
@@ -196,6 +196,13 @@ def _nearest_reference(words: Words, classes: np.ndarray, references: Sequence[R
     }
 
 
+def _word_shares(words: Words, common: Sequence[str]) -> np.ndarray:
+    """Each text's shares of the `common` words, and last of all others."""
+    n_bins = len(common) + 1
+    bins = places_in(words.vocabulary, pa.array(common, pa.string())) % n_bins
+    return _shares(_histograms(words.rows, bins[words.codes], words.n_texts, n_bins))
+
+
 def _class_counts(texts: pa.Array) -> np.ndarray:
     points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.int32)
     classes = np.bincount(points)
