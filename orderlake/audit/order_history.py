@@ -42,7 +42,7 @@ def order_versions(feed: DataFrame, runs: DataFrame) -> DataFrame:
     records = with_run(feed.where(F.col("order_id").isNotNull()), runs).withColumn("amount", known_amount())
     values = F.struct(*ORDER_VALUES)
     versions = (
-        OrderedGroups.of(records, ["order_id"], ["ingest_seq"], like=feed)
+        OrderedGroups.of(records, ["order_id"], ["ingest_seq"], like=feed, store_hot=True)
         .with_columns(before=previous(values), record_no=position(), records=group_size())
         .where(~F.col("before").eqNullSafe(values))
         .with_columns(version=position(), successor=following("record_no", "started_at"))
@@ -67,7 +67,7 @@ def status_transitions(feed: DataFrame, runs: DataFrame) -> DataFrame:
         "state", F.when(status_is(*KNOWN_STATUSES), F.col("status")).otherwise("other")
     )
     moves = (
-        OrderedGroups.of(records, ["order_id"], ["ingest_seq"], like=feed)
+        OrderedGroups.of(records, ["order_id"], ["ingest_seq"], like=feed, store_hot=True)
         .with_columns(from_state=previous(F.col("state")))
         .where(~F.col("from_state").eqNullSafe(F.col("state")))
         .with_columns(since=previous(F.col("started_at")))

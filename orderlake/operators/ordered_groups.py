@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from orderlake.operators.hot_keys import cut_points, key_hash
-from orderlake.operators.joins import join_nulls_equal
 from orderlake.schemas import BIGINT, columns
+from orderlake.support.scratch import materialize
 
 SLICE = "_slice"
+PART = ("_part_hash", "_part")
 
 
 @dataclass(frozen=True)
@@ -94,56 +95,73 @@ class OrderedGroups:
     sliced: DataFrame
     key: Sequence[str]
     order: Sequence[str]
-    oversized: Column | None
+    # The rows of the oversized groups alone, from which the summaries are made.
+    hot: DataFrame | None
 
     @classmethod
     def of(
-        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        like: DataFrame | None = None,
+        store_hot: bool = False,
     ) -> OrderedGroups:
         """Group `rows`. The `order` columns must be non-null, and unique within a group.
 
         Cut points are taken from `like` if given. Use it when `rows` is a costly subset or aggregate of
-        something that is cheap to scan.
+        something that is cheap to scan. Every step reads the oversized groups again for their summaries, so
+        ahead of several steps `store_hot` writes those groups aside once.
         """
         cuts = cut_points(rows if like is None else like, key, order)
         if not cuts:
             return cls(rows, key, order, None)
         oversized = key_hash(key).isin(*cuts)
-        return cls(_with_slice_number(rows, key, order, cuts, oversized), key, order, oversized)
+        sliced = _with_slice_number(rows, key, order, cuts, oversized)
+        hot = sliced.where(oversized)
+        return cls(sliced, key, order, materialize(hot, "hot-groups") if store_hot else hot)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(SLICE)
+        return self.sliced.drop(SLICE, *PART)
 
     def where(self, condition: Column) -> OrderedGroups:
-        return replace(self, sliced=self.sliced.where(condition))
+        hot = None if self.hot is None else self.hot.where(condition)
+        return replace(self, sliced=self.sliced.where(condition), hot=hot)
 
     def with_columns(self, **measures: Measure) -> OrderedGroups:
         """Add one new column per measure."""
-        is_cut = self.oversized is not None
-        window = Window.partitionBy(*self.key, *([SLICE] if is_cut else [])).orderBy(*self.order)
-        rows = self.sliced.withColumns({name: m.over(m.value, window) for name, m in measures.items()})
-        if is_cut:
-            # One row per slice of an oversized group: about twice `MAX_SLICES` at the very most.
-            carried = F.broadcast(self._carried(measures))
-            rows = join_nulls_equal(rows, carried, [*self.key, SLICE], "left")
-        combined = {
-            name: measure.combine(F.col(name), F.col("_carried")[name] if is_cut else F.lit(None))
-            for name, measure in measures.items()
-        }
-        return replace(self, sliced=rows.withColumns(combined).drop("_carried"))
+        if self.hot is None:
+            window = Window.partitionBy(*self.key).orderBy(*self.order)
+            plain = {name: m.combine(m.over(m.value, window), F.lit(None)) for name, m in measures.items()}
+            return replace(self, sliced=self.sliced.withColumns(plain))
+
+        window = Window.partitionBy(*PART).orderBy(*self.order)
+        carried = self._with_part(self._carried(measures)).select(*PART, "_carried")
+        own = {name: m.over(m.value, window) for name, m in measures.items()}
+        combined = {name: m.combine(F.col(name), F.col("_carried")[name]) for name, m in measures.items()}
+
+        # The join has the window's keys, so it needs neither another shuffle of the rows nor a broadcast.
+        def measured(rows: DataFrame) -> DataFrame:
+            joined = self._with_part(rows).withColumns(own).join(carried, list(PART), "left")
+            return joined.withColumns(combined).drop("_carried")
+
+        return replace(self, sliced=measured(self.sliced), hot=measured(self.hot))
 
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
         order = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-        summaries = (
-            self.sliced.where(self.oversized)
-            .groupBy(*self.key, SLICE)
-            .agg(*[m.summarize(m.value, order).alias(name) for name, m in measures.items()])
+        summaries = self.hot.groupBy(*self.key, SLICE).agg(
+            *[m.summarize(m.value, order).alias(name) for name, m in measures.items()]
         )
         across = Window.partitionBy(*self.key).orderBy(SLICE)
         carried = F.struct(*[m.over(F.col(name), across).alias(name) for name, m in measures.items()])
         return summaries.select(*self.key, SLICE, carried.alias("_carried"))
 
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        """Name each row's slice by a struct, in which nulls are equal, and by a hash, which sorts faster."""
+        parts = dict(zip(PART, (F.xxhash64(*self.key, SLICE), F.struct(*self.key, SLICE))))
+        return rows if PART[0] in rows.columns else rows.withColumns(parts)
+
 
 def _with_slice_number(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], cuts: dict[int, list[tuple]], oversized: Column

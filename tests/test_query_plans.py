@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from orderlake.audit.order_history import order_versions, status_transitions
 from orderlake.named_queries import named_queries
 from orderlake.plans.silver import import_history
-from orderlake.sources.datasets import read_table
+from orderlake.sources.datasets import read_table, read_tables
 from orderlake.warehouse.layers import SILVER
 from tests.helpers import physical_plan
 
@@ -49,3 +50,12 @@ def test_a_month_of_current_silver_reads_only_that_partition(spark, small_dir, w
     import_history(read_table(spark, small_dir, "silver_history"), warehouse.table(SILVER))
     march = spark.table(f"{warehouse.database}.{SILVER.name}").where("month = '2025-03'")
     assert re.search(r"PartitionFilters: \[[^]]*= 2025-03", physical_plan(march))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", [order_versions, status_transitions])
+def test_sliced_windows_scan_the_feed_once_and_force_no_broadcast(spark, odd_dir, job):
+    plan = physical_plan(job(*read_tables(spark, odd_dir, "order_feed", "load_runs")))
+    scans = re.findall(r"FileScan parquet \[([^]]*ingest_seq[^]]*)]", plan)
+    assert len(scans) > 1 == sum("_slice" not in scanned for scanned in scans)
+    assert "Broadcast" not in plan
