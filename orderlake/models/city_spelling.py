@@ -1,11 +1,6 @@
 """One spelling for all variants of a city name, so that revenue by city is not split among them."""
 
-import hashlib
-from collections.abc import Iterator
-from itertools import islice
-
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +16,6 @@ BLANKS = "[ \t\r\n\N{NO-BREAK SPACE}]+"
 # Shorter names that differ in one character are usually different places.
 MIN_LENGTH_FOR_TYPOS = 5
 
-PATTERNS_PER_BATCH = 50_000
-
 
 def spelling_groups(feed: DataFrame) -> DataFrame:
     """Each spelling with its row count, the commonest spelling of its group, and the group's size.
@@ -107,24 +100,11 @@ def _isolated(forms: DataFrame) -> DataFrame:
 
 
 def _hole_patterns(forms: DataFrame) -> DataFrame:
-    """A digest of each `pattern` of each `node`. Running hashes keep the work linear in a text's length."""
-
-    def running_digests(text: str) -> list[bytes]:
-        state = hashlib.blake2b(digest_size=16)
-        digests = [state.digest()]
-        for character in text:
-            state.update(character.encode())
-            digests.append(state.digest())
-        return digests
-
-    def patterns_of(text: str) -> Iterator[bytes]:
-        heads, tails = running_digests(text), running_digests(text[::-1])[::-1]
-        return (head + tail for hole in (0, 1) for head, tail in zip(heads, tails[hole:]))
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (row for batch in batches for row in batch.to_pylist())
-        rows = ({"node": row["node"], "pattern": pattern} for row in texts for pattern in patterns_of(row["form"]))
-        while chunk := list(islice(rows, PATTERNS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk)
-
-    return forms.mapInArrow(expand, "node binary, pattern binary")
+    """A digest of each `pattern` of each `node`: the hole's place, and the text without what the hole covers."""
+    form, place, hole = F.col("form"), F.col("place"), F.col("hole")
+    remainder = F.concat(F.left(form, place), F.substr(form, place + hole + 1))
+    return (
+        forms.withColumn("hole", F.explode(F.lit([0, 1])))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(form) - hole)))
+        .select("node", F.unhex(F.sha2(F.concat_ws(":", place, remainder), 256)).alias("pattern"))
+    )
