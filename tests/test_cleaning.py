@@ -20,14 +20,19 @@ DAY = date(2026, 1, 10)
 RUN = [(1, datetime(2026, 2, 1, tzinfo=UTC), None)]
 PRICED = columns(order_id=BIGINT, order_date=DATE, amount=DOUBLE)
 
-ONE_OF_EACH_DEFECT = [
-    (1, "Oslo", 100.0, "completed"),
-    (1, "Oslo", 100.0, "completed"),
-    (2, "Lima", 200.0, "cancelled"),
-    (3, "Rome", None, "completed"),
-    (4, "Baku", -50.0, "completed"),
-    (5, None, 150.0, "completed"),
-    (6, "", 120.0, "completed"),
+# Defects overlap, and some hide in later copies: 3 surplus copies, 2 missing and 3 negative amounts, 4 without a city.
+OVERLAPPING_DEFECTS = [
+    (41, "Lima", 19.99, "completed"),
+    (37, None, -4.5, "completed"),
+    (41, "", None, "pending"),
+    (52, "", 7.25, "completed"),
+    (41, "Lima", -19.99, "cancelled"),
+    (68, "Baku", 310.4, "pending"),
+    (23, "Rome", 62.5, "completed"),
+    (37, "Rome", 4.5, "completed"),
+    (75, "Oslo", -0.01, "completed"),
+    (90, None, 33.0, "completed"),
+    (84, "Baku", None, "completed"),
 ]
 EDGE_CASES = [
     (10, "Rome", 80.0, "cancelled"),
@@ -49,8 +54,8 @@ def feed_of(spark, orders):
 @pytest.mark.parametrize(
     ("orders", "rules", "taxed"),
     [
-        (ONE_OF_EACH_DEFECT, STRICT, {1: 120.0}),
-        (ONE_OF_EACH_DEFECT, LENIENT, {1: 112.0, 6: 134.4}),
+        (OVERLAPPING_DEFECTS, STRICT, {23: 75.0, 41: 23.99}),
+        (OVERLAPPING_DEFECTS, LENIENT, {23: 70.0, 41: 22.39, 52: 8.12}),
         (EDGE_CASES, STRICT, {15: 12.0, 16: 0.15}),
         (EDGE_CASES, LENIENT, {11: 0.0, 12: 56.0, 15: 11.2, 16: 0.13}),
     ],
@@ -63,7 +68,7 @@ def test_rule_sets_keep_and_tax_the_right_orders(spark, orders, rules, taxed):
 @pytest.mark.parametrize(
     ("orders", "figures"),
     [
-        (ONE_OF_EACH_DEFECT, (7, 1, 1, 1, 2, 1, 6, 14.29)),
+        (OVERLAPPING_DEFECTS, (11, 3, 2, 3, 4, 2, 9, 18.18)),
         (EDGE_CASES, (9, 1, 1, 1, 1, 2, 7, 22.22)),
         ([], (0, 0, 0, 0, 0, 0, 0, 0.0)),
     ],
@@ -87,8 +92,9 @@ def test_a_drop_of_exactly_fifteen_points_is_tolerated(spark):
 
 def test_daily_revenue_needs_only_id_date_and_amount(spark):
     next_day = date(2026, 1, 11)
-    orders = frame(spark, PRICED, [(1, DAY, 100.0), (2, DAY, 200.0), (3, next_day, 300.0), (4, None, 5.0)])
-    assert sorted(tuples(daily_revenue(orders))) == [(DAY, 2, 300.0, 150.0), (next_day, 1, 300.0, 300.0)]
+    rows = [(8, next_day, 14.2), (None, next_day, 3.3), (5, DAY, 61.75), (2, None, 5.0), (9, next_day, 40.0)]
+    days = tuples(daily_revenue(frame(spark, PRICED, rows)))
+    assert sorted(days) == [(DAY, 1, 61.75, 61.75), (next_day, 2, 57.5, 19.17)]
 
 
 @pytest.mark.parametrize(
