@@ -56,13 +56,17 @@ def full_refresh(export: DataFrame, warehouse: Warehouse, target: str = CLEAN_OR
     table = warehouse.table(CLEAN_ORDERS.named(target))
     quarantine = warehouse.table(BAD_DATES.named(f"{target}_{BAD_DATES.name}"))
     with cached(survivors(export, LENIENT)) as kept:
-        passed, quarantined, days = kept.agg(F.count("*"), F.count_if(bad_date()), F.collect_set("export_date")).first()
+        (before, days), (passed, quarantined) = together(
+            warehouse.spark,
+            export.agg(F.count("*"), F.collect_set("export_date")).first,
+            kept.agg(F.count("*"), F.count_if(bad_date())).first,
+        )
         if len(days) > 1:
             raise ValueError(f"expected one export, found {len(days)}")
-        steps = [export.count, lambda: table.replace_all(dated_and_priced(kept))]
+        steps = [lambda: table.replace_all(dated_and_priced(kept))]
         if quarantined:
             steps.append(lambda: quarantine.append_missing(kept.where(bad_date()), F.col("export_date").isin(days)))
-        before, *_ = together(warehouse.spark, *steps)
+        together(warehouse.spark, *steps)
     counts = RowCounts(before, passed - quarantined, quarantined)
     log.info("%s: %s", table.name, counts)
     return counts

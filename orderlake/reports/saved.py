@@ -22,16 +22,22 @@ STANDARD_REPORTS = Path(__file__).parent / "sql"
 
 
 def run_reports(warehouse: Warehouse, folder: str | Path = STANDARD_REPORTS) -> dict[str, DataFrame]:
-    """The result of every report in `folder` under its file's name, in file-name order."""
+    """The result of every report in `folder` under its file's name, in file-name order.
+
+    A `Path` is on this machine, and text is a location on any file system that Spark can reach.
+    """
     open_layers(warehouse)
-    files = sorted(Path(folder).glob("*.sql"))
+    location = Folder(warehouse.spark, f"file:{folder.absolute()}" if isinstance(folder, Path) else folder)
+    if not location.exists():
+        raise FileNotFoundError(f"there is no report folder at {location.path}")
+    files = {file.name.removesuffix(".sql"): file for file in location.files() if file.name.endswith(".sql")}
     if not files:
         log.warning("no .sql files in %s", folder)
     catalog = warehouse.spark.catalog
     previous_database = catalog.currentDatabase()
     catalog.setCurrentDatabase(warehouse.database)
     try:
-        return {file.stem: warehouse.spark.sql(_query_text(file)) for file in files}
+        return {name: warehouse.spark.sql(_query(file.read_text())) for name, file in files.items()}
     finally:
         catalog.setCurrentDatabase(previous_database)
 
@@ -45,9 +51,9 @@ def deliver(reports: Mapping[str, DataFrame], folder: Folder) -> dict[str, DataF
 
 def standard_report(name: str, table: str, rows: DataFrame) -> DataFrame:
     """Run one of the standard reports with `rows` in place of the table that it reads."""
-    text = _query_text(STANDARD_REPORTS / f"{name}.sql")
+    text = _query((STANDARD_REPORTS / f"{name}.sql").read_text(encoding="utf-8"))
     return rows.sparkSession.sql(f"WITH {table} AS (SELECT * FROM {{rows}}) (\n{text}\n)", rows=rows)
 
 
-def _query_text(file: Path) -> str:
-    return file.read_text(encoding="utf-8").rstrip("; \t\r\n")
+def _query(text: str) -> str:
+    return text.rstrip("; \t\r\n")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -19,6 +21,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def absolute(self) -> Folder:
         system, path = self._open()
         return Folder(self.spark, system.makeQualified(path).toString())
@@ -27,10 +33,9 @@ class Folder:
         system, path = self._open()
         return system.exists(path)
 
-    def size(self) -> int:
-        """The bytes in all files at or below this path."""
+    def is_empty(self) -> bool:
         system, path = self._open()
-        return system.getContentSummary(path).getLength()
+        return not system.exists(path) or not len(system.listStatus(path))
 
     def create(self) -> None:
         system, path = self._open()
@@ -38,10 +43,17 @@ class Folder:
 
     def subfolders(self) -> list[Folder]:
         """Direct subfolders in name order; none if this folder is absent."""
+        return self._children(folders=True)
+
+    def files(self) -> list[Folder]:
+        """The paths of the files directly inside, in name order; none if this folder is absent."""
+        return self._children(folders=False)
+
+    def read_text(self) -> str:
+        """The content of the small UTF-8 file at this path."""
         system, path = self._open()
-        entries = system.listStatus(path) if system.exists(path) else []
-        names = sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
-        return [self / name for name in names]
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def mark(self, marker: str) -> None:
         """Record a fact about this folder as an empty file, which Spark's readers skip."""
@@ -58,6 +70,12 @@ class Folder:
         folder.create()
         return folder
 
+    def _children(self, folders: bool) -> list[Folder]:
+        system, path = self._open()
+        entries = system.listStatus(path) if system.exists(path) else []
+        names = sorted(entry.getPath().getName() for entry in entries if entry.isDirectory() == folders)
+        return [self / name for name in names]
+
     def _open(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -73,3 +91,15 @@ class OwnFolder(Folder):
     def remove_at_exit(self) -> None:
         system, path = self._open()
         system.deleteOnExit(path)
+
+    def hand_over(self, destination: Folder, suffix: str) -> None:
+        """Move the files that end in `suffix` into another folder of the same file system."""
+        for file in self.files():
+            system, path = file._open()
+            if file.name.endswith(suffix) and not system.rename(path, (destination / file.name)._open()[1]):
+                raise OSError(f"could not move {file.path} to {destination.path}")
+
+
+def separate_attempt() -> dict[str, str]:
+    """A writer option without which an append would also commit the finished tasks of a killed write."""
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}

@@ -37,8 +37,9 @@ class Warehouse:
         A versioned table is stored as `<name>_versions`, and `<name>` is a view of its current rows.
         """
         stored_name = _checked(f"{spec.name}_versions" if spec.version else spec.name)
-        table = Table(self.spark, spec, f"{self.database}.{stored_name}", self.folder / "_rewrites" / stored_name)
-        self._register(table, self.folder / stored_name)
+        folder, rewrites = self.folder / stored_name, self.folder / "_rewrites" / stored_name
+        table = Table(self.spark, spec, f"{self.database}.{stored_name}", folder, rewrites)
+        self._register(table)
         if spec.version:
             self._create_view_of_current_rows(table)
         for rewrite in table.unfinished_rewrites():
@@ -49,13 +50,26 @@ class Warehouse:
         return table
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the schema and content of a table, whatever it held before, and read it back."""
-        qualified = f"{self.database}.{_checked(name)}"
-        rows.write.saveAsTable(qualified, format="parquet", mode="overwrite", path=(self.folder / name).path)
+        """Make `rows` the schema and content of a table, whatever it held before, and read it back.
+
+        The old table stays until all new files are written beside it. The switch then only moves them in.
+        """
+        qualified, folder = f"{self.database}.{_checked(name)}", self.folder / name
+        staged = (self.folder / "_replacements").new_subfolder(name)
+        try:
+            rows.write.parquet(staged.path, mode="append")
+        except Exception:
+            staged.remove()
+            raise
+        no_rows = self.spark.read.schema(rows.schema).parquet(staged.path).limit(0)
+        no_rows.write.saveAsTable(qualified, format="parquet", mode="overwrite", path=folder.path)
+        staged.hand_over(folder, ".parquet")
+        staged.remove()
+        self.spark.catalog.refreshTable(qualified)
         return self.spark.table(qualified)
 
-    def _register(self, table: Table, folder: Folder) -> None:
-        spec, has_files = table.spec, folder.exists()
+    def _register(self, table: Table) -> None:
+        spec, folder, has_files = table.spec, table.folder, table.has_files()
         folder.create()
         declared = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in spec.schema)
         partitioning = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""

@@ -19,12 +19,14 @@ BRONZE = TableSpec(
 )
 
 # One clean row per order and month, from the highest run. Imported rows have no run, so any run wins
-# over them. `row_seq` is the arrival number of the row that the version was made from.
+# over them. `row_seq` is the arrival number of the row that the version was made from. With the run it
+# identifies the version, whichever job stored it and when.
 SILVER = TableSpec(
     "silver_orders_clean",
     columns(SILVER_HISTORY, run_id=BIGINT),
     key=("order_id", "month"),
     version=("run_id", "loaded_at", "row_seq"),
+    clock="loaded_at",
     partition_by="month",
     sort_by=("order_id",),
 )
@@ -43,22 +45,21 @@ GOLD = TableSpec(
     sort_by=("order_date",),
 )
 
-# One row per run. It is written last, so it also records that the run is fully loaded.
+QUALITY_FIGURES = columns(
+    total_raw_rows=BIGINT,
+    duplicate_order_ids=BIGINT,
+    null_amount_count=BIGINT,
+    negative_amount_count=BIGINT,
+    null_city_count=BIGINT,
+    accepted_rows=BIGINT,
+    rejected_rows=BIGINT,
+    data_quality_score=DOUBLE,
+)
+
+# One row per run. It is the last layer written, so it also records that the run is fully loaded.
 QUALITY = TableSpec(
     "dq_orders_report",
-    columns(
-        run_id=BIGINT,
-        check_date=DATE,
-        total_raw_rows=BIGINT,
-        duplicate_order_ids=BIGINT,
-        null_amount_count=BIGINT,
-        negative_amount_count=BIGINT,
-        null_city_count=BIGINT,
-        accepted_rows=BIGINT,
-        rejected_rows=BIGINT,
-        data_quality_score=DOUBLE,
-        calculated_at=TIMESTAMP,
-    ),
+    columns(columns(run_id=BIGINT, check_date=DATE), QUALITY_FIGURES, calculated_at=TIMESTAMP),
     key=("run_id",),
     sort_by=("check_date",),
 )

@@ -7,9 +7,9 @@ A table expects one writer at a time.
 
 from __future__ import annotations
 
-import secrets
 from collections.abc import Collection
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,12 @@ from pyspark.sql.types import StructType
 from orderlake.operators.dedup import latest_per_key
 from orderlake.operators.joins import join_nulls_equal
 from orderlake.schemas import DATE
-from orderlake.support.files import Folder
+from orderlake.support.files import Folder, separate_attempt
 from orderlake.support.literals import column_of
-from orderlake.support.parallel import together
 
 DELETED = "deleted"
 STAGED, PUBLISHED = "STAGED", "PUBLISHED"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # When a partition is worth tidying up: from this many versions per key, or from this many small files.
 BLOATED_VERSIONS_PER_KEY = 2
@@ -36,7 +36,8 @@ class TableSpec:
     """The definition of a table.
 
     `key` identifies a row. With `version` columns the table takes upserts, and the greatest version of a
-    key is the current one; a boolean column named `deleted` then lets a version remove its key.
+    key is the current one; a boolean column named `deleted` then lets a version remove its key. Rows
+    that agree in key and version are the same row, even if the version's `clock` column differs.
 
     Rows are rebalanced before they are written, which splits a large partition over many tasks and gathers
     small ones into few files. An unpartitioned table that is written in bulk can do without that shuffle.
@@ -46,6 +47,7 @@ class TableSpec:
     schema: StructType
     key: tuple[str, ...] = ()
     version: tuple[str, ...] = ()
+    clock: str | None = None
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
     rebalance: bool = True
@@ -75,6 +77,7 @@ class Table:
     spark: SparkSession
     spec: TableSpec
     name: str
+    folder: Folder
     rewrites: Folder
 
     def read(self) -> DataFrame:
@@ -101,15 +104,26 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self._insert(rows)
 
-    def append_missing(self, rows: DataFrame, earlier_attempt: Column) -> None:
-        """Append the rows that an interrupted attempt has not stored already.
+    def has_files(self) -> bool:
+        """Whether anything was ever written, which is known without running a job."""
+        return not self.folder.is_empty()
+
+    def lacks(self, condition: Column) -> bool:
+        return not self.has_files() or self.read().where(condition).isEmpty()
+
+    def append_missing(self, rows: DataFrame, earlier_attempt: Column, skip_if_none: bool = False) -> None:
+        """Append the rows that an interrupted attempt, or another job, has not stored already.
 
         `earlier_attempt` selects the stored rows that such an attempt can have written. Normally file
-        statistics show that there are none, and this is a plain append.
+        statistics show that there are none, and this is a plain append. For a few cheap rows,
+        `skip_if_none` looks first whether any is missing, and so spares an empty file.
         """
-        identity = [*self.spec.key, *self.spec.version]
-        stored = self.read().where(earlier_attempt).select(*identity)
-        self.append(rows if stored.isEmpty() else join_nulls_equal(rows, stored, identity, "left_anti"))
+        if not self.lacks(earlier_attempt):
+            identity = [name for name in (*self.spec.key, *self.spec.version) if name != self.spec.clock]
+            rows = join_nulls_equal(rows, self.read().where(earlier_attempt).select(*identity), identity, "left_anti")
+            if skip_if_none and rows.isEmpty():
+                return
+        self.append(rows)
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, **version: object) -> None:
         """Store `rows` as new versions of their keys, stamped with the `version` values if any are given.
@@ -130,7 +144,7 @@ class Table:
         A partitioned table keeps its old rows until all new ones are written.
         """
         if self.spec.partition_by:
-            self._replace_partitions(self.partitions_of(self.read()), rows)
+            self._replace_partitions(None, rows)
         else:
             self._insert(rows, overwrite="static")
 
@@ -205,23 +219,23 @@ class Table:
             arranged = arranged.hint("rebalance", *self.spec.clustering)
         if self.spec.sort_by:
             arranged = arranged.sortWithinPartitions(*partition, *self.spec.sort_by)
-        # Writes share one folder for finished tasks unless their attempt ids differ, so this one would also
-        # commit the files that a killed write left there.
-        options = f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
-        if overwrite:
-            options += f", 'partitionOverwriteMode' = '{overwrite}'"
+        settings = separate_attempt() | ({"partitionOverwriteMode": overwrite} if overwrite else {})
+        options = ", ".join(f"'{name}' = '{value}'" for name, value in settings.items())
         target = f"{'OVERWRITE' if overwrite else 'INTO'} {self.name} WITH ({options})"
         self.spark.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows=arranged)
 
-    def _replace_partitions(self, partitions: Collection, rows: DataFrame) -> None:
-        """Overwrite the partitions that occur in `rows`, and empty the rest of `partitions`."""
-        filled, _ = together(
-            self.spark,
-            lambda: self.partitions_of(rows) if partitions else [],
-            lambda: self._insert(rows, overwrite="dynamic"),
-        )
-        for partition in set(partitions) - set(filled):
-            self._empty_partition(partition)
+    def _replace_partitions(self, partitions: Collection | None, rows: DataFrame) -> None:
+        """Overwrite the partitions that occur in `rows`, and empty the rest of `partitions`, or of all.
+
+        Those that the write left alone are known by a file that they had before, so no rows are read twice.
+        """
+        named = None if partitions is None else {NULL_PARTITION if v is None else str(v) for v in partitions}
+        stored = {unquote(folder.name.partition("=")[2]): folder for folder in self.folder.subfolders()}
+        old_files = {value: stored[value].files()[:1] for value in stored if value and (named is None or value in named)}
+        self._insert(rows, overwrite="dynamic")
+        for value, files in old_files.items():
+            if any(file.exists() for file in files):
+                self._empty_partition(None if value == NULL_PARTITION else value)
 
     def _empty_partition(self, value: object) -> None:
         partition = f"PARTITION ({self.spec.partition_by} = :value)"

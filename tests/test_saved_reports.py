@@ -1,5 +1,7 @@
 """The runner for folders of SQL reports."""
 
+import pytest
+
 from orderlake.reports import saved
 from orderlake.support.files import Folder
 from tests.helpers import tuples
@@ -32,3 +34,9 @@ def test_standard_reports_run_on_an_empty_warehouse(warehouse):
         "revenue_by_city": [],
         "revenue_by_day": [],
     }
+
+
+def test_a_report_folder_may_be_a_uri_but_must_exist(warehouse, tmp_path):
+    assert list(saved.run_reports(warehouse, f"file://{saved.STANDARD_REPORTS}")) == list(saved.run_reports(warehouse))
+    with pytest.raises(FileNotFoundError):
+        saved.run_reports(warehouse, tmp_path / "mistyped")
