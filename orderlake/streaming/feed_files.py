@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.cleaning import accepted_rows
 from orderlake.operators.dedup import first_per_key, latest_per_key
-from orderlake.schemas import ORDER_FEED, TAX_AND_MONTH, columns
+from orderlake.schemas import INT, ORDER_FEED, TAX_AND_MONTH, columns
 from orderlake.sources.datasets import watch_folder
-from orderlake.streaming.runner import TRIGGER_NO, StreamTarget, Trigger, appended_table, updated_table
+from orderlake.streaming.runner import TRIGGER_NO, StreamTarget, Trigger, appended_table, updated_table, with_bucket
 from orderlake.support.scratch import cached
 from orderlake.warehouse.layers import SILVER
 
@@ -15,7 +15,9 @@ LIVE_SILVER = updated_table(
 )
 
 # Each trigger's first copy of each order in each run, valid or not: an invalid one still hides later ones.
-FIRST_COPIES = appended_table("first_copies", ORDER_FEED, key=("ingest_seq",), sort_by=("order_id",))
+FIRST_COPIES = appended_table(
+    "first_copies", columns(ORDER_FEED, bucket=INT), key=("ingest_seq",), partition_by="bucket", sort_by=("order_id",)
+)
 
 
 def watch_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,7 +35,7 @@ def track_silver(feed: DataFrame, target: StreamTarget) -> DataFrame:
 
     def handle(batch: DataFrame, trigger: Trigger) -> None:
         with (
-            cached(first_per_key(batch, ["order_id", "run_id"], ["ingest_seq"])) as arrived,
+            cached(with_bucket(first_per_key(batch, ["order_id", "run_id"], ["ingest_seq"]))) as arrived,
             trigger.earlier_matching(first_copies, arrived, ["order_id"]) as known,
         ):
             known = known.drop(TRIGGER_NO)

@@ -10,8 +10,10 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +27,9 @@ log = logging.getLogger(__name__)
 
 TRIGGER_NO = "trigger_no"
 
+# Tables that are searched by order id have this many partitions, among which blocks of successive ids are hashed.
+ID_BUCKETS, ID_BLOCK_BITS = 64, 12
+
 # Used unless the session says otherwise. No message is too late, so state only grows and belongs on disk.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,6 +39,11 @@ STATE_SETTINGS = {
 }
 
 
+def with_bucket(rows: DataFrame) -> DataFrame:
+    """Add the `bucket` of each order id. A trigger's orders mostly have nearby ids, and so touch few buckets."""
+    return rows.withColumn("bucket", F.pmod(F.hash(F.shiftright("order_id", ID_BLOCK_BITS)), ID_BUCKETS))
+
+
 def appended_table(name: str, schema: StructType, **layout) -> TableSpec:
     """A table that triggers only add rows to."""
     return TableSpec(name, columns(schema, trigger_no=BIGINT), **layout)
@@ -70,17 +80,15 @@ class Trigger:
     def earlier_matching(self, table: Table, rows: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
         """The earlier rows that share their `key` with one of `rows`, cached until the table is written to.
 
-        Files outside the range of the keys are skipped. The keys are cached, so that their true size
+        `rows` has the table's partition column, which must follow from the key. Only their partitions are
+        read, and in each only the range of their keys. The keys are cached, so that their true size
         decides whether they are broadcast, and an ordinary trigger does not shuffle the stored table.
         """
         if not self.number:
             yield self.earlier(table)
             return
-        with cached(rows.select(*key).distinct()) as keys:
-            ranges = [F.struct(F.min(name), F.max(name), F.bool_or(F.isnull(name))) for name in key]
-            nearby = self.earlier(table)
-            for name, (least, greatest, has_null) in zip(key, keys.agg(*ranges).first()):
-                nearby = nearby.where(F.col(name).between(least, greatest) | (F.isnull(name) & F.lit(has_null)))
+        with cached(rows.select(*key, table.spec.partition_by).distinct()) as placed:
+            nearby, keys = self.earlier(table).where(_around(placed, key, table)), placed.select(*key)
             with cached(lookup(nearby, keys, key, "left_semi")) as matching:
                 yield matching
 
@@ -141,6 +149,22 @@ class StreamTarget:
         return self._tables[spec.name]
 
 
+def _around(keys: DataFrame, key: Sequence[str], table: Table) -> Column:
+    """A filter for the partitions of `keys` and, unless those are very many, for the keys' range within each."""
+    spans = [F.struct(F.min(name), F.max(name), F.bool_or(F.isnull(name))) for name in key]
+    touched = {partition: found for partition, *found in keys.groupBy(table.spec.partition_by).agg(*spans).collect()}
+
+    def within(partition: object) -> Column:
+        tests = [
+            F.col(name).between(least, greatest) | (F.isnull(name) & F.lit(has_null))
+            for name, (least, greatest, has_null) in zip(key, touched[partition])
+        ]
+        return reduce(and_, tests)
+
+    in_ranges = reduce(or_, map(within, touched), F.lit(False)) if len(touched) <= ID_BUCKETS else F.lit(True)
+    return table.in_partitions(touched) & in_ranges
+
+
 @contextmanager
 def _in_session(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
     """The batch as a DataFrame of the job's session.

@@ -7,24 +7,31 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.orders import CANCELLED, COMPLETED, KNOWN_STATUSES, status_is
 from orderlake.operators.joins import lookup
-from orderlake.schemas import BIGINT, BOOLEAN, DATE, TIMESTAMP, columns
+from orderlake.schemas import BIGINT, BOOLEAN, DATE, INT, TIMESTAMP, columns
 from orderlake.sources.topics import SHOP_ORDER_KEY, readable
-from orderlake.streaming.runner import TRIGGER_NO, StreamTarget, Trigger, appended_table, updated_table
+from orderlake.streaming.runner import TRIGGER_NO, StreamTarget, Trigger, appended_table, updated_table, with_bucket
 from orderlake.support.literals import column_of
 from orderlake.support.parallel import together
 from orderlake.support.scratch import cached
 
 ALERTS = updated_table(
     "alerts",
-    columns(order_id=BIGINT, order_date=DATE, pending_since=TIMESTAMP, settled_at=TIMESTAMP),
+    columns(order_id=BIGINT, order_date=DATE, pending_since=TIMESTAMP, settled_at=TIMESTAMP, bucket=INT),
     key=SHOP_ORDER_KEY,
+    partition_by="bucket",
     sort_by=("order_id",),
 )
 
 # When each order was reported pending or settled, in microseconds. A late message can move the start of
 # the wait before any earlier settlement, so all are kept, in a table and not in one state entry per order.
 EVENT = columns(order_id=BIGINT, order_date=DATE, at=BIGINT, settles=BOOLEAN)
-EVENTS = appended_table("events", EVENT, key=tuple(EVENT.names), sort_by=("at",))
+EVENTS = appended_table(
+    "events", columns(EVENT, bucket=INT), key=tuple(EVENT.names), partition_by="bucket", sort_by=("order_id",)
+)
+
+# The pending events once more, by week, to find the orders whose deadline the clock has just passed.
+WEEK_MICROSECONDS = timedelta(weeks=1) // timedelta(microseconds=1)
+WAITS = appended_table("waits", columns(EVENT, week=INT), key=tuple(EVENT.names), partition_by="week", sort_by=("at",))
 
 # The greatest time of publication so far, in a table of one row.
 CLOCK = updated_table("clock", columns(clock_id=BIGINT, now=BIGINT), key=("clock_id",))
@@ -38,32 +45,39 @@ def track_overdue_orders(
     Time is the producer's clock. A timely settlement that arrives late withdraws the alert. A trigger
     looks again only at the orders that it brings news of and those whose deadline it passes.
     """
-    alerts, events, clock = target.table(ALERTS), target.side_table(EVENTS), target.side_table(CLOCK)
+    alerts, (events, waits, clock) = target.table(ALERTS), map(target.side_table, (EVENTS, WAITS, CLOCK))
     patience = limit // timedelta(microseconds=1)
 
     def update_alerts(news: DataFrame, trigger: Trigger, clock_before: int, now: int) -> None:
-        deadline_passed = F.col("at").between(clock_before - patience, now - patience)
-        fell_due = trigger.earlier(events).where(~F.col("settles") & deadline_passed).drop(TRIGGER_NO)
+        first, last = clock_before - patience, now - patience
+        in_weeks = F.col("week").between(first // WEEK_MICROSECONDS, last // WEEK_MICROSECONDS)
+        fell_due = with_bucket(trigger.earlier(waits).where(in_weeks & F.col("at").between(first, last)))
         with (
-            trigger.earlier_matching(events, news.unionByName(fell_due), SHOP_ORDER_KEY) as known,
+            trigger.earlier_matching(events, news.union(fell_due.select(*news.columns)), SHOP_ORDER_KEY) as known,
             trigger.earlier_matching(alerts, news, SHOP_ORDER_KEY) as raised,
         ):
             overdue = _overdue(news.unionByName(known.drop(TRIGGER_NO)), now, patience)
-            trigger.upsert(alerts, overdue, replacing=alerts.current(raised))
+            trigger.upsert(alerts, with_bucket(overdue), replacing=alerts.current(raised))
 
     def handle(batch: DataFrame, trigger: Trigger) -> None:
-        with cached(_as_events(batch)) as arrived:
+        with cached(with_bucket(_as_events(batch).distinct())) as arrived:
             newest = arrived.agg(F.max("at")).first()[0]
             if newest is None:
                 return
             clock_before = trigger.earlier(clock).agg(F.coalesce(F.max("now"), F.lit(newest))).first()[0]
             news, now = arrived.where(F.col("settles").isNotNull()), max(clock_before, newest)
             update_alerts(news, trigger, clock_before, now)
+            week = (F.col("at") - F.pmod("at", WEEK_MICROSECONDS)) / WEEK_MICROSECONDS
             reading = column_of(batch.sparkSession, "now", [now]).withColumn("clock_id", F.lit(0))
-            together(batch.sparkSession, lambda: trigger.append(events, news), lambda: trigger.upsert(clock, reading))
+            together(
+                batch.sparkSession,
+                lambda: trigger.append(events, news),
+                lambda: trigger.append(waits, news.where(~F.col("settles")).withColumn("week", week.cast("int"))),
+                lambda: trigger.upsert(clock, reading),
+            )
 
     target.run(messages, handle)
-    return alerts.current().drop(TRIGGER_NO)
+    return alerts.current().drop(TRIGGER_NO, "bucket")
 
 
 def _as_events(messages: DataFrame) -> DataFrame:
