@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.audit import completeness, gold, order_history, silver
-from orderlake.sources.datasets import read_spread, read_table, read_tables
+from orderlake.sources.datasets import read_table, read_tables
 from orderlake.warehouse.catalog import scratch_warehouse
 
 
@@ -71,5 +71,5 @@ def message_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the message log and the newest full export agree on the shop's orders, by day."""
-    messages = read_spread(spark, data_dir, "order_messages")
+    messages = read_table(spark, data_dir, "order_messages")
     return completeness.reconcile_stream_with_export(messages, read_table(spark, data_dir, "shop_exports"))

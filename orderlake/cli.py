@@ -3,14 +3,19 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.named_queries import named_queries
+from orderlake.operators.cleaning import RULE_SETS, Rules
 from orderlake.plans import gold_refresh, live_orders, medallion, silver, snapshots
 from orderlake.plans.daily_refresh import DailyRefresh
+from orderlake.plans.reprocess import reprocess_bronze
+from orderlake.quality.run_report import EXTRACT_QUALITY, record_extract_quality
 from orderlake.reports import saved
 from orderlake.sources import order_files, topics
 from orderlake.sources.datasets import read_checked
@@ -38,14 +43,27 @@ TOPIC_JOBS = {
 def load_extract(spark: SparkSession, args: Namespace) -> None:
     """Load one raw extract into bronze, silver, gold and the quality table."""
     extract = read_checked(spark, args.source, schemas.EXTRACT)
-    medallion.load_extract(extract, _warehouse(spark, args), args.run_time, args.source_system, args.run_id)
+    warehouse = _warehouse(spark, args)
+    medallion.load_extract(extract, warehouse, args.run_time, args.source_system, args.run_id, _rules(args))
 
 
 def load_runs(spark: SparkSession, args: Namespace) -> None:
     """Load all listed runs that the warehouse has not loaded yet."""
     feed = read_checked(spark, args.source, schemas.ORDER_FEED)
     runs = read_checked(spark, args.runs, schemas.LOAD_RUNS)
-    medallion.load_runs(feed, runs, _warehouse(spark, args))
+    medallion.load_runs(feed, runs, _warehouse(spark, args), _rules(args), args.log_sizes)
+
+
+def reprocess(spark: SparkSession, args: Namespace) -> None:
+    """Correct silver and gold from bronze under other cleaning rules, and report each day before and after."""
+    warehouse = _warehouse(spark, args)
+    _deliver({"reprocessed_days": reprocess_bronze(warehouse, _rules(args))}, args, warehouse.folder)
+
+
+def score_extract(spark: SparkSession, args: Namespace) -> None:
+    """Append the quality report of any extract of raw orders, under each rule set, to a history."""
+    history = _warehouse(spark, args).table(EXTRACT_QUALITY)
+    record_extract_quality(spark.read.parquet(args.source), F.lit(args.label), RULE_SETS, history)
 
 
 def ingest_files(spark: SparkSession, args: Namespace) -> None:
@@ -68,10 +86,10 @@ def merge_runs(spark: SparkSession, args: Namespace) -> None:
 
 def merge_with_deletes(spark: SparkSession, args: Namespace) -> None:
     """Apply a feed's corrections and cancellations to the table of live orders."""
-    live = _warehouse(spark, args).table(live_orders.LIVE_ORDERS)
+    warehouse = _warehouse(spark, args)
     if args.history:
-        live_orders.start_from_history(read_checked(spark, args.history, schemas.SILVER_HISTORY), live)
-    live_orders.merge_with_deletes(read_checked(spark, args.source, schemas.ORDER_FEED), live)
+        live_orders.start_from_history(read_checked(spark, args.history, schemas.SILVER_HISTORY), warehouse)
+    live_orders.merge_with_deletes(read_checked(spark, args.source, schemas.ORDER_FEED), warehouse)
 
 
 def refresh_gold(spark: SparkSession, args: Namespace) -> None:
@@ -89,7 +107,7 @@ def roll_back(spark: SparkSession, args: Namespace) -> None:
     raw = warehouse.table(BRONZE).read()
     runs = column_of(spark, "run_id", args.run_ids) if args.run_ids else silver.poor_runs(raw)
     silver.withdraw(runs, warehouse)
-    silver.roll_back(raw, warehouse).show()
+    _deliver({"rollbacks": silver.roll_back(raw, warehouse)}, args, warehouse.folder)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -129,17 +147,14 @@ def daily_load(spark: SparkSession, args: Namespace) -> None:
 
 def reports(spark: SparkSession, args: Namespace) -> None:
     """Run every saved SQL report in a folder, in file-name order."""
-    results = saved.run_reports(Warehouse(spark, args.warehouse, args.database, read_only=True), args.folder)
-    if args.output:
-        results = saved.deliver(results, Folder(spark, args.output))
-    for name, rows in results.items():
-        print(name)
-        rows.show()
+    warehouse = Warehouse(spark, args.warehouse, args.database, read_only=True)
+    _deliver(saved.run_reports(warehouse, args.folder), args, warehouse.folder)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish a Parquet table of orders as JSON messages."""
-    topics.publish(spark.read.parquet(args.source), _topic(args.destination, args))
+    orders, topic = spark.read.parquet(args.source), _topic(args.destination, args)
+    topics.publish(orders, topic, partition_by=args.partition_by, order_by=args.order_by)
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
@@ -162,10 +177,7 @@ def track_silver(spark: SparkSession, args: Namespace) -> None:
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     rows = named_queries()[args.name](spark, args.data)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show()
+    _deliver({args.name: rows}, args, Folder(spark, spark.conf.get("spark.sql.warehouse.dir")))
 
 
 def _instant(text: str) -> datetime:
@@ -186,29 +198,37 @@ OPTIONS = {
     "--format": {"required": True, "choices": order_files.FORMAT_OPTIONS},
     "--history": {"help": "exported silver table to start afresh from"},
     "--kafka": {"metavar": "SERVERS", "help": "Kafka bootstrap servers"},
+    "--label": {"required": True, "help": "name of the extract in the history"},
+    "--log-sizes": {"action": "store_true", "help": "also log each layer's size, which reads all of silver's keys"},
     "--max-per-trigger": {"type": int, "help": "messages of a topic, or files of a folder"},
     "--no-wait": {"action": "store_true", "help": "write incomplete batches too"},
-    "--output": {"help": "new folder for the full result; the first rows are printed otherwise"},
+    "--order-by": {"nargs": "+", "default": (), "help": "columns that order the messages of a partition"},
+    "--output": {"help": "folder for the full results, one Parquet folder each; by default a new one under _results"},
+    "--partition-by": {"help": "integer column that names each message's partition in a folder"},
+    "--rules": {"choices": RULE_SETS, "default": "strict"},
     "--run-id": {"type": int},
     "--run-ids": {"type": int, "nargs": "+", "help": "by default, runs with under 30 percent accepted"},
     "--run-time": {"type": _instant, "help": "ISO timestamp, in UTC unless it says otherwise"},
     "--runs": {"required": True, "help": "Parquet table of load runs"},
     "--source": {"required": True, "help": "input file or folder, or topic if --kafka is given"},
     "--source-system": {},
+    "--statuses": {"nargs": "+", "help": "statuses to accept instead of those of the rules"},
     "--target": {"required": True, "help": "table name"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
 }
 LOADING = "--source --warehouse --database"
 STREAMING = f"{LOADING} --target --every --max-per-trigger"
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
-    load_extract: f"{LOADING} --run-time --run-id --source-system",
-    load_runs: f"{LOADING} --runs",
+    load_extract: f"{LOADING} --run-time --run-id --source-system --rules --statuses",
+    load_runs: f"{LOADING} --runs --rules --statuses --log-sizes",
+    reprocess: "--warehouse --database --rules --statuses --output",
+    score_extract: f"{LOADING} --label",
     ingest_files: f"{LOADING} --format",
     import_history: LOADING,
     merge_runs: f"{LOADING} --runs",
     merge_with_deletes: f"{LOADING} --history",
     refresh_gold: LOADING,
-    roll_back: "--warehouse --database --run-ids",
+    roll_back: "--warehouse --database --run-ids --output",
     compact: "--warehouse --database",
     full_refresh: f"{LOADING} --target",
     replace_table: f"{LOADING} --target",
@@ -216,7 +236,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     daily_transform: "--warehouse --database --target --day",
     daily_load: "--warehouse --database --target --day",
     reports: "--warehouse --database --folder --output",
-    publish: "--source --destination --kafka",
+    publish: "--source --destination --kafka --partition-by --order-by",
     consume: f"{STREAMING} --kafka --batch-size --no-wait",
     track: f"job {STREAMING} --kafka",
     track_silver: STREAMING,
@@ -243,6 +263,18 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database)
 
 
+def _rules(args: Namespace) -> Rules:
+    rules = RULE_SETS[args.rules]
+    return replace(rules, statuses=tuple(args.statuses or rules.statuses))
+
+
+def _deliver(results: dict[str, DataFrame], args: Namespace, home: Folder) -> None:
+    """Write every result in full, and print where it is and how many rows it has."""
+    folder = Folder(home.spark, args.output) if args.output else (home / "_results").new_subfolder(args.run.__name__)
+    for name, rows in saved.deliver(results, folder).items():
+        print(f"{name}: {rows.count()} rows in {(folder / name).path}")
+
+
 def _topic(name: str, args: Namespace) -> topics.KafkaTopic | str:
     return topics.KafkaTopic(args.kafka, name) if args.kafka else name
 

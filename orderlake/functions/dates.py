@@ -13,8 +13,9 @@ def parse_iso_date(text: Column) -> Column:
 
 
 def iso_text(day: Column) -> Column:
-    """A date as yyyy-MM-dd."""
-    return day.cast("string")
+    """A date, or the day on which a timestamp falls for the session, as yyyy-MM-dd. Text is left as it is."""
+    text = day.cast("string")
+    return F.when(F.typeof(day).startswith("timestamp"), F.substring_index(text, " ", 1)).otherwise(text)
 
 
 def month_label(day: Column) -> Column:

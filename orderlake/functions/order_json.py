@@ -1,23 +1,24 @@
-"""The JSON form of a shop order, used by the order topic and by the shop's order listing.
+"""The JSON form of orders, as used by the order topic, the shop's order listing and JSON-lines files.
 
-Decoding goes through Spark's variant type. `from_json` would turn a number in a text field into text,
-and could not say which field of a record is at fault. An object that repeats a field counts as malformed,
-unless the session sets `spark.sql.variant.allowDuplicateKeys`, under which the last value wins.
+Declared fields are decoded as variants and then checked. Read straight into their types, a number in a text
+field would become text, and nothing could say which field is at fault. Of a repeated field the last counts.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from orderlake.functions.dates import iso_text, parse_iso_date
 from orderlake.functions.orders import known_amount
-from orderlake.schemas import BIGINT, DOUBLE, SHOP_RECORD, STRING
+from orderlake.schemas import BIGINT, DATE, DOUBLE, SHOP_ORDER, SHOP_RECORD, STRING, columns
 
-# An order object with its declared fields still untyped. A cast to it drops other fields.
-UNTYPED_RECORD = "struct<" + ", ".join(f"{name}: variant" for name in SHOP_RECORD.names) + ">"
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 # For each declared column type, the variant types that fit it. VOID is a JSON null.
 FITTING_VARIANT_TYPES = {
     BIGINT: ("VOID", "BIGINT"),
+    DATE: ("VOID", "STRING"),
     DOUBLE: ("VOID", "BIGINT", "DECIMAL", "DOUBLE"),
     STRING: ("VOID", "STRING"),
 }
@@ -30,48 +31,90 @@ def order_to_json() -> Column:
     return F.to_json(record, {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"})
 
 
-def with_json_value(rows: DataFrame, name: str, text: Column, as_type: str) -> DataFrame:
-    """Add the JSON value of `text` as `as_type`; null if it is malformed, cut off or of another shape.
+def is_json_value(text: Column) -> Column:
+    """Whether `text` is one whole JSON value of any type."""
+    return _sealed(text, STRING, "%s").isNotNull()
 
-    Spark's JSON parsers stop after the first value and ignore the rest. So the text is parsed as an array
-    together with its own hash, which only ends up as second element if the text was one whole value.
+
+def json_elements(text: Column) -> Column:
+    """Each element's `text` and whether it `is_object`; null unless `text` is one whole JSON array."""
+    # An element that is a string arrives without its quotes, so objects are told by a copy with empty strings.
+    outlines = F.from_json(F.regexp_replace(text, JSON_STRING, '""'), ArrayType(STRING))
+    return F.zip_with(
+        _sealed(text, ArrayType(STRING), "[%s]")[0],
+        outlines,
+        lambda element, outline: F.struct(element.alias("text"), outline.startswith("{").alias("is_object")),
+    )
+
+
+def with_json_fields(rows: DataFrame, text: Column, schema: StructType, allow_nan: bool = False) -> DataFrame:
+    """Add the fields of `schema` from the JSON object in `text`, and `misfits`, the names of those of another type.
+
+    `misfits` is null unless the text is one whole object. Fields may be absent or null, others are ignored, and
+    a date is a real one written as yyyy-MM-dd. With `allow_nan`, NaN with or without quotes is a number.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    value = F.when(intact, F.try_variant_get("_sealed", "$[0]", as_type))
-    return rows.withColumn("_sealed", sealed).withColumn(name, _evaluated_once(value)).drop("_sealed")
+    untyped = columns(**dict.fromkeys(schema.names, VariantType()))
+    record = _sealed(text, untyped, f'{{"{schema.names[0]}":%s}}', allowNonNumericNumbers=str(allow_nan))[0]
+    fields = [
+        F.struct(
+            F.col("_record")[field.name].try_cast(STRING if field.dataType == DATE else field.dataType).alias("value"),
+            F.substring_index(F.schema_of_variant(F.col("_record")[field.name]), "(", 1).alias("type"),
+        ).alias(field.name)
+        for field in schema
+    ]
+    values, misfits = {}, []
+    for field in schema:
+        value, found = F.col("_fields")[field.name]["value"], F.col("_fields")[field.name]["type"]
+        misfit = ~found.isin(*FITTING_VARIANT_TYPES[field.dataType])
+        if field.dataType == DATE:
+            value = parse_iso_date(value)
+            misfit |= (found == "STRING") & value.isNull()
+        elif field.dataType == DOUBLE and allow_nan:
+            misfit &= ~F.isnan(value)
+        values[field.name] = value
+        misfits.append(F.when(misfit, field.name))
+    return (
+        rows.withColumn("_record", evaluated_once(record))
+        .withColumn("_fields", evaluated_once(F.struct(*fields)))
+        .withColumns({**values, "misfits": F.when(F.col("_record").isNotNull(), F.array_compact(F.array(*misfits)))})
+        .drop("_record", "_fields")
+    )
 
 
-def with_order_fields(rows: DataFrame, record: Column, id_required: bool) -> DataFrame:
-    """Add the five typed values of an `UNTYPED_RECORD`, and `fault`, which is null if they can be trusted.
+def with_order_fields(rows: DataFrame, text: Column, id_required: bool) -> DataFrame:
+    """Add the five typed values of the shop order in `text`, and `fault`, which is null if they can be trusted.
 
     The fault is the first that applies of 'not_object', 'bad_order_id' (not a 64-bit integer), 'bad_type'
     and 'bad_date' (not a real yyyy-MM-dd date). Fields may be absent or null, except for a required id.
     """
-    values = F.struct(*[F.col("_record")[f.name].try_cast(f.dataType).alias(f.name) for f in SHOP_RECORD])
-    types = F.struct(*[F.schema_of_variant(F.col("_record")[name]).alias(name) for name in SHOP_RECORD.names])
-    value = F.col("_fields.values")
-
-    def misfits(name: str) -> Column:
-        found = F.substring_index(F.coalesce(F.col("_fields.types")[name], F.lit("VOID")), "(", 1)
-        return ~found.isin(*FITTING_VARIANT_TYPES[SHOP_RECORD[name].dataType])
-
-    order_date = parse_iso_date(value["order_date"])
+    first_misfit = F.get("misfits", 0)
     fault = (
-        F.when(F.col("_record").isNull(), "not_object")
-        .when(misfits("order_id") | (value["order_id"].isNull() & id_required), "bad_order_id")
-        .when(misfits("amount") | misfits("city") | misfits("status"), "bad_type")
-        .when(value["order_date"].isNotNull() & order_date.isNull(), "bad_date")
-    )
-    return (
-        rows.withColumn("_record", record)
-        .withColumn("_fields", _evaluated_once(F.struct(values.alias("values"), types.alias("types"))))
-        .withColumns({**{name: value[name] for name in SHOP_RECORD.names}, "order_date": order_date, "fault": fault})
-        .drop("_record", "_fields")
+        F.when(F.col("misfits").isNull(), "not_object")
+        .when((first_misfit == "order_id") | (F.col("order_id").isNull() & id_required), "bad_order_id")
+        .when(first_misfit == "order_date", "bad_date")
+        .when(first_misfit.isNotNull(), "bad_type")
     )
+    return with_json_fields(rows, text, SHOP_ORDER).withColumn("fault", evaluated_once(fault)).drop("misfits")
 
 
-def _evaluated_once(value: Column) -> Column:
+def evaluated_once(value: Column) -> Column:
     """Wrap a costly expression in a one-row generator, so that later filters cannot copy and repeat it."""
     return F.explode_outer(F.array(value))
+
+
+def _sealed(text: Column, as_type: DataType, seal_format: str, **options: str) -> Column:
+    """An array that starts with the value of `text`; null if that is malformed, cut off or of another shape.
+
+    Spark's JSON parsers stop after the first value and ignore the rest. So the text is parsed in an array
+    together with its own hash, which only ends up as second element if the text was one whole value.
+    """
+    seal = F.xxhash64(text).cast("string")
+    before, after = seal_format.split("%s")
+    document = F.concat(F.lit('{"pair":['), text, F.lit(f",{before}"), seal, F.lit(after + "]}"))
+    parsed = F.from_json(document, columns(pair=ArrayType(as_type), broken=STRING), STRICT_JSON | options)
+
+    def if_intact(result: Column) -> Column:
+        is_sealed = F.get(result["pair"], 1).cast("string").contains(seal)
+        return F.when(result["broken"].isNull() & is_sealed, result["pair"])
+
+    return F.transform(F.array(parsed), if_intact)[0]

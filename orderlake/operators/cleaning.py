@@ -14,17 +14,18 @@ from orderlake.operators.dedup import first_per_key
 
 @dataclass(frozen=True)
 class Rules:
-    """What a completed order needs in order to count, and how it is priced."""
+    """What an order needs in order to count, and how it is priced."""
 
     tax_factor: float
     allow_zero_amount: bool
     allow_empty_city: bool
     round_amount: bool
+    statuses: tuple[str, ...] = (COMPLETED,)
 
     def passes(self) -> Column:
         amount_ok = amount_positive() | amount_zero() if self.allow_zero_amount else amount_positive()
         city_ok = F.col("city").isNotNull() if self.allow_empty_city else ~city_missing()
-        return amount_ok & city_ok & status_is(COMPLETED)
+        return amount_ok & city_ok & status_is(*self.statuses)
 
     def net_amount(self) -> Column:
         return round_to_cents(F.col("amount")) if self.round_amount else F.col("amount")
@@ -36,6 +37,7 @@ class Rules:
 # The warehouse's rules and the web shop's rules, with their tax rates of 20 and 12 percent.
 STRICT = Rules(tax_factor=1.2, allow_zero_amount=False, allow_empty_city=False, round_amount=False)
 LENIENT = Rules(tax_factor=1.12, allow_zero_amount=True, allow_empty_city=True, round_amount=True)
+RULE_SETS = {"strict": STRICT, "lenient": LENIENT}
 
 
 def survivors(

@@ -27,3 +27,9 @@ def with_listed_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
 def including_unlisted(runs: DataFrame, feed: DataFrame) -> DataFrame:
     """`runs`, plus a row without start time or source for each run that only the feed knows."""
     return materialize(runs.join(feed.select("run_id").distinct(), "run_id", "full"), "runs")
+
+
+def runs_of(feed: DataFrame) -> DataFrame:
+    """The runs of a feed that comes without a list of them, all started now and without a source."""
+    facts = {"started_at": F.current_timestamp(), "source_system": F.lit(None).cast("string")}
+    return materialize(feed.select("run_id").distinct().withColumns(facts), "runs")

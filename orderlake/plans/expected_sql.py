@@ -144,3 +144,38 @@ SELECT order_id, city, {r2("amount")} AS amount, status, CAST(order_date AS TIME
        {LENIENT_TAXED} AS amount_with_tax, {month()} AS month
 FROM first_copies WHERE {LENIENT}
 """
+
+MEDALLION_LOAD_LOG = f"""
+WITH order_feed AS (SELECT * FROM order_feed SEMI JOIN load_runs USING (run_id)), {ACCEPTED},
+written AS (
+    SELECT run_id, 'bronze' AS layer, CAST(ingest_seq AS VARCHAR) AS key FROM feed
+    UNION ALL SELECT run_id, 'silver', CAST((month, order_id) AS VARCHAR) FROM accepted
+    UNION ALL SELECT NULL, 'silver', CAST((month, order_id) AS VARCHAR) FROM silver_history
+    UNION ALL SELECT DISTINCT run_id, 'gold', CAST(order_date AS VARCHAR) FROM accepted WHERE order_date IS NOT NULL
+    UNION ALL SELECT run_id, 'quality', CAST(run_id AS VARCHAR) FROM load_runs
+),
+entries AS (SELECT *, unnest(['bronze', 'silver', 'gold', 'quality']) AS layer FROM load_runs)
+SELECT e.run_id, e.layer, count(*) FILTER (w.run_id = e.run_id) AS rows_written,
+       CASE rows_written WHEN 0 THEN 'skipped' ELSE 'written' END AS outcome,
+       count(DISTINCT key) AS current_rows, started_at AS loaded_at
+FROM entries e LEFT JOIN written w ON w.layer = e.layer AND coalesce(w.run_id <= e.run_id, true)
+GROUP BY e.run_id, e.layer, started_at
+"""
+
+_DAYS = f"""
+WITH {ACCEPTED}, {CURRENT_ROWS},
+merged AS (
+    SELECT order_date FROM silver
+    UNION ALL SELECT order_date FROM current_rows ANTI JOIN silver USING (month, order_id)
+)
+SELECT order_date, orders, total_revenue
+FROM (SELECT order_date, count(*) AS orders FROM merged WHERE order_date IS NOT NULL GROUP BY 1)
+FULL JOIN gold USING (order_date)
+"""
+_DAYS_WITH_MORE_SPELLINGS = _DAYS.replace("= 'completed'", "IN ('completed', 'COMPLETED', 'Completed')")
+
+BRONZE_REPROCESS = f"""
+SELECT order_date, coalesce(earlier.orders, 0) AS silver_before, coalesce(later.orders, 0) AS silver_after,
+       earlier.total_revenue AS gold_before, later.total_revenue AS gold_after
+FROM ({_DAYS}) earlier FULL JOIN ({_DAYS_WITH_MORE_SPELLINGS}) later USING (order_date)
+"""

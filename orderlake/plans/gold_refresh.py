@@ -33,12 +33,14 @@ def merge_and_refresh(feed: DataFrame, silver: Table, gold: Table) -> int:
 
     Returns the `refresh_no` that those days are stamped with. Only the months with new rows are read. Gold
     is written first: once the replaced rows are superseded, a repeated job could not tell their days.
+    Versions that silver already holds are not added again.
     """
     refresh_no = _next_refresh_no(gold)
     with cached(as_versions(feed)) as arrivals:
-        stored = silver.read().where(silver.in_partitions(silver.partitions_of(arrivals)))
+        months, first, last = arrivals.agg(F.collect_set("month"), F.min("run_id"), F.max("run_id")).first()
+        stored = silver.read().where(silver.in_partitions(months))
         gold.upsert(_touched_days(silver.current(stored), arrivals, silver.spec), refresh_no=refresh_no)
-        silver.upsert(arrivals)
+        silver.append_missing(arrivals, F.col("run_id").between(first, last))
     return refresh_no
 
 

@@ -8,7 +8,8 @@ from orderlake.functions.orders import CANCELLED, status_is
 from orderlake.operators.cleaning import STRICT
 from orderlake.operators.dedup import latest_per_key
 from orderlake.schemas import BIGINT, DATE, DOUBLE, STRING, columns
-from orderlake.support.scratch import cached
+from orderlake.support.scratch import materialize
+from orderlake.warehouse.catalog import Warehouse
 from orderlake.warehouse.layers import latest_rows
 from orderlake.warehouse.tables import Table, TableSpec
 
@@ -30,11 +31,22 @@ LIVE_ORDERS = TableSpec(
     sort_by=("order_id",),
 )
 
+# The feed row that last cancelled each order, so that an older row cannot bring the order back.
+DELETES = TableSpec(
+    "silver_live_order_deletes",
+    columns(order_id=BIGINT, deleted_seq=BIGINT),
+    key=("order_id",),
+    version=("deleted_seq",),
+    sort_by=("order_id",),
+)
+
 
-def start_from_history(history: DataFrame, live: Table) -> None:
-    """Fill the table with the newest version of each order in an exported silver history."""
+def start_from_history(history: DataFrame, warehouse: Warehouse) -> None:
+    """Start afresh with the newest version of each order in an exported silver history."""
     untouched = {"change": F.lit("kept"), "applied_seq": F.lit(None).cast("bigint")}
-    live.replace_all(latest_rows(history).withColumns(untouched))
+    warehouse.table(LIVE_ORDERS).replace_all(latest_rows(history).withColumns(untouched))
+    if (deletes := warehouse.table(DELETES)).has_files():
+        deletes.rewrite(deletes.read().limit(0))
 
 
 def deciding_rows(feed: DataFrame) -> DataFrame:
@@ -44,19 +56,22 @@ def deciding_rows(feed: DataFrame) -> DataFrame:
     return latest_per_key(actions.withColumn("is_delete", status_is(CANCELLED)), ["order_id"], ["ingest_seq"])
 
 
-def merge_with_deletes(feed: DataFrame, live: Table) -> None:
-    """Insert, update and delete orders as the feed decides, rewriting only the months that change.
+def merge_with_deletes(feed: DataFrame, warehouse: Warehouse) -> Table:
+    """Insert, update and delete live orders as the feed decides, rewriting only the months that change.
 
-    A feed row that is not newer than the one behind the stored row is skipped, so a repeated merge
-    rewrites nothing.
+    A feed row older than the one that last stored or deleted its order is skipped, so feeds may be merged
+    in any order and a repeated merge rewrites nothing. Deletes are recorded before they are applied.
     """
+    live, deletes = warehouse.table(LIVE_ORDERS), warehouse.table(DELETES)
     stored = live.read().select("order_id", "applied_seq", F.col("month").alias("old_month"))
-    was_stored, is_delete = F.col("old_month").isNotNull(), F.col("is_delete")
-    is_news = F.col("applied_seq").isNull() | (F.col("ingest_seq") > F.col("applied_seq"))
+    was_stored, is_delete, seq = F.col("old_month").isNotNull(), F.col("is_delete"), F.col("ingest_seq")
+    is_stale = F.coalesce((seq <= F.col("applied_seq")) | (seq < F.col("deleted_seq")), F.lit(False))
+    is_recorded = seq.eqNullSafe(F.col("deleted_seq"))
     effective = (
         deciding_rows(feed)
         .join(stored, "order_id", "left")
-        .where(is_news & (was_stored | ~is_delete))
+        .join(deletes.current(), "order_id", "left")
+        .where(~is_stale & (was_stored | ~is_recorded))
         .withColumns(
             {
                 "month": F.when(~is_delete, month_label(F.col("order_date"))),
@@ -64,11 +79,14 @@ def merge_with_deletes(feed: DataFrame, live: Table) -> None:
                 "applied_seq": F.col("ingest_seq"),
             }
         )
-        .select(*LIVE_ORDERS.schema.names, "old_month", "is_delete")
+        .select(*LIVE_ORDERS.schema.names, "old_month", "is_delete", is_recorded.alias("is_recorded"))
     )
-    with cached(effective) as changes:
-        either_month = F.explode(F.array_compact(F.array("month", "old_month"))).alias("month")
-        months = live.partitions_of(changes.select(either_month))
-        if months:
-            others = live.read().where(live.in_partitions(months)).join(changes.where(was_stored), "order_id", "anti")
-            live.rewrite(others.unionByName(changes.where(~is_delete).select(*others.columns)), months)
+    changes = materialize(effective, "changes")
+    unrecorded = changes.where(is_delete & ~F.col("is_recorded"))
+    if not unrecorded.isEmpty():
+        deletes.upsert(unrecorded.withColumnRenamed("applied_seq", "deleted_seq"))
+    either_month = F.explode(F.array_compact(F.array("month", "old_month"))).alias("month")
+    if months := live.partitions_of(changes.select(either_month)):
+        others = live.read().where(live.in_partitions(months)).join(changes.where(was_stored), "order_id", "anti")
+        live.rewrite(others.unionByName(changes.where(~is_delete).select(*others.columns)), months)
+    return live

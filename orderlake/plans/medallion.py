@@ -1,8 +1,8 @@
 """Load raw order extracts into the bronze, silver, gold and quality tables.
 
 Any number of runs is loaded by one write per layer, with the same outcome as loading them one by one.
-A run counts as loaded once it has its quality row, which is written last. Until then a load can be
-repeated, and adds only what the stopped attempt had not stored.
+A run is registered first, and counts as loaded once it has its quality row, the last of the four. Until then
+a load can be repeated, and adds only what the stopped attempt had not stored.
 """
 
 import logging
@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_key, month_label
 from orderlake.functions.orders import known_amount
-from orderlake.operators.cleaning import accepted_rows
+from orderlake.operators.cleaning import STRICT, Rules, accepted_rows, priced
 from orderlake.operators.revenue import daily_revenue
 from orderlake.operators.runs import with_listed_run, with_run
-from orderlake.quality.run_report import run_reports
+from orderlake.plans.load_log import LOAD_LOG, log_entries
+from orderlake.plans.run_register import RUN_REGISTER, RunConflict, id_by_clock, register_runs
+from orderlake.quality.run_report import counters, dated_reports, order_tallies, run_reports
+from orderlake.schemas import EXTRACT, ORDER_VALUES
 from orderlake.support.parallel import together
 from orderlake.support.scratch import cached
 from orderlake.warehouse.catalog import Warehouse
@@ -32,50 +35,42 @@ def load_extract(
     run_time: datetime | None = None,
     source_system: str | None = None,
     run_id: int | None = None,
+    rules: Rules = STRICT,
 ) -> Layers:
     """Load all rows of `extract` as one run, stamped with `run_time` (default: now).
 
-    The run id defaults to the run time in microseconds, so that later runs win and the same run time
-    resumes or skips the same run. Give ids explicitly in a warehouse that `load_runs` fills as well.
+    Without a `run_id`, time and source identify the run and later times win. Loading a run again resumes or
+    skips it. `RunConflict` is raised if it comes with other rows, or if runs with and without ids would mix.
     """
+    layers, register = open_layers(warehouse), warehouse.table(RUN_REGISTER)
+    if run_time is None and run_id is not None:
+        first_time = register.read().where(F.col("run_id") == run_id).select(F.max("started_at")).first()[0]
+        run_time = first_time and first_time.astimezone(UTC)
     run_time = run_time or datetime.now(UTC)
-    number = round(run_time.timestamp() * 1_000_000) if run_id is None else run_id
+    number = id_by_clock(register, run_time, source_system) if run_id is None else run_id
+    _require_same_rows(extract, number, layers)
     run = warehouse.spark.range(number, number + 1, numPartitions=1).select(
         F.col("id").alias("run_id"),
         F.lit(run_time).alias("started_at"),
         F.lit(source_system).cast("string").alias("source_system"),
     )
+    register_runs(run, register, by_clock=run_id is None)
     # A literal id would be folded out of the joins with the run, leaving them without a key.
-    return load_runs(extract.withColumn("run_id", run.select("run_id").scalar()), run, warehouse)
+    _load(extract.withColumn("run_id", run.select("run_id").scalar()), run, warehouse, layers, rules, log_sizes=False)
+    return layers
 
 
-def load_runs(feed: DataFrame, runs: DataFrame, warehouse: Warehouse) -> Layers:
-    """Load the feed rows of every run that `runs` lists and the warehouse has not loaded yet."""
-    layers = open_layers(warehouse)
-    pending = _unreported(runs, layers.quality)
-    count, first, last = pending.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
-    if not count:
-        log.info("all runs are already loaded")
-        return layers
+def load_runs(
+    feed: DataFrame, runs: DataFrame, warehouse: Warehouse, rules: Rules = STRICT, log_sizes: bool = False
+) -> Layers:
+    """Load the feed rows of every run that `runs` lists and the warehouse has not loaded yet.
 
-    in_range = F.col("run_id").between(first, last)
-    feed = feed.where(in_range)
-
-    def load_bronze() -> None:
-        layers.bronze.append_missing(bronze_rows(with_listed_run(feed, pending)), in_range)
-
-    def load_silver_and_gold() -> None:
-        layers.silver.append_missing(silver_rows(feed, pending), in_range)
-        # Reading back four columns is cheaper than cleaning the feed again or caching all of it.
-        stored = layers.silver.read().where(in_range & F.col("order_date").isNotNull())
-        if not stored.isEmpty():
-            figures = daily_revenue(stored, within=["run_id"]).join(pending, "run_id")
-            layers.gold.append_missing(figures.withColumnRenamed("started_at", "calculated_at"), in_range)
-
-    with cached(run_reports(feed, pending)) as reports:
-        together(warehouse.spark, load_silver_and_gold, load_bronze, reports.count)
-        layers.quality.append(reports)
-    log.info("loaded %d runs, from %d to %d", count, first, last)
+    The rows written per run and layer go to the table `load_log`, and with `log_sizes` so does each layer's size.
+    `RunConflict` is raised if a run id is known with another time or source.
+    """
+    layers = open_layers(warehouse)
+    register_runs(runs, warehouse.table(RUN_REGISTER), by_clock=False)
+    _load(feed, runs, warehouse, layers, rules, log_sizes)
     return layers
 
 
@@ -94,7 +89,7 @@ def publish_daily_revenue(feed: DataFrame, gold: Table) -> None:
 
 def record_quality(feed: DataFrame, runs: DataFrame, history: Table) -> None:
     """Append a report for each run that has none, to a quality history kept apart from `load_runs`."""
-    history.append(run_reports(feed, _unreported(runs, history)))
+    history.append(run_reports(feed, _absent_from(history, runs)))
 
 
 def as_landed(feed: DataFrame) -> DataFrame:
@@ -109,8 +104,7 @@ def bronze_rows(feed_with_runs: DataFrame) -> DataFrame:
 
 def silver_rows(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """The accepted rows of the listed runs as silver versions, stamped with their run's clock."""
-    stamps = {"started_at": "loaded_at", "ingest_seq": "row_seq"}
-    return with_listed_run(accepted_rows(feed), runs).withColumnsRenamed(stamps)
+    return _stamped(accepted_rows(feed), runs)
 
 
 def layer_inventory(layers: Layers) -> DataFrame:
@@ -129,5 +123,56 @@ def layer_inventory(layers: Layers) -> DataFrame:
     )
 
 
-def _unreported(runs: DataFrame, quality: Table) -> DataFrame:
-    return runs.join(quality.read(), "run_id", "left_anti")
+def _load(
+    feed: DataFrame, runs: DataFrame, warehouse: Warehouse, layers: Layers, rules: Rules, log_sizes: bool
+) -> None:
+    load_log = warehouse.table(LOAD_LOG)
+    unlogged = _absent_from(load_log, runs)
+    count, first, last = unlogged.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
+    if not count:
+        log.info("all runs are already loaded")
+        return
+    in_range = F.col("run_id").between(first, last)
+    _write_layers(feed.where(in_range), _absent_from(layers.quality, runs), in_range, layers, rules)
+    load_log.append(log_entries(unlogged, first, last, layers, log_sizes))
+    log.info("loaded %d runs, from %d to %d; %s has their rows per layer", count, first, last, load_log.name)
+
+
+def _write_layers(feed: DataFrame, runs: DataFrame, in_range: Column, layers: Layers, rules: Rules) -> None:
+    """One shuffle finds each order's first copy and counts its others, for silver, gold and quality alike."""
+    spark, first_copy = feed.sparkSession, F.when(rules.passes(), F.struct("ingest_seq", *ORDER_VALUES))
+    is_accepted = F.col("first_copy").isNotNull()
+
+    with cached(order_tallies(feed, "run_id", first_copy=first_copy)) as orders:
+        accepted = _stamped(priced(orders.where(is_accepted).select("order_id", "run_id", "first_copy.*"), rules), runs)
+        figures = daily_revenue(accepted, within=["run_id", "loaded_at"])
+
+        def load_gold() -> None:
+            layers.gold.append_missing(figures.withColumnRenamed("loaded_at", "calculated_at"), in_range)
+
+        def load_silver_and_gold() -> None:
+            (dated,) = accepted.agg(F.count("order_date")).first()
+            together(spark, lambda: layers.silver.append_missing(accepted, in_range), *([load_gold] if dated else []))
+
+        landed = bronze_rows(with_listed_run(feed, runs))
+        together(spark, load_silver_and_gold, lambda: layers.bronze.append_missing(landed, in_range))
+        layers.quality.append(dated_reports(counters(orders, is_accepted, "run_id"), runs))
+
+
+def _require_same_rows(extract: DataFrame, run_id: int, layers: Layers) -> None:
+    """Refuse to take `extract` for a repeat of a run that has landed other rows."""
+    of_run = F.col("run_id") == run_id
+    if layers.bronze.lacks(of_run) and layers.quality.lacks(of_run):
+        return
+    given, landed = (rows.select(*EXTRACT.names) for rows in (as_landed(extract), layers.bronze.read().where(of_run)))
+    has_grown = not layers.quality.lacks(of_run) and given.count() > landed.count()
+    if has_grown or not landed.exceptAll(given).isEmpty():
+        raise RunConflict(f"run {run_id} was loaded with other rows; give this extract its own time, source or id")
+
+
+def _stamped(accepted: DataFrame, runs: DataFrame) -> DataFrame:
+    return with_listed_run(accepted, runs).withColumnsRenamed({"started_at": "loaded_at", "ingest_seq": "row_seq"})
+
+
+def _absent_from(table: Table, runs: DataFrame) -> DataFrame:
+    return runs.join(table.read(), "run_id", "left_anti") if table.has_files() else runs

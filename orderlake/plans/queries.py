@@ -1,13 +1,18 @@
 """The batch jobs, each run from a data folder into a new scratch warehouse. Results are read back from it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.cleaning import accepted_rows
+from orderlake.operators.cleaning import STRICT, accepted_rows
 from orderlake.operators.revenue import DAILY_FIGURES
+from orderlake.operators.runs import runs_of
 from orderlake.plans import gold_refresh, live_orders, medallion, silver, snapshots
 from orderlake.plans.daily_refresh import DailyRefresh
-from orderlake.sources.datasets import read_spread, read_table, read_tables
+from orderlake.plans.load_log import LOAD_LOG
+from orderlake.plans.reprocess import reprocess_bronze
+from orderlake.sources.datasets import read_table, read_tables
 from orderlake.support.parallel import together
 from orderlake.warehouse.catalog import scratch_warehouse
 from orderlake.warehouse.layers import BRONZE, SILVER, SILVER_BY_LOAD_TIME
@@ -25,6 +30,22 @@ def medallion_repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return medallion.layer_inventory(medallion.load_runs(feed, runs, scratch_warehouse(spark)))
 
 
+def medallion_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the listed runs on top of the silver history, and return the rows that each wrote to each layer."""
+    warehouse = scratch_warehouse(spark)
+    silver.import_history(read_table(spark, data_dir, "silver_history"), warehouse.table(SILVER))
+    medallion.load_runs(*read_tables(spark, data_dir, "order_feed", "load_runs"), warehouse, log_sizes=True)
+    return warehouse.table(LOAD_LOG).read()
+
+
+def bronze_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, then accept two more spellings of 'completed' from bronze, and show each day's change."""
+    feed, warehouse = read_table(spark, data_dir, "order_feed"), scratch_warehouse(spark)
+    silver.import_history(read_table(spark, data_dir, "silver_history"), warehouse.table(SILVER))
+    medallion.load_runs(feed, runs_of(feed), warehouse)
+    return reprocess_bronze(warehouse, replace(STRICT, statuses=("completed", "COMPLETED", "Completed")))
+
+
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every raw record in bronze with its audit stamps."""
     bronze = scratch_warehouse(spark).table(BRONZE)
@@ -66,9 +87,9 @@ def bad_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_merge_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed's corrections and cancellations to the stored orders, leaving one row per live order."""
-    live = scratch_warehouse(spark).table(live_orders.LIVE_ORDERS)
-    live_orders.start_from_history(read_table(spark, data_dir, "silver_history"), live)
-    live_orders.merge_with_deletes(read_table(spark, data_dir, "order_feed"), live)
+    warehouse = scratch_warehouse(spark)
+    live_orders.start_from_history(read_table(spark, data_dir, "silver_history"), warehouse)
+    live = live_orders.merge_with_deletes(read_table(spark, data_dir, "order_feed"), warehouse)
     return live.read().drop("applied_seq")
 
 
@@ -90,7 +111,7 @@ def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the shop's JSON order listing into a cleaned table with timestamps."""
     warehouse, target = scratch_warehouse(spark), "listed_orders_clean"
-    snapshots.replace_from_listing(read_spread(spark, data_dir, "shop_api_pages", "page_id"), warehouse, target)
+    snapshots.replace_from_listing(read_table(spark, data_dir, "shop_api_pages"), warehouse, target)
     return spark.table(f"{warehouse.database}.{target}")
 
 

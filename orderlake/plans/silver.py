@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.cleaning import accepted_rows
+from orderlake.operators.cleaning import STRICT, Rules, clean
 from orderlake.operators.joins import lookup
 from orderlake.plans.medallion import silver_rows
 from orderlake.quality.run_report import run_counters
@@ -50,11 +50,11 @@ def merge_runs(feed: DataFrame, runs: DataFrame, silver: Table) -> None:
         silver.append_missing(silver_rows(feed.where(in_range), runs), in_range)
 
 
-def as_versions(feed: DataFrame) -> DataFrame:
+def as_versions(feed: DataFrame, rules: Rules = STRICT) -> DataFrame:
     """The accepted rows as silver versions. Rows of bronze keep their load time; others are stamped now."""
     loaded_at = F.col("loaded_at") if "loaded_at" in feed.columns else F.current_timestamp()
     stamps = {"row_seq": F.col("ingest_seq"), "loaded_at": loaded_at}
-    return accepted_rows(feed).withColumns(stamps).select(*SILVER.schema.names)
+    return clean(feed, rules, within=["run_id"]).withColumns(stamps).select(*SILVER.schema.names)
 
 
 def poor_runs(feed: DataFrame, min_accepted_percent: int = 30) -> DataFrame:

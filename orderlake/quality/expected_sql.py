@@ -3,6 +3,7 @@
 from orderlake.schemas import ORDER_VALUES
 from orderlake.support.sql_fragments import (
     ACCEPTED,
+    EXPORTS,
     FEED,
     LENIENT,
     LENIENT_TAXED,
@@ -11,6 +12,8 @@ from orderlake.support.sql_fragments import (
     SOURCE,
     STRICT,
     STRICT_TAXED,
+    half_even,
+    iso_date,
     millionths,
     month,
     r2,
@@ -207,3 +210,21 @@ SELECT ingest_seq, run_id, order_id, city, amount, status, is_first AND {STRICT}
        (row_number() OVER (PARTITION BY run_id, kept ORDER BY ingest_seq) - 0.5) / stratum_rows AS relative_rank
 FROM marked
 """
+
+EXPORT_QUALITY_REPORT = f"""
+WITH {EXPORTS},
+marked AS (SELECT *, ingest_seq = min(ingest_seq) OVER (PARTITION BY export_date, order_id) AS is_first FROM exports),
+judged AS (
+    SELECT *, 'strict' AS rules, {STRICT} AS passes FROM marked UNION ALL SELECT *, 'lenient', {LENIENT} FROM marked
+)
+SELECT export_date, rules, count(*) AS total_raw_rows,
+       count(*) FILTER (NOT is_first) AS duplicate_order_ids,
+       count(*) FILTER (amount IS NULL) AS null_amount_count,
+       count(*) FILTER (amount < 0) AS negative_amount_count,
+       count(*) FILTER (coalesce(city, '') = '') AS null_city_count,
+       count(*) FILTER (is_first AND passes AND (order_date IS NULL OR {iso_date("order_date")} IS NOT NULL))
+           AS accepted_rows,
+       total_raw_rows - accepted_rows AS rejected_rows,
+       {half_even("accepted_rows * 10000", "total_raw_rows")} / 100 AS data_quality_score
+FROM judged GROUP BY export_date, rules
+"""

@@ -1,9 +1,11 @@
 """The quality checks, run on the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlake.operators.cleaning import RULE_SETS
 from orderlake.plans.medallion import record_quality
-from orderlake.quality import backfill, delivery, profiling, rejections, run_report, sampling
+from orderlake.quality import backfill, delivery, profiling, rejections, run_report, sampling, schema_drift
 from orderlake.schemas import ORDER
 from orderlake.sources.datasets import read_table, read_tables, table_path
 from orderlake.warehouse.catalog import scratch_warehouse
@@ -17,6 +19,19 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the counters and score of every shop export under the strict and the lenient rules to a history."""
+    history = scratch_warehouse(spark).table(run_report.EXTRACT_QUALITY)
+    exports = read_table(spark, data_dir, "shop_exports")
+    run_report.record_extract_quality(exports, F.col("export_date"), RULE_SETS, history)
+    return history.read().withColumn("extract", F.to_date("extract")).withColumnRenamed("extract", "export_date")
+
+
+def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON types that each day's messages carry, which shows producer changes that a schema hides."""
+    return schema_drift.fields_by_day(read_table(spark, data_dir, "order_messages"))
+
+
 def quality_score_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs that deliver nothing or score well below their source's recent level."""
     return run_report.score_alerts(*read_tables(spark, data_dir, "order_feed", "load_runs"))

@@ -1,58 +1,92 @@
-"""The data-quality report of each load run, and alerts drawn from it."""
+"""The data-quality report of a load run or of any other extract, and alerts drawn from it."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import utc_date
 from orderlake.functions.money import percentage
 from orderlake.functions.orders import amount_missing, amount_negative, city_missing
-from orderlake.operators.cleaning import STRICT
+from orderlake.operators.cleaning import STRICT, Rules
 from orderlake.operators.runs import source_or_default
+from orderlake.schemas import STRING, columns
+from orderlake.sources.exports import bad_date
+from orderlake.warehouse.layers import QUALITY_FIGURES
+from orderlake.warehouse.tables import Table, TableSpec
 
 BASELINE_RUNS = 7
 MIN_BASELINE_RUNS = 3
 
+DEFECTS = {
+    "null_amount_count": amount_missing,
+    "negative_amount_count": amount_negative,
+    "null_city_count": city_missing,
+}
+EXTRACT_QUALITY = TableSpec(
+    "dq_extract_report", columns(columns(extract=STRING, rules=STRING), QUALITY_FIGURES), key=("extract", "rules")
+)
 
-def run_counters(feed: DataFrame) -> DataFrame:
-    """Raw, duplicate, defective and accepted rows of each run that has rows.
+
+def order_tallies(orders: DataFrame, within: str, **of_first_copy: Column) -> DataFrame:
+    """One row per order id of each extract: its copies, their defects, and the given values of its first copy."""
+    return orders.groupBy("order_id", within).agg(
+        F.count("*").alias("copies"),
+        *[F.min_by(value, "ingest_seq").alias(name) for name, value in of_first_copy.items()],
+        *[F.count_if(defect()).alias(name) for name, defect in DEFECTS.items()],
+    )
+
+
+def counters(tallies: DataFrame, accepted: Column, *within: str) -> DataFrame:
+    """Raw, duplicate, defective and accepted rows of each group of `order_tallies`.
 
     Defects are counted on all rows, duplicates included, and one row can have several. The counters
     therefore don't add up to `rejected_rows`.
     """
-    defects = {
-        "null_amount_count": amount_missing(),
-        "negative_amount_count": amount_negative(),
-        "null_city_count": city_missing(),
-    }
-    orders = feed.groupBy("order_id", "run_id").agg(
-        F.count("*").alias("copies"),
-        F.min_by(STRICT.passes(), "ingest_seq").alias("accepted"),
-        *[F.count_if(defect).alias(name) for name, defect in defects.items()],
-    )
-    return orders.groupBy("run_id").agg(
+    return tallies.groupBy(*within).agg(
         F.sum("copies").alias("total_raw_rows"),
         F.sum(F.col("copies") - 1).alias("duplicate_order_ids"),
-        *[F.sum(name).alias(name) for name in defects],
-        F.count_if("accepted").alias("accepted_rows"),
-        (F.sum("copies") - F.count_if("accepted")).alias("rejected_rows"),
+        *[F.sum(name).alias(name) for name in DEFECTS],
+        F.count_if(accepted).alias("accepted_rows"),
+        (F.sum("copies") - F.count_if(accepted)).alias("rejected_rows"),
     )
 
 
+def run_counters(feed: DataFrame) -> DataFrame:
+    """The `counters` of each run that has rows, under the strict rules."""
+    return counters(order_tallies(feed, "run_id", accepted=STRICT.passes()), F.col("accepted"), "run_id")
+
+
 def run_reports(feed: DataFrame, runs: DataFrame) -> DataFrame:
-    """One report per listed run: its counters, and its score, the percentage of rows accepted.
+    """One report per listed run: its counters, and its score, the percentage of rows accepted."""
+    return dated_reports(run_counters(feed), runs)
 
-    A run without rows gets zeros. The report is dated by the run's own clock.
-    """
-    counters = run_counters(feed)
-    return runs.join(counters, "run_id", "left").select(
+
+def dated_reports(counted: DataFrame, runs: DataFrame) -> DataFrame:
+    """The runs' counters as reports, dated by each run's own clock. A run without rows gets zeros."""
+    return runs.join(counted, "run_id", "left").select(
         "run_id",
         utc_date(F.col("started_at")).alias("check_date"),
-        *[F.zeroifnull(name).alias(name) for name in counters.drop("run_id").columns],
-        percentage(F.col("accepted_rows"), F.col("total_raw_rows")).cast("double").alias("data_quality_score"),
+        *[F.zeroifnull(name).alias(name) for name in counted.drop("run_id").columns],
+        _score(),
         F.col("started_at").alias("calculated_at"),
     )
 
 
+def record_extract_quality(orders: DataFrame, extract: Column, rule_sets: Mapping[str, Rules], history: Table) -> None:
+    """Append a report per extract and named rule set to an `EXTRACT_QUALITY` table, unless it has that one.
+
+    `extract` names the extract of each raw order. Where dates come as text, an order also needs a real date or
+    none. All rule sets share one pass over the rows.
+    """
+    dated = ~bad_date() if orders.schema["order_date"].dataType == STRING else F.lit(True)
+    verdicts = {f"verdict_{number}": rules.passes() & dated for number, rules in enumerate(rule_sets.values())}
+    named = F.arrays_zip(F.lit(list(rule_sets)), F.array(*verdicts))
+    tallies = order_tallies(orders.withColumn("extract", extract.cast("string")), "extract", **verdicts)
+    tallies = tallies.select("*", F.inline(named).alias("rules", "accepted"))
+    history.append_missing(counters(tallies, F.col("accepted"), "extract", "rules").select("*", _score()), F.lit(True))
+
+
 def score_alerts(feed: DataFrame, runs: DataFrame, tolerated_drop: int = 15) -> DataFrame:
     """Flag each run as 'empty', as a 'drop' or as 'none'.
 
@@ -84,3 +118,7 @@ def score_alerts(feed: DataFrame, runs: DataFrame, tolerated_drop: int = 15) ->
             F.when(~has_rows, "empty").when(dropped, "drop").otherwise("none").alias("alert"),
         )
     )
+
+
+def _score() -> Column:
+    return percentage(F.col("accepted_rows"), F.col("total_raw_rows")).cast("double").alias("data_quality_score")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.order_json import UNTYPED_RECORD, with_json_value, with_order_fields
+from orderlake.functions.order_json import evaluated_once, json_elements, with_order_fields
 from orderlake.schemas import SHOP_ORDER
+from orderlake.support.parallel import spread_by
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -16,16 +17,18 @@ def page_records(pages: DataFrame) -> DataFrame:
     """
     body, bad_page = F.col("body"), F.col("elements").isNull()
     elements = (
-        with_json_value(pages.select("page_id", "body").distinct(), "elements", body, "array<variant>")
+        spread_by(pages.select("page_id", "body"), "page_id")
+        .distinct()
+        .withColumn("elements", evaluated_once(json_elements(body)))
         .where(bad_page | (F.size("elements") > 0))
         .withColumn("bad_body", F.when(bad_page, body))
         .select("page_id", "bad_body", F.posexplode_outer("elements").alias("index", "element"))
     )
-    good = F.col("fault").isNull()
-    return with_order_fields(elements, F.col("element").try_cast(UNTYPED_RECORD), id_required=False).select(
+    good, record = F.col("fault").isNull(), F.when(F.col("element.is_object"), F.col("element.text"))
+    return with_order_fields(elements, record, id_required=False).select(
         "page_id",
         F.coalesce(F.col("index") + 1, F.lit(0)).alias("position"),
         *[F.when(good, F.col(name)).alias(name) for name in SHOP_ORDER.names],
         F.when(F.col("index").isNull(), "bad_page").when(~good, "bad_record").alias("problem"),
-        F.when(~good, F.coalesce("bad_body", F.to_json("element"))).alias("text"),
+        F.when(~good, F.coalesce("bad_body", "element.text")).alias("text"),
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlake import schemas
-from orderlake.support.files import Folder
 
 TABLES = {
     "order_feed": schemas.ORDER_FEED,
@@ -15,9 +14,6 @@ TABLES = {
     "order_messages": schemas.ORDER_MESSAGES,
 }
 
-# A table below this size may well be one Parquet row group, which only one task can read.
-SMALL_TABLE_BYTES = 16 * 2**20
-
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet with a declared schema, refusing files without its columns, which Spark would read as null."""
@@ -54,15 +50,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of its files."""
     # A file stream insists on a folder unless it is given a pattern, so the name is written as one.
     return watch_folder(spark, table_path(data_dir, f"{{{name}}}"), TABLES[name])
-
-
-def spread_if_small(rows: DataFrame, data_dir: str, name: str, *key: str) -> DataFrame:
-    """Deal the rows of a small table out to all cores, ahead of costly work per row such as JSON."""
-    spark = rows.sparkSession
-    is_small = Folder(spark, table_path(data_dir, name)).size() < SMALL_TABLE_BYTES
-    return rows.repartition(spark.sparkContext.defaultParallelism, *key) if is_small else rows
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str, *key: str) -> DataFrame:
-    """`read_table` followed by `spread_if_small`, by `key` if one is given."""
-    return spread_if_small(read_table(spark, data_dir, name), data_dir, name, *key)

@@ -1,6 +1,7 @@
 """Raw orders delivered as folders of CSV or JSON-lines files."""
 
 import logging
+import math
 import uuid
 from collections.abc import Mapping
 from functools import reduce
@@ -8,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.order_json import with_json_fields
 from orderlake.functions.orders import known_amount
 from orderlake.schemas import ORDER_FEED, STRING, columns
 from orderlake.support.scratch import cached
@@ -47,9 +49,10 @@ def read_order_files(spark: SparkSession, folder: str, file_format: str) -> Data
     `file` is where a record came from. `misfit` is null for a good record, and holds the text of one that
     does not fit the schema or lacks its run or its place in the arrival order.
     """
-    options = {**_options(file_format), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
-    records = (_read_csv if file_format == "csv" else _read_json_lines)(spark, folder, options)
-    fits = F.col("unparsed").isNull() & F.col("ingest_seq").isNotNull() & F.col("run_id").isNotNull()
+    options = _options(file_format)
+    records = _read_csv(spark, folder, options) if file_format == "csv" else _read_json_lines(spark, folder)
+    is_finite = ~F.abs("amount").eqNullSafe(math.inf)
+    fits = F.col("is_typed") & is_finite & F.col("ingest_seq").isNotNull() & F.col("run_id").isNotNull()
     misfit = F.when(~fits, F.col("text")).alias("misfit")
     return records.withColumn("amount", known_amount()).select(*ORDER_FEED.names, misfit, "file")
 
@@ -72,19 +75,18 @@ def ingest_order_files(folders: Mapping[str, str], warehouse: Warehouse) -> Tabl
 
 
 def _read_csv(spark: SparkSession, folder: str, options: dict[str, str]) -> DataFrame:
+    options = {**options, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
     # Spark reads both an empty field and `nullValue` as null, and by default that is '' itself.
     records = spark.read.csv(folder, columns(ORDER_FEED, unparsed=STRING), nullValue=uuid.uuid4().hex, **options)
     text = F.coalesce("unparsed", F.to_csv(F.struct(*ORDER_FEED.names), options))
-    return records.withColumns({"text": text, "file": F.col("_metadata.file_path")})
+    is_typed = F.col("unparsed").isNull()
+    return records.withColumns({"text": text, "is_typed": is_typed, "file": F.col("_metadata.file_path")})
 
 
-def _read_json_lines(spark: SparkSession, folder: str, options: dict[str, str]) -> DataFrame:
+def _read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.text(folder).select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("file"))
-    # Inside an outer object, anything after a line's record is an error. Otherwise Spark would skip it.
-    wrapped = F.concat(F.lit('{"record":'), "text", F.lit("}"))
-    parsed = F.from_json(wrapped, columns(record=ORDER_FEED, unparsed=STRING), options).alias("parsed")
-    records = lines.where(F.trim("text") != "").select("text", "file", parsed)
-    return records.select("parsed.record.*", "parsed.unparsed", "text", "file")
+    records = with_json_fields(lines.where(F.trim("text") != ""), F.col("text"), ORDER_FEED, allow_nan=True)
+    return records.withColumn("is_typed", F.array_size("misfits").eqNullSafe(0))
 
 
 def _options(file_format: str) -> dict[str, str]:

@@ -1,16 +1,22 @@
 """The order topic: publish orders to it, subscribe to it and decode its messages.
 
-A topic is either on Kafka, which needs Spark's Kafka connector on the class path, or a folder of files.
+A topic is either on Kafka, which needs Spark's Kafka connector on the class path, or a folder of Parquet files
+that log each message with its partition, offset and time. Such a folder takes one publisher at a time.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.order_json import UNTYPED_RECORD, order_to_json, with_json_value, with_order_fields
-from orderlake.schemas import ORDER_MESSAGES, SHOP_RECORD
+from orderlake.functions.order_json import order_to_json, with_order_fields
+from orderlake.operators.joins import lookup
+from orderlake.operators.ordered_groups import OrderedGroups, position
+from orderlake.schemas import ORDER_MESSAGES, SHOP_RECORD, STRING, columns
 from orderlake.sources.datasets import watch_folder
+from orderlake.support.files import Folder, separate_attempt
+from orderlake.support.scratch import materialize
 
 # The producer reuses ids after an outage, so it takes the date as well to identify a shop order.
 SHOP_ORDER_KEY = ("order_id", "order_date")
@@ -18,61 +24,89 @@ SHOP_ORDER_KEY = ("order_id", "order_date")
 # Messages are unkeyed, so an order's messages are spread over partitions and ordered by the producer's clock.
 PUBLICATION_ORDER = ("published_at", "partition_id", "message_offset")
 
+# The low bits of `monotonically_increasing_id` number the rows of one task.
+ROWS_PER_TASK = 2**33
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
     bootstrap_servers: str
     name: str
 
+    def writer_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.bootstrap_servers, "kafka.acks": "all", "topic": self.name}
+
+    def reader_options(self, min_tasks: int, max_per_trigger: int | None) -> dict[str, str | int]:
+        """`min_tasks` lets several tasks share a busy topic partition."""
+        return {
+            "kafka.bootstrap.servers": self.bootstrap_servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "minPartitions": min_tasks,
+            **({"maxOffsetsPerTrigger": max_per_trigger} if max_per_trigger else {}),
+        }
 
-def publish(orders: DataFrame, destination: KafkaTopic | str, checkpoint: str | None = None) -> None:
-    """Send every row as one unkeyed JSON message to a topic, or as one line to a folder of text files.
 
-    Returns once all are delivered. A stream needs a `checkpoint` folder: what it has available is sent,
-    and the next call continues from there.
-    """
-    if isinstance(destination, KafkaTopic):
-        sink = "kafka"
-        options = {
-            "kafka.bootstrap.servers": destination.bootstrap_servers,
-            "kafka.acks": "all",
-            "topic": destination.name,
-        }
-    else:
-        sink, options = "text", {"path": destination}
+def publish(
+    orders: DataFrame,
+    destination: KafkaTopic | str,
+    checkpoint: str | None = None,
+    partition_by: str | None = None,
+    order_by: Sequence[str] = (),
+) -> None:
+    """Send every row as one unkeyed JSON message to a topic, and return once all are delivered.
 
-    messages = orders.select(order_to_json().alias("value"))
-    if not messages.isStreaming:
-        messages.write.save(format=sink, mode="append", **options)
-    elif checkpoint is None:
+    In a folder, offsets continue from earlier publications without gaps. Each task fills a partition of its own,
+    unless `partition_by` names an integer column and `order_by` non-null columns that order its rows. Kafka assigns
+    both itself. A stream needs a `checkpoint` folder: what it has available is sent, and the next call continues.
+    """
+    to_kafka = isinstance(destination, KafkaTopic)
+    if bool(partition_by) != bool(order_by) or (partition_by and to_kafka):
+        raise ValueError("partition_by and order_by go together, and only with a folder")
+    if orders.isStreaming and checkpoint is None:
         raise ValueError("publishing a stream needs a checkpoint folder")
+
+    def send(rows: DataFrame, trigger_no: int | None = None) -> None:
+        if to_kafka:
+            messages = rows.select(order_to_json().alias("value"))
+            messages.write.save(format="kafka", mode="append", **destination.writer_options())
+        else:
+            delivery = None if trigger_no is None else f"{checkpoint}#{trigger_no}"
+            _append_to_log(rows, destination, partition_by, order_by, delivery)
+
+    if orders.isStreaming:
+        writer = orders.writeStream.trigger(availableNow=True).foreachBatch(send)
+        writer.start(checkpointLocation=checkpoint).awaitTermination()
     else:
-        writer = messages.writeStream.trigger(availableNow=True)
-        writer.start(format=sink, checkpointLocation=checkpoint, **options).awaitTermination()
+        send(orders)
+
+
+def read_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that are in a topic's folder now."""
+    return spark.read.schema(ORDER_MESSAGES).parquet(folder)
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The messages that `publish` left in a folder, each as `payload` and as the values it decodes to."""
-    record = F.from_json("value", SHOP_RECORD, {"mode": "FAILFAST"}).alias("record")
-    return spark.read.text(folder).select(F.col("value").alias("payload"), record).select("payload", "record.*")
+    record = F.from_json("payload", SHOP_RECORD, {"mode": "FAILFAST"}).alias("record")
+    return read_log(spark, folder).select("payload", record).select("payload", "record.*")
 
 
 def subscribe(spark: SparkSession, source: KafkaTopic | str, max_per_trigger: int | None = None) -> DataFrame:
-    """Stream a topic from its earliest offsets, or a folder of Parquet files that log one.
+    """Stream a topic from its earliest offsets.
 
-    `max_per_trigger` counts messages for a topic and files for a folder. The rest waits for later triggers.
+    `max_per_trigger` counts messages for Kafka and files for a folder. The rest waits for later triggers.
     """
-    if not isinstance(source, KafkaTopic):
-        return watch_folder(spark, source, ORDER_MESSAGES, max_per_trigger)
-    options = {
-        "kafka.bootstrap.servers": source.bootstrap_servers,
-        "subscribe": source.name,
-        "startingOffsets": "earliest",
-        # Lets several tasks share a busy topic partition.
-        "minPartitions": spark.sparkContext.defaultParallelism,
-        **({"maxOffsetsPerTrigger": max_per_trigger} if max_per_trigger else {}),
-    }
-    return from_kafka_records(spark.readStream.load(format="kafka", **options))
+    if isinstance(source, KafkaTopic):
+        options = source.reader_options(spark.sparkContext.defaultParallelism, max_per_trigger)
+        return from_kafka_records(spark.readStream.load(format="kafka", **options))
+    messages = watch_folder(spark, source, ORDER_MESSAGES, max_per_trigger)
+    return messages.withMetadata("message_offset", {"backlog": source}) if max_per_trigger else messages
+
+
+def backlog_folder(messages: DataFrame) -> str | None:
+    """The folder in which a subscription may leave lower offsets waiting, since it takes files by their age."""
+    return messages.schema["message_offset"].metadata.get("backlog")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -92,11 +126,45 @@ def decode(messages: DataFrame) -> DataFrame:
     64-bit integer), 'bad_type' and 'bad_date'.
     """
     payload = F.col("payload")
-    parsed = with_json_value(messages, "record", payload, UNTYPED_RECORD)
     fault = F.when(payload.isNull() | (payload == ""), "empty").otherwise(F.col("fault"))
-    return with_order_fields(parsed, F.col("record"), id_required=True).withColumn("fault", fault).drop("record")
+    return with_order_fields(messages, payload, id_required=True).withColumn("fault", fault)
 
 
 def readable(messages: DataFrame) -> DataFrame:
     """The messages without a fault, decoded."""
     return decode(messages).where(F.col("fault").isNull()).drop("fault", "payload")
+
+
+def _append_to_log(
+    orders: DataFrame, folder: str, partition_by: str | None, order_by: Sequence[str], delivery: str | None
+) -> None:
+    """Messages carry the name of their `delivery`, if it has one, so that a repeat sends only what is missing."""
+    spark, log = orders.sparkSession, None
+    routing = [F.col(partition_by).cast("bigint").alias("partition_id"), *order_by] if partition_by else []
+    messages = orders.select(order_to_json().alias("payload"), *routing)
+    if not Folder(spark, folder).is_empty():
+        log = spark.read.schema(columns(ORDER_MESSAGES, delivery=STRING)).parquet(folder)
+        if delivery and not (sent := log.where(F.col("delivery") == delivery)).isEmpty():
+            messages = _unsent(messages, sent, order_by)
+
+    if partition_by:
+        placed = OrderedGroups.of(messages, ["partition_id"], order_by).with_columns(place=position()).rows
+    else:
+        place = F.monotonically_increasing_id() % ROWS_PER_TASK + 1
+        placed = messages.withColumns({"partition_id": F.spark_partition_id().cast("bigint"), "place": place})
+    offset = F.col("place").cast("bigint") - 1
+    if log is not None:
+        ends = log.groupBy("partition_id").agg((F.max("message_offset") + 1).alias("end"))
+        placed, offset = lookup(placed, materialize(ends, "log-ends"), ["partition_id"]), offset + F.zeroifnull("end")
+    stamped = placed.select("partition_id", offset, F.current_timestamp(), "payload", F.lit(delivery).cast("string"))
+    stamped.toDF(*ORDER_MESSAGES.names, "delivery").write.save(folder, "parquet", "append", **separate_attempt())
+
+
+def _unsent(messages: DataFrame, sent: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """`messages` without as many copies of each as were `sent`."""
+    if not order_by:
+        return messages.exceptAll(sent.select("payload"))
+    key = ["payload", "partition_id"]
+    copies = OrderedGroups.of(messages, key, order_by).with_columns(copy_no=position()).rows
+    counted = lookup(copies, sent.groupBy(*key).count(), key, like=messages)
+    return counted.where(F.col("copy_no") > F.zeroifnull("count")).select(*messages.columns)

@@ -2,6 +2,7 @@
 
 from orderlake.support.sql_fragments import (
     ACCEPTED,
+    FEED,
     LENIENT,
     LENIENT_TAXED,
     MESSAGES,
@@ -121,3 +122,16 @@ WHERE pending_since + INTERVAL 24 HOUR < coalesce(settled_at, (SELECT max(publis
 """
 
 STREAM_FEED_TO_SILVER = f"WITH {ACCEPTED} SELECT * FROM silver"
+
+PUBLISH_AND_CONSUME = f"""
+WITH {FEED},
+sent AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY ingest_seq) - 1 AS message_offset FROM feed),
+firsts AS (
+    SELECT * FROM sent
+    QUALIFY count(*) OVER (PARTITION BY run_id, message_offset // 10) = 10
+        AND ingest_seq = min(ingest_seq) OVER (PARTITION BY run_id, message_offset // 10, order_id)
+)
+SELECT run_id AS partition_id, message_offset, order_id, city, {r2("amount")} AS amount, status, order_date,
+       {LENIENT_TAXED} AS amount_with_tax, {month()} AS month
+FROM firsts WHERE order_id IS NOT NULL AND {LENIENT}
+"""

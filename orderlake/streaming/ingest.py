@@ -6,13 +6,14 @@ messages go to `<target>_dead_letters` as they arrive.
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from orderlake.operators.cleaning import LENIENT, priced
 from orderlake.operators.joins import lookup
 from orderlake.schemas import BIGINT, ORDER_MESSAGES, SHOP_ORDER, TAX_AND_MONTH, columns
+from orderlake.sources.topics import backlog_folder, read_log
 from orderlake.streaming.count_batches import DEFAULT_BATCH_SIZE, in_batches
 from orderlake.streaming.landing import DEAD_LETTERS, MESSAGE_KEY, as_dead_letters
 from orderlake.streaming.runner import TRIGGER_NO, StreamTarget, Trigger, appended_table, updated_table
@@ -37,25 +38,38 @@ PROGRESS = updated_table(
     key=("partition_id",),
 )
 
-
-class OffsetOutOfOrder(RuntimeError):
-    """A message came after one with a higher offset, so its batch has been formed without it."""
+# Messages that a trigger fetched from the log before the stream delivered their file.
+FETCHED = appended_table("fetched", ORDER_MESSAGES, key=MESSAGE_KEY, sort_by=("message_offset",))
 
 
 def ingest_full_batches(messages: DataFrame, target: StreamTarget, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Write only full batches. The rest waits, also across a stop, so trigger sizes don't affect the result.
 
-    Each partition must reach successive triggers in offset order, as it does from Kafka.
+    A folder's log is consumed by offset range, in whatever order its files were written. A message that lands
+    only after a higher offset of its partition was consumed is a dead letter with the reason 'late_offset'.
     """
     orders, dead_letters = target.table(STREAM_ORDERS), target.side_table(DEAD_LETTERS)
-    progress = target.side_table(PROGRESS)
+    progress, backlog = target.side_table(PROGRESS), backlog_folder(messages)
+    fetched = backlog and target.side_table(FETCHED)
+
+    def in_offset_order(batch: DataFrame, standing: DataFrame, trigger: Trigger) -> DataFrame:
+        # Once a trigger has stored batches, its repeat must form the same ones, whatever has landed since.
+        is_own = F.col(TRIGGER_NO) == trigger.number
+        if not trigger.may_be_repeat or (orders.lacks(is_own) and progress.lacks(is_own)):
+            trigger.append(fetched, _skipped(batch, read_log(batch.sparkSession, backlog), standing))
+        undelivered = batch.join(trigger.earlier(fetched), list(MESSAGE_KEY), "left_anti")
+        return undelivered.unionByName(fetched.read().where(is_own).drop(TRIGGER_NO))
 
     def handle(batch: DataFrame, trigger: Trigger) -> None:
         before = progress.current(trigger.earlier(progress))
-        with cached(batch) as arrived, cached(_continued_batches(arrived, before, batch_size)) as batched:
-            _require_offset_order(batched)
-            _write(batched, trigger, orders, dead_letters)
-            trigger.upsert(progress, _progress_after(batched))
+        standing = before.select("partition_id", "last_offset")
+        with cached(in_offset_order(batch, standing, trigger) if backlog else batch) as arrived:
+            placed = lookup(arrived, standing, ["partition_id"])
+            is_late = F.coalesce(F.col("message_offset") <= F.col("last_offset"), F.lit(False))
+            timely, late = (placed.where(test).drop("last_offset") for test in (~is_late, is_late))
+            with cached(_continued_batches(timely, before, batch_size)) as batched:
+                _write(batched, trigger, orders, dead_letters, late)
+                trigger.upsert(progress, _progress_after(batched))
 
     target.run(messages, handle)
     return orders.read().drop(TRIGGER_NO)
@@ -72,8 +86,8 @@ def ingest_without_waiting(
     orders, dead_letters = target.table(STREAM_ORDERS), target.side_table(DEAD_LETTERS)
 
     def handle(batch: DataFrame, trigger: Trigger) -> None:
-        with cached(batch) as arrived, cached(_closed_batches(arrived, batch_size), at_once=True) as batched:
-            _write(batched, trigger, orders, dead_letters)
+        with cached(batch) as arrived, cached(_closed_batches(arrived, batch_size)) as batched:
+            _write(batched, trigger, orders, dead_letters, late=arrived.limit(0))
 
     target.run(messages, handle)
     return orders.read()
@@ -92,21 +106,29 @@ def _closed_batches(arrived: DataFrame, size: int) -> DataFrame:
     return in_batches(arrived, size).withColumns({"is_full": F.lit(True), "is_new": F.lit(True)})
 
 
-def _require_offset_order(batched: DataFrame) -> None:
-    late = F.when(F.col("is_new") & (F.col("message_offset") <= F.col("last_offset")), F.col("partition_id"))
-    (partition,) = batched.agg(F.min(late)).first()
-    if partition is not None:
-        raise OffsetOutOfOrder(f"partition {partition} delivered an offset that it had already passed")
+def _skipped(arrived: DataFrame, stored: DataFrame, standing: DataFrame) -> DataFrame:
+    """The `stored` messages that have not arrived although they lie between a partition's last offset and its new."""
+    reach = arrived.groupBy("partition_id").agg(F.max("message_offset").alias("reach"))
+    spans = reach.join(standing, "partition_id", "left")
+    is_known = F.count("last_offset") == F.count("*")
+    lowest, highest = spans.agg(F.when(is_known, F.min("last_offset")), F.max("reach")).first()
+
+    def is_between(last: Column, new: Column) -> Column:
+        return (last.isNull() | (F.col("message_offset") > last)) & (F.col("message_offset") < new)
+
+    nearby = lookup(stored.where(is_between(F.lit(lowest), F.lit(highest))), spans, ["partition_id"], "inner")
+    return nearby.where(is_between(F.col("last_offset"), F.col("reach"))).join(arrived, list(MESSAGE_KEY), "left_anti")
 
 
-def _write(batched: DataFrame, trigger: Trigger, orders: Table, dead_letters: Table) -> None:
+def _write(batched: DataFrame, trigger: Trigger, orders: Table, dead_letters: Table, late: DataFrame) -> None:
     kept = F.col("is_full") & F.col("survives")
-    counters = batched.agg(F.count_if("is_new"), F.count_if(kept), F.count_if(~F.col("is_full")))
-    counts, *_ = together(
+    # Counting comes first, since it also fills the cache for the two writes.
+    counts = batched.agg(F.count_if("is_new"), F.count_if(kept), F.count_if(~F.col("is_full"))).first()
+    unreadable = as_dead_letters(batched.where("is_new")).select(*ORDER_MESSAGES.names, "reason")
+    together(
         batched.sparkSession,
-        counters.first,
         lambda: trigger.append(orders, priced(batched.where(kept), LENIENT)),
-        lambda: trigger.append(dead_letters, as_dead_letters(batched.where("is_new"))),
+        lambda: trigger.append(dead_letters, unreadable.unionByName(late.withColumn("reason", F.lit("late_offset")))),
     )
     log.info("%s, trigger %d: %d messages in, %d rows out, %d waiting", orders.name, trigger.number, *counts)
 

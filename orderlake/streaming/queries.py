@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.sources.datasets import read_table, spread_if_small, stream_table
+from orderlake.sources import topics
+from orderlake.sources.datasets import read_table, stream_table
 from orderlake.streaming import count_batches, feed_files, ingest, landing, order_state, timeouts, windows
 from orderlake.streaming.runner import StreamTarget
+from orderlake.support.scratch import scratch_folder
 from orderlake.warehouse.catalog import scratch_warehouse
 
 
@@ -18,6 +20,14 @@ def stream_ingest_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_without_waiting(_messages(spark, data_dir), _target(spark, "orders_stream_live"))
 
 
+def publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the raw feed to a topic with a partition per run, and consume that topic into a clean table."""
+    topic = scratch_folder(spark, "topic").path
+    topics.publish(read_table(spark, data_dir, "order_feed"), topic, partition_by="run_id", order_by=["ingest_seq"])
+    consumed = ingest.ingest_full_batches(topics.subscribe(spark, topic), _target(spark, "orders_stream_clean"))
+    return consumed.drop("batch_no")
+
+
 def count_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored message log in batches of ten, accounting for rows in, out and still waiting."""
     return count_batches.batch_log(read_table(spark, data_dir, "order_messages"))
@@ -25,37 +35,37 @@ def count_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each readable message exactly once in a bronze table."""
-    return landing.land_messages(_to_decode(spark, data_dir), _target(spark, "bronze_order_messages"))
+    return landing.land_messages(_messages(spark, data_dir), _target(spark, "bronze_order_messages"))
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert unreadable messages to a dead-letter table, with the reason and the original text."""
-    return landing.divert_dead_letters(_to_decode(spark, data_dir), _target(spark, "dead_letters"))
+    return landing.divert_dead_letters(_messages(spark, data_dir), _target(spark, "dead_letters"))
 
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order records without the producer's retries and replays."""
-    return landing.drop_repeats(_to_decode(spark, data_dir), _target(spark, "distinct_records"))
+    return landing.drop_repeats(_messages(spark, data_dir), _target(spark, "distinct_records"))
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's latest state, from messages that arrive out of order."""
-    return order_state.track_orders(_to_decode(spark, data_dir), _target(spark, "order_states"))
+    return order_state.track_orders(_messages(spark, data_dir), _target(spark, "order_states"))
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live daily revenue that takes back orders when they are cancelled or repriced."""
-    return order_state.track_daily_revenue(_to_decode(spark, data_dir), _target(spark, "live_daily_revenue"))
+    return order_state.track_daily_revenue(_messages(spark, data_dir), _target(spark, "live_daily_revenue"))
 
 
 def stream_city_revenue_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed-order messages and their value per city and hour of publication."""
-    return windows.track_city_hours(_to_decode(spark, data_dir), _target(spark, "city_hours"))
+    return windows.track_city_hours(_messages(spark, data_dir), _target(spark, "city_hours"))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of the order stream over an hour that slides by quarters."""
-    return windows.track_quality(_to_decode(spark, data_dir), _target(spark, "quality_windows"))
+    return windows.track_quality(_messages(spark, data_dir), _target(spark, "quality_windows"))
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +75,7 @@ def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pending_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on orders that stay pending for more than 24 hours."""
-    return timeouts.track_overdue_orders(_to_decode(spark, data_dir), _target(spark, "overdue_orders"))
+    return timeouts.track_overdue_orders(_messages(spark, data_dir), _target(spark, "overdue_orders"))
 
 
 def stream_feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +87,5 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "order_messages")
 
 
-def _to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages for a job that decodes them before its first shuffle."""
-    return spread_if_small(_messages(spark, data_dir), data_dir, "order_messages")
-
-
 def _target(spark: SparkSession, name: str) -> StreamTarget:
     return StreamTarget(scratch_warehouse(spark), name)

@@ -1,5 +1,7 @@
 """The commands run their jobs from start to finish."""
 
+import re
+
 import pytest
 
 from orderlake.cli import main
@@ -9,7 +11,7 @@ from orderlake.schemas import SchemaMismatch
 from orderlake.sources.datasets import read_table
 from orderlake.sources.order_files import write_order_files
 from orderlake.streaming import expected_sql as streaming_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, tuples
 
 
 @pytest.fixture
@@ -63,5 +65,37 @@ def test_reports_do_not_create_a_mistyped_warehouse(spark, tmp_path):
 
 
 def test_a_query_by_name(spark, small_dir, tmp_path):
-    main(["query", "revenue_by_city", "--data", small_dir, "--output", f"{tmp_path}/cities"])
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/cities"), reports_sql.REVENUE_BY_CITY, small_dir)
+    main(["query", "revenue_by_city", "--data", small_dir, "--output", str(tmp_path)])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/revenue_by_city"), reports_sql.REVENUE_BY_CITY, small_dir)
+
+
+@pytest.mark.parametrize("commands", ["refresh refresh merge load", "merge load refresh load merge"])
+def test_jobs_that_share_silver_store_no_version_twice(spark, run, table, small_dir, capsys, commands):
+    feed, runs = f"--source {small_dir}/order_feed.parquet", f"--runs {small_dir}/load_runs.parquet"
+    lines = {"refresh": f"refresh-gold {feed}", "merge": f"merge-runs {feed} {runs}", "load": f"load-runs {feed} {runs}"}
+    for command in commands.split():
+        run(lines[command])
+    versions = tuples(table("silver_orders_clean_versions"), "run_id", "row_seq")
+    assert len(versions) == len(set(versions))
+
+    run("reports")
+    count, path = re.search(r"revenue_by_day: (\d+) rows in (.*)", capsys.readouterr().out).groups()
+    assert_matches_sql(spark.read.parquet(path), reports_sql.REVENUE_BY_DAY, small_dir)
+    assert int(count) == spark.read.parquet(path).count() > 20
+
+
+def test_publish_and_consume_one_folder(run, table, odd_dir, tmp_path):
+    routing = "--partition-by run_id --order-by ingest_seq"
+    main(f"publish --source {odd_dir}/order_feed.parquet --destination {tmp_path}/topic {routing}".split())
+    run(f"consume --source {tmp_path}/topic --target cleaned")
+    assert_matches_sql(table("cleaned").drop("trigger_no", "batch_no"), streaming_sql.PUBLISH_AND_CONSUME, odd_dir)
+
+
+def test_score_and_reprocess_an_extract(run, table, odd_dir):
+    source = f"--source {odd_dir}/order_feed.parquet"
+    run(f"load-extract {source} --statuses pending")
+    run("reprocess")
+    for _ in range(2):
+        run(f"score-extract {source} --label feed")
+    accepted = tuples(table("dq_extract_report").where("rules = 'strict'"), "extract", "accepted_rows")
+    assert accepted == [("feed", table("silver_orders_clean").count())]

@@ -1,13 +1,19 @@
 """Loads and silver maintenance give the same tables however they are split, stopped and repeated."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from orderlake.operators.cleaning import STRICT
 from orderlake.operators.revenue import DAILY_FIGURES, daily_revenue
 from orderlake.plans import expected_sql, gold_refresh, live_orders, medallion, silver
-from orderlake.schemas import ORDER_FEED, SILVER_HISTORY
+from orderlake.plans.load_log import LOAD_LOG
+from orderlake.plans.reprocess import reprocess_bronze
+from orderlake.plans.run_register import RunConflict
+from orderlake.schemas import LOAD_RUNS, ORDER_FEED, SILVER_HISTORY
 from orderlake.sources.datasets import read_table, read_tables
 from orderlake.warehouse.layers import BRONZE, GOLD, QUALITY, SILVER, SILVER_BY_LOAD_TIME
 from tests.helpers import assert_matches_sql, assert_same_rows, data_files, frame, settings, stopped_at_write, tuples
@@ -22,6 +28,10 @@ def feed_of(spark, *orders):
     return frame(spark, ORDER_FEED, rows)
 
 
+def runs_of(spark, *run_ids, started_at=MONDAY):
+    return frame(spark, LOAD_RUNS, [(run_id, started_at, "crm") for run_id in run_ids])
+
+
 def history_of(spark, *orders):
     rows = [(order, order, 500, day, "Oslo", 10.0, "completed", 12.0, f"{day:%Y-%m}", MONDAY) for order, day in orders]
     return frame(spark, SILVER_HISTORY, rows)
@@ -138,25 +148,24 @@ def test_rollback_does_not_bring_back_a_run_withdrawn_earlier(spark, warehouse):
 
 def test_a_stopped_merge_with_deletes_resumes_to_the_same_table(spark, warehouse, odd_dir):
     feed, history = read_tables(spark, odd_dir, "order_feed", "silver_history")
-    live = warehouse.table(live_orders.LIVE_ORDERS)
-    live_orders.start_from_history(history, live)
-    with stopped_at_write(live.spec.name, after_writing=True):
-        live_orders.merge_with_deletes(feed, live)
+    live_orders.start_from_history(history, warehouse)
+    for table in (live_orders.DELETES, live_orders.LIVE_ORDERS):
+        with stopped_at_write(table.name, after_writing=True):
+            live_orders.merge_with_deletes(feed, warehouse)
 
     live = warehouse.table(live_orders.LIVE_ORDERS)
     files = data_files(warehouse.folder.path)
-    live_orders.merge_with_deletes(feed, live)
+    live_orders.merge_with_deletes(feed, warehouse)
     assert data_files(warehouse.folder.path) == files
     assert_matches_sql(live.read().drop("applied_seq"), expected_sql.SILVER_MERGE_WITH_DELETES, odd_dir)
 
 
 def test_a_month_whose_orders_all_move_or_are_cancelled_disappears(spark, warehouse):
-    live = warehouse.table(live_orders.LIVE_ORDERS)
-    live_orders.start_from_history(history_of(spark, (1, JANUARY), (2, JANUARY)), live)
+    live_orders.start_from_history(history_of(spark, (1, JANUARY), (2, JANUARY)), warehouse)
     changes = [(1, 1, FEBRUARY, 7.0, "completed"), (1, 2, None, None, "cancelled"), (1, 3, JANUARY, 1.0, "cancelled")]
-    live_orders.merge_with_deletes(feed_of(spark, *changes), live)
+    live = live_orders.merge_with_deletes(feed_of(spark, *changes), warehouse)
     assert tuples(live.read(), "order_id", "month", "change") == [(1, "2026-02", "updated")]
-    assert [file.parent.name for file in data_files(warehouse.folder.path)] == ["month=2026-02"]
+    assert [file.parent.name for file in data_files(live.folder.path)] == ["month=2026-02"]
 
 
 def test_refresh_deletes_a_day_that_loses_its_orders_and_keeps_untouched_days(spark, warehouse):
@@ -170,3 +179,64 @@ def test_refresh_deletes_a_day_that_loses_its_orders_and_keeps_untouched_days(sp
 
     assert sorted(tuples(gold.current(), "order_date", "refresh_no")) == [(LATE_JANUARY, refreshed), (FEBRUARY, built)]
     assert_same_rows(tuples(gold.current(), *DAILY_FIGURES), tuples(daily_revenue(orders.current())))
+
+
+@pytest.mark.parametrize("arrivals", [(0, 1, 0), (1, 0)])
+def test_an_older_row_does_not_bring_back_a_cancelled_order(spark, warehouse, arrivals):
+    feed = feed_of(spark, *[(1, 7, JANUARY, 5.0, status) for status in ("completed", "cancelled", "completed")])
+    for seq in arrivals:
+        live = live_orders.merge_with_deletes(feed.where(F.col("ingest_seq") == seq), warehouse)
+    assert live.read().isEmpty()
+    assert tuples(live_orders.merge_with_deletes(feed, warehouse).read(), "applied_seq") == [(2,)]
+
+
+def test_two_sources_in_one_second_both_land_and_a_retry_adds_nothing(spark, warehouse):
+    crm, erp = (feed_of(spark, (0, order_id, JANUARY, 10.0, "completed")) for order_id in (1, 2))
+    for extract, source in [(crm, "crm"), (erp, "erp"), (erp, "erp"), (crm, "crm")]:
+        layers = medallion.load_extract(extract, warehouse, MONDAY, source)
+    assert sorted(tuples(layers.bronze.read(), "order_id", "source_system")) == [(1, "crm"), (2, "erp")]
+    assert (layers.silver.read().count(), layers.quality.read().count()) == (2, 2)
+
+    for other_rows in (erp, crm.union(erp.withColumn("ingest_seq", F.lit(1)))):
+        with pytest.raises(RunConflict, match="other rows"):
+            medallion.load_extract(other_rows, warehouse, MONDAY, "crm")
+    with pytest.raises(RunConflict, match="ranked"):
+        medallion.load_runs(feed_of(spark, (7, 1, JANUARY, 999.0, "completed")), runs_of(spark, 7), warehouse)
+
+
+def test_extracts_with_ids_take_their_place_among_listed_runs(spark, warehouse):
+    feed = feed_of(spark, (7, 1, JANUARY, 999.0, "completed"))
+    for _ in range(2):
+        medallion.load_extract(feed_of(spark, (0, 1, JANUARY, 100.0, "completed")), warehouse, run_id=6)
+    layers = medallion.load_runs(feed, runs_of(spark, 7), warehouse)
+    assert tuples(layers.gold.current(), "total_revenue") == [(999.0,)] == tuples(layers.silver.current(), "amount")
+    with pytest.raises(RunConflict, match="is known as"):
+        medallion.load_runs(feed, runs_of(spark, 7, started_at=TUESDAY), warehouse)
+    with pytest.raises(RunConflict, match="ranked"):
+        medallion.load_extract(feed, warehouse)
+
+
+def test_the_load_log_survives_stops_and_repeats(spark, warehouse, odd_dir):
+    feed, runs, history = read_tables(spark, odd_dir, "order_feed", "load_runs", "silver_history")
+    silver.import_history(history, warehouse.table(SILVER))
+    medallion.load_runs(feed, runs.where("run_id < 4"), warehouse, log_sizes=True)
+    with stopped_at_write(LOAD_LOG.name):
+        medallion.load_runs(feed, runs, warehouse, log_sizes=True)
+    for _ in range(2):
+        medallion.load_runs(feed, runs, warehouse, log_sizes=True)
+        assert_matches_sql(warehouse.table(LOAD_LOG).read(), expected_sql.MEDALLION_LOAD_LOG, odd_dir)
+
+
+def test_reprocessing_adds_and_removes_rows_and_can_be_resumed(spark, warehouse):
+    silver.import_history(history_of(spark, (1, JANUARY)), warehouse.table(SILVER))
+    orders = [(1, 1, LATE_JANUARY, 30.0, "completed"), (1, 2, FEBRUARY, 8.0, "paid"), (2, 3, JANUARY, 4.0, "paid")]
+    layers = medallion.load_runs(feed_of(spark, *orders), runs_of(spark, 1, 2), warehouse)
+    silver.withdraw(runs_of(spark, 2), warehouse)
+    bronze_files, paid = data_files(layers.bronze.folder.path), replace(STRICT, statuses=("paid",))
+
+    days = [(JANUARY, 0, 1, None, 4.0), (LATE_JANUARY, 1, 0, 30.0, None), (FEBRUARY, 0, 1, None, 8.0)]
+    assert sorted(tuples(reprocess_bronze(warehouse, paid))) == days
+    with stopped_at_write(SILVER.name):
+        reprocess_bronze(warehouse, STRICT)
+    assert tuples(reprocess_bronze(warehouse, STRICT)) == [(LATE_JANUARY, 1, 1, 30.0, 30.0)]
+    assert (layers.silver.read().count(), data_files(layers.bronze.folder.path)) == (2, bronze_files)

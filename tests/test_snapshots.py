@@ -51,8 +51,17 @@ def test_full_refresh_raises_a_failed_write(warehouse, exports):
 
 
 def test_full_refresh_does_not_mix_exports(warehouse, exports):
-    with pytest.raises(ValueError, match="one export"):
-        snapshots.full_refresh(exports, warehouse)
+    for mixed in (exports, exports.withColumn("order_id", F.lit(1))):
+        with pytest.raises(ValueError, match="one export"):
+            snapshots.full_refresh(mixed, warehouse)
+
+
+def test_a_failed_replacement_raises_and_keeps_the_old_table(spark, warehouse):
+    warehouse.replace_table("listed", spark.range(5))
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.replace_table("listed", spark.range(9).select(F.raise_error("disk full").cast("string").alias("x")))
+    assert spark.table(f"{warehouse.database}.listed").count() == 5
+    assert spark.read.parquet(f"{warehouse.folder.path}/listed").columns == ["id"]
 
 
 def test_the_listing_replaces_a_table_with_other_columns(spark, warehouse):
@@ -67,7 +76,7 @@ def test_the_listing_replaces_a_table_with_other_columns(spark, warehouse):
     name = f"{warehouse.database}.listed"
     assert tuples(spark.table(name)) == [(1, "Oslo", 10.0, "completed", datetime(2026, 6, 1), 11.2, "2026-06")]
     assert sorted(tuples(spark.table(f"{name}_bad_records"))) == [
-        (0, 1, "bad_record", '{"amount":"ten","order_id":1}'),
+        (0, 1, "bad_record", '{"order_id":1,"amount":"ten"}'),
         (1, 0, "bad_page", bodies[1]),
     ]
 

@@ -3,10 +3,12 @@
 import json
 from datetime import UTC, date, datetime
 from itertools import product
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.functions.order_json import order_to_json
 from orderlake.functions.orders import known_amount
 from orderlake.quality.profiling import check_constraints
 from orderlake.schemas import (
@@ -15,6 +17,7 @@ from orderlake.schemas import (
     INT,
     ORDER_FEED,
     ORDER_MESSAGES,
+    SHOP_API_PAGES,
     SHOP_ORDER,
     SHOP_RECORD,
     TIMESTAMP,
@@ -22,9 +25,10 @@ from orderlake.schemas import (
     columns,
 )
 from orderlake.sources import queries, topics
+from orderlake.sources.api_pages import page_records
 from orderlake.sources.datasets import read_table, read_tables, stream_table
 from orderlake.sources.order_files import MISFITS, ingest_order_files, read_order_files, write_order_files
-from tests.helpers import assert_same_rows, frame, physical_plan, settings, tuples
+from tests.helpers import Stopped, assert_same_rows, frame, physical_plan, tuples
 
 NOW = datetime(2026, 7, 1, tzinfo=UTC)
 
@@ -61,9 +65,18 @@ def test_records_that_do_not_fit_are_reported(warehouse, tmp_path):
         "2,1,five,,2026-01-02,Oslo,1.0,completed",
         "3,1,5,,2026-02-30,Oslo,1.0,completed",
         "4,1,5",
+        "20,1,5,,2026-01-02,Oslo,Infinity,completed",
     ]
     json_lines = [
-        '{"ingest_seq": 5, "run_id": 2}',
+        '{"ingest_seq": 5, "run_id": 2, "amount": NaN, "note": 1, "note": 2}',
+        '{"ingest_seq": 9, "run_id": 2, "city": 123}',
+        '{"ingest_seq": 10, "run_id": 2, "status": true}',
+        '{"ingest_seq": 11, "run_id": 2, "city": {"name": "Oslo"}}',
+        '{"ingest_seq": 12, "run_id": 2, "amount": "Infinity"}',
+        '{"ingest_seq": 13, "run_id": 2, "amount": -Infinity}',
+        '{"ingest_seq": 14, "run_id": 2, "amount": "1.5"}',
+        '{"ingest_seq": 15, "run_id": 2, "order_date": "2026-1-2"}',
+        '{"ingest_seq": 16, "run_id": 2}} junk',
         '{"ingest_seq": 6, "run_id": 2, "amount": "much"}',
         '{"run_id": 2}',
         '{"ingest_seq": 7, "run_id": 2}{"ingest_seq": 8, "run_id": 2}',
@@ -97,11 +110,42 @@ def test_a_published_stream_is_sent_once_and_readable_by_the_consumer(spark, odd
     folder = str(tmp_path / "topic")
     for _ in range(2):
         topics.publish(stream_table(spark, odd_dir, "order_feed"), folder, checkpoint=str(tmp_path / "checkpoint"))
-    received = topics.readable(topics.read_published(spark, folder).select("payload"))
+    received = topics.readable(topics.read_log(spark, folder))
     sent = feed.where("order_id IS NOT NULL").withColumn("amount", known_amount())
     assert_same_rows(tuples(received, *SHOP_ORDER.names), tuples(sent, *SHOP_ORDER.names))
 
 
+@pytest.mark.parametrize("routing", [{}, {"partition_by": "run_id", "order_by": ["ingest_seq"]}])
+def test_a_repeated_trigger_publishes_only_what_is_missing(spark, odd_dir, feed, tmp_path, routing):
+    folder, checkpoint, append = str(tmp_path / "topic"), str(tmp_path / "checkpoint"), topics._append_to_log
+
+    def append_some(orders, *arguments):
+        append(orders.where("ingest_seq % 3 = 0"), *arguments)
+        raise Stopped("Stopped at the topic")
+
+    with patch.object(topics, "_append_to_log", append_some), pytest.raises(Exception, match="Stopped at"):
+        topics.publish(stream_table(spark, odd_dir, "order_feed"), folder, checkpoint, **routing)
+    topics.publish(stream_table(spark, odd_dir, "order_feed"), folder, checkpoint, **routing)
+    log = topics.read_log(spark, folder)
+    assert sorted(tuples(log, "payload")) == sorted(tuples(feed.select(order_to_json())))
+    offsets = log.groupBy("partition_id").agg(F.sort_array(F.collect_list("message_offset")))
+    assert all(found == list(range(len(found))) for _, found in tuples(offsets))
+
+
+def test_kafka_is_asked_for_acknowledged_writes_and_the_earliest_offsets(spark):
+    # The broker's address is made up, and nothing connects to it.
+    topic, orders, session = topics.KafkaTopic("broker.invalid:9092", "orders"), Mock(isStreaming=False), Mock()
+    servers = {"kafka.bootstrap.servers": "broker.invalid:9092"}
+    topics.publish(orders, topic)
+    written = {"format": "kafka", "mode": "append", "topic": "orders", "kafka.acks": "all"}
+    orders.select.return_value.write.save.assert_called_once_with(**servers, **written)
+
+    session.sparkContext.defaultParallelism = 6
+    topics.subscribe(session, topic, max_per_trigger=500)
+    read = {"subscribe": "orders", "startingOffsets": "earliest", "minPartitions": 6, "maxOffsetsPerTrigger": 500}
+    session.readStream.load.assert_called_once_with(format="kafka", **servers, **read)
+
+
 def test_kafka_records_become_messages(spark):
     schema = columns(value=BINARY, partition=INT, offset=BIGINT, timestamp=TIMESTAMP)
     messages = topics.from_kafka_records(frame(spark, schema, [("Тверь".encode(), 3, 9, NOW)]))
@@ -109,7 +153,7 @@ def test_kafka_records_become_messages(spark):
     assert tuples(messages) == [(3, 9, NOW, "Тверь")]
 
 
-def test_only_strict_unambiguous_json_is_readable(spark):
+def test_only_strict_json_is_readable(spark):
     # These payloads are made up for the test, and most are deliberately malformed.
     faults = {
         ' {"order_id": -0, "amount": 1E2}\n': None,
@@ -117,7 +161,10 @@ def test_only_strict_unambiguous_json_is_readable(spark):
         '{"order_id": 1, "amount": NaN}': "not_object",
         '{"order_id": 1,}': "not_object",
         '{"order_id": 1, "city": "raw\nbreak"}': "not_object",
-        '{"order_id": 1, "order_id": 2}': "not_object",
+        '{"order_id": 1, "note": "a", "note": {"b": 1, "b": 2}}': None,
+        '{"order_id": 1, "note": [1,, 2]}': "not_object",
+        '{"order_id": 1}, {"order_id": 2}': "not_object",
+        '[{"order_id": 1}]': "not_object",
         '{"order_id": "1", "amount": "NaN"}': "bad_order_id",
         '{"order_id": 1, "amount": "NaN", "order_date": "never"}': "bad_type",
     }
@@ -125,15 +172,16 @@ def test_only_strict_unambiguous_json_is_readable(spark):
     assert dict(tuples(decoded, "payload", "fault")) == faults
 
 
-def test_the_session_can_let_the_last_of_a_repeated_field_win(spark):
-    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        messages = frame(spark, ORDER_MESSAGES, [(0, 0, NOW, '{"order_id": 1, "order_id": 2}')])
-        assert tuples(topics.readable(messages), "order_id") == [(2,)]
+def test_a_repeated_field_costs_no_record_and_no_page(spark):
+    body = r'[{"order_id": 1, "order_id": 2}, {"order_id": 3, "note": "a", "note": "b"}, "{\"order_id\": 4}", "{}"]'
+    records = page_records(frame(spark, SHOP_API_PAGES, [(0, NOW, body)]))
+    found = sorted(tuples(records, "position", "order_id", "problem"))
+    assert found == [(1, 2, None), (2, 3, None), (3, None, "bad_record"), (4, None, "bad_record")]
 
 
 def test_a_message_is_parsed_once_whatever_filters_follow(spark, odd_dir):
     messages = topics.readable(read_table(spark, odd_dir, "order_messages")).where("amount > 0 AND city <> ''")
-    assert physical_plan(messages).count("parseJson") == 1
+    assert physical_plan(messages).count("from_json") == 1
 
 
 def test_constraint_checks_refuse_other_schemas(spark, odd_dir):

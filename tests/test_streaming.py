@@ -2,17 +2,20 @@
 
 import json
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 
-from orderlake.schemas import ORDER_FEED, ORDER_MESSAGES
-from orderlake.sources.topics import subscribe
+from orderlake.operators.joins import lookup
+from orderlake.schemas import ORDER_FEED, ORDER_MESSAGES, SHOP_ORDER
+from orderlake.sources.topics import publish, subscribe
 from orderlake.streaming import expected_sql, feed_files, ingest, landing, order_state, timeouts, windows
 from orderlake.streaming.runner import StreamTarget
-from tests.helpers import assert_matches_sql, stopped_at_write, tuples, write_table
+from tests.helpers import assert_matches_sql, frame, physical_plan, stopped_at_write, tuples, write_table
 from tests.odd_tables import odd_tables
 
 START = datetime(2026, 6, 1, tzinfo=UTC)
@@ -110,8 +113,64 @@ def test_an_incomplete_batch_waits_and_repeats_count_only_within_a_batch(inbox,
     assert sorted(tuples(third, "message_offset")) == [(offset,) for offset in (20, 21, 22, *range(100, 107))]
 
     inbox.deliver([message(50, 1)])
-    with pytest.raises(Exception, match="OffsetOutOfOrder"):
-        ingest.ingest_full_batches(inbox.stream, target)
+    inbox.deliver([message(offset, offset + 1) for offset in range(200, 210)])
+    assert ingest.ingest_full_batches(inbox.stream, target).where("batch_no = 3").count() == 10
+    assert tuples(target.side_table(landing.DEAD_LETTERS).read(), "message_offset", "reason") == [(50, "late_offset")]
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 2, None])
+def test_shuffled_files_give_the_same_batches_at_every_trigger_size(spark, inbox, target, files_per_trigger):
+    for offsets in (range(10, 20), range(21, 33, 2), range(10), range(20, 33, 2)):
+        inbox.deliver([message(offset, offset // 2) for offset in offsets])
+    stream = subscribe(spark, str(inbox.folder), files_per_trigger)
+    with stopped_at_write("result", after_writing=True):
+        ingest.ingest_full_batches(stream, target)
+    written = tuples(ingest.ingest_full_batches(stream, target), "message_offset", "batch_no")
+    assert sorted(written) == [(offset, offset // 10) for offset in range(0, 30, 2)]
+    assert target.side_table(landing.DEAD_LETTERS).read().isEmpty()
+
+
+@pytest.mark.usefixtures("unusual_session")
+def test_the_consumer_resumes_where_a_later_publication_from_timestamps_continues(spark, tmp_path, target):
+    orders = frame(spark, SHOP_ORDER, [(number or None, "Oslo", 1.0, "completed", DAY) for number in range(20)])
+    for kind, part, total in [("timestamp_ntz", "order_id > 6", 10), ("timestamp", "nvl(order_id, 0) <= 6", 19)]:
+        sent = orders.where(part).withColumn("order_date", orders["order_date"].cast(kind)).coalesce(1)
+        publish(sent, str(tmp_path / "topic"))
+        result = ingest.ingest_full_batches(subscribe(spark, str(tmp_path / "topic")), target)
+        assert tuples(result, "order_date") == [(DAY,)] * total
+    assert tuples(target.side_table(landing.DEAD_LETTERS).read(), "message_offset", "reason") == [(13, "bad_order_id")]
+
+
+@pytest.mark.parametrize(
+    ("job", "history"),
+    [
+        (feed_files.track_silver, "first_copies"),
+        (timeouts.track_overdue_orders, "events"),
+        (order_state.track_daily_revenue, "contributions_versions"),
+    ],
+)
+def test_a_trigger_reads_only_the_partitions_of_its_own_orders(spark, tmp_path, target, job, history):
+    """The second trigger corrects the oldest and the newest order, so the range of its keys spans all history."""
+
+    def row(offset, number):
+        order = {"order_id": number << 20, "order_date": date(2026, number, 1), "status": "completed"}
+        if job is feed_files.track_silver:
+            return offset, offset, order["order_id"], 1, order["order_date"], "Oslo", 1.0, "completed"
+        return 0, offset, START + timedelta(seconds=offset), json.dumps(order, default=str)
+
+    source = (ORDER_FEED, feed_files.watch_feed) if job is feed_files.track_silver else ()
+    inbox, partitions_read = Inbox(spark, tmp_path / "inbox", *source), []
+    inbox.deliver([row(number, number) for number in range(1, 13)])
+    inbox.deliver([row(20, 1), row(21, 12)])
+
+    def recording_lookup(stored, *arguments):
+        if history in (plan := physical_plan(stored)):
+            partitions_read.append(re.search(r"PartitionFilters: \[\w+#\d+ IN \((.*?)\)", plan)[1].split(","))
+        return lookup(stored, *arguments)
+
+    with patch("orderlake.streaming.runner.lookup", recording_lookup):
+        job(inbox.stream, target)
+    assert list(map(len, partitions_read)) == [2]
 
 
 def test_live_ingest_writes_short_batches_once(inbox, target):
