@@ -1,7 +1,6 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import os
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -10,11 +9,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from orderlake.llm.batches import lists_of, offsets_of, per_chunk, ranges
-from orderlake.llm.words import Words
+from orderlake.llm.batches import lists_of, per_chunk, ranges
+from orderlake.llm.words import Words, places_in
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 500_000
+MAX_REMEMBERED_WORDS, WORDS_PER_CALL = 1_000_000, 500
+# A word of one token that hardly occurs in text, which marks where the ids of each word end.
+FENCE = "~"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -62,24 +63,41 @@ class _Encoder:
     """A tokenizer that is loaded on first use in each task, and remembers the ids of the words it has seen."""
 
     def __init__(self, definition: str):
-        self.definition, self.tokenizer, self.remembered = definition, None, {}
+        self.definition, self.tokenizer = definition, None
+        self.spellings, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        return [self._ids_of(text).tobytes() for text in texts]
+
+    def encode_by_word(self, texts: pa.Array) -> list[bytes]:
+        if len(self.spellings) > MAX_REMEMBERED_WORDS:
+            self.spellings, self.ids = self.spellings[:0], self.ids[:0]
+        words = Words.of(texts)
+        codes, entries = places_in(self.spellings, words.vocabulary), np.full(len(words.vocabulary), -1)
+        entries[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+        unseen = words.vocabulary.filter(entries < 0)
+        entries[entries < 0] = len(self.spellings) + np.arange(len(unseen))
+        groups = (unseen[start : start + WORDS_PER_CALL] for start in range(0, len(unseen), WORDS_PER_CALL))
+        self.spellings = pa.concat_arrays([self.spellings, unseen])
+        self.ids = pa.concat_arrays([self.ids, *map(self._encode_words, groups)])
+        return pc.binary_join(lists_of(self.ids.take(entries).take(words.codes), words.counts()), b"").to_pylist()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """All words in one call with a fence after each, or one by one if that leaves their ends in doubt."""
+        spellings, fence = words.to_numpy(zero_copy_only=False).tolist(), self._ids_of(FENCE)
+        ids = self._ids_of(f" {FENCE} ".join([*spellings, ""]))
+        is_fence = np.isin(ids, fence)
+        if len(fence) != 1 or np.count_nonzero(is_fence) != len(words):
+            return pa.array(self.encode(spellings), pa.binary())
+        offsets = np.append(0, np.flatnonzero(is_fence) - np.arange(len(words))) * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids[~is_fence])]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _ids_of(self, text: str) -> np.ndarray:
         if self.tokenizer is None:
+            # A task has one core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self.tokenizer = Tokenizer.from_str(self.definition)
             self.tokenizer.no_truncation()
             self.tokenizer.no_padding()
-        encoded = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        packed = np.fromiter(chain.from_iterable(encoded), ID_TYPE).tobytes()
-        ends = (offsets_of([len(ids) for ids in encoded]) * ID_TYPE.itemsize).tolist()
-        return [packed[start:end] for start, end in zip(ends, ends[1:])]
-
-    def encode_by_word(self, texts: pa.Array) -> list[bytes]:
-        words = Words.of(texts)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.remembered) > MAX_REMEMBERED_WORDS:
-            self.remembered.clear()
-        unseen = [word for word in spellings if word not in self.remembered]
-        self.remembered.update(zip(unseen, self.encode(unseen)))
-        ids = pa.array([self.remembered[word] for word in spellings], pa.binary())
-        return pc.binary_join(lists_of(ids.take(words.codes), words.counts()), b"").to_pylist()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
