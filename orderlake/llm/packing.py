@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderlake.support.parallel import spread_by
 from orderlake.support.scratch import materialize
 
-WAVES_PER_LANE = 4
+WAVES_PER_LANE = 8
 LANE_STRIDE = 2**32
 
 
@@ -55,7 +55,7 @@ class OpenBins:
         return self.by_room[room].pop()
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, open_bins: int = 256) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, open_bins: int = 512) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces (`doc_id`, `piece`, `length`), replacing columns of those names.
 
     Every row is placed once, repeated rows and null ids too, and its other columns travel with it. A sequence is
@@ -83,8 +83,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, open_bins: int = 256) -> DataF
             yield pa.record_batch({"row": batch["row"], "sequence_id": ids, "offset": offsets})
 
     wave = F.pmod(F.xxhash64("doc_id", "piece"), n_waves)
-    dealt = pieces.select(F.floor(wave / WAVES_PER_LANE).alias("lane"), wave.alias("wave"), F.struct("*").alias("row"))
-    stream = spread_by(dealt, "lane").sortWithinPartitions("wave", F.desc("row.length"), "row")
+    lane = wave % math.ceil(n_waves / WAVES_PER_LANE)
+    dealt = pieces.select(lane.alias("lane"), wave.alias("wave"), F.struct("*").alias("row"))
+    stream = spread_by(dealt, "lane").sortWithinPartitions("lane", "wave", F.desc("row.length"), "row")
     schema = stream.select("row").schema.add("sequence_id", "long").add("offset", "long")
     return stream.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
 

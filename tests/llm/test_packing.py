@@ -67,7 +67,7 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, vocabulary, word_by_word):
 
 def test_many_lanes_pack_tightly_whatever_the_layout(spark):
     rng = random.Random(0)
-    rows = [(doc_id, 0, 30 if doc_id % 3 == 0 else rng.randint(1, 100)) for doc_id in range(6_000)]
+    rows = [(doc_id, 0, 30 if doc_id % 3 == 0 else rng.randint(1, 100)) for doc_id in range(12_000)]
     pieces = frame(spark, PIECES, rows)
     packed = pack_pieces(pieces, 100, open_bins=128).toArrow()
     assert count_sequences(packed, 100) < 1.04 * sum(length for *_, length in rows) / 100
