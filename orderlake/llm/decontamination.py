@@ -81,14 +81,19 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     shortest mask are no evidence of a leak and match nothing.
     """
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
-    items = materialize(_seeded(items, rule.masks).toDF("item_key", "item_words", "seeds"), "items")
-    item_seeds = items.select("item_key", F.inline("seeds")).toDF("item_key", "seed", "item_place")
-    suspects = materialize(_seeded(docs, rule.masks, _SeedFilter.of(item_seeds)), "suspects")
-
-    hits = lookup(suspects.select("row_key", F.inline("seeds")), item_seeds, ["seed"], "inner")
-    shift = F.col("place") - F.col("item_place")
-    alignments = materialize(hits.select("row_key", "item_key", shift.alias("shift")).distinct(), "alignments")
-    aligned = lookup(alignments, items.drop("seeds"), ["item_key"], "inner").join(suspects.drop("seeds"), "row_key")
+    items = materialize(_seeded(items, rule.masks).toDF("item_key", "item_words", "origin", "seeds"), "items")
+    item_seeds = items.select("item_key", "origin", F.inline("seeds"))
+    item_seeds = item_seeds.select("item_key", "seed", (F.col("origin") + F.col("place")).alias("item_place"))
+    suspects = _seeded(docs, rule.masks, _SeedFilter.of(item_seeds)).withColumn("pattern", F.xxhash64("seeds"))
+    suspects = materialize(suspects, "suspects")
+
+    # Documents that quote the same passage have the same pattern of seeds, which is joined once for all of them.
+    patterns = materialize(suspects.select("pattern", "seeds").distinct(), "patterns")
+    hits = lookup(patterns.select("pattern", F.inline("seeds")), item_seeds, ["seed"], "inner")
+    shifts = hits.select("pattern", "item_key", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
+    alignments = materialize(shifts.join(items.select("item_key", "item_words"), "item_key"), "alignments")
+    aligned = lookup(suspects.drop("seeds"), alignments, ["pattern"], "inner")
+    aligned = aligned.withColumn("shift", F.col("origin") + F.col("shift"))
 
     doc_from, item_from = F.greatest(F.col("shift"), F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
     width = F.least(F.size("words") - doc_from, F.size("item_words") - item_from)
@@ -129,7 +134,10 @@ def _best_stretch(scores: Column) -> Column:
 
 
 def _seeded(texts: DataFrame, masks: Sequence[str], wanted: _SeedFilter | None = None) -> DataFrame:
-    """The texts that have a seed, or a `wanted` one, with short hashes of their `words` and with those `seeds`."""
+    """The texts that have a seed, or a `wanted` one, with short hashes of their `words` and with those `seeds`.
+
+    A seed's `place` is counted from `origin`, the word at which the text's first seed starts.
+    """
 
     def kernel(batch: pa.RecordBatch) -> dict:
         words = Words.of(batch["text"]).folded()
@@ -142,18 +150,18 @@ def _seeded(texts: DataFrame, masks: Sequence[str], wanted: _SeedFilter | None =
             found.append(np.stack([starts, seeds[starts]]))
         found = np.hstack(found)
         starts, seeds = found[:, np.argsort(found[0], kind="stable")]
-        rows = words.rows[starts]
-        placed = struct_of(seed=seeds, place=(starts - offsets_of(counts)[rows]).astype(np.int32))
-        kept, n_seeds = np.unique(rows, return_counts=True)
+        kept, firsts, n_seeds = np.unique(words.rows[starts], return_index=True, return_counts=True)
+        placed = struct_of(seed=seeds, place=(starts - np.repeat(starts[firsts], n_seeds)).astype(np.int32))
         return {
             "row_key": batch["row_key"].take(kept),
             "words": lists_of(hashes.astype(np.int32), counts).take(kept),
+            "origin": (starts[firsts] - offsets_of(counts)[kept]).astype(np.int32),
             "seeds": lists_of(placed, n_seeds),
         }
 
     keyed = texts.select(row_key(), "text")
     key_type = keyed.schema["row_key"].dataType.simpleString()
-    schema = f"row_key {key_type}, words array<int>, seeds array<struct<seed: long, place: int>>"
+    schema = f"row_key {key_type}, words array<int>, origin int, seeds array<struct<seed: long, place: int>>"
     return per_chunk(keyed, kernel, schema)
 
 
