@@ -46,12 +46,13 @@ THRESHOLD = 0.3
 class Training:
     """`max_rows` bounds the labelled sample and the distinct sentence pairs, and `max_features` the model.
 
-    A feature is considered if its chi-squared statistic reaches `min_evidence`. `sparsity` weighs the L1 penalty,
-    and `pairing` the counterfactual one.
+    A feature is considered if it multiplies the odds of toxicity by `min_lift` and its chi-squared statistic
+    reaches `min_evidence`. `sparsity` weighs the L1 penalty, and `pairing` the counterfactual one.
     """
 
     max_rows: int = 50_000
     max_features: int = 4_096
+    min_lift: float = 3.0
     min_evidence: float = 10.0
     sparsity: float = 0.5
     pairing: float = 1.0
@@ -141,13 +142,14 @@ def _telling_features(examples: DataFrame, n_rows: int, n_toxic: int, training:
 
     if not 0 < n_toxic < n_rows:
         return pa.array([], pa.string())
-    share, texts = n_toxic / n_rows, F.sum("texts")
-    surplus = F.sum("toxic_texts") - share * texts
+    share, texts, toxic_texts = n_toxic / n_rows, F.sum("texts"), F.sum("toxic_texts")
+    lifts_odds = toxic_texts * (1 - share) >= training.min_lift * share * (texts - toxic_texts)
+    surplus = toxic_texts - share * texts
     evidence = F.try_divide(surplus * F.abs(surplus), share * (1 - share) * texts * (1 - texts / n_rows))
     best = (
         per_chunk(examples, count, "feature string, texts long, toxic_texts long")
         .groupBy("feature")
-        .agg(evidence.alias("evidence"))
+        .agg(F.when(lifts_odds, evidence).alias("evidence"))
         .where(F.col("evidence") >= training.min_evidence)
         .orderBy(F.desc("evidence"), "feature")
         .limit(training.max_features)
