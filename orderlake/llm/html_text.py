@@ -32,6 +32,8 @@ FURNITURE_NAMES = set(
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
+# A class, id or role made of these words alone marks content, whatever else the element is called.
+CONTENT_NAME = re.compile(r"((article|body|content|entry|main|post|story)[-_]?){2,}|article|main")
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?
     |<(script|style|title|textarea|iframe)(?=[\s/>]).*?(?:</\1[^>]*>?|\Z)
@@ -89,10 +91,11 @@ def fit_weights(labelled: DataFrame) -> dict[str, float]:
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """Labelled pages at no cost: those with exactly one article element, whose inside is taken as the content."""
-    page, opening = F.col("html"), F.lit(r"(?i)<article[\s>]")
-    start, end = F.regexp_instr(page, opening), F.regexp_instr(page, F.lit(r"(?i)</article[\s>]")) - 1
-    single = pages.where((F.regexp_count(page, opening) == 1) & (start < end))
-    return single.select("html", start.alias("content_start"), end.alias("content_end"))
+    # Lengths count code points, as the tokenizer does. The positions of Spark's regex functions do not.
+    lengths = F.transform(F.split("html", r"(?i)<(?=/?article[\s>])"), lambda part: F.length(part))
+    before, inside = F.col("lengths")[0], F.col("lengths")[1]
+    single = pages.select("html", lengths.alias("lengths")).where(F.size("lengths") == 3)
+    return single.select("html", (before + 1).alias("content_start"), (before + 1 + inside).alias("content_end"))
 
 
 def main_text(page: str, weights: Mapping[str, float]) -> str:
@@ -157,4 +160,5 @@ def _is_furniture(name: str, attributes: str) -> bool:
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     own_labels = " ".join(label for label in labels if not re.search(r"\b(category|has|no|tag|with)[-_]", label))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return hidden or not FURNITURE_NAMES.isdisjoint(re.findall("[a-z]+", own_labels))
+    is_named = not FURNITURE_NAMES.isdisjoint(re.findall("[a-z]+", own_labels))
+    return hidden or (is_named and not any(map(CONTENT_NAME.fullmatch, labels)))

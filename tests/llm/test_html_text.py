@@ -41,6 +41,7 @@ def test_the_scan_finds_the_best_sum(scores):
         (f"<header>x</header><div class='has-sidebar'><p>{STORY}</p></div><footer>{STORY} x</footer>", STORY),
         (f"<div>Home</div><div><div><p>{STORY}</p><p>{STORY}</p></div></div><div>Legal</div>", f"{STORY} {STORY}"),
         (f"<form><nav>{LINKS}</nav><main><p>{STORY}</p><p hidden>x</p></main></form>", STORY),
+        ("<div class='post-content comments-open'><p>a</p></div><div class='comment-body'>b c</div>", "a"),
         ("<title>x</title><article><p>cut off <a href='", "cut off"),
         (f"<nav>{LINKS}</nav>", ""),
     ],
@@ -49,6 +50,12 @@ def test_hand_checked_pages(weights, page, text):
     assert main_text(page, weights) == text
 
 
+def test_labels_from_markup_count_code_points(spark):
+    pages = ["\N{GRINNING FACE}" * 30 + "<article>a</article>b", "<article></article>" * 2, "<article>cut off", "none"]
+    ((page, start, end),) = tuples(label_by_markup(frame(spark, PAGES, [(0, "u", page) for page in pages])))
+    assert page[start:end] == "article>a"
+
+
 def test_labelled_pages_teach_which_tags_end_the_content(spark, weights):
     before, content = f"<div>{LINKS}</div><hr>", f"<p>{STORY}</p><div><div>The very end.</div></div>"
     page = f"{before}{content}<hr><p>All rights are reserved by us.</p>"
