@@ -55,6 +55,12 @@ def assign_shards(
     return _with_size_before(placed, ["shard"], "slot", ties=["row"]).select("row.*", "shard", "slot")
 
 
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Write a new folder with a subfolder per shard, whose files in name order hold its rows in slot order."""
+    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)
+
+
 def links_between_equals(docs: DataFrame, column: str) -> DataFrame:
     """Link each document to the one with the least id that has the same non-null `column`: one link per copy."""
     keyed = docs.select(F.col("doc_id").alias("a"), F.col(column).alias("key")).dropna()

@@ -6,14 +6,15 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm import queries
 from orderlake.llm.corpus import read_corpus
-from orderlake.llm.sharding import assign_shards, links_between_equals
+from orderlake.llm.sharding import assign_shards, links_between_equals, write_shards
 from orderlake.schemas import BIGINT, STRING, columns
-from tests.helpers import assert_same_rows, frame, physical_plan, tuples
+from tests.helpers import assert_same_rows, data_files, frame, physical_plan, tuples
 
 SIZED, LINKS = columns(doc_id=BIGINT, size=BIGINT), columns(a=BIGINT, b=BIGINT)
 
@@ -69,6 +70,14 @@ def test_the_corpus_is_even_with_equal_texts_together(spark, large_dir):
     assert len(homes) == len(set(texts.values()))
 
 
+def test_shard_files_hold_their_rows_in_slot_order(spark, tmp_path):
+    docs = frame(spark, SIZED, [(doc_id, 1) for doc_id in range(300)])
+    write_shards(assign_shards(docs, frame(spark, LINKS, []), 3), f"{tmp_path}/shards")
+    for shard in range(3):
+        files = sorted(data_files(tmp_path / f"shards/shard={shard}"))
+        assert [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()] == list(range(100))
+
+
 def test_odd_rows(spark, odd_docs):
     docs = odd_docs.withColumn("size", F.length("text")).drop("text")
     links = frame(spark, LINKS, [(1, 2), (2, 1), (1, 2), (3, 3), (4, None), (None, None), (4, 99), (98, 99)])
