@@ -21,11 +21,10 @@ from orderlake.llm.shingles import rare_first_sets, set_members
 from orderlake.operators.components import connected_components
 from orderlake.operators.dedup import first_per_key
 from orderlake.operators.joins import lookup
-from orderlake.operators.ordered_groups import OrderedGroups, position, running_sum
 from orderlake.support.parallel import spread_by
 from orderlake.support.scratch import materialize
 
-TOKENS_PER_SEAT = 1_024
+TOKENS_PER_SEAT, CROWDED_TILES = 1_024, 0.25
 SUFFIX_PARTS = 8
 
 
@@ -33,7 +32,7 @@ SUFFIX_PARTS = 8
 class Similarity:
     """Sets of `width`-word shingles link when their intersection is at least `percent` of their union.
 
-    A tile holds `tile_seats` sets, or fewer long ones. That divides the work and has no effect on the result.
+    A tile holds about `tile_seats` sets, or fewer long ones. That divides the work and never changes the result.
     """
 
     width: int = 5
@@ -136,21 +135,25 @@ def _linked_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _seated_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each set that may have a partner a unique `seat` and a `tile`."""
-    # Near copies agree on their commoner tokens, so a min-hash of those tends to seat them side by side.
+    """Give each set that may have a partner a unique `seat` and a `tile`.
+
+    Near copies agree on their commoner tokens, so they tend to share an anchor, the min-hash of those. A crowded
+    anchor is spread over tiles of its own, and the others are hashed whole into shared tiles.
+    """
     commoner = F.slice("tokens", F.shiftright(F.size("tokens"), 1) + 1, F.size("tokens"))
     seating = {
+        "seat": F.monotonically_increasing_id(),
         "anchor": F.array_min(F.transform(commoner, lambda token: F.xxhash64(token))),
-        "name": F.hex("digest"),
-        "weight": F.greatest(F.size("tokens"), F.lit(TOKENS_PER_SEAT)),
+        "tiles": F.greatest(F.size("tokens") / TOKENS_PER_SEAT, F.lit(1)) / similarity.tile_seats,
     }
     sets = rare_first_sets(docs, members, similarity.width, similarity.percent)
-    sets = materialize(sets.withColumns(seating), "sets")
-    seated = OrderedGroups.of(sets, [], ["anchor", "name"]).with_columns(
-        seat=position(), filled=running_sum(F.col("weight"))
-    )
-    tile = F.floor((F.col("filled") - 1) / (similarity.tile_seats * TOKENS_PER_SEAT))
-    return materialize(seated.rows.withColumn("tile", tile).drop("filled", *seating), "seated-sets")
+    sets, n_tiles = materialize(sets.withColumns(seating), "sets"), F.ceil(F.sum("tiles"))
+    crowded = sets.groupBy("anchor").agg(F.when(F.sum("tiles") > CROWDED_TILES, n_tiles).alias("own_tiles")).dropna()
+    own_tile = F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), "own_tiles"))
+    shared_tile = F.pmod("anchor", sets.agg(n_tiles).first()[0] or 1)
+    tile = F.when(F.col("own_tiles").isNull(), shared_tile).otherwise(own_tile).alias("tile")
+    seated = lookup(sets, materialize(crowded, "anchors"), ["anchor"])
+    return seated.select("digest", "copies", "size", "tokens", "seat", tile)
 
 
 def _cells(sets: DataFrame, similarity: Similarity) -> GroupedData:
