@@ -7,7 +7,7 @@ bytes in and out. Documents without links lose nothing wherever they go, so they
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,13 +18,14 @@ from orderlake.support.scratch import materialize
 
 
 def assign_shards(
-    docs: DataFrame, links: DataFrame, n_shards: int, slack: float = 0.01, max_passes: int = 10
+    docs: DataFrame, links: DataFrame, n_shards: int, slack: float = 0.01, max_passes: int = 10, settled: float = 0.002
 ) -> DataFrame:
     """Add `shard` and a gapless `slot` from 0 to `docs` (`doc_id`, `size`), replacing columns of those names.
 
     `links` (`a`, `b`) are undirected; repeated ones count once, and those to itself, null or an absent id not at
     all. No shard is further from the mean size than the share `slack` plus the largest document, so a group too
     large for a shard is split. Ties go by hashes of the ids, and the result does not depend on the input's layout.
+    Propagation has converged once a pass moves no more than the share `settled` of the linked documents.
 
     Rows that share an id, or have none, stay together in slots of their own. A null size counts as 0, other
     columns travel with their row, and no rows give no rows. `docs` is read several times, so store it if it is costly.
@@ -38,18 +39,23 @@ def assign_shards(
 
     # The unlinked bytes can fill any gap this far below the linked bytes' mean, and make way for as much above it.
     mean, leeway = total[True] / n_shards, (total[False] + slack * sum(total.values())) / n_shards
-    labels = materialize(_level(nodes.where("linked"), total[True], [0] * n_shards), "labels")
-    loads = _loads(labels, n_shards)
-    for number in range(max_passes):
+    labels = _level(nodes.where("linked"), total[True], [0] * n_shards).withColumn("moved", F.lit(True))
+    for number in count():
+        labels = materialize(labels, "labels")
+        loads, moved_share = _loads(labels, n_shards)
+        if moved_share <= settled or number == max_passes:
+            break
         room, spare = [mean + leeway - load for load in loads], [load - mean + leeway for load in loads]
         requests = materialize(_requests(labels, links, number, room, spare), "requests")
         if requests.isEmpty():
             break
-        moved = labels.join(_granted(requests), "doc_id", "left")
-        labels = materialize(moved.select("doc_id", "size", F.coalesce("target", "shard").alias("shard")), "labels")
-        loads = _loads(labels, n_shards)
+        granted = _within_quota(requests, "target", "room")
+        if leeway < mean:
+            granted = granted.join(_within_quota(requests, "shard", "spare"), "doc_id", "semi")
+        outcome = [F.coalesce("target", "shard").alias("shard"), F.col("target").isNotNull().alias("moved")]
+        labels = labels.join(granted, "doc_id", "left").select("doc_id", "size", *outcome)
 
-    shards = labels.union(_level(nodes.where(~F.col("linked")), total[False], loads)).drop("size")
+    shards = labels.drop("moved").union(_level(nodes.where(~F.col("linked")), total[False], loads)).drop("size")
     rows = docs.drop("shard", "slot").select("doc_id", F.lit(1).alias("size"), F.struct("*").alias("row"))
     placed = materialize(join_nulls_equal(rows, shards, ["doc_id"], "inner"), "shards")
     return _with_size_before(placed, ["shard"], "slot", ties=["row"]).select("row.*", "shard", "slot")
@@ -94,27 +100,27 @@ def _requests(
     )
 
 
-def _granted(requests: DataFrame) -> DataFrame:
-    """The requests that fit their shards' quotas even if all those queued before them are granted."""
-    leaving = _with_size_before(requests, ["shard"], "queued", first=["urgency"])
-    arriving = _with_size_before(requests, ["target"], "queued", first=["urgency"])
-    may_leave = leaving.where(F.col("queued") + F.col("size") <= F.col("spare")).select("doc_id")
-    may_arrive = arriving.where(F.col("queued") + F.col("size") <= F.col("room")).select("doc_id", "target")
-    return may_arrive.join(may_leave, "doc_id", "semi")
+def _within_quota(requests: DataFrame, shard: str, quota: str) -> DataFrame:
+    """The requests that fit their `shard`'s `quota` even if all those queued before them are granted."""
+    queue = _with_size_before(requests, [shard], "queued", first=["urgency"])
+    return queue.where(F.col("queued") + F.col("size") <= F.col(quota)).select("doc_id", "target")
 
 
 def _level(nodes: DataFrame, total: int, loads: Sequence[int]) -> DataFrame:
     """Pour `nodes` of `total` size into the shards so that the emptiest rise to one level."""
-    level = min((total + held) / count for count, held in enumerate(accumulate(sorted(loads)), 1))
+    level = min((total + held) / n_lowest for n_lowest, held in enumerate(accumulate(sorted(loads)), 1))
     ends = F.lit(list(accumulate(max(level - load, 0.0) for load in loads)))
     middle = F.col("poured") + F.col("size") / 2
     shard = F.least(F.size(F.filter(ends, lambda end: end <= middle)), F.lit(len(loads) - 1))
     return _with_size_before(nodes, [], "poured").select("doc_id", "size", shard.alias("shard"))
 
 
-def _loads(labels: DataFrame, n_shards: int) -> list[int]:
-    found = dict(labels.groupBy("shard").sum("size").collect())
-    return [found.get(shard, 0) for shard in range(n_shards)]
+def _loads(labels: DataFrame, n_shards: int) -> tuple[list[int], float]:
+    """The size of each shard, and the share of all documents that have just moved."""
+    totals = labels.groupBy("shard").agg(F.sum("size"), F.count_if("moved"), F.count("*")).collect()
+    sizes = {shard: size for shard, size, _, _ in totals}
+    moved_share = sum(moved for _, _, moved, _ in totals) / max(sum(rows for *_, rows in totals), 1)
+    return [sizes.get(shard, 0) for shard in range(n_shards)], moved_share
 
 
 def _with_size_before(
