@@ -6,10 +6,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 * 2**20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 
 
 def chunks(texts: pa.Array) -> list[slice]:
@@ -25,6 +26,7 @@ def per_text(kernel: Callable[[pa.Array], pa.Array], text: Column | str, returns
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[part].fill_null("")) for part in chunks(texts)])
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)(text)
 
 
@@ -36,9 +38,16 @@ def per_chunk(rows: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema:
             for part in chunks(batch["text"]):
                 yield pa.record_batch(kernel(batch[part]))
 
+    bound_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the batches that Spark sends to Python small, since both sides hold them, unless the session sets a size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def struct_of(**fields) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
