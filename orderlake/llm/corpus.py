@@ -23,6 +23,11 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
+def random_draw() -> Column:
+    """A number from 0 up to 1 that depends only on the id, for samples that are the same on every run."""
+    return F.pmod(F.xxhash64("doc_id"), 2**52) / 2**52
+
+
 def row_key() -> Column:
     """The id with a hash of the text, which tells apart rows that share an id or lack one. It is never null."""
     return F.struct(F.xxhash64("text").alias("text_hash"), "doc_id").alias("row_key")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import lists_of, offsets_of, per_text, struct_of
+from orderlake.llm.corpus import random_draw
 from orderlake.llm.words import Words
 
 UNDETERMINED = "und"
@@ -113,7 +114,7 @@ def count_phrases(texts: Sequence[bytes], automata: Sequence[Automaton]) -> np.n
 def _passages(labelled: DataFrame, sizes: dict[str, int], n_passages: int) -> DataFrame:
     """Per language one text of up to `n_passages` passages, taken in turn from about as many random documents."""
     rates = F.create_map(*[F.lit(part) for lang, size in sizes.items() for part in (lang, n_passages / size)])
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), 2**52) / 2**52 < rates[F.col("lang")])
+    drawn = labelled.where(random_draw() < rates[F.col("lang")])
     passage = rf"(?s).{{1,{PASSAGE_CHARS}}}(?:\s|\z)|.{{{PASSAGE_CHARS}}}"
     shuffled = F.xxhash64("passage")
     return (

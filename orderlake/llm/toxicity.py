@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import distinct, flattened, lists_of, per_chunk, per_text
+from orderlake.llm.corpus import random_draw
 from orderlake.llm.words import Words, places_in
 from orderlake.support.scratch import materialize
 
@@ -125,7 +126,9 @@ def counterfactuals(texts: Sequence[str], groups: Sequence[Sequence[str]]) -> li
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-    chosen = known.join(docs.select("doc_id"), "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    usable, draw = known.join(docs.select("doc_id"), "doc_id", "semi"), random_draw()
+    # Thinning comes first, so that the task which picks the sample gets a bounded number of rows.
+    chosen = usable.where(draw * usable.count() < 2 * max_rows).orderBy(draw, "doc_id").limit(max_rows)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
