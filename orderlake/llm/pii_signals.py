@@ -24,7 +24,11 @@ Johnson Jones Khan Kim Kumar Lee Lopez López Martin Martínez Meyer Miller More
 Schmidt Schneider Silva Singh Smith Taylor Wang Weber Williams Wilson Zhang""".split()
 INSTITUTION_WORDS = """Avenue Bank City College Commons Company County Foundation General Group Hospital Inc Institute
 Lake License Ltd Museum New Park Public River Road San School States Street United University Version""".split()
-# Words that introduce a person, and words that introduce a number or code which is nobody's.
+# The leading digits of the large card networks, and common international calling codes.
+CARD_ISSUERS, CALLING_CODES = "^(2[2-7]|3[47]|4|5[1-5]|6011|62|65)", r"^\+(1|33|34|44|49|86|91)"
+# Words that introduce a card, a phone number or a person, and those that introduce a code which is nobody's.
+CARD_CUES = "amex|card|carte|karte|mastercard|tarjeta|visa"
+PHONE_CUES = "call|cell|fax|mobile|phone|tel|telefon|teléfono|téléphone"
 PERSON_CUES = "author|contact|dear|dr|frau|herr|madame|monsieur|mr|mrs|ms|name|patient|prof|regards|señor|señora|signed"
 IMPERSONAL_CUES = "build|checksum|commit|invoice|isbn|md5|model|order|part|release|revision|serial|sha\\d*|sku|version"
 
@@ -44,6 +48,10 @@ def _is_card(value: Column) -> Column:
     return F.when(F.length(_digits(value)).between(16, 19), _passes_luhn(_digits(value))).otherwise(False)
 
 
+def _is_phone(value: Column) -> Column:
+    return F.length(_digits(value)).between(8, 15)
+
+
 def _is_iban(value: Column) -> Column:
     def remainder(so_far: Column, character: Column) -> Column:
         return F.concat(so_far.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
@@ -91,8 +99,8 @@ KINDS = (
         "card",
         needs="[0-9]",
         pattern=r"[0-9](?:[ -]?[0-9]){12,}+",
-        cues="amex|card|carte|karte|mastercard|tarjeta|visa",
-        listed="^(4|5[1-5]|2[2-7]|3[47]|6011|62|65)",
+        cues=CARD_CUES,
+        listed=CARD_ISSUERS,
         is_valid=_is_card,
         base=True,
     ),
@@ -100,16 +108,33 @@ KINDS = (
         "phone",
         needs=r"\+",
         pattern=r"\+[0-9][ ().0-9-]+[0-9]",
-        cues="call|cell|fax|mobile|phone|tel|telefon|teléfono|téléphone",
-        listed=r"^\+(1|33|34|44|49|86|91)",
-        is_valid=lambda value: F.length(_digits(value)).between(8, 15),
+        cues=PHONE_CUES,
+        listed=CALLING_CODES,
+        is_valid=_is_phone,
         base=True,
     ),
+    # The base patterns miss short card numbers, and take two numbers in a row for one that is too long.
+    Kind(
+        "other_card",
+        needs="[0-9]",
+        pattern=r"(?=\d)(?<![\w+])(?:\d{13,15}|\d{4} \d{6} \d{5}|(?<=\d[ -])\d{16,19}|\d{16,19}(?=[ -]\d))(?!\w)",
+        cues=CARD_CUES,
+        listed=CARD_ISSUERS,
+        is_valid=lambda value: _passes_luhn(_digits(value)) & value.rlike(CARD_ISSUERS),
+    ),
+    Kind(
+        "other_phone",
+        needs=r"\+",
+        pattern=r"\+\d{1,3}(?:[ .-]\(?\d{2,4}\)?){2,4}(?= \d[\d.]{6})",
+        cues=PHONE_CUES,
+        listed=CALLING_CODES,
+        is_valid=_is_phone,
+    ),
     Kind(
         "local_phone",
         needs="[0-9]",
         pattern=r"(?=[(\d])(?<![\w+.-]|\d )(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{4}(?![ .-]?\d)",
-        cues="call|cell|fax|mobile|phone|tel|telefon|teléfono|téléphone",
+        cues=PHONE_CUES,
         is_valid=lambda value: F.when(value.rlike(r"^(\([2-9]\d\d\) ?|[2-9]\d\d[.-])[2-9]\d\d[.-]\d{4}$"), True),
     ),
     Kind(

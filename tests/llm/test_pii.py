@@ -35,6 +35,7 @@ REDACTED = {
     "4111 1111 1111 1111 or 4111 1111 1111 1112": "[CARD] or 4111 1111 1111 1112",
     "+1 (555) 555-0100 and +12.34.56.78 9 overlap": "[PHONE] and [PHONE] overlap",
     "call me on 030 1234 5678 or (212) 555-0199": "call me on [LOCAL_PHONE] or [LOCAL_PHONE]",
+    "+1 (555) 555-0100 4111111111111111 and 378282246310005": "[OTHER_PHONE] [OTHER_CARD] and [OTHER_CARD]",
     "SSN: 219-09-9999.": "SSN: [NATIONAL_ID].",
     "pay to DE89 3704 0044 0532 0130 00 today": "pay to [IBAN] today",
     'password = "notARealSecret12345"': 'password = "[SECRET]"',
@@ -43,6 +44,7 @@ REDACTED = {
 UNCHANGED = [
     "commit 0123456789abcdef0123456789abcdef",
     "order 123 456 7890 has shipped",
+    "logged at 1700000000009",
     "the General Public License of New York",
     "The The The and Green Valley",
     "release 1.2.3.456 and part 000-12-3456",
