@@ -63,6 +63,16 @@ class Folder:
     def is_marked(self, marker: str) -> bool:
         return (self / f"_{marker}").exists()
 
+    def hand_over(self, destination: Folder) -> None:
+        """Move the Parquet files of this staging folder into their table's folder, on the same file system."""
+        files = [file for file in self.files() if file.name.endswith(".parquet")]
+        if files:
+            destination.create()
+        for file in files:
+            system, path = file._open()
+            if not system.rename(path, (destination / file.name)._open()[1]):
+                raise OSError(f"could not move {file.path} to {destination.path}")
+
     def new_subfolder(self, label: str) -> OwnFolder:
         """Create a subfolder that nobody else uses. Names with one label sort by time of creation."""
         name = f"{label}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
@@ -92,13 +102,6 @@ class OwnFolder(Folder):
         system, path = self._open()
         system.deleteOnExit(path)
 
-    def hand_over(self, destination: Folder, suffix: str) -> None:
-        """Move the files that end in `suffix` into another folder of the same file system."""
-        for file in self.files():
-            system, path = file._open()
-            if file.name.endswith(suffix) and not system.rename(path, (destination / file.name)._open()[1]):
-                raise OSError(f"could not move {file.path} to {destination.path}")
-
 
 def separate_attempt() -> dict[str, str]:
     """A writer option without which an append would also commit the finished tasks of a killed write."""

@@ -63,7 +63,7 @@ class Warehouse:
             raise
         no_rows = self.spark.read.schema(rows.schema).parquet(staged.path).limit(0)
         no_rows.write.saveAsTable(qualified, format="parquet", mode="overwrite", path=folder.path)
-        staged.hand_over(folder, ".parquet")
+        staged.hand_over(folder)
         staged.remove()
         self.spark.catalog.refreshTable(qualified)
         return self.spark.table(qualified)
@@ -78,10 +78,8 @@ class Warehouse:
             {"path": folder.path},
         )
         # The catalog may not know of files from another session, or from a write that was killed at its end.
-        if has_files and spec.partition_by:
-            self.spark.catalog.recoverPartitions(table.name)
-        elif has_files:
-            self.spark.catalog.refreshTable(table.name)
+        if has_files:
+            table.refresh()
 
     def _create_view_of_current_rows(self, table: Table) -> None:
         spec = table.spec

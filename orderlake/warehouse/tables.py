@@ -19,10 +19,9 @@ from orderlake.operators.dedup import latest_per_key
 from orderlake.operators.joins import join_nulls_equal
 from orderlake.schemas import DATE
 from orderlake.support.files import Folder, separate_attempt
-from orderlake.support.literals import column_of
 
 DELETED = "deleted"
-STAGED, PUBLISHED = "STAGED", "PUBLISHED"
+STAGED, CLEARED, PUBLISHED = "STAGED", "CLEARED", "PUBLISHED"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # When a partition is worth tidying up: from this many versions per key, or from this many small files.
@@ -141,26 +140,29 @@ class Table:
     def replace_all(self, rows: DataFrame) -> None:
         """Keep the table's definition and make `rows` its only content.
 
-        A partitioned table keeps its old rows until all new ones are written.
+        A partitioned table keeps its old rows until all new ones are written. The partitions that the write left
+        alone are then known by a file that they had before, so no rows are read twice.
         """
-        if self.spec.partition_by:
-            self._replace_partitions(None, rows)
-        else:
-            self._insert(rows, overwrite="static")
+        old_files = {value: folder.files()[:1] for value, folder in _partition_folders(self.folder).items()}
+        self._insert(rows, overwrite="dynamic" if self.spec.partition_by else "static")
+        for value, files in old_files.items():
+            if any(file.exists() for file in files):
+                self._empty_partition(value)
 
     def rewrite(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace the given partitions, or all of an unpartitioned table, with rows derived from them.
 
-        Overwriting Parquet is not atomic. The rows are therefore staged first, and if the job stops while
-        they are being published, the next job to open the table publishes them again.
+        Overwriting Parquet is not atomic. The new files are therefore staged first, in their final layout, and
+        then moved in. If the job stops during that switch, the next job to open the table finishes it.
         """
-        staged = rows.select(*self.spec.schema.names, F.lit(True).alias("_is_row"))
-        if self.spec.partition_by:
-            # A placeholder per partition records that it is to be replaced even if it gets no rows.
-            named = column_of(self.spark, self.spec.partition_by, partitions)
-            staged = staged.unionByName(named.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
         folder = self.rewrites.new_subfolder("rewrite")
-        staged.write.parquet((folder / "rows").path)
+        typed = self._arranged(rows.select([F.col(field.name).cast(field.dataType) for field in self.spec.schema]))
+        typed.write.partitionBy(*self.spec.partition_columns).parquet((folder / "rows").path)
+        # An empty folder records that a partition is to be replaced even though it gets no rows.
+        named = {value if value is None else str(value) for value in partitions}
+        for value, stored in _partition_folders(self.folder).items():
+            if value in named:
+                (folder / "rows" / stored.name).create()
         folder.mark(STAGED)
         self.publish(folder)
         folder.remove()
@@ -169,13 +171,26 @@ class Table:
         return [f for f in self.rewrites.subfolders() if f.is_marked(STAGED) and not f.is_marked(PUBLISHED)]
 
     def publish(self, rewrite: Folder) -> None:
-        """Copy a staged rewrite into the table. Doing so twice is harmless."""
-        staged = self.spark.read.parquet((rewrite / "rows").path)
+        """Switch the table to a staged rewrite. After a stop at any point this can be done again."""
+        staged = _partition_folders(rewrite / "rows")
+        if not rewrite.is_marked(CLEARED):
+            for value in staged.keys() & _partition_folders(self.folder).keys():
+                self._empty_partition(value)
+            if not self.spec.partition_by:
+                self._insert(self.spark.read.parquet((rewrite / "rows").path).limit(0), overwrite="static")
+            rewrite.mark(CLEARED)
+        (rewrite / "rows").hand_over(self.folder)
+        for partition in staged.values():
+            partition.hand_over(self.folder / partition.name)
+        self.refresh()
+        rewrite.mark(PUBLISHED)
+
+    def refresh(self) -> None:
+        """Tell the catalog about files that did not come through it."""
         if self.spec.partition_by:
-            self._replace_partitions(self.partitions_of(staged.where("NOT _is_row")), staged.where("_is_row"))
+            self.spark.catalog.recoverPartitions(self.name)
         else:
-            self.replace_all(staged)
-        rewrite.mark(PUBLISHED)
+            self.spark.catalog.refreshTable(self.name)
 
     def compact(self) -> None:
         """Physically remove all superseded and deleted versions. Partitions without any are not rewritten."""
@@ -211,34 +226,29 @@ class Table:
         current = self.current(versions.where(~sparing)).withColumn(DELETED, F.lit(False))
         self.rewrite(versions.where(sparing).unionByName(current.select(*versions.columns)), partitions)
 
-    def _insert(self, rows: DataFrame, overwrite: str | None = None) -> None:
-        """Add rows. A 'static' overwrite first removes all rows, a 'dynamic' one those of the same partitions."""
-        partition = self.spec.partition_columns
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         arranged = rows.select(*self.spec.schema.names)
         if self.spec.rebalance:
             arranged = arranged.hint("rebalance", *self.spec.clustering)
         if self.spec.sort_by:
-            arranged = arranged.sortWithinPartitions(*partition, *self.spec.sort_by)
+            arranged = arranged.sortWithinPartitions(*self.spec.partition_columns, *self.spec.sort_by)
+        return arranged
+
+    def _insert(self, rows: DataFrame, overwrite: str | None = None) -> None:
+        """Add rows. A 'static' overwrite first removes all rows, a 'dynamic' one those of the same partitions."""
         settings = separate_attempt() | ({"partitionOverwriteMode": overwrite} if overwrite else {})
         options = ", ".join(f"'{name}' = '{value}'" for name, value in settings.items())
         target = f"{'OVERWRITE' if overwrite else 'INTO'} {self.name} WITH ({options})"
-        self.spark.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows=arranged)
-
-    def _replace_partitions(self, partitions: Collection | None, rows: DataFrame) -> None:
-        """Overwrite the partitions that occur in `rows`, and empty the rest of `partitions`, or of all.
-
-        Those that the write left alone are known by a file that they had before, so no rows are read twice.
-        """
-        named = None if partitions is None else {NULL_PARTITION if v is None else str(v) for v in partitions}
-        stored = {unquote(folder.name.partition("=")[2]): folder for folder in self.folder.subfolders()}
-        old_files = {value: stored[value].files()[:1] for value in stored if value and (named is None or value in named)}
-        self._insert(rows, overwrite="dynamic")
-        for value, files in old_files.items():
-            if any(file.exists() for file in files):
-                self._empty_partition(None if value == NULL_PARTITION else value)
+        self.spark.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows=self._arranged(rows))
 
     def _empty_partition(self, value: object) -> None:
         partition = f"PARTITION ({self.spec.partition_by} = :value)"
         no_rows = f"SELECT {', '.join(['NULL'] * (len(self.spec.schema) - 1))} WHERE false"
         self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} {no_rows}", {"value": value})
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}", {"value": value})
+
+
+def _partition_folders(folder: Folder) -> dict[str | None, Folder]:
+    """The subfolders named `column=value`, by their value as text."""
+    found = {unquote(child.name.partition("=")[2]): child for child in folder.subfolders() if "=" in child.name}
+    return {None if value == NULL_PARTITION else value: child for value, child in found.items()}

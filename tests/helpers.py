@@ -98,13 +98,16 @@ def settings(spark, values: dict[str, str]):
 @contextmanager
 def stopped_at_write(table_name: str, after_writing: bool = False):
     """Expect the job inside to be killed just before, or just after, it writes to the named table."""
-    insert = Table._insert
 
-    def stopping_insert(table, rows, **options):
-        if table.spec.name != table_name or after_writing:
-            insert(table, rows, **options)
-        if table.spec.name == table_name:
-            raise Stopped(f"Stopped at {table_name}")
+    def stopping(write):
+        def stopping_write(table, *arguments, **options):
+            if table.spec.name != table_name or after_writing:
+                write(table, *arguments, **options)
+            if table.spec.name == table_name:
+                raise Stopped(f"Stopped at {table_name}")
 
-    with patch.object(Table, "_insert", stopping_insert), pytest.raises(Exception, match="Stopped at"):
+        return stopping_write
+
+    writes = patch.multiple(Table, _insert=stopping(Table._insert), publish=stopping(Table.publish))
+    with writes, pytest.raises(Exception, match="Stopped at"):
         yield

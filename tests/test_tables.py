@@ -81,6 +81,12 @@ def test_a_rewrite_stopped_after_losing_a_partition_is_finished_on_opening(spark
     assert warehouse.table(VERSIONED).current().count() == len(CURRENT) + 1
 
 
+def test_a_rewrite_stopped_after_moving_files_in_does_not_lose_them(warehouse, revised):
+    with patch.object(Table, "refresh", Mock(side_effect=Stopped)), pytest.raises(Stopped):
+        revised.compact()
+    assert_same_rows(tuples(warehouse.table(VERSIONED).read().drop("deleted")), CURRENT)
+
+
 def test_a_catalog_that_has_forgotten_a_table_finds_its_files(spark, warehouse, revised):
     elsewhere = Warehouse(spark, warehouse.folder.path, database=f"{warehouse.database}_anew")
     assert_same_rows(tuples(elsewhere.table(VERSIONED).current()), CURRENT)
