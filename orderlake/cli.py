@@ -200,6 +200,7 @@ OPTIONS = {
     "--kafka": {"metavar": "SERVERS", "help": "Kafka bootstrap servers"},
     "--label": {"required": True, "help": "name of the extract in the history"},
     "--log-sizes": {"action": "store_true", "help": "also log each layer's size, which reads all of silver's keys"},
+    "--max-bytes": {"type": int, "help": "bound a folder's triggers by bytes instead of files"},
     "--max-per-trigger": {"type": int, "help": "messages of a topic, or files of a folder"},
     "--no-wait": {"action": "store_true", "help": "write incomplete batches too"},
     "--order-by": {"nargs": "+", "default": (), "help": "columns that order the messages of a partition"},
@@ -237,8 +238,8 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     daily_load: "--warehouse --database --target --day",
     reports: "--warehouse --database --folder --output",
     publish: "--source --destination --kafka --partition-by --order-by",
-    consume: f"{STREAMING} --kafka --batch-size --no-wait",
-    track: f"job {STREAMING} --kafka",
+    consume: f"{STREAMING} --kafka --max-bytes --batch-size --no-wait",
+    track: f"job {STREAMING} --kafka --max-bytes",
     track_silver: STREAMING,
     query: "name --data --output",
 }
@@ -280,7 +281,7 @@ def _topic(name: str, args: Namespace) -> topics.KafkaTopic | str:
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return topics.subscribe(spark, _topic(args.source, args), args.max_per_trigger)
+    return topics.subscribe(spark, _topic(args.source, args), args.max_per_trigger, args.max_bytes)
 
 
 def _stream_target(spark: SparkSession, args: Namespace) -> StreamTarget:

@@ -24,13 +24,14 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None, max_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files that are in a folder or land there later, as a stream."""
+    """The Parquet files that are in a folder or land there later, as a stream. One limit may bound a trigger."""
     # By default Spark skips a new file whose timestamp is a week older than that of the newest.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    for option, limit in {"maxFilesPerTrigger": max_files, "maxBytesPerTrigger": max_bytes}.items():
+        if limit:
+            reader = reader.option(option, limit)
     return reader.parquet(folder)
 
 

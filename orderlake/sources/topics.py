@@ -92,16 +92,21 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
     return read_log(spark, folder).select("payload", record).select("payload", "record.*")
 
 
-def subscribe(spark: SparkSession, source: KafkaTopic | str, max_per_trigger: int | None = None) -> DataFrame:
+def subscribe(
+    spark: SparkSession, source: KafkaTopic | str, max_per_trigger: int | None = None, max_bytes: int | None = None
+) -> DataFrame:
     """Stream a topic from its earliest offsets.
 
-    `max_per_trigger` counts messages for Kafka and files for a folder. The rest waits for later triggers.
+    `max_per_trigger` counts messages for Kafka and files for a folder, which can take `max_bytes` instead. The
+    rest waits for later triggers.
     """
     if isinstance(source, KafkaTopic):
+        if max_bytes:
+            raise ValueError("a trigger on Kafka is bounded by messages, not bytes")
         options = source.reader_options(spark.sparkContext.defaultParallelism, max_per_trigger)
         return from_kafka_records(spark.readStream.load(format="kafka", **options))
-    messages = watch_folder(spark, source, ORDER_MESSAGES, max_per_trigger)
-    return messages.withMetadata("message_offset", {"backlog": source}) if max_per_trigger else messages
+    messages = watch_folder(spark, source, ORDER_MESSAGES, max_per_trigger, max_bytes)
+    return messages.withMetadata("message_offset", {"backlog": source}) if max_per_trigger or max_bytes else messages
 
 
 def backlog_folder(messages: DataFrame) -> str | None:

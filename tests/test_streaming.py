@@ -118,11 +118,11 @@ def test_an_incomplete_batch_waits_and_repeats_count_only_within_a_batch(inbox,
     assert tuples(target.side_table(landing.DEAD_LETTERS).read(), "message_offset", "reason") == [(50, "late_offset")]
 
 
-@pytest.mark.parametrize("files_per_trigger", [1, 2, None])
-def test_shuffled_files_give_the_same_batches_at_every_trigger_size(spark, inbox, target, files_per_trigger):
+@pytest.mark.parametrize("limit", [{"max_per_trigger": 1}, {"max_per_trigger": 2}, {"max_bytes": 1}, {}])
+def test_shuffled_files_give_the_same_batches_at_every_trigger_size(spark, inbox, target, limit):
     for offsets in (range(10, 20), range(21, 33, 2), range(10), range(20, 33, 2)):
         inbox.deliver([message(offset, offset // 2) for offset in offsets])
-    stream = subscribe(spark, str(inbox.folder), files_per_trigger)
+    stream = subscribe(spark, str(inbox.folder), **limit)
     with stopped_at_write("result", after_writing=True):
         ingest.ingest_full_batches(stream, target)
     written = tuples(ingest.ingest_full_batches(stream, target), "message_offset", "batch_no")
