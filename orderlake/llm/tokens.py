@@ -63,7 +63,7 @@ class _Encoder:
     """A tokenizer that is loaded on first use in each task, and remembers the ids of the words it has seen."""
 
     def __init__(self, definition: str):
-        self.definition, self.tokenizer = definition, None
+        self.definition, self.tokenizer, self.is_ending = definition, None, None
         self.spellings, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -75,23 +75,31 @@ class _Encoder:
         words = Words.of(texts)
         codes, entries = places_in(self.spellings, words.vocabulary), np.full(len(words.vocabulary), -1)
         entries[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
-        unseen = words.vocabulary.filter(entries < 0)
-        entries[entries < 0] = len(self.spellings) + np.arange(len(unseen))
+        new = np.flatnonzero(entries < 0)
+        new = new[pc.sort_indices(pc.utf8_is_alpha(words.vocabulary.take(new))).to_numpy()]
+        unseen, entries[new] = words.vocabulary.take(new), len(self.spellings) + np.arange(len(new))
         groups = (unseen[start : start + WORDS_PER_CALL] for start in range(0, len(unseen), WORDS_PER_CALL))
         self.spellings = pa.concat_arrays([self.spellings, unseen])
         self.ids = pa.concat_arrays([self.ids, *map(self._encode_words, groups)])
         return pc.binary_join(lists_of(self.ids.take(entries).take(words.codes), words.counts()), b"").to_pylist()
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """All words in one call with a fence after each, or one by one if that leaves their ends in doubt."""
+        """All words in one call if it is certain where the ids of each end, and otherwise one by one.
+
+        Words of letters alone end in a token that the vocabulary marks as an ending. Others get a fence.
+        """
         spellings, fence = words.to_numpy(zero_copy_only=False).tolist(), self._ids_of(FENCE)
-        ids = self._ids_of(f" {FENCE} ".join([*spellings, ""]))
-        is_fence = np.isin(ids, fence)
-        if len(fence) != 1 or np.count_nonzero(is_fence) != len(words):
+        if self.is_ending.any() and pc.all(pc.utf8_is_alpha(words)).as_py():
+            ids = self._ids_of(" ".join(spellings))
+            ends = np.flatnonzero(self.is_ending[ids]) + 1
+        else:
+            ids = self._ids_of(f" {FENCE} ".join([*spellings, ""]))
+            fences = np.flatnonzero(np.isin(ids, fence))
+            ids, ends = np.delete(ids, fences), fences - np.arange(len(fences))
+        if len(ends) != len(words):
             return pa.array(self.encode(spellings), pa.binary())
-        offsets = np.append(0, np.flatnonzero(is_fence) - np.arange(len(words))) * ID_TYPE.itemsize
-        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids[~is_fence])]
-        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+        offsets = (np.append(0, ends) * ID_TYPE.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
     def _ids_of(self, text: str) -> np.ndarray:
         if self.tokenizer is None:
@@ -100,4 +108,7 @@ class _Encoder:
             self.tokenizer = Tokenizer.from_str(self.definition)
             self.tokenizer.no_truncation()
             self.tokenizer.no_padding()
+            vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+            self.is_ending = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.is_ending[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)

@@ -17,7 +17,7 @@ from orderlake.llm.packing import LANE_STRIDE, OpenBins, assemble_sequences, pac
 from orderlake.llm.tokens import token_pieces, tokenizer_file
 from orderlake.schemas import BIGINT, INT, columns
 from tests.helpers import assert_same_rows, frame, tuples
-from tests.llm.texts import ODD_DOCUMENTS, documents, prose
+from tests.llm.texts import ODD_DOCUMENTS, SYLLABLES, documents, prose
 
 PIECES = columns(doc_id=BIGINT, piece=INT, length=BIGINT)
 
@@ -61,6 +61,7 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, vocabulary, word_by_word):
     rng = random.Random(0)
     fragments = [*" \t\n\x0b\x1c\x85\xa0'sΣİ1.é", "\N{COMBINING ACUTE ACCENT}", "'ll", "<|endoftext|>", "\U0001f600"]
     texts = ["".join(rng.choices(fragments, k=rng.randrange(40))) for _ in range(500)] + ["a " * 7, "a " * 8]
+    texts += ["~ a~ ~~", *(prose(0, 3_000, lang) for lang in SYLLABLES)]
     found = token_pieces(documents(spark, texts), tokenizer_file(vocabulary), 1, 8, word_by_word)
     assert sorted(tuples(found)) == list(expected_pieces(enumerate(texts), 8, vocabulary))
 
