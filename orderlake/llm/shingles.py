@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from orderlake.llm.batches import chunks, distinct, flattened, lists_of, offsets_of, per_text, ranges, struct_of
 from orderlake.llm.corpus import row_key
 from orderlake.llm.words import Words, window_hashes
-from orderlake.support.parallel import task_count
 
 HASH_BITS, SHORT_BITS = 56, 32
 BLOCK_SHINGLES = 1_000_000
@@ -63,13 +62,12 @@ def rare_first_sets(docs: DataFrame, members: DataFrame, width: int, min_shared_
     spark = docs.sparkSession
     load = members.agg(F.sum(F.greatest("n_shingles", F.shiftright("n_bytes", 3)) + ROW_SHINGLES)).first()[0] or 0
     n_parts = max(math.ceil(load / BLOCK_SHINGLES), spark.sparkContext.defaultParallelism)
-    n_tasks = max(n_parts // 2, task_count(spark))
 
     # A block holds texts, and beside them a row for each set that it stands for among all the copies.
-    block = F.pmod(F.xxhash64("row_key"), n_parts)
+    block = F.pmod(F.xxhash64("row_key"), n_parts).cast("int")
     texts = docs.select(row_key(), "text").select(block.alias("block"), "text")
     wanted = members.groupBy("digest").agg(F.min(block).alias("block"), F.count("*").alias("copies"))
-    blocks = texts.unionByName(wanted, allowMissingColumns=True).repartition(n_tasks, "block")
+    blocks = texts.unionByName(wanted, allowMissingColumns=True).repartitionById(n_parts, "block")
 
     def count(rows: pa.Table) -> pa.Table:
         return _count_block(rows, width, n_parts)
@@ -77,9 +75,9 @@ def rare_first_sets(docs: DataFrame, members: DataFrame, width: int, min_shared_
     def order(rows: pa.Table, replies: pa.Table) -> pa.Table:
         return _order_block(rows, replies, width, n_parts, min_shared_percent)
 
-    message = "sender long, bucket long, shorts array<int>, counts array<int>"
-    counted = blocks.groupBy("block").applyInArrow(count, message).repartition(n_tasks, "bucket")
-    replies = counted.groupBy("bucket").applyInArrow(_total_bucket, message).repartition(n_tasks, "sender")
+    message = "sender int, bucket int, shorts array<int>, counts array<int>"
+    counted = blocks.groupBy("block").applyInArrow(count, message).repartitionById(n_parts, "bucket")
+    replies = counted.groupBy("bucket").applyInArrow(_total_bucket, message).repartitionById(n_parts, "sender")
     answered = blocks.groupBy("block").cogroup(replies.groupBy("sender"))
     return answered.applyInArrow(order, "digest binary, copies long, size long, tokens array<long>")
 
@@ -90,8 +88,8 @@ def _count_block(rows: pa.Table, width: int, n_buckets: int) -> pa.Table:
     buckets, lengths = np.unique(slots >> SHORT_BITS, return_counts=True)
     return pa.table(
         {
-            "sender": np.full(len(buckets), rows["block"][0].as_py()),
-            "bucket": buckets,
+            "sender": np.full(len(buckets), rows["block"][0].as_py(), np.int32),
+            "bucket": buckets.astype(np.int32),
             "shorts": lists_of(slots.astype(np.int32), lengths),
             "counts": lists_of(counts.astype(np.int32), lengths),
         }
@@ -110,7 +108,7 @@ def _total_bucket(messages: pa.Table) -> pa.Table:
 
 def _order_block(rows: pa.Table, replies: pa.Table, width: int, n_buckets: int, min_shared_percent: int) -> pa.Table:
     (shorts, lengths), (totals, _) = flattened(replies["shorts"]), flattened(replies["counts"])
-    slots = np.repeat(replies["bucket"].to_numpy(), lengths) << SHORT_BITS | shorts.view(np.uint32)
+    slots = np.repeat(replies["bucket"].to_numpy().astype(np.int64), lengths) << SHORT_BITS | shorts.view(np.uint32)
     ascending = np.argsort(slots)
     slots = np.append(slots[ascending], np.iinfo(np.int64).max)
     commonness = (4 * np.log2(totals[ascending])).astype(np.int64)
