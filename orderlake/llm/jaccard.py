@@ -1,10 +1,11 @@
 """An exact Jaccard self-join on word shingles by PPJoin+ (Xiao, Wang, Lin and Yu, "Efficient similarity joins for
 near duplicate detection", 2008).
 
-Copies are collapsed into one set. Two sets can be similar only if their rare-first prefixes share a shingle. Sets
-are seated in tiles of bounded size, like ones together, and an equi-join on prefix shingles finds which sets of
+Copies are collapsed into one set, and sets that differ only in shingles that nobody shares, such as the pages of a
+template, into one record. Two records can be similar only if their rare-first prefixes share a shingle. Records
+are seated in tiles of bounded size, like ones together, and an equi-join on prefix shingles finds which records of
 which tiles have to meet. Each pair of tiles is one cell, so a large group of near copies is spread over many tasks,
-and a pair of sets meets in exactly one. There it passes the length, positional and suffix filters and is verified.
+and two records meet in exactly one. There they pass the length, positional and suffix filters and are verified.
 """
 
 from collections.abc import Iterator
@@ -63,7 +64,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every link between different sets: the least ids `a` <= `b` of their copies, `overlap` and `jaccard`."""
     members = materialize(set_members(docs, similarity.width), "members")
-    sets = _seated_sets(docs, members, similarity)
+    sets = _seated(rare_first_sets(docs, members, similarity.width, similarity.percent), similarity)
 
     def list_pairs(cell: pa.Table) -> pa.Table:
         cell, found = _by_size(cell), [np.zeros((4, 0), np.int64)]
@@ -85,8 +86,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's `row_key`, `n_shingles` and `n_links`, and the key of the `first` row of its component."""
     members = materialize(set_members(docs, similarity.width), "members")
-    sets = _seated_sets(docs, members, similarity)
-    linked = _linked_sets(sets, similarity).join(sets.select("seat", "digest"), "seat")
+    linked = _linked_sets(rare_first_sets(docs, members, similarity.width, similarity.percent), similarity)
 
     doc_id = F.col("row_key.doc_id")
     classes = (
@@ -110,7 +110,26 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _linked_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """For the `seat` of each linked set, its `component` and the rows that its `links` reach. No pair is emitted."""
+    """For the `digest` of each linked set, its `component` and the rows that its `links` reach.
+
+    Sets of one shape have the same links to all others, and link with each other if what they share is enough.
+    """
+    sets = materialize(sets, "sets")
+    records = sets.groupBy("shape", "size", "n_shared", "tokens").agg(F.sum("copies").alias("copies"))
+    records = _seated(records, similarity)
+    shapes = records.select("shape", "seat", F.col("copies").alias("rows"))
+    shapes = materialize(shapes.join(_linked_records(records, similarity), "seat", "left"), "shapes")
+    is_mutual = 100 * F.col("n_shared") >= similarity.percent * (2 * F.col("size") - F.col("n_shared"))
+    links = F.zeroifnull("links") + F.when(is_mutual, F.col("rows") - F.col("copies")).otherwise(0)
+    return (
+        lookup(sets.drop("tokens"), shapes, ["shape"], "inner")
+        .select("digest", links.alias("links"), F.coalesce("component", "seat").alias("component"))
+        .where(F.col("links") > 0)
+    )
+
+
+def _linked_records(records: DataFrame, similarity: Similarity) -> DataFrame:
+    """For the `seat` of each linked record, its `component` and the rows that its `links` reach."""
 
     def summarize(cell: pa.Table) -> pa.Table:
         cell = _by_size(cell)
@@ -124,8 +143,8 @@ def _linked_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
             roots[merging[roots]] = merging.argmax()
         return pa.table({"seat": seats, "root": seats[roots], "links": links}).filter(links > 0)
 
-    # A set has a root in each cell that it visits. Joining those roots joins the cells' components.
-    rooted = _cells(sets, similarity).applyInArrow(summarize, "seat long, root long, links long")
+    # A cell emits no pairs, only a root for each record. Joining a record's roots joins the cells' components.
+    rooted = _cells(records, similarity).applyInArrow(summarize, "seat long, root long, links long")
     rooted = materialize(rooted, "roots")
     linked = rooted.groupBy("seat").agg(F.min("root").alias("node"), F.sum("links").alias("links"))
     edges = rooted.join(linked, "seat").select(F.col("root").alias("a"), F.col("node").alias("b"))
@@ -134,8 +153,8 @@ def _linked_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return labelled.select("seat", "links", F.coalesce("component", "node").alias("component"))
 
 
-def _seated_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each set that may have a partner a unique `seat` and a `tile`.
+def _seated(records: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each record a unique `seat` and a `tile`.
 
     Near copies agree on their commoner tokens, so they tend to share an anchor, the min-hash of those. A crowded
     anchor is spread over tiles of its own, and the others are hashed whole into shared tiles.
@@ -146,21 +165,20 @@ def _seated_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) ->
         "anchor": F.array_min(F.transform(commoner, lambda token: F.xxhash64(token))),
         "tiles": F.greatest(F.size("tokens") / TOKENS_PER_SEAT, F.lit(1)) / similarity.tile_seats,
     }
-    sets = rare_first_sets(docs, members, similarity.width, similarity.percent)
-    sets, n_tiles = materialize(sets.withColumns(seating), "sets"), F.ceil(F.sum("tiles"))
-    crowded = sets.groupBy("anchor").agg(F.when(F.sum("tiles") > CROWDED_TILES, n_tiles).alias("own_tiles")).dropna()
-    own_tile = F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), "own_tiles"))
-    shared_tile = F.pmod("anchor", sets.agg(n_tiles).first()[0] or 1)
+    stored, n_tiles = materialize(records.withColumns(seating), "records"), F.ceil(F.sum("tiles"))
+    crowded = stored.groupBy("anchor").agg(F.when(F.sum("tiles") > CROWDED_TILES, n_tiles).alias("own_tiles")).dropna()
+    own_tile = F.xxhash64("anchor", F.pmod(F.xxhash64("seat"), "own_tiles"))
+    shared_tile = F.pmod("anchor", stored.agg(n_tiles).first()[0] or 1)
     tile = F.when(F.col("own_tiles").isNull(), shared_tile).otherwise(own_tile).alias("tile")
-    seated = lookup(sets, materialize(crowded, "anchors"), ["anchor"])
-    return seated.select("digest", "copies", "size", "tokens", "seat", tile)
+    return lookup(stored, materialize(crowded, "anchors"), ["anchor"]).select(*records.columns, "seat", tile)
 
 
-def _cells(sets: DataFrame, similarity: Similarity) -> GroupedData:
-    """All sets of each tile, and for each two tiles the sets whose prefix has a shingle of a prefix in the other."""
+def _cells(records: DataFrame, similarity: Similarity) -> GroupedData:
+    """All records of each tile, and for each two tiles those whose prefix has a shingle of a prefix in the other."""
+    records = records.select("seat", "tile", "copies", "size", "tokens")
     prefix = F.slice("tokens", 1, F.size("tokens") - F.ceil(F.col("size") * similarity.percent / 100).cast("int") + 1)
     postings = (
-        sets.select("tile", "seat", F.explode(prefix).alias("token"))
+        records.select("tile", "seat", F.explode(prefix).alias("token"))
         .groupBy("token", "tile")
         .agg(F.array_sort(F.collect_list("seat")).alias("seats"))
     )
@@ -171,9 +189,9 @@ def _cells(sets: DataFrame, similarity: Similarity) -> GroupedData:
         .agg(F.array_distinct(F.flatten(F.collect_set("seats"))).alias("seats"))
         .select("host", F.explode("seats").alias("seat"))
     )
-    guests = sets.join(visits, "seat").unionByName(sets.withColumn("host", F.col("tile")))
+    guests = records.join(visits, "seat").unionByName(records.withColumn("host", F.col("tile")))
     cells = guests.withColumns({"low": F.least("tile", "host"), "high": F.greatest("tile", "host")})
-    return spread_by(cells.drop("digest"), "low", "high").groupBy("low", "high")
+    return spread_by(cells, "low", "high").groupBy("low", "high")
 
 
 def _by_size(cell: pa.Table) -> pa.Table:

@@ -55,9 +55,9 @@ def set_members(docs: DataFrame, width: int) -> DataFrame:
 def rare_first_sets(docs: DataFrame, members: DataFrame, width: int, min_shared_percent: int) -> DataFrame:
     """Each distinct set that shares at least `min_shared_percent` of its shingles with other sets.
 
-    It has its `digest`, `copies`, `size`, and as `tokens` the shared shingles, ascending. A token's high bits are
-    the logarithm of the number of sets that hold it, so that is the rare-first order. Shingles that no other set
-    holds would come first and can match nothing, so they count only in `size`.
+    It has its `digest`, `copies`, `size`, and as `tokens` its `n_shared` shared shingles, ascending. A token's high
+    bits are the logarithm of the number of sets that hold it, so that is the rare-first order. Shingles that no other
+    set holds would come first and can match nothing, so they count only in `size`. `shape` digests size and tokens.
     """
     spark = docs.sparkSession
     load = members.agg(F.sum(F.greatest("n_shingles", F.shiftright("n_bytes", 3)) + ROW_SHINGLES)).first()[0] or 0
@@ -65,7 +65,7 @@ def rare_first_sets(docs: DataFrame, members: DataFrame, width: int, min_shared_
 
     # A block holds texts, and beside them a row for each set that it stands for among all the copies.
     block = F.pmod(F.xxhash64("row_key"), n_parts).cast("int")
-    texts = docs.select(row_key(), "text").select(block.alias("block"), "text")
+    texts = docs.select(row_key(), "text").select(block.alias("block"), F.make_valid_utf8("text").alias("text"))
     wanted = members.groupBy("digest").agg(F.min(block).alias("block"), F.count("*").alias("copies"))
     blocks = texts.unionByName(wanted, allowMissingColumns=True).repartitionById(n_parts, "block")
 
@@ -79,7 +79,8 @@ def rare_first_sets(docs: DataFrame, members: DataFrame, width: int, min_shared_
     counted = blocks.groupBy("block").applyInArrow(count, message).repartitionById(n_parts, "bucket")
     replies = counted.groupBy("bucket").applyInArrow(_total_bucket, message).repartitionById(n_parts, "sender")
     answered = blocks.groupBy("block").cogroup(replies.groupBy("sender"))
-    return answered.applyInArrow(order, "digest binary, copies long, size long, tokens array<long>")
+    ordered = answered.applyInArrow(order, "digest binary, shape binary, copies long, size long, tokens array<long>")
+    return ordered.withColumn("n_shared", F.size("tokens").cast("long"))
 
 
 def _count_block(rows: pa.Table, width: int, n_buckets: int) -> pa.Table:
@@ -120,9 +121,10 @@ def _order_block(rows: pa.Table, replies: pa.Table, width: int, n_buckets: int,
         shared = slots[places] == own
         if 100 * np.count_nonzero(shared) >= min_shared_percent * len(shingles):
             tokens = np.sort(commonness[places[shared]] << HASH_BITS | shingles[shared])
-            records.append({"digest": digest, "copies": copies, "size": len(shingles), "tokens": tokens})
-    types = {"digest": pa.binary(), "copies": pa.int64(), "size": pa.int64(), "tokens": pa.list_(pa.int64())}
-    return pa.Table.from_pylist(records, pa.schema(types))
+            records.append((digest, _digest(np.append(tokens, len(shingles))), copies, len(shingles), tokens))
+    binary, long = pa.binary(), pa.int64()
+    fields = {"digest": binary, "shape": binary, "copies": long, "size": long, "tokens": pa.list_(long)}
+    return pa.Table.from_struct_array(pa.array(records, pa.struct(fields)))
 
 
 def _wanted_sets(rows: pa.Table, width: int) -> list[tuple[bytes, int, np.ndarray]]:

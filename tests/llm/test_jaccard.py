@@ -1,8 +1,8 @@
 """The join finds exactly the links of a comparison of all pairs, however its work is divided."""
 
 import random
-import re
 from itertools import combinations
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -39,14 +39,17 @@ def expected_groups(texts):
 
 @pytest.fixture(scope="module")
 def texts():
-    """A large group of near copies, a chain, the exact threshold, shared passages, copies and short texts."""
+    """A large group of near copies, a chain, the exact threshold, shared passages, forms, copies and short texts."""
     rng, base, drifting = random.Random(0), prose("base", 150), prose("chain", 200)
     near = [with_replaced(base, rng.sample(range(150), rng.randrange(5)), rng.choice("xy")) for _ in range(120)]
     chain = [with_replaced(drifting, range(0, 20 * step, 10)) for step in range(10)]
     counting = [" ".join(f"w{number}" for number in range(n_words)) for n_words in (104, 84, 67)]
     sharing = [f"{prose('notice', 70)} {prose(number, 30)}" for number in range(20)]
+    form = prose("form", 94)
+    filled = [f"{form} {prose(f'{number}-{extra}', extra, 'bb')}" for number in range(4) for extra in (3, 14, 22)]
     short = ["a b", "A\tb\n", "a b c", "É", "é", "a a a a a", "a a a a a a a", "a a a a", "", " ", None]
-    return rng.sample(found := [*near, *chain, *counting, *sharing, *short, *[base.upper()] * 30], len(found))
+    found = [*near, *chain, *counting, *sharing, *filled, *short, *[base.upper()] * 30]
+    return rng.sample(found, len(found))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -89,6 +92,14 @@ def test_the_corpus_against_brute_force(spark, medium_dir):
     assert_same_rows(tuples(queries.near_duplicates(spark, medium_dir)), expected_groups(texts))
 
 
+def test_the_pages_of_a_template_are_compared_as_one(spark):
+    texts = [f"{prose('template', 60)} number{number}" for number in range(20_000)]
+    with patch.object(jaccard, "_cells", wraps=jaccard._cells) as cells:
+        found = near_duplicate_groups(documents(spark, texts))
+    assert set(tuples(found, "component_id", "n_links")) == {(0, 19_999)}
+    assert cells.call_args.args[0].count() < 10
+
+
 def test_very_long_texts_are_compared_to_their_ends(spark):
     texts = [VERY_LONG, f"changed {VERY_LONG}", VERY_LONG[: len(VERY_LONG) // 2] + prose("other", 200_000)]
     found = near_duplicate_groups(documents(spark, texts))
