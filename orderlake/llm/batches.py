@@ -1,4 +1,4 @@
-"""Run array code over a text column in chunks of bounded size."""
+"""Run array code over a text column in chunks of bounded size. Bytes that are not UTF-8 arrive as U+FFFD."""
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -27,7 +27,7 @@ def per_text(kernel: Callable[[pa.Array], pa.Array], text: Column | str, returns
         return pa.concat_arrays([kernel(texts[part].fill_null("")) for part in chunks(texts)])
 
     bound_batches(SparkSession.active())
-    return F.arrow_udf(apply, returns)(text)
+    return F.arrow_udf(apply, returns)(F.make_valid_utf8(text))
 
 
 def per_chunk(rows: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
@@ -39,7 +39,7 @@ def per_chunk(rows: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema:
                 yield pa.record_batch(kernel(batch[part]))
 
     bound_batches(rows.sparkSession)
-    return rows.mapInArrow(apply, schema)
+    return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(apply, schema)
 
 
 def bound_batches(spark: SparkSession) -> None:

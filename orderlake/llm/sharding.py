@@ -57,8 +57,9 @@ def assign_shards(
 
     shards = labels.drop("moved").union(_level(nodes.where(~F.col("linked")), total[False], loads)).drop("size")
     rows = docs.drop("shard", "slot").select("doc_id", F.lit(1).alias("size"), F.struct("*").alias("row"))
+    rows = rows.withColumn("row_hash", F.xxhash64(F.col("row").cast("string")))
     placed = materialize(join_nulls_equal(rows, shards, ["doc_id"], "inner"), "shards")
-    return _with_size_before(placed, ["shard"], "slot", ties=["row"]).select("row.*", "shard", "slot")
+    return _with_size_before(placed, ["shard"], "slot", ties=["row_hash"]).select("row.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

@@ -9,7 +9,15 @@ from hypothesis import strategies as st
 
 from orderlake.llm import queries
 from orderlake.llm.corpus import read_corpus
-from orderlake.llm.html_text import LINK_WORDS, WORDS, best_region, extract_text, fit_weights, label_by_markup, main_text
+from orderlake.llm.html_text import (
+    LINK_WORDS,
+    WORDS,
+    best_region,
+    extract_text,
+    fit_weights,
+    label_by_markup,
+    main_text,
+)
 from orderlake.schemas import BIGINT, STRING, columns
 from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm.texts import PAGES, prose
@@ -33,7 +41,7 @@ def test_the_scan_finds_the_best_sum(scores):
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<article><h1>A</h1><p>un<b>believ</b>able<br>b &amp;&#32;\n c &lt;p&gt;</article>", "A unbelievable b & c <p>"),
+        ("<article><h1>A</h1><p>un<b>us</b>able<br>b &amp;&#32;\n c &lt;p&gt;</article>", "A unusable b & c <p>"),
         ("<ARTICLE><p title='a > b'>1 < 2<script>x = '</article>'</script><!-- <p>c --></ARTICLE>", "1 < 2"),
         ("<article><p>a</p><div class='ad-slot'><div>buy</div>now</div><aside>x</aside><p>b</p></article>", "a b"),
         ("<article><p class=notice>x<p>a<form><input>x</form><table><tr><td>b<td>c</table></article>", "a b c"),
@@ -66,7 +74,7 @@ def test_labelled_pages_teach_which_tags_end_the_content(spark, weights):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from(["<", ">", "</", "<p", "<nav>", "</p>", "<main>", "<a ", "='", "&#", "9" * 5_000, "x"])))
+@given(st.lists(st.sampled_from([*"<>x", "</", "<p", "<nav>", "</p>", "<main>", "<a ", "='", "&#", "9" * 5_000])))
 def test_any_markup_gives_some_text(weights, fragments):
     assert isinstance(main_text("".join(fragments), weights), str)
 
@@ -82,7 +90,7 @@ def test_the_pages_against_their_article_elements(spark, medium_dir):
 
 def test_odd_rows(spark, with_clashes):
     very_long = "<article>" + "<div><p>é\N{GRINNING FACE}" * 100_000 + "</article>"
-    rows = [(1, None, None), (2, "u", ""), (None, "u", "plain"), (3, "u", "<p>a"), (3, "u", "<p>a"), (4, "u", very_long)]
+    rows = [(1, None, None), (2, "u", ""), (None, "u", "plain"), *[(3, "u", "<p>a")] * 2, (4, "u", very_long)]
     pages = with_clashes(frame(spark, PAGES, rows))
     found = tuples(extract_text(pages, fit_weights(label_by_markup(pages))), "page_id", "n_chars")
     assert_same_rows(found, [(1, 0), (2, 0), (None, 5), (3, 1), (3, 1), (4, 299_999)])

@@ -49,6 +49,12 @@ def test_counts_on_awkward_texts(spark, references):
     assert [row[-1] for row in found[-2:]] == [False, True]
 
 
+def test_bytes_that_are_not_text_count_as_replacement_characters(spark, references):
+    # The text is deliberately corrupted.
+    broken = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF2062' AS STRING) AS text")
+    assert tuples(judge_quality(broken, references), "n_words", "word_chars") == [(2, 3)]
+
+
 def test_jensen_shannon_distance():
     distances = jensen_shannon(np.array([[1, 0], [0, 1], [0.5, 0.5]]), np.array([1, 0]))
     assert distances == pytest.approx([0, 1, 0.557923], abs=1e-6)
@@ -95,4 +101,5 @@ def test_odd_rows(odd_docs):
 
 def test_empty_tables(spark, no_docs, references):
     assert fit_references(no_docs) == [] == judge_quality(no_docs, references).collect()
-    assert tuples(judge_quality(documents(spark, [prose(0, 50).upper()]), []), "word_distance", "kept") == [(None, True)]
+    without_references = judge_quality(documents(spark, [prose(0, 50).upper()]), [])
+    assert tuples(without_references, "word_distance", "kept") == [(None, True)]

@@ -66,9 +66,11 @@ def test_the_pages_against_brute_force(spark, medium_dir):
 
 def test_odd_rows(spark, with_clashes):
     very_long = "x://" + "a." * 100_000 + "net" + "/a" * 100_000
-    urls = [(1, None), (2, ""), (3, "://"), (None, "x://net/\n"), (4, very_long), *[(5, "x://a.net/")] * 2, (5, "x://b/")]
+    urls = [(1, None), (2, ""), (3, "://"), (None, "x://net/\n"), (4, very_long)]
+    urls += [(5, "x://a.net/"), (5, "x://a.net/"), (5, "x://b/")]
     pages = with_clashes(frame(spark, PAGES, [(*page, None) for page in urls]))
-    rules = [("block", "NET", "/"), ("block", "NET", "/"), ("block", "b", None), ("block", None, "/"), (None, "net", "/a")]
+    rules = [("block", "NET", "/"), ("block", "NET", "/"), ("block", "b", None)]
+    rules += [("block", None, "/"), (None, "net", "/a")]
     found = judge_urls(pages, with_clashes(frame(spark, RULES, rules)))
     assert_same_rows(tuples(found), [judged(*page, [("block", "net", "/"), ("block", "b", "")]) for page in urls])
 
