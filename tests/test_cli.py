@@ -71,8 +71,9 @@ def test_a_query_by_name(spark, small_dir, tmp_path):
 
 @pytest.mark.parametrize("commands", ["refresh refresh merge load", "merge load refresh load merge"])
 def test_jobs_that_share_silver_store_no_version_twice(spark, run, table, small_dir, capsys, commands):
-    feed, runs = f"--source {small_dir}/order_feed.parquet", f"--runs {small_dir}/load_runs.parquet"
-    lines = {"refresh": f"refresh-gold {feed}", "merge": f"merge-runs {feed} {runs}", "load": f"load-runs {feed} {runs}"}
+    feed = f"--source {small_dir}/order_feed.parquet"
+    listed = f"{feed} --runs {small_dir}/load_runs.parquet"
+    lines = {"refresh": f"refresh-gold {feed}", "merge": f"merge-runs {listed}", "load": f"load-runs {listed}"}
     for command in commands.split():
         run(lines[command])
     versions = tuples(table("silver_orders_clean_versions"), "run_id", "row_seq")
