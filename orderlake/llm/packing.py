@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.support.parallel import spread_by
 from orderlake.support.scratch import materialize
 
 WAVES_PER_LANE = 8
@@ -69,23 +68,20 @@ def pack_pieces(pieces: DataFrame, capacity: int, open_bins: int = 512) -> DataF
     if misfits:
         raise ValueError(f"{misfits} pieces have no length between 1 and {capacity}")
     n_waves = math.ceil((total or 1) / (capacity * open_bins))
+    n_lanes = math.ceil(n_waves / WAVES_PER_LANE)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = None
+        bins = OpenBins(capacity, open_bins)
         for batch in batches:
-            lanes, places = batch["lane"].to_numpy(), []
-            for lane, length in zip(lanes.tolist(), batch["row"].field("length").to_pylist()):
-                if lane != current:
-                    current, bins = lane, OpenBins(capacity, open_bins)
-                places.append(bins.place(length))
+            places = [bins.place(length) for length in batch["row"].field("length").to_pylist()]
             numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
-            ids = lanes * LANE_STRIDE + numbers
+            ids = batch["lane"].to_numpy().astype(np.int64) * LANE_STRIDE + numbers
             yield pa.record_batch({"row": batch["row"], "sequence_id": ids, "offset": offsets})
 
     wave = F.pmod(F.xxhash64("doc_id", "piece"), n_waves)
-    lane = wave % math.ceil(n_waves / WAVES_PER_LANE)
+    lane, ties = (wave % n_lanes).cast("int"), ["row.doc_id", "row.piece", F.col("row").cast("string")]
     dealt = pieces.select(lane.alias("lane"), wave.alias("wave"), F.struct("*").alias("row"))
-    stream = spread_by(dealt, "lane").sortWithinPartitions("lane", "wave", F.desc("row.length"), "row")
+    stream = dealt.repartitionById(n_lanes, "lane").sortWithinPartitions("wave", F.desc("row.length"), *ties)
     schema = stream.select("row").schema.add("sequence_id", "long").add("offset", "long")
     return stream.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
 
