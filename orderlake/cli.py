@@ -107,7 +107,7 @@ def roll_back(spark: SparkSession, args: Namespace) -> None:
     raw = warehouse.table(BRONZE).read()
     runs = column_of(spark, "run_id", args.run_ids) if args.run_ids else silver.poor_runs(raw)
     silver.withdraw(runs, warehouse)
-    _deliver({"rollbacks": silver.roll_back(raw, warehouse)}, args, warehouse.folder)
+    _deliver({"rollbacks": silver.roll_back(raw, warehouse, _rules(args))}, args, warehouse.folder)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -229,7 +229,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     merge_runs: f"{LOADING} --runs",
     merge_with_deletes: f"{LOADING} --history",
     refresh_gold: LOADING,
-    roll_back: "--warehouse --database --run-ids --output",
+    roll_back: "--warehouse --database --run-ids --rules --statuses --output",
     compact: "--warehouse --database",
     full_refresh: f"{LOADING} --target",
     replace_table: f"{LOADING} --target",

@@ -68,14 +68,14 @@ def withdraw(runs: DataFrame, warehouse: Warehouse) -> None:
     warehouse.table(WITHDRAWN_RUNS).append_missing(runs.select("run_id").distinct(), F.lit(True))
 
 
-def roll_back(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+def roll_back(feed: DataFrame, warehouse: Warehouse, rules: Rules = STRICT) -> DataFrame:
     """Make silver what it would be had the withdrawn runs never loaded, and return the log of rollbacks.
 
     Compaction may have removed the versions that those runs replaced, so they are rebuilt from `feed`, the
     raw rows of all loaded runs, which is only read. Imported versions cannot be rebuilt that way, so after
     a compaction import the history again first. The log has a row for each key that a withdrawn run held:
     'restored' with the row that holds it now, or 'removed'. Months without such runs are not rewritten,
-    and gold keeps the figures that those runs published.
+    and gold keeps the figures that those runs published. `rules` are those that silver was loaded under.
     """
     silver, rollbacks = warehouse.table(SILVER), warehouse.table(ROLLBACK_LOG)
     register = warehouse.table(WITHDRAWN_RUNS).read()
@@ -88,7 +88,7 @@ def roll_back(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     stored, orders = flagged.where(silver.in_partitions(months)), affected.select("order_id")
     raw = lookup(lookup(feed, register, ["run_id"], "left_anti"), orders, ["order_id"], "left_semi", like=feed)
     held = lookup(stored, orders, ["order_id"], "left_semi")
-    successions = materialize(_successions(held, as_versions(raw)), "successions")
+    successions = materialize(_successions(held, as_versions(raw, rules)), "successions")
     entries = successions.select(
         *SILVER.key,
         "bad_run_id",

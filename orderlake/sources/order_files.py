@@ -34,7 +34,7 @@ FORMAT_OPTIONS = {
         "enforceSchema": "false",
         "dateFormat": "yyyy-MM-dd",
     },
-    "json": {"allowSingleQuotes": "false", "dateFormat": "yyyy-MM-dd"},
+    "json": {"dateFormat": "yyyy-MM-dd"},
 }
 
 
