@@ -27,6 +27,7 @@ from orderlake.support.scratch import materialize
 
 TOKENS_PER_SEAT, CROWDED_TILES = 1_024, 0.25
 SUFFIX_PARTS = 8
+MAX_REPEATS = 100
 
 
 @dataclass(frozen=True)
@@ -49,21 +50,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     with nothing. Repeated rows are copies of each other. Rows with a null id link like any other, and name a
     component only if it has no other id. Other columns are ignored, and no rows give no rows.
     """
-    grouped = _grouped_rows(docs, similarity)
+    grouped = _grouped_rows(*_texts_and_members(docs, similarity), similarity)
     return grouped.select("row_key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each component, the one row with the least id, with all its columns. Of repeated rows one stays."""
-    firsts = _grouped_rows(docs, similarity).where(F.col("row_key") == F.col("first")).select("row_key")
-    rows = docs.select(row_key(), F.struct("*").alias("row"))
-    kept = rows.join(materialize(firsts, "firsts"), "row_key", "semi")
-    return first_per_key(kept, ["row_key"], [F.xxhash64(F.to_json("row"))]).select("row.*")
+    docs, members = _texts_and_members(docs, similarity)
+    firsts = _grouped_rows(docs, members, similarity).where(F.col("row_key") == F.col("first")).select("row_key")
+    return _one_per_key(_keyed(docs).join(materialize(firsts, "firsts"), "row_key", "semi"))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every link between different sets: the least ids `a` <= `b` of their copies, `overlap` and `jaccard`."""
-    members = materialize(set_members(docs, similarity.width), "members")
+    docs, members = _texts_and_members(docs, similarity)
     sets = _seated(rare_first_sets(docs, members, similarity.width, similarity.percent), similarity)
 
     def list_pairs(cell: pa.Table) -> pa.Table:
@@ -83,9 +83,27 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     return pairs.select(ends[0].alias("a"), ends[1].alias("b"), "overlap", jaccard)
 
 
-def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's `row_key`, `n_shingles` and `n_links`, and the key of the `first` row of its component."""
+def _texts_and_members(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """`docs` with much repeated rows only once, since no hash can spread those, and the set of every row."""
     members = materialize(set_members(docs, similarity.width), "members")
+    repeated = members.groupBy("row_key").count().where(F.col("count") > MAX_REPEATS).select("row_key")
+    if not repeated.count():
+        return docs, members
+    rows, repeated = _keyed(docs), materialize(repeated, "repeated")
+    others = rows.join(repeated, "row_key", "anti").select("row.*")
+    return others.union(_one_per_key(rows.join(repeated, "row_key", "semi"))), members
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key(), F.struct("*").alias("row"))
+
+
+def _one_per_key(keyed: DataFrame) -> DataFrame:
+    return first_per_key(keyed, ["row_key"], [F.xxhash64(F.col("row").cast("string"))]).select("row.*")
+
+
+def _grouped_rows(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's `row_key`, `n_shingles` and `n_links`, and the key of the `first` row of its component."""
     linked = _linked_sets(rare_first_sets(docs, members, similarity.width, similarity.percent), similarity)
 
     doc_id = F.col("row_key.doc_id")

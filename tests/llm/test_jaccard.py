@@ -13,8 +13,8 @@ from orderlake.llm import jaccard, queries
 from orderlake.llm.corpus import read_corpus
 from orderlake.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.brute_force import groups_of
-from tests.helpers import assert_same_rows, tuples
-from tests.llm.texts import VERY_LONG, documents, prose, with_replaced
+from tests.helpers import assert_same_rows, frame, tuples
+from tests.llm.texts import DOCUMENTS, ORDINARY, VERY_LONG, documents, prose, with_replaced
 
 
 def shingles(text):
@@ -100,6 +100,14 @@ def test_the_pages_of_a_template_are_compared_as_one(spark):
     assert cells.call_args.args[0].count() < 10
 
 
+def test_a_much_repeated_row_enters_the_join_once(spark):
+    docs = frame(spark, DOCUMENTS, [(7, f"{ORDINARY} end", "aa", "web", 0), *[(None, ORDINARY, "aa", "web", 0)] * 500])
+    with patch.object(jaccard, "rare_first_sets", wraps=jaccard.rare_first_sets) as ordering:
+        assert tuples(near_duplicate_groups(docs), "component_id", "n_links") == [(7, 500)] * 501
+    assert ordering.call_args.args[0].count() == 2
+    assert tuples(drop_near_duplicates(docs), "doc_id") == [(7,)]
+
+
 def test_very_long_texts_are_compared_to_their_ends(spark):
     texts = [VERY_LONG, f"changed {VERY_LONG}", VERY_LONG[: len(VERY_LONG) // 2] + prose("other", 200_000)]
     found = near_duplicate_groups(documents(spark, texts))
