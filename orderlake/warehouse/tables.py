@@ -241,10 +241,12 @@ class Table:
         target = f"{'OVERWRITE' if overwrite else 'INTO'} {self.name} WITH ({options})"
         self.spark.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows=self._arranged(rows))
 
-    def _empty_partition(self, value: object) -> None:
+    def _empty_partition(self, value: str | None) -> None:
+        """Overwrite a partition with no rows and no files. It goes by path, as INSERT cannot name a null number."""
+        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        no_rows = self.spark.range(0, numPartitions=1).withColumn("part", F.col("id")).write.partitionBy("part")
+        no_rows.save(_partition_folders(self.folder)[value].path, "parquet", "overwrite", **options)
         partition = f"PARTITION ({self.spec.partition_by} = :value)"
-        no_rows = f"SELECT {', '.join(['NULL'] * (len(self.spec.schema) - 1))} WHERE false"
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} {no_rows}", {"value": value})
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}", {"value": value})
 
 

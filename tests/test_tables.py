@@ -87,6 +87,16 @@ def test_a_rewrite_stopped_after_moving_files_in_does_not_lose_them(warehouse, r
     assert_same_rows(tuples(warehouse.table(VERSIONED).read().drop("deleted")), CURRENT)
 
 
+def test_the_null_partition_of_a_number_can_be_rewritten_and_emptied(spark, warehouse):
+    numbered = columns(item=BIGINT, shelf=BIGINT)
+    table = warehouse.table(replace(PLAIN, schema=numbered))
+    table.append(frame(spark, numbered, [(1, None), (2, None), (3, 7)]))
+    table.rewrite(table.read().where("item = 1"), [None])
+    assert_same_rows(tuples(table.read()), [(1, None), (3, 7)])
+    table.replace_all(frame(spark, numbered, [(4, 8)]))
+    assert tuples(table.read()) == [(4, 8)] and len(data_files(table.folder.path)) == 1
+
+
 def test_a_catalog_that_has_forgotten_a_table_finds_its_files(spark, warehouse, revised):
     elsewhere = Warehouse(spark, warehouse.folder.path, database=f"{warehouse.database}_anew")
     assert_same_rows(tuples(elsewhere.table(VERSIONED).current()), CURRENT)
