@@ -15,11 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import distinct, flattened, lists_of, per_chunk, per_text
 from orderlake.llm.corpus import random_draw
+from orderlake.llm.families import family_of
 from orderlake.llm.words import Words, places_in
 from orderlake.support.scratch import materialize
 
@@ -47,15 +48,19 @@ THRESHOLD = 0.3
 class Training:
     """`max_rows` bounds the labelled sample and the distinct sentence pairs, and `max_features` the model.
 
-    A feature is considered if it multiplies the odds of toxicity by `min_lift` and its chi-squared statistic
-    reaches `min_evidence`. `sparsity` weighs the L1 penalty, and `pairing` the counterfactual one.
+    The sample holds at most `max_copies` exact or near copies of a text with each label. A feature is considered if
+    it multiplies the odds of toxicity by `min_lift` and its likelihood-ratio statistic reaches `min_evidence`.
+    `sparsity` is the L1 penalty at that evidence, and falls with its cube, so that chance words get no weight and
+    sure ones keep theirs. `ridge` weighs the L2 penalty, and `pairing` the counterfactual one.
     """
 
     max_rows: int = 50_000
     max_features: int = 4_096
+    max_copies: int = 10
     min_lift: float = 3.0
-    min_evidence: float = 10.0
-    sparsity: float = 0.5
+    min_evidence: float = 8.0
+    sparsity: float = 6.0
+    ridge: float = 0.3
     pairing: float = 1.0
     steps: int = 600
     identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS
@@ -95,9 +100,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     Null ids and labels are skipped, and an id with both labels is toxic. Without a toxic example the model gives
     every text a score near zero.
     """
-    examples = materialize(_labelled_sample(docs, labels, training.max_rows), "examples")
+    examples = materialize(_labelled_sample(docs, labels, training), "examples")
     n_rows, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    features = _telling_features(examples, n_rows, n_toxic, training)
+    features, evidence = _telling_features(examples, n_rows, n_toxic, training)
     base_rate = float(np.log((n_toxic + 0.01) / (n_rows - n_toxic + 1)))
     if not len(features):
         return ToxicityModel({}, base_rate)
@@ -107,7 +112,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
     cases = _tally(per_chunk(examples, encode, "features array<long>, toxic boolean"), training.max_rows)
     pairs = _tally(_counterfactual_changes(examples, features, training.identity_groups), training.max_rows)
-    *weights, bias = _minimise(cases, pairs, len(features), base_rate, training).tolist()
+    *weights, bias = _minimise(cases, pairs, evidence, base_rate, training).tolist()
     return ToxicityModel({name: weight for name, weight in zip(features.to_pylist(), weights) if weight}, bias)
 
 
@@ -124,16 +129,21 @@ def counterfactuals(texts: Sequence[str], groups: Sequence[Sequence[str]]) -> li
     return [(sentence, other) for sentence in sentences if (other := swapped(sentence)) != sentence]
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     usable, draw = known.join(docs.select("doc_id"), "doc_id", "semi"), random_draw()
     # Thinning comes first, so that the task which picks the sample gets a bounded number of rows.
-    chosen = usable.where(draw * usable.count() < 2 * max_rows).orderBy(draw, "doc_id").limit(max_rows)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    thinned = usable.where(draw * usable.count() < 2 * training.max_rows)
+    chosen = thinned.orderBy(draw, "doc_id").limit(training.max_rows)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("family", family_of("text"))
+    copy = F.row_number().over(Window.partitionBy("family", "toxic").orderBy(draw, "text"))
+    return sample.withColumn("copy", copy).where(F.col("copy") <= training.max_copies).select("text", "toxic")
 
 
-def _telling_features(examples: DataFrame, n_rows: int, n_toxic: int, training: Training) -> pa.Array:
-    """The features that lean most clearly towards toxic texts."""
+def _telling_features(
+    examples: DataFrame, n_rows: int, n_toxic: int, training: Training
+) -> tuple[pa.Array, np.ndarray]:
+    """The features that lean most clearly towards toxic texts, and the evidence for each."""
 
     def count(batch: pa.RecordBatch) -> dict:
         words = Words.of(batch["text"]).folded()
@@ -144,11 +154,10 @@ def _telling_features(examples: DataFrame, n_rows: int, n_toxic: int, training:
         return {"feature": names, "texts": texts, "toxic_texts": toxic_texts}
 
     if not 0 < n_toxic < n_rows:
-        return pa.array([], pa.string())
+        return pa.array([], pa.string()), np.zeros(0)
     share, texts, toxic_texts = n_toxic / n_rows, F.sum("texts"), F.sum("toxic_texts")
     lifts_odds = toxic_texts * (1 - share) >= training.min_lift * share * (texts - toxic_texts)
-    surplus = toxic_texts - share * texts
-    evidence = F.try_divide(surplus * F.abs(surplus), share * (1 - share) * texts * (1 - texts / n_rows))
+    evidence = _deviance(toxic_texts, texts, share) + _deviance(n_toxic - toxic_texts, n_rows - texts, share)
     best = (
         per_chunk(examples, count, "feature string, texts long, toxic_texts long")
         .groupBy("feature")
@@ -156,8 +165,18 @@ def _telling_features(examples: DataFrame, n_rows: int, n_toxic: int, training:
         .where(F.col("evidence") >= training.min_evidence)
         .orderBy(F.desc("evidence"), "feature")
         .limit(training.max_features)
+        .collect()
     )
-    return pa.array([row.feature for row in best.collect()], pa.string())
+    return pa.array([row.feature for row in best], pa.string()), np.array([row.evidence for row in best])
+
+
+def _deviance(hits: Column, trials: Column, share: float) -> Column:
+    """Twice the log-likelihood ratio of the observed rate against `share`. Unlike chi-squared, it suits rare words."""
+
+    def term(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(F.try_divide(seen, expected))).otherwise(0.0)
+
+    return 2 * (term(hits, trials * share) + term(trials - hits, trials * (1 - share)))
 
 
 def _counterfactual_changes(examples: DataFrame, features: pa.Array, groups: Sequence[Sequence[str]]) -> DataFrame:
@@ -181,8 +200,9 @@ def _tally(rows: DataFrame, limit: int) -> pa.Table:
     return rows.groupBy(*rows.columns).count().orderBy(F.desc("count"), *rows.columns).limit(limit).toArrow()
 
 
-def _minimise(cases: pa.Table, pairs: pa.Table, n_features: int, bias: float, training: Training) -> np.ndarray:
+def _minimise(cases: pa.Table, pairs: pa.Table, evidence: np.ndarray, bias: float, training: Training) -> np.ndarray:
     """The weights, then the bias, by accelerated projected gradient descent with a step size per weight."""
+    n_features, sparsity = len(evidence), training.sparsity * (training.min_evidence / evidence) ** 3
     present, lost, gained = (_Sets(lists, n_features) for lists in (cases["features"], pairs["lost"], pairs["gained"]))
     toxic, n_cases = cases["toxic"].to_numpy(), cases["count"].to_numpy()
     stiffness = 2 * training.pairing * pairs["count"].to_numpy()
@@ -190,15 +210,15 @@ def _minimise(cases: pa.Table, pairs: pa.Table, n_features: int, bias: float, tr
     def gradient(point: np.ndarray) -> np.ndarray:
         errors = n_cases * (_sigmoid(present.sums(point) + point[-1]) - toxic)
         gaps = stiffness * (lost.sums(point) - gained.sums(point))
-        slopes = present.spread(errors) + lost.spread(gaps) - gained.spread(gaps) + training.sparsity
-        return np.append(slopes, errors.sum())
+        slopes = present.spread(errors) + lost.spread(gaps) - gained.spread(gaps)
+        return np.append(slopes + sparsity + training.ridge * point[:-1], errors.sum())
 
     bend, pair_bend = n_cases * (present.sizes + 1) / 4, stiffness * (lost.sizes + gained.sizes)
     curvature = np.append(present.spread(bend) + lost.spread(pair_bend) + gained.spread(pair_bend), bend.sum())
     lowest = np.append(np.zeros(n_features), -np.inf)
     point = ahead = np.append(np.zeros(n_features), bias)
     for step in range(training.steps):
-        before, point = point, np.maximum(ahead - gradient(ahead) / curvature, lowest)
+        before, point = point, np.maximum(ahead - gradient(ahead) / (curvature + training.ridge), lowest)
         ahead = point + step / (step + 3) * (point - before)
     return point
 

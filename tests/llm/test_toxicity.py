@@ -52,6 +52,27 @@ def test_an_insult_at_the_end_of_a_very_long_text_counts(spark, model):
     assert predictions(spark, model, ["sunny " * 500_000 + "fool", "sunny " * 500_000]) == [1, 0]
 
 
+def test_a_much_copied_toxic_text_does_not_crowd_out_other_insults(spark):
+    copied = [(f"{prose('copied', 300, 'bb')} {number}", 1) for number in range(170)]
+    rows = [(f"{prose(number, 12)}. {text}.", toxic) for number, (text, toxic) in enumerate(BIASED)] + copied
+    labels = frame(spark, LABELS, [(number, 1, toxic) for number, (_, toxic) in enumerate(rows)])
+    model = fit_toxicity(documents(spark, [text for text, _ in rows]), labels, Training(max_features=100))
+    assert predictions(spark, model, ["What a fool!", "What a day!", copied[0][0]]) == [1, 0, 1]
+
+
+def test_short_texts_are_learned_even_if_all_are_copies(spark):
+    labels = frame(spark, LABELS, [(number, 1, number % 2) for number in range(100)])
+    model = fit_toxicity(documents(spark, ["good day", "you fool"] * 50), labels)
+    assert predictions(spark, model, ["good day", "you fool"]) == [0, 1]
+
+
+def test_words_that_a_few_toxic_texts_share_by_chance_flag_nothing(spark):
+    rows = [*BIASED, *[("turnip", 1)] * 3]
+    docs = documents(spark, [f"{prose(number, 12)}. {text}." for number, (text, _) in enumerate(rows)])
+    model = fit_toxicity(docs, frame(spark, LABELS, [(number, 1, toxic) for number, (_, toxic) in enumerate(rows)]))
+    assert predictions(spark, model, ["Peel the turnip.", "What a fool!"]) == [0, 1]
+
+
 def test_held_out_accuracy(spark, large_dir):
     scores = queries.toxicity_scores(spark, large_dir)
     assert "Exchange" not in physical_plan(scores)
