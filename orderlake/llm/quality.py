@@ -6,7 +6,7 @@ chance alone, so each test needs a minimum length and allows for sampling noise
 """
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import distinct, per_chunk, per_text, struct_of
+from orderlake.llm.families import families, family_of
 from orderlake.llm.words import Words, places_in, window_hashes
+from orderlake.support.scratch import materialize
 
 CLASSES = ("space", "symbol", "pause", "emphasis", "lower", "upper", "caseless", "digit", "other")
 # The characters of the first classes; the others go by Unicode category.
@@ -24,6 +26,10 @@ LISTED = {"space": " \t\n\v\f\r", "symbol": "#*$%&|<>", "pause": ".,;:、。，"
 BY_CATEGORY = {"Ll": "lower", "Lu": "upper", "L": "caseless", "M": "caseless", "N": "digit"}
 REPEAT_WINDOW = 5
 MAX_LANGUAGES, SHARE_STEPS, FULL_WEIGHT_WORDS = 1_000, 2_000, 500
+# A family of copies with more than this share of a language's texts is a crowd, so a language has under 100 of them.
+CROWD_SHARE = 0.01
+# Weights are whole numbers, so that their sums do not depend on the order of the rows.
+TEXT_WEIGHT = 2**16
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -86,14 +92,15 @@ def judge_quality(docs: DataFrame, references: Sequence[Reference], rules: Quali
 def fit_references(docs: DataFrame, common_words: int = 24, min_documents: int = 5) -> list[Reference]:
     """A reference, from all its documents, for each `lang` that has `min_documents` texts. Null counts as `und`.
 
-    Common words are those in most documents, and shares are medians over documents, so junk and large groups of
-    copies barely move a reference while they are a minority.
+    Common words are those in most documents, and shares are medians over documents, so junk barely moves a
+    reference while it is a minority. A crowd of exact or near copies weighs as much as one text, however large it is.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where(F.col("text").rlike(r"\S"))
-    common = _common_words(texts, common_words)
+    crowds = _crowds(texts)
+    common = _common_words(texts, crowds, common_words)
     return [
         Reference(lang, classes.tolist(), common[lang], words.tolist())
-        for lang, medians in _median_shares(texts, common, min_documents).collect()
+        for lang, medians in _median_shares(texts, crowds, common, min_documents).collect()
         for classes, words in [map(_shares, np.split(np.array(medians), [len(CLASSES)]))]
     ]
 
@@ -108,32 +115,50 @@ def jensen_shannon(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(divergence, 0, 1))
 
 
-def _common_words(texts: DataFrame, n_common: int) -> dict[str, list[str]]:
+@dataclass(frozen=True)
+class _Crowds:
+    """The number of texts in each crowd, by language and family."""
+
+    sizes: Mapping[tuple[str, int], int]
+
+    def weights(self, langs: Sequence[str], words: Words) -> np.ndarray:
+        sizes = np.array([self.sizes.get(key, 1) for key in zip(langs, families(words).tolist())], np.int64)
+        return np.maximum(TEXT_WEIGHT // sizes, 1)
+
+
+def _crowds(texts: DataFrame) -> _Crowds:
+    sizes = materialize(texts.withColumn("family", family_of("text")).groupBy("family", "lang").count(), "families")
+    totals = sizes.groupBy("lang").agg(F.sum("count").alias("total"))
+    if totals.count() > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    is_crowd = F.col("count") > F.greatest(CROWD_SHARE * F.col("total"), F.lit(1))
+    found = sizes.join(F.broadcast(totals), "lang").where(is_crowd).collect()
+    return _Crowds({(row.lang, row.family): row["count"] for row in found})
+
+
+def _common_words(texts: DataFrame, crowds: _Crowds, n_common: int) -> dict[str, list[str]]:
     def count(batch: pa.RecordBatch) -> dict:
         words, langs = Words.of(batch["text"]).folded(), batch["lang"].dictionary_encode()
         width = max(len(words.vocabulary), 1)
         rows, codes = np.divmod(distinct(words.rows * width + words.codes), width)
-        keys, n_texts = np.unique(langs.indices.to_numpy().astype(np.int64)[rows] * width + codes, return_counts=True)
+        keys, kinds = np.unique(langs.indices.to_numpy().astype(np.int64)[rows] * width + codes, return_inverse=True)
+        weights = np.bincount(kinds, crowds.weights(langs.to_pylist(), words)[rows]).astype(np.int64)
         lang, word = langs.dictionary.take(keys // width), words.vocabulary.take(keys % width)
-        return {"lang": lang, "word": word, "texts": n_texts}
+        return {"lang": lang, "word": word, "weight": weights}
 
-    found = (
-        per_chunk(texts, count, "lang string, word string, texts long")
+    return dict(
+        per_chunk(texts, count, "lang string, word string, weight long")
         .groupBy("word", "lang")
-        .agg(F.sum("texts").alias("texts"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("texts"), "word")))
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("weight"), "word")))
         .where(F.col("place") <= n_common)
         .groupBy("lang")
         .agg(F.array_sort(F.collect_list(F.struct("place", "word")))["word"])
-        .limit(MAX_LANGUAGES + 1)
         .collect()
     )
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    return dict(found)
 
 
-def _median_shares(texts: DataFrame, common: dict[str, list[str]], min_documents: int) -> DataFrame:
+def _median_shares(texts: DataFrame, crowds: _Crowds, common: dict[str, list[str]], min_documents: int) -> DataFrame:
     """Per language the median shares of the classes and word bins, in which a text counts by its length.
 
     A median keeps one counter per distinct value, and there are only `SHARE_STEPS` of those.
@@ -144,12 +169,14 @@ def _median_shares(texts: DataFrame, common: dict[str, list[str]], min_documents
         for lang in batch["lang"].unique().to_pylist():
             chunk = batch["text"].filter(pc.equal(batch["lang"], lang))
             words = Words.of(chunk)
-            shares = np.hstack([_shares(_class_counts(chunk)), _word_shares(words.folded(), common[lang])])
+            folded = words.folded()
+            shares = np.hstack([_shares(_class_counts(chunk)), _word_shares(folded, common[lang])])
+            weights = words.counts().clip(max=FULL_WEIGHT_WORDS) * crowds.weights([lang] * len(chunk), folded)
             columns = {
                 "lang": pa.repeat(lang, shares.size),
                 "bin": np.tile(np.arange(shares.shape[1]), len(chunk)),
                 "share": np.rint(SHARE_STEPS * shares).astype(np.int64).ravel(),
-                "weight": np.repeat(words.counts().clip(max=FULL_WEIGHT_WORDS), shares.shape[1]),
+                "weight": np.repeat(weights, shares.shape[1]),
             }
             found.append(pa.record_batch(columns))
         return {name: pa.concat_arrays([part[name] for part in found]) for name in columns}

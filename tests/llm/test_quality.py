@@ -67,6 +67,17 @@ def test_references_follow_the_majority_of_each_language(references):
         assert sum(reference.word_shares) == pytest.approx(1) == sum(reference.class_shares)
 
 
+@pytest.mark.parametrize("ending", ["", "{}"], ids=["exact", "near"])
+def test_copies_that_outnumber_a_language_do_not_become_its_reference(spark, ending):
+    # The junk is made up for the test.
+    junk = prose("junk", 300, "bb").upper().replace(" ", " $$$ ")
+    copies = [f"{junk} {ending.format(number)}" for number in range(100)]
+    references = fit_references(documents(spark, [prose(seed, 200) for seed in range(30)] + copies))
+    found = tuples(judge_quality(documents(spark, [prose("judged", 400), junk]), references), "doc_id", "kept")
+    assert sorted(found) == [(0, True), (1, False)]
+    assert set(references[0].words[:10]) == set(SYLLABLES["aa"])
+
+
 def test_junk_is_dropped_and_short_texts_get_the_benefit_of_the_doubt(spark, references):
     # The junk is made up for the test.
     text = prose("judged", 400)
