@@ -2,7 +2,8 @@
 
 A mask such as 1110111 hashes the words under its ones and ignores the others, so it still fires when a word has
 been replaced. The seeds of items and documents meet in an equi-join. Every hit fixes how the item lines up with the
-document, and that alignment is then compared word by word. Words are compared in lower case without punctuation.
+document, and that alignment is then compared word by word. An inserted or deleted word changes the alignment, so
+stretches that continue each other are chained. Words are compared in lower case without punctuation.
 
 A Bloom filter of the benchmark's seeds keeps almost all of the corpus out of the join. It loses no hit, and when a
 benchmark outgrows it, it merely lets more seeds through.
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import lists_of, offsets_of, per_chunk, struct_of
@@ -33,10 +34,14 @@ PROBE_SHIFTS = (0, 18, 36)
 
 @dataclass(frozen=True)
 class OverlapRule:
-    """An overlap needs `min_words` matching words or, of a short item, `min_percent` of its words."""
+    """An overlap needs `min_words` matching words or, of a short item, `min_percent` of its words.
+
+    It goes on across up to `max_gap` inserted or deleted words in a row, if a seed hits on both sides of them.
+    """
 
     min_words: int = 13
     min_percent: int = 70
+    max_gap: int = 3
     masks: Sequence[str] = MASKS
 
 
@@ -74,11 +79,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """A row per verified alignment of an item (`item_id`, `text`) with a document (`doc_id`, `row_key`).
+    """A row per verified overlap of an item (`item_id`, `text`) with a document (`doc_id`, `row_key`).
 
-    The overlap is the stretch in which matches outnumber substitutions by most. It has `n_words` words from
-    `doc_start` and `item_start`, counted from 0, of which `matched_words` agree. Items with fewer words than the
-    shortest mask are no evidence of a leak and match nothing.
+    Of each alignment, the stretch counts in which matches outnumber substitutions by most, and an overlap is a
+    chain of such stretches. It begins at the words `doc_start` and `item_start`, counted from 0, and covers
+    `n_words` of the document, of which `matched_words` agree. Items with fewer words than the shortest mask are
+    no evidence of a leak and match nothing.
     """
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
     items = materialize(_seeded(items, rule.masks).toDF("item_key", "item_words", "origin", "seeds"), "items")
@@ -99,23 +105,47 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     width = F.least(F.size("words") - doc_from, F.size("item_words") - item_from)
     doc_side, item_side = F.slice("words", doc_from + 1, width), F.slice("item_words", item_from + 1, width)
     agreement = F.zip_with(doc_side, item_side, lambda word, other: F.when(word == other, 1).otherwise(-1))
-    matched = F.shiftright(F.col("length") + F.col("score"), 1).cast("long")
+    stretches = aligned.select("*", F.inline(F.array(_best_stretch(agreement)))).select(
+        "row_key",
+        "item_key",
+        F.size("item_words").alias("item_size"),
+        (doc_from + F.col("start")).alias("doc_start"),
+        (item_from + F.col("start")).alias("item_start"),
+        F.col("length").alias("n_words"),
+        F.shiftright(F.col("length") + F.col("score"), 1).alias("matched_words"),
+    )
+    matched, item_id = F.col("matched_words"), F.col("item_key.doc_id").alias("item_id")
     return (
-        aligned.select("*", F.inline(F.array(_best_stretch(agreement))))
-        .where((matched >= rule.min_words) | (100 * matched >= rule.min_percent * F.size("item_words")))
-        .select(
-            "row_key",
-            "row_key.doc_id",
-            F.col("item_key.doc_id").alias("item_id"),
-            (doc_from + F.col("start")).alias("doc_start"),
-            (item_from + F.col("start")).alias("item_start"),
-            F.col("length").alias("n_words"),
-            matched.alias("matched_words"),
-        )
+        _chained(stretches.distinct(), rule.max_gap)
+        .where((matched >= rule.min_words) | (100 * matched >= rule.min_percent * F.col("item_size")))
+        .select("row_key", "row_key.doc_id", item_id, "doc_start", "item_start", "n_words", matched)
         .distinct()
     )
 
 
+def _chained(stretches: DataFrame, max_gap: int) -> DataFrame:
+    """Join each stretch to the one before if it starts near that one's end, in the document and in the item.
+
+    Words that both of them cover count once.
+    """
+    pair, starts = ["row_key", "item_key", "item_size"], [F.col("doc_start"), F.col("item_start")]
+    in_order = Window.partitionBy(*pair).orderBy(*starts)
+    gaps = [start - F.lag(start + F.col("n_words")).over(in_order) for start in starts]
+    continues = F.coalesce(F.greatest(*map(F.abs, gaps)) <= max_gap, F.lit(False))
+    covered_twice = F.when(continues, -F.least(*gaps, F.lit(0))).otherwise(0)
+    return (
+        stretches.withColumns({"opens": ~continues, "matched_words": F.col("matched_words") - covered_twice})
+        .withColumn("chain", F.count_if("opens").over(in_order))
+        .groupBy(*pair, "chain")
+        .agg(
+            F.min("doc_start").alias("doc_start"),
+            F.min("item_start").alias("item_start"),
+            (F.max(F.col("doc_start") + F.col("n_words")) - F.min("doc_start")).alias("n_words"),
+            F.sum("matched_words").alias("matched_words"),
+        )
+    )
+
+
 def _best_stretch(scores: Column) -> Column:
     """The `start`, `length` and `score` of the first contiguous run with the highest sum."""
 

@@ -50,6 +50,25 @@ def test_overlaps_and_their_places(spark, benchmark, monkeypatch, filter_bits):
     assert sorted(found) == [(doc_id, *overlap) for doc_id, overlap in enumerate(overlaps.values()) if overlap]
 
 
+def test_an_overlap_goes_on_across_a_few_inserted_or_deleted_words(spark, benchmark):
+    def quoted(*parts):
+        return embedded(" ".join(part if isinstance(part, str) else " ".join(ITEM.split()[part]) for part in parts))
+
+    overlaps = {
+        quoted(slice(0, 8), "well", slice(8, 16)): (7, 25, 0, 17, 16),
+        quoted(slice(0, 8), slice(11, 19)): (7, 25, 0, 16, 16),
+        quoted(slice(20, 26), "so to say", slice(26, 32), slice(33, 39)): (7, 25, 20, 21, 18),
+        quoted(slice(0, 6), "well", slice(6, 12)): None,
+        quoted(slice(0, 8), "and then much later", slice(8, 16)): None,
+        quoted(slice(0, 8), slice(20, 28)): None,
+        quoted(slice(8, 16), slice(0, 8)): None,
+        quoted(slice(0, 8), slice(0, 8)): None,
+        quoted(slice(0, 8), slice(5, 12)): None,
+    }
+    found = tuples(find_overlaps(documents(spark, overlaps), benchmark).drop("row_key"))
+    assert sorted(found) == [(doc_id, *overlap) for doc_id, overlap in enumerate(overlaps.values()) if overlap]
+
+
 def test_a_passage_does_not_run_from_one_document_into_the_next(spark, benchmark):
     quarters = [" ".join(ITEM.split()[start : start + 10]) for start in range(0, 40, 10)]
     assert find_overlaps(documents(spark, quarters).coalesce(1), benchmark).isEmpty()
