@@ -55,17 +55,21 @@ class DistanceLimit:
     min_length: int
     noise: float
 
-    def is_exceeded(self, distance: Column, length: Column) -> Column:
-        too_far = distance * distance > self.distance**2 + F.try_divide(F.lit(self.noise), length)
-        return F.coalesce((length >= self.min_length) & too_far, F.lit(False))
+    def used_by(self, distance: Column, length: Column) -> Column:
+        """The share of the squared limit that a sample uses up: above 1 if it fails, and 0 if it is not tested."""
+        used = F.try_divide(distance * distance, self.distance**2 + F.try_divide(F.lit(self.noise), length))
+        return F.zeroifnull(F.when(length >= self.min_length, used))
 
 
 @dataclass(frozen=True)
 class QualityRules:
+    """A text may use up each limit, but only `max_joint_use` of the two together: prose is seldom odd in both ways."""
+
     min_words: int = 10
     max_repeat_percent: int = 20
     characters: DistanceLimit = DistanceLimit(distance=0.15, min_length=40, noise=18.0)
     words: DistanceLimit = DistanceLimit(distance=0.25, min_length=30, noise=5.0)
+    max_joint_use: float = 1.5
 
 
 def judge_quality(docs: DataFrame, references: Sequence[Reference], rules: QualityRules = QualityRules()) -> DataFrame:
@@ -74,7 +78,7 @@ def judge_quality(docs: DataFrame, references: Sequence[Reference], rules: Quali
     Words are what lies between ASCII white space. `n_dup_lines` counts lines with a word that equal an earlier
     line, and `n_repeat_words` the words in five-word windows that occur twice or more. `base_failed` marks texts
     that are too short or too repetitive; the others are `kept` unless a distance to the nearest reference exceeds
-    its limit. Of equally near references the first counts.
+    its limit, or both come close to theirs. Of equally near references the first counts.
 
     Null and empty texts have counts of zero and null distances, and fail. Without references all distances are
     null and the base rules decide. Repeated rows and null ids are judged like any other, other columns are
@@ -83,10 +87,11 @@ def judge_quality(docs: DataFrame, references: Sequence[Reference], rules: Quali
     measures = per_text(lambda texts: _measure(texts, references), "text", MEASURES)
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    odd_characters = rules.characters.is_exceeded(F.col("char_distance"), F.col("word_chars"))
-    odd_words = rules.words.is_exceeded(F.col("word_distance"), n_words)
+    by_characters = rules.characters.used_by(F.col("char_distance"), F.col("word_chars"))
+    by_words = rules.words.used_by(F.col("word_distance"), n_words)
+    is_odd = (by_characters > 1) | (by_words > 1) | (by_characters + by_words > rules.max_joint_use)
     measured = docs.select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")
-    return measured.withColumns({"base_failed": base_failed, "kept": ~(base_failed | odd_characters | odd_words)})
+    return measured.withColumns({"base_failed": base_failed, "kept": ~(base_failed | is_odd)})
 
 
 def fit_references(docs: DataFrame, common_words: int = 24, min_documents: int = 5) -> list[Reference]:

@@ -8,7 +8,7 @@ import pytest
 
 from orderlake.llm import queries
 from orderlake.llm.corpus import read_corpus
-from orderlake.llm.quality import fit_references, jensen_shannon, judge_quality
+from orderlake.llm.quality import DistanceLimit, QualityRules, fit_references, jensen_shannon, judge_quality
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.texts import ODD_DOCUMENTS, SYLLABLES, documents, prose
 
@@ -94,6 +94,15 @@ def test_junk_is_dropped_and_short_texts_get_the_benefit_of_the_doubt(spark, ref
     assert found == [(doc_id, False, verdict) for doc_id, verdict in enumerate(kept.values())]
 
 
+@pytest.mark.parametrize(("uses", "kept"), [((0.9, 0.5), True), ((0.8, 0.8), False), ((0.1, 1.1), False)])
+def test_a_text_near_both_limits_is_dropped(spark, references, uses, kept):
+    docs = documents(spark, [f"{prose('judged', 60)} 2026"])
+    (distances,) = tuples(judge_quality(docs, references), "char_distance", "word_distance")
+    characters, words = (DistanceLimit(distance / use**0.5, 1, 0) for distance, use in zip(distances, uses))
+    rules = QualityRules(characters=characters, words=words)
+    assert tuples(judge_quality(docs, references, rules), "kept") == [(kept,)]
+
+
 def test_the_corpus_against_brute_force_and_labels(spark, medium_dir):
     docs, labels = (read_corpus(spark, medium_dir, name) for name in ("documents", "labels"))
     result = queries.quality_verdicts(spark, medium_dir).join(labels, "doc_id", "left").toArrow()
