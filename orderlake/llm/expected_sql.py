@@ -36,8 +36,24 @@ urls AS (
     SELECT page_id, translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_ASCII_CASES}) AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
+),
+forms AS (
+    SELECT page_id, true AS as_written, host, path FROM urls
+    UNION ALL
+    SELECT page_id, false, regexp_replace(string_split(host, '@')[-1], '[.]*(:[0-9]*)?$', ''),
+           list_reduce(string_split(url_decode(path), '/'), lambda so_far, segment: CASE
+               WHEN segment = '..' THEN regexp_replace(so_far, '/[^/]*$', '')
+               WHEN segment IN ('', '.') THEN so_far
+               ELSE so_far || '/' || segment
+           END) || if(regexp_matches(url_decode(path), '(^|/[.]?[.]?)$'), '/', '')
+    FROM urls
+),
+fitting AS (
+    SELECT page_id, as_written, rule_host || rule_path AS name, verdict
+    FROM forms JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY as_written DESC, length(name) DESC) = 1
 )
-SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
-FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
-QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rule_path) DESC) = 1
+SELECT page_id, host, path, if(as_written, name, NULL) AS rule, coalesce(verdict, 'allow') AS verdict,
+       if(as_written, NULL, name) AS fallback_rule
+FROM urls LEFT JOIN fitting USING (page_id)
 """

@@ -2,6 +2,7 @@
 
 Each URL is expanded into the expressions `host suffix + path prefix` that a rule could name. These meet the rules
 in an equi-join on the first bytes of their SHA-256, the full digest confirms a hit, and precedence picks one rule.
+A URL's canonical form is expanded too, so that a port or an escaped letter does not take it past every rule.
 """
 
 from collections.abc import Sequence
@@ -28,12 +29,13 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = 4) -> DataFrame:
-    """`page_id`, `host`, `path`, the deciding `rule` and the `verdict` for every row of `pages`.
+    """`page_id`, `host`, `path`, the deciding `rule`, the `verdict` and a `fallback_rule` for every row of `pages`.
 
     A rule (`verdict`, `host`, `path`) fits its host and all subdomains if the URL's path starts with its own. The
-    longest rule wins, then the longer host, then `block`. Without a fitting rule, `rule` is null and the verdict
-    is `default`. Rules may be of any number: they are broadcast only if small, and hot hosts are salted otherwise.
-    Those without a host or verdict are skipped, and a null path fits every path.
+    longest rule wins, then the longer host, then `block`. If none fits the URL as it is written, `rule` is null and
+    the verdict is that of the `fallback_rule`, the best one that fits its canonical form, or else `default`.
+    Rules may be of any number: they are broadcast only if small, and hot hosts are salted otherwise. Those without
+    a host or verdict are skipped, and a null path fits every path.
 
     The host follows the first `://` up to `/`, `?` or `#`, with A-Z in lower case, and the path runs on to `?` or
     `#`. Both are empty if the URL is null or has no `://`. Repeated rows and null ids are judged like any other,
@@ -42,13 +44,51 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), HOST_AND_PATH, group) for group in (1, 2))
     urls = pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path"))
     hashed = materialize(_hashed_rules(rules, prefix_bytes), "rules")
-    expressions = _expressions(urls, hashed).withColumn("prefix", F.substring("digest", 1, prefix_bytes))
+    expressions = _expressions(_with_forms(urls), hashed).withColumn("prefix", F.substring("digest", 1, prefix_bytes))
     confirmed = lookup(expressions, hashed, ["prefix"], "inner").where(F.col("digest") == F.col("rule_digest"))
-    precedence = [F.length("rule").desc(), F.desc("n_labels"), (F.col("verdict") == BLOCK).desc()]
-    winners = first_per_key(confirmed, urls.columns, precedence).select(*urls.columns, "rule", "verdict")
+    as_written, rule = F.col("as_written"), F.col("rule")
+    precedence = [as_written.desc(), F.length(rule).desc(), F.desc("n_labels"), (F.col("verdict") == BLOCK).desc()]
+    outcome = [F.when(as_written, rule).alias("rule"), "verdict", F.when(~as_written, rule).alias("fallback_rule")]
+    winners = first_per_key(confirmed, urls.columns, precedence).select(*urls.columns, *outcome)
     return join_nulls_equal(urls, winners, urls.columns, "left").fillna({"verdict": default})
 
 
+def _with_forms(urls: DataFrame) -> DataFrame:
+    """A row with each URL's `form` as it is written, and one with its canonical form if that differs."""
+    canonical = F.struct(_bare_host(F.col("host")).alias("host"), _resolved(_unescaped(F.col("path"))).alias("path"))
+    return urls.withColumn("form", F.explode(F.array_distinct(F.array(F.struct("host", "path"), canonical))))
+
+
+def _bare_host(host: Column) -> Column:
+    """The host without user, port and final dots."""
+    return F.regexp_replace(F.substring_index(host, "@", -1), r"(?<!\.)\.*+(:[0-9]*+)?\z", "")
+
+
+def _unescaped(path: Column) -> Column:
+    """The path with its percent escapes decoded. Plus signs and stray percent signs stay."""
+    guarded = F.regexp_replace(path, "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.url_decode(F.replace(guarded, F.lit("+"), F.lit("%2B")))
+
+
+def _resolved(path: Column) -> Column:
+    """The path without empty, `.` and `..` segments, as far as a rule can reach. It is built from its end."""
+
+    def state(skips: Column, rest: Column) -> Column:
+        return F.struct(skips.alias("skips"), rest.alias("rest"))
+
+    def step(later: Column, segment: Column) -> Column:
+        skips, rest = later["skips"], later["rest"]
+        return (
+            F.when(segment.isin("", "."), later)
+            .when(segment == "..", state(skips + 1, rest))
+            .when(skips > 0, state(skips - 1, rest))
+            .otherwise(state(skips, F.substring(F.concat(F.lit("/"), segment, rest), 1, MAX_RULE_PATH)))
+        )
+
+    ending = F.when(path.rlike(r"(^|/\.{0,2})\z"), "/").otherwise("")
+    return F.aggregate(F.reverse(F.split(path, "/")), state(F.lit(0), ending), step)["rest"]
+
+
 def _hashed_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
     host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     return rules.where((F.col("host") != "") & F.col("verdict").isNotNull()).select(
@@ -62,7 +102,7 @@ def _hashed_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
 
 
 def _expressions(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """A digest for each host suffix and path prefix of a size that some rule has, however long the URL is."""
+    """A digest for each `form`'s host suffixes and path prefixes of a size that some rule has, however long it is."""
     if not rules.where((F.col("n_labels") > MAX_RULE_LABELS) | (F.col("path_length") > MAX_RULE_PATH)).isEmpty():
         raise ValueError(f"a rule has over {MAX_RULE_LABELS} labels or a path of over {MAX_RULE_PATH} characters")
     label_counts, lengths, open_lengths = rules.agg(
@@ -75,15 +115,16 @@ def _expressions(urls: DataFrame, rules: DataFrame) -> DataFrame:
         return F.lit(sorted(values)).cast("array<int>")
 
     def can_end_rule(length: Column) -> Column:
-        ends_folder = F.substring("path", length, 1) == "/"
-        return (length <= F.length("path")) & (ends_folder | F.array_contains(numbers(open_lengths), length))
+        ends_folder = F.substring("form.path", length, 1) == "/"
+        return (length <= F.length("form.path")) & (ends_folder | F.array_contains(numbers(open_lengths), length))
 
-    labels = F.split("host", r"\.")
+    labels = F.split("form.host", r"\.")
     counts = F.filter(numbers(label_counts), lambda count: count <= F.size(labels))
     suffixes = F.transform(counts, lambda count: F.array_join(F.slice(labels, -count, count), "."))
-    prefixes = F.transform(F.filter(numbers(lengths), can_end_rule), lambda length: F.left("path", length))
+    prefixes = F.transform(F.filter(numbers(lengths), can_end_rule), lambda length: F.left("form.path", length))
     expanded = urls.withColumn("suffix", F.explode(suffixes)).withColumn("start", F.explode(prefixes))
-    return expanded.select(*urls.columns, _digest(F.col("suffix"), F.col("start")).alias("digest"))
+    as_written, digest = F.col("form") == F.struct("host", "path"), _digest(F.col("suffix"), F.col("start"))
+    return expanded.withColumns({"as_written": as_written, "digest": digest}).drop("form", "suffix", "start")
 
 
 def _digest(host: Column, path: Column) -> Column:

@@ -1,7 +1,9 @@
 """Hash-prefix matching gives the verdicts of trying every rule on every URL."""
 
+import posixpath
 import re
 from itertools import product
+from urllib.parse import unquote
 
 import pytest
 
@@ -15,16 +17,26 @@ from tests.llm.texts import PAGES
 RULES = columns(verdict=STRING, host=STRING, path=STRING)
 
 
-def judged(page_id, url, rules):
-    host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
-    host = host.encode().lower().decode()
+def canonical(host, path):
+    path = f"/{unquote(path).lstrip('/')}"
+    ending = "/" if path.endswith(("/", "/.", "/..")) else ""
+    return re.sub(r":\d*$", "", host.rpartition("@")[2]).rstrip("."), posixpath.normpath(path).rstrip("/") + ending
+
+
+def best_rule(host, path, rules):
     fitting = [
         (len(rule_host + start), len(rule_host), verdict, rule_host + start)
         for verdict, rule_host, start in rules
         if f".{host}".endswith(f".{rule_host}") and path.startswith(start)
     ]
-    *_, verdict, rule = max(fitting, default=("allow", None))
-    return page_id, host, path, rule, verdict
+    return max(fitting, default=("allow", None))[-2:]
+
+
+def judged(page_id, url, rules):
+    host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+    host = host.encode().lower().decode()
+    verdict, rule = best_rule(host, path, rules)
+    return page_id, host, path, rule, *((verdict, None) if rule else best_rule(*canonical(host, path), rules))
 
 
 def test_hand_checked_urls(spark):
@@ -46,6 +58,26 @@ def test_hand_checked_urls(spark):
     assert found == [judged(number, url, queries.URL_RULES) for number, url in enumerate(rules)]
 
 
+def test_other_spellings_do_not_get_past_a_rule(spark):
+    # The user name is made up for the test.
+    outcomes = {
+        "http://a.net": (None, "block", "net/"),
+        "http://a.net.:8080/x": (None, "block", "net/"),
+        "http://guest@example.com/de/": (None, "block", "example.com/de/"),
+        "http://example.com/%64e/100%+%ff": (None, "block", "example.com/de/"),
+        "http://example.com//en/a/../.././de/x": (None, "block", "example.com/de/"),
+        "http://example.com/../de/x/..": (None, "block", "example.com/de/"),
+        "http://example.net:80/en/": (None, "allow", "example.net/en/"),
+        "http://example.com:80/de": (None, "allow", None),
+        "http://a.net@example.org/": (None, "allow", None),
+        "http://example.net/./en/": ("net/", "block", None),
+    }
+    pages = frame(spark, PAGES, [(number, url, None) for number, url in enumerate(outcomes)])
+    found = sorted(tuples(judge_urls(pages, rule_table(spark, queries.URL_RULES))))
+    assert [row[3:] for row in found] == list(outcomes.values())
+    assert found == [judged(number, url, queries.URL_RULES) for number, url in enumerate(outcomes)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_many_rules_with_colliding_prefixes_ties_and_a_hot_host(spark):
     hosts = [".".join(labels) for length in (1, 2, 3) for labels in product("abc", repeat=length)]
@@ -78,4 +110,4 @@ def test_odd_rows(spark, with_clashes):
 def test_empty_tables(spark):
     assert judge_urls(frame(spark, PAGES, []), rule_table(spark, queries.URL_RULES)).collect() == []
     unruled = judge_urls(frame(spark, PAGES, [(1, "x://a/", None)]), rule_table(spark, []), default="block")
-    assert tuples(unruled) == [(1, "a", "/", None, "block")]
+    assert tuples(unruled) == [(1, "a", "/", None, "block", None)]
