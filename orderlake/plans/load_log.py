@@ -1,8 +1,9 @@
 """How many rows each run wrote to each layer, counted from the stored tables."""
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
@@ -18,15 +19,15 @@ LOAD_LOG = TableSpec(
 )
 
 
-def log_entries(runs: DataFrame, first: int, last: int, layers: Layers, with_sizes: bool) -> DataFrame:
-    """A row per layer for each of the just loaded `runs`, whose ids lie from `first` to `last`.
+def log_entries(runs: DataFrame, scopes: Mapping[str, Column], layers: Layers, with_sizes: bool) -> DataFrame:
+    """A row per layer for each of the just loaded `runs`, all of whose rows pass that layer's filter in `scopes`.
 
     `current_rows` is the layer's size after the run. That takes a pass over all of silver's keys, so it is null
     unless asked for `with_sizes`.
     """
     tables = vars(layers)
-    stored = [table.read().select("run_id", F.lit(layer).alias("layer")) for layer, table in tables.items()]
-    written = reduce(DataFrame.union, stored).where(F.col("run_id").between(first, last)).groupBy(*LOAD_LOG.key).count()
+    stored = [tables[name].read().where(scopes[name]).select("run_id", F.lit(name).alias("layer")) for name in tables]
+    written = reduce(DataFrame.union, stored).groupBy(*LOAD_LOG.key).count()
     entries = (
         runs.select("run_id", F.col("started_at").alias("loaded_at"), F.explode(F.lit(list(tables))).alias("layer"))
         .join(written, list(LOAD_LOG.key), "left")

@@ -6,6 +6,7 @@ a load can be repeated, and adds only what the stopped attempt had not stored.
 """
 
 import logging
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -48,7 +49,9 @@ def load_extract(
         run_time = first_time and first_time.astimezone(UTC)
     run_time = run_time or datetime.now(UTC)
     number = id_by_clock(register, run_time, source_system) if run_id is None else run_id
-    _require_same_rows(extract, number, layers)
+    # Only this job makes ids from the clock, so bronze need not be searched for one that it has no record of.
+    if run_id is not None or not all(table.lacks(F.col("run_id") == number) for table in (register, layers.quality)):
+        _require_same_rows(extract, number, layers)
     run = warehouse.spark.range(number, number + 1, numPartitions=1).select(
         F.col("id").alias("run_id"),
         F.lit(run_time).alias("started_at"),
@@ -133,12 +136,28 @@ def _load(
         log.info("all runs are already loaded")
         return
     in_range = F.col("run_id").between(first, last)
-    _write_layers(feed.where(in_range), _absent_from(layers.quality, runs), in_range, layers, rules)
-    load_log.append(log_entries(unlogged, first, last, layers, log_sizes))
+    feed = feed.where(in_range)
+    scopes = _scopes(feed, in_range, layers)
+    _write_layers(feed, _absent_from(layers.quality, runs), scopes, layers, rules)
+    load_log.append(log_entries(unlogged, scopes, layers, log_sizes))
     log.info("loaded %d runs, from %d to %d; %s has their rows per layer", count, first, last, load_log.name)
 
 
-def _write_layers(feed: DataFrame, runs: DataFrame, in_range: Column, layers: Layers, rules: Rules) -> None:
+def _scopes(feed: DataFrame, in_range: Column, layers: Layers) -> dict[str, Column]:
+    """For each layer, a filter that passes all stored rows of the runs being loaded.
+
+    Bronze and silver are narrowed to the feed's months, so that a load does not open every file of the history.
+    That is left out if a run in the range is loaded already, since the feed may no longer hold its rows.
+    """
+    scopes, day = dict.fromkeys(vars(layers), in_range), F.col("order_date")
+    if (layers.bronze.has_files() or layers.silver.has_files()) and layers.quality.lacks(in_range):
+        months = dict(feed.select(month_key(day), month_label(day)).distinct().collect())
+        scopes["bronze"] &= layers.bronze.in_partitions(months.keys())
+        scopes["silver"] &= layers.silver.in_partitions(months.values())
+    return scopes
+
+
+def _write_layers(feed: DataFrame, runs: DataFrame, scopes: Mapping[str, Column], layers: Layers, rules: Rules) -> None:
     """One shuffle finds each order's first copy and counts its others, for silver, gold and quality alike."""
     spark, first_copy = feed.sparkSession, F.when(rules.passes(), F.struct("ingest_seq", *ORDER_VALUES))
     is_accepted = F.col("first_copy").isNotNull()
@@ -148,14 +167,17 @@ def _write_layers(feed: DataFrame, runs: DataFrame, in_range: Column, layers: La
         figures = daily_revenue(accepted, within=["run_id", "loaded_at"])
 
         def load_gold() -> None:
-            layers.gold.append_missing(figures.withColumnRenamed("loaded_at", "calculated_at"), in_range)
+            layers.gold.append_missing(figures.withColumnRenamed("loaded_at", "calculated_at"), scopes["gold"])
+
+        def load_silver() -> None:
+            layers.silver.append_missing(accepted, scopes["silver"])
 
         def load_silver_and_gold() -> None:
             (dated,) = accepted.agg(F.count("order_date")).first()
-            together(spark, lambda: layers.silver.append_missing(accepted, in_range), *([load_gold] if dated else []))
+            together(spark, load_silver, *([load_gold] if dated else []))
 
         landed = bronze_rows(with_listed_run(feed, runs))
-        together(spark, load_silver_and_gold, lambda: layers.bronze.append_missing(landed, in_range))
+        together(spark, load_silver_and_gold, lambda: layers.bronze.append_missing(landed, scopes["bronze"]))
         layers.quality.append(dated_reports(counters(orders, is_accepted, "run_id"), runs))
 
 

@@ -84,6 +84,37 @@ def test_runs_loaded_in_parts_with_a_stop_at_every_layer(spark, warehouse, odd_d
     assert data_files(warehouse.folder.path) == files
 
 
+@pytest.mark.parametrize("listed", [True, False])
+def test_a_load_opens_no_file_of_a_month_that_it_does_not_touch(spark, warehouse, listed):
+    def load(run_id, day, started_at):
+        feed = feed_of(spark, (run_id, run_id, day, 10.0, "completed"), (run_id, 9, None, 10.0, "completed"))
+        if listed:
+            return medallion.load_runs(feed, runs_of(spark, run_id, started_at=started_at), warehouse)
+        return medallion.load_extract(feed, warehouse, started_at)
+
+    load(1, JANUARY, MONDAY)
+    january = [file for file in data_files(warehouse.folder.path) if file.parent.name.endswith("01")]
+    assert len(january) == 2
+    for file in january:
+        # The files are deliberately corrupted, so that opening one fails.
+        file.write_bytes(b"not a table")
+
+    # A repeated extract is compared with all that its run has landed, in any month. A repeated listed run is not.
+    if listed:
+        with stopped_at_write(QUALITY.name):
+            load(2, FEBRUARY, TUESDAY)
+    load(2, FEBRUARY, TUESDAY)
+    entries = warehouse.table(LOAD_LOG).read().where(F.col("loaded_at") == TUESDAY)
+    assert dict(tuples(entries, "layer", "rows_written")) == {"bronze": 2, "silver": 2, "gold": 1, "quality": 1}
+
+
+def test_a_run_that_was_loaded_but_not_logged_is_counted_with_the_next(spark, warehouse):
+    with stopped_at_write(LOAD_LOG.name):
+        medallion.load_runs(feed_of(spark, (1, 1, JANUARY, 10.0, "completed")), runs_of(spark, 1), warehouse)
+    medallion.load_runs(feed_of(spark, (2, 2, FEBRUARY, 10.0, "completed")), runs_of(spark, 1, 2), warehouse)
+    assert tuples(warehouse.table(LOAD_LOG).read(), "rows_written") == [(1,)] * 8
+
+
 def test_landing_leaves_earlier_files_alone_and_adds_no_row_twice(spark, warehouse, odd_dir):
     feed, runs = read_tables(spark, odd_dir, "order_feed", "load_runs")
     bronze = warehouse.table(BRONZE)
