@@ -15,13 +15,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import distinct, flattened, lists_of, per_chunk, per_text
 from orderlake.llm.corpus import random_draw
 from orderlake.llm.families import family_of
 from orderlake.llm.words import Words, places_in
+from orderlake.operators.dedup import first_per_key
 from orderlake.support.scratch import materialize
 
 # Identity terms. Those of one line can stand in for each other in a sentence.
@@ -135,9 +136,10 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
     # Thinning comes first, so that the task which picks the sample gets a bounded number of rows.
     thinned = usable.where(draw * usable.count() < 2 * training.max_rows)
     chosen = thinned.orderBy(draw, "doc_id").limit(training.max_rows)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("family", family_of("text"))
-    copy = F.row_number().over(Window.partitionBy("family", "toxic").orderBy(draw, "text"))
-    return sample.withColumn("copy", copy).where(F.col("copy") <= training.max_copies).select("text", "toxic")
+    # The copies of a family compete for a few places, each of which is a key of its own.
+    places = {"family": family_of("text"), "place": F.pmod(F.xxhash64("doc_id"), training.max_copies)}
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumns(places)
+    return first_per_key(sample, [*places, "toxic"], [draw, "text"]).select("text", "toxic")
 
 
 def _telling_features(
