@@ -2,52 +2,25 @@
 web with maximum subsequence segmentation", 2009).
 
 A page is a sequence of tags and runs of words. Words score for and tags against, by weights that Spark counts from
-labelled pages, and one linear scan finds the contiguous region with the highest total. An element that declares
-itself a menu, advert or the like stands in the sequence as a single tag, without its words.
+labelled pages, and one linear scan finds the contiguous region with the highest total.
 """
 
-import html
-import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import per_chunk, per_text
+from orderlake.llm.html_tokens import AMID, BOUNDS, BREAKS, INLINE, LINK_WORDS, SIDE_WORDS, TEXT_TAGS, WORDS, tokenize
 
-# HTML elements by their part in a page.
-INLINE = set("a abbr b bdi cite code del em font i ins kbd mark q s small span strong sub sup time u var wbr".split())
-PROSE = set("blockquote br dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr img li ol p pre ul".split())
-LAYOUT = set("address caption center details div section summary table tbody td tfoot th thead tr".split())
-LANDMARKS = set("article body head html main".split())
-FURNITURE = set("aside button dialog footer form header menu nav noscript select svg template".split())
-VOID = set("area base br col embed hr img input link meta source track wbr".split())
-SELF_ENDING = set("dd dt li option p td th tr".split())
-KNOWN = INLINE | PROSE | LAYOUT | LANDMARKS
-# Words in a class, id or role that mark an element as furniture.
-FURNITURE_NAMES = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
-)
-# A class, id or role made of these words alone marks content, whatever else the element is called.
-CONTENT_NAME = re.compile(r"((article|body|content|entry|main|post|story)[-_]?){2,}|article|main")
-MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?
-    |<(script|style|title|textarea|iframe)(?=[\s/>]).*?(?:</\1[^>]*>?|\Z)
-    |<(?P<closing>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>?""",
-    re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-WORDS, LINK_WORDS, INSET, OTHER = "#words", "#link-words", "#furniture", "#other"
+# No word is worthless, so a long text still wins against a short part that wrongly claims to be the article.
+MIN_WORD_SCORE = 0.05
 MAX_TAG_COST = 100.0
 # Inside an article element the page itself says that its content goes on, so tags there cost next to nothing.
 MAX_ARTICLE_TAG_COST = 0.01
 
-Token = tuple[str, int, str]
-
 
 def extract_text(pages: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """`page_id`, `url`, the main `text` and its `n_chars` for every row, without a shuffle.
@@ -70,8 +43,8 @@ def fit_weights(labelled: DataFrame) -> dict[str, float]:
     def count(batch: pa.RecordBatch) -> dict:
         seen = Counter()
         for page, start, end in zip(*(column.to_pylist() for column in batch.columns)):
-            for kind, place, text in tokenize(page):
-                seen[kind, start <= place < end] += len(text.split()) if text else 1
+            for kind, place, text, n_words in tokenize(page):
+                seen[kind, start <= place < end] += n_words if text else 1
         kinds, inside = (pa.array([key[part] for key in seen], kind) for part, kind in enumerate(["string", "bool"]))
         return {"kind": kinds, "inside": inside, "n": pa.array(seen.values(), pa.int64())}
 
@@ -82,10 +55,11 @@ def fit_weights(labelled: DataFrame) -> dict[str, float]:
     def content_share(kind: str, prior: float) -> float:
         return (seen[kind, True] + prior) / (seen[kind, True] + seen[kind, False] + 1)
 
-    weights = {WORDS: content_share(WORDS, 0.9), LINK_WORDS: content_share(LINK_WORDS, 0.2)}
-    for names, prior in ((INLINE | PROSE, 0.9), (LAYOUT | {OTHER}, 0.5), ({INSET}, 0.2), (LANDMARKS, 0.01)):
-        for kind in (side + name for name in names for side in ("", "/")):
-            weights[kind] = -min(1 / content_share(kind, prior) - 1, MAX_TAG_COST)
+    word_priors = {WORDS: 0.9, LINK_WORDS: 0.2, SIDE_WORDS: MIN_WORD_SCORE}
+    weights = {kind: max(content_share(kind, prior), MIN_WORD_SCORE) for kind, prior in word_priors.items()}
+    in_text = TEXT_TAGS | {AMID + kind for kind in TEXT_TAGS | BREAKS}
+    for kinds, prior in ((in_text, 0.95), (BREAKS | BOUNDS, 0.01)):
+        weights |= {kind: -min(1 / content_share(kind, prior) - 1, MAX_TAG_COST) for kind in kinds}
     return weights
 
 
@@ -99,13 +73,14 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str, weights: Mapping[str, float]) -> str:
-    tokens, scores, open_articles = list(tokenize(page)), [], 0
-    for kind, _, text in tokens:
-        open_articles -= kind == "/article"
-        lowest = -MAX_ARTICLE_TAG_COST if open_articles > 0 else -MAX_TAG_COST
-        scores.append(weights[kind] * len(text.split()) if text else max(weights[kind], lowest))
+    tokens, scores, open_articles = tokenize(page), [], 0
+    for kind, _, text, n_words in tokens:
+        open_articles -= kind == "/article" and open_articles > 0
+        lowest = -MAX_ARTICLE_TAG_COST if open_articles else -MAX_TAG_COST
+        scores.append(weights[kind] * n_words if text else max(weights[kind], lowest))
         open_articles += kind == "article"
-    parts = (text or ("" if kind.lstrip("/") in INLINE else " ") for kind, _, text in tokens[best_region(scores)])
+    region = tokens[best_region(scores)]
+    parts = (text or ("" if kind.lstrip(AMID + "/") in INLINE else " ") for kind, _, text, _ in region)
     return " ".join("".join(parts).split())
 
 
@@ -119,46 +94,3 @@ def best_region(scores: Sequence[float]) -> slice:
         elif total > best_sum:
             best, best_sum = slice(start, end), total
     return best
-
-
-def tokenize(page: str) -> Iterator[Token]:
-    """The kind, position and text of each tag and run of words outside furniture. Only runs of words have text."""
-    stack, n_open, furniture_depth, position = [], Counter(), None, 0
-    for tag in (*MARKUP.finditer(page), None):
-        text = page[position : tag.start() if tag else None]
-        if furniture_depth is None and (text := html.unescape(re.sub(r"&#0*[1-9]\d{8,};?", "�", text))):
-            yield LINK_WORDS if n_open["a"] else WORDS, position, text
-        position = tag and tag.end()
-        if not tag or not tag["name"]:
-            continue
-        name = tag["name"].lower()
-        kind = tag["closing"] + (name if name in KNOWN else OTHER)
-        if n_open[name] and (tag["closing"] or (name in SELF_ENDING and stack[-1] == name)):
-            while (ended := stack.pop()) != name:
-                n_open[ended] -= 1
-            n_open[name] -= 1
-            if furniture_depth is not None and len(stack) <= furniture_depth:
-                was_own_end, furniture_depth = tag["closing"] and len(stack) == furniture_depth, None
-                if was_own_end:
-                    continue
-        if not tag["closing"] and name not in VOID and not (name == "svg" and tag["attributes"].endswith("/")):
-            if name == "main":
-                furniture_depth = None
-            elif furniture_depth is None and _is_furniture(name, tag["attributes"]):
-                furniture_depth = len(stack)
-                yield INSET, tag.start(), ""
-            stack.append(name)
-            n_open[name] += 1
-        if furniture_depth is None:
-            yield kind, tag.start(), ""
-
-
-def _is_furniture(name: str, attributes: str) -> bool:
-    if name in FURNITURE or not attributes or name in ("html", "body"):
-        return name in FURNITURE
-    values = {key: value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes.lower())}
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    own_labels = " ".join(label for label in labels if not re.search(r"\b(category|has|no|tag|with)[-_]", label))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    is_named = not FURNITURE_NAMES.isdisjoint(re.findall("[a-z]+", own_labels))
-    return hidden or (is_named and not any(map(CONTENT_NAME.fullmatch, labels)))

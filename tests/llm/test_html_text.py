@@ -9,17 +9,11 @@ from hypothesis import strategies as st
 
 from orderlake.llm import queries
 from orderlake.llm.corpus import read_corpus
-from orderlake.llm.html_text import (
-    LINK_WORDS,
-    WORDS,
-    best_region,
-    extract_text,
-    fit_weights,
-    label_by_markup,
-    main_text,
-)
+from orderlake.llm.html_text import best_region, extract_text, fit_weights, label_by_markup, main_text
+from orderlake.llm.html_tokens import LINK_WORDS, SIDE_WORDS, WORDS
 from orderlake.schemas import BIGINT, STRING, columns
 from tests.helpers import assert_same_rows, frame, tuples
+from tests.llm.layouts import varied_page
 from tests.llm.texts import PAGES, prose
 
 STORY = prose("story", 40)
@@ -58,6 +52,33 @@ def test_hand_checked_pages(weights, page, text):
     assert main_text(page, weights) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><p>{a}</p><div class=ad>buy</div><p>{b}</p></div>",
+        "<main><p>{a}</p><div><img src=x></div><p>{b}</p></main>",
+        "<div><div>{a}</div><div>{b}</div></div><div id=x>{short}</div>",
+        "<div><p>{short}</p></div><div><p>{a}</p><p>{b}</p></div><div><div><p>{short}</p></div></div>",
+        "<table><tr><td>{short}</td><td>{a}<br>{b}</td></tr><tr><td>{short}</td></tr></table>",
+        "<div><p>{a}</p><table><tr><th>{b}</th></tr></table></div><div>{short}</div>",
+        "<article><p>{a}</p>" + LINKS + "<p>{b}</p></article>",
+        "</article><article><p>{a}</p><p>{b}</p></article><div><p>{long}</p></div>",
+        "<div><h1>{a}</h1><div><p>{b}</p></div></div><div><p>{long}</p></div>",
+        "<div><h1>Site</h1><p>Motto</p></div><div><p>{a}</p><p>{b}</p></div>",
+    ],
+)
+def test_the_text_is_whole_and_alone_where_no_name_marks_the_furniture(weights, layout):
+    texts = {name: prose(name, n_words) for name, n_words in {"a": 60, "b": 40, "short": 25, "long": 400}.items()}
+    assert main_text(layout.format(**texts), weights) == "{a} {b}".format(**texts)
+
+
+def test_unseen_pages_in_varied_layouts(spark, weights):
+    seen = frame(spark, PAGES, [(seed, "u", varied_page(seed)[0]) for seed in range(400)])
+    unseen = [varied_page(seed) for seed in range(400, 1_000)]
+    for learned in (weights, fit_weights(label_by_markup(seen))):
+        assert sum(main_text(page, learned) == text for page, text in unseen) >= 0.97 * len(unseen)
+
+
 def test_labels_from_markup_count_code_points(spark):
     pages = ["\N{GRINNING FACE}" * 30 + "<article>a</article>b", "<article></article>" * 2, "<article>cut off", "none"]
     ((page, start, end),) = tuples(label_by_markup(frame(spark, PAGES, [(0, "u", page) for page in pages])))
@@ -70,7 +91,7 @@ def test_labelled_pages_teach_which_tags_end_the_content(spark, weights):
     schema = columns(html=STRING, content_start=BIGINT, content_end=BIGINT)
     learned = fit_weights(frame(spark, schema, [(page, len(before), len(before + content))] * 20))
     assert main_text(page, learned) == f"{STORY} The very end." != main_text(page, weights)
-    assert all((weight > 0) == (kind in (WORDS, LINK_WORDS)) for kind, weight in learned.items())
+    assert all((weight > 0) == (kind in (WORDS, LINK_WORDS, SIDE_WORDS)) for kind, weight in learned.items())
 
 
 @settings(database=None, deadline=None)
