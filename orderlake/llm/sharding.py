@@ -3,7 +3,8 @@
 
 Linked documents start spread evenly. In each pass a join tells every one of them where its neighbours are, it asks
 for the shard that would cut most links fewer, and requests are granted, best first, within each shard's quotas of
-bytes in and out. Documents without links lose nothing wherever they go, so they come last and level the shards.
+bytes in and out. Documents without links lose nothing wherever they go, so they come last and level the shards:
+the large ones roughly, then the small ones finely.
 """
 
 from collections.abc import Sequence
@@ -23,8 +24,9 @@ def assign_shards(
     """Add `shard` and a gapless `slot` from 0 to `docs` (`doc_id`, `size`), replacing columns of those names.
 
     `links` (`a`, `b`) are undirected; repeated ones count once, and those to itself, null or an absent id not at
-    all. No shard is further from the mean size than the share `slack` plus the largest document, so a group too
-    large for a shard is split. Ties go by hashes of the ids, and the result does not depend on the input's layout.
+    all. No shard is further from the mean size than the share `slack`, the largest document and an average one
+    together, so a group too large for a shard is split. With enough small unlinked documents the largest drops out
+    of that bound. Ties go by hashes of the ids, and the result does not depend on the input's layout.
     Propagation has converged once a pass moves no more than the share `settled` of the linked documents.
 
     Rows that share an id, or have none, stay together in slots of their own. A null size counts as 0, other
@@ -55,7 +57,7 @@ def assign_shards(
         outcome = [F.coalesce("target", "shard").alias("shard"), F.col("target").isNotNull().alias("moved")]
         labels = labels.join(granted, "doc_id", "left").select("doc_id", "size", *outcome)
 
-    shards = labels.drop("moved").union(_level(nodes.where(~F.col("linked")), total[False], loads)).drop("size")
+    shards = labels.drop("moved").union(_fill(nodes.where(~F.col("linked")), total[False], loads)).drop("size")
     rows = docs.drop("shard", "slot").select("doc_id", F.lit(1).alias("size"), F.struct("*").alias("row"))
     rows = rows.withColumn("row_hash", F.xxhash64(F.col("row").cast("string")))
     placed = materialize(join_nulls_equal(rows, shards, ["doc_id"], "inner"), "shards")
@@ -107,6 +109,16 @@ def _within_quota(requests: DataFrame, shard: str, quota: str) -> DataFrame:
     return queue.where(F.col("queued") + F.col("size") <= F.col(quota)).select("doc_id", "target")
 
 
+def _fill(nodes: DataFrame, total: int, loads: Sequence[int]) -> DataFrame:
+    """Level the shards with the `nodes` above their average size, and then what those leave uneven with the others."""
+    is_large = F.col("size") > total / max(nodes.count(), 1)
+    large_total = nodes.where(is_large).agg(F.zeroifnull(F.sum("size"))).first()[0]
+    large = materialize(_level(nodes.where(is_large), large_total, loads), "large")
+    added = dict(large.groupBy("shard").sum("size").collect())
+    loads = [load + added.get(shard, 0) for shard, load in enumerate(loads)]
+    return large.union(_level(nodes.where(~is_large), total - large_total, loads))
+
+
 def _level(nodes: DataFrame, total: int, loads: Sequence[int]) -> DataFrame:
     """Pour `nodes` of `total` size into the shards so that the emptiest rise to one level."""
     level = min((total + held) / n_lowest for n_lowest, held in enumerate(accumulate(sorted(loads)), 1))

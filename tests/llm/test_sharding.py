@@ -70,6 +70,12 @@ def test_the_corpus_is_even_with_equal_texts_together(spark, large_dir):
     assert len(homes) == len(set(texts.values()))
 
 
+def test_small_documents_even_out_what_large_ones_leave(spark):
+    docs = frame(spark, SIZED, [(doc_id, 1_000 if doc_id < 25 else 10) for doc_id in range(2_525)])
+    loads = tuples(assign_shards(docs, frame(spark, LINKS, []), 10).groupBy("shard").sum("size"))
+    assert [load for _, load in loads] == pytest.approx([5_000] * 10, abs=10)
+
+
 def test_shard_files_hold_their_rows_in_slot_order(spark, tmp_path):
     docs = frame(spark, SIZED, [(doc_id, 1) for doc_id in range(300)])
     write_shards(assign_shards(docs, frame(spark, LINKS, []), 3), f"{tmp_path}/shards")
