@@ -28,6 +28,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 BLOATED_VERSIONS_PER_KEY = 2
 MANY_FILES = 50
 SMALL_FILE_ROWS = 100_000
+# Compaction first looks for old versions of one key in this many.
+KEYS_PER_PROBE = 64
 
 
 @dataclass(frozen=True)
@@ -193,12 +195,24 @@ class Table:
             self.spark.catalog.refreshTable(self.name)
 
     def compact(self) -> None:
-        """Physically remove all superseded and deleted versions. Partitions without any are not rewritten."""
+        """Physically remove all superseded and deleted versions. Partitions without any are not rewritten.
+
+        A few keys are usually enough to prove that a partition is due. All keys are counted only in the others.
+        """
         surplus = F.count("*") > 1
         if self.spec.takes_deletes:
             surplus |= F.bool_or(DELETED)
-        keys = self.read().groupBy(*dict.fromkeys([*self.spec.key, *self.spec.partition_columns]))
-        self._keep_current(keys.agg(surplus.alias("due")), sparing=F.lit(False))
+        key = [name for name in self.spec.key if name != self.spec.partition_by]
+
+        def findings(rows: DataFrame, is_counted: Column) -> dict:
+            counted = F.when(is_counted, F.struct(*key)).alias("counted")
+            keys = rows.groupBy(*self.spec.partition_columns, counted).agg(surplus.alias("surplus"))
+            return self._by_partition(keys, F.bool_or(F.col("surplus") & F.col("counted").isNotNull()))
+
+        is_due = findings(self.read(), F.pmod(F.xxhash64(*self.spec.key), KEYS_PER_PROBE) == 0)
+        if unproven := [partition for partition, due in is_due.items() if not due]:
+            is_due |= findings(self._rows_in(unproven), F.lit(True))
+        self._keep_current(is_due, sparing=F.lit(False))
 
     def tidy_up(self, sparing: Column) -> None:
         """Compact only the partitions that are mostly old versions or have many small files.
@@ -210,19 +224,21 @@ class Table:
         due = (files >= MANY_FILES) & (rows < files * SMALL_FILE_ROWS)
         if self.spec.version:
             due |= rows > F.approx_count_distinct(F.xxhash64(*self.spec.key)) * BLOATED_VERSIONS_PER_KEY
-        partitions = self.spark.table(self.name).groupBy(*self.spec.partition_columns)
-        self._keep_current(partitions.agg(due.alias("due")), sparing)
+        self._keep_current(self._by_partition(self.spark.table(self.name), due), sparing)
 
-    def _keep_current(self, findings: DataFrame, sparing: Column) -> None:
-        """Rewrite the partitions in which some finding is `due`."""
-        due, versions, partitions = findings.where("due"), self.read(), []
-        if self.spec.partition_by:
-            partitions = self.partitions_of(due)
-            if not partitions:
-                return
-            versions = versions.where(self.in_partitions(partitions))
-        elif due.isEmpty():
+    def _by_partition(self, rows: DataFrame, aggregate: Column) -> dict:
+        """The aggregate of each partition's rows. An unpartitioned table has the one partition None."""
+        return dict(rows.groupBy(self.spec.partition_by or F.lit(None)).agg(aggregate).collect())
+
+    def _rows_in(self, partitions: Collection) -> DataFrame:
+        return self.read().where(self.in_partitions(partitions)) if self.spec.partition_by else self.read()
+
+    def _keep_current(self, is_due: dict, sparing: Column) -> None:
+        """Rewrite the partitions that are due."""
+        partitions = [partition for partition, due in is_due.items() if due]
+        if not partitions:
             return
+        versions = self._rows_in(partitions)
         current = self.current(versions.where(~sparing)).withColumn(DELETED, F.lit(False))
         self.rewrite(versions.where(sparing).unionByName(current.select(*versions.columns)), partitions)
 

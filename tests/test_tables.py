@@ -47,6 +47,26 @@ def test_compaction_rewrites_only_untidy_partitions_and_only_once(warehouse, rev
     assert data_files(warehouse.folder.path) == files
 
 
+def test_compaction_counts_all_keys_only_where_a_few_prove_nothing(spark, warehouse):
+    table = warehouse.table(VERSIONED)
+    stock = [(item, shelf, "old") for shelf in "abc" for item in range(1_000)]
+    table.upsert(frame(spark, ITEM, stock), revision=1)
+    table.upsert(frame(spark, ITEM, [*stock[:1_000], (7, "b", "new")]), revision=2)
+    with patch.object(Table, "_rows_in", autospec=True, side_effect=Table._rows_in) as rows_in:
+        table.compact()
+    assert [sorted(call.args[1]) for call in rows_in.call_args_list] == [["b", "c"], ["a", "b"]]
+    assert table.read().count() == len(stock)
+
+
+def test_an_unpartitioned_table_is_compacted_too(spark, warehouse):
+    table = warehouse.table(replace(VERSIONED, partition_by=None))
+    table.compact()
+    for revision in (1, 2):
+        table.upsert(frame(spark, ITEM, [(1, "a", "same"), (None, None, "no key")]), revision=revision)
+    table.compact()
+    assert_same_rows(tuples(table.read(), "item", "revision"), [(1, 2), (None, 2)])
+
+
 def test_tidying_up_rewrites_only_bloated_partitions_and_spares_versions(spark, revised):
     for revision in (3, 4):
         revised.upsert(frame(spark, ITEM, [(1, "a", "again")]), revision=revision)
