@@ -5,6 +5,8 @@ messages go to `<target>_dead_letters` as they arrive.
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,22 +54,25 @@ def ingest_full_batches(messages: DataFrame, target: StreamTarget, batch_size: i
     progress, backlog = target.side_table(PROGRESS), backlog_folder(messages)
     fetched = backlog and target.side_table(FETCHED)
 
-    def in_offset_order(batch: DataFrame, standing: DataFrame, trigger: Trigger) -> DataFrame:
+    def fetch_skipped(offsets: DataFrame, standing: DataFrame, trigger: Trigger) -> DataFrame:
         # Once a trigger has stored batches, its repeat must form the same ones, whatever has landed since.
         is_own = F.col(TRIGGER_NO) == trigger.number
         if not trigger.may_be_repeat or (orders.lacks(is_own) and progress.lacks(is_own)):
-            trigger.append(fetched, _skipped(batch, read_log(batch.sparkSession, backlog), standing))
-        undelivered = batch.join(trigger.earlier(fetched), list(MESSAGE_KEY), "left_anti")
-        return undelivered.unionByName(fetched.read().where(is_own).drop(TRIGGER_NO))
+            trigger.append(fetched, _skipped(offsets, read_log(offsets.sparkSession, backlog), standing))
+        return fetched.read().where(is_own).drop(TRIGGER_NO)
 
     def handle(batch: DataFrame, trigger: Trigger) -> None:
         before = progress.current(trigger.earlier(progress))
         standing = before.select("partition_id", "last_offset")
-        with cached(in_offset_order(batch, standing, trigger) if backlog else batch) as arrived:
-            placed = lookup(arrived, standing, ["partition_id"])
+        with _cached_offsets(batch, from_files=bool(backlog)) as offsets:
+            if backlog:
+                skipped = fetch_skipped(offsets, standing, trigger)
+                batch = batch.join(trigger.earlier(fetched), list(MESSAGE_KEY), "left_anti").unionByName(skipped)
+                offsets = offsets.union(skipped.select(*MESSAGE_KEY))
+            placed = lookup(batch, standing, ["partition_id"], like=offsets)
             is_late = F.coalesce(F.col("message_offset") <= F.col("last_offset"), F.lit(False))
             timely, late = (placed.where(test).drop("last_offset") for test in (~is_late, is_late))
-            with cached(_continued_batches(timely, before, batch_size)) as batched:
+            with cached(_continued_batches(timely, offsets, before, batch_size)) as batched:
                 _write(batched, trigger, orders, dead_letters, late)
                 trigger.upsert(progress, _progress_after(batched))
 
@@ -84,26 +89,35 @@ def ingest_without_waiting(
     its completion days later. `batch_no` counts from 0 within each `trigger_no`.
     """
     orders, dead_letters = target.table(STREAM_ORDERS), target.side_table(DEAD_LETTERS)
+    backlog = backlog_folder(messages)
 
     def handle(batch: DataFrame, trigger: Trigger) -> None:
-        with cached(batch) as arrived, cached(_closed_batches(arrived, batch_size)) as batched:
-            _write(batched, trigger, orders, dead_letters, late=arrived.limit(0))
+        with _cached_offsets(batch, from_files=bool(backlog)) as offsets:
+            with cached(_closed_batches(batch, offsets, batch_size)) as batched:
+                _write(batched, trigger, orders, dead_letters, late=batch.limit(0))
 
     target.run(messages, handle)
     return orders.read()
 
 
-def _continued_batches(arrived: DataFrame, progress: DataFrame, size: int) -> DataFrame:
+@contextmanager
+def _cached_offsets(batch: DataFrame, from_files: bool) -> Iterator[DataFrame]:
+    """The partitions and offsets of a trigger. Payloads are cached too only if a broker would have to resend them."""
+    with cached(batch.select(*MESSAGE_KEY) if from_files else batch) as kept:
+        yield kept.select(*MESSAGE_KEY)
+
+
+def _continued_batches(arrived: DataFrame, offsets: DataFrame, progress: DataFrame, size: int) -> DataFrame:
     """Batches of the waiting messages and the new ones (`is_new`), numbered on from where each partition stood."""
     waiting = progress.select(F.inline("waiting"), F.lit(False).alias("is_new"))
-    batched = in_batches(arrived.withColumn("is_new", F.lit(True)).unionByName(waiting), size, like=arrived)
+    batched = in_batches(arrived.withColumn("is_new", F.lit(True)).unionByName(waiting), size, like=offsets)
     standing = progress.select("partition_id", "last_offset", "next_batch_no")
     batch_no = F.col("batch_no") + F.zeroifnull("next_batch_no")
-    return lookup(batched, standing, ["partition_id"], like=arrived).withColumn("batch_no", batch_no)
+    return lookup(batched, standing, ["partition_id"], like=offsets).withColumn("batch_no", batch_no)
 
 
-def _closed_batches(arrived: DataFrame, size: int) -> DataFrame:
-    return in_batches(arrived, size).withColumns({"is_full": F.lit(True), "is_new": F.lit(True)})
+def _closed_batches(arrived: DataFrame, offsets: DataFrame, size: int) -> DataFrame:
+    return in_batches(arrived, size, like=offsets).withColumns({"is_full": F.lit(True), "is_new": F.lit(True)})
 
 
 def _skipped(arrived: DataFrame, stored: DataFrame, standing: DataFrame) -> DataFrame:

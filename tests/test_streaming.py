@@ -246,3 +246,12 @@ def test_a_late_message_joins_two_sessions(inbox, target):
     assert windows.track_sessions(inbox.stream, target).count() == 2
     inbox.deliver([message(2, 1, hours=0.5)])
     assert tuples(windows.track_sessions(inbox.stream, target)) == [(0, START, START + timedelta(hours=1), 3, 0, 2)]
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_full_batches, ingest.ingest_without_waiting])
+def test_messages_from_files_are_cached_only_once_they_are_decoded(inbox, target, job):
+    inbox.deliver([message(offset, offset) for offset in range(20)])
+    with patch.object(ingest, "cached", side_effect=ingest.cached) as cached:
+        assert job(inbox.stream, target).count() == 20
+    offsets, decoded = (call.args[0].columns for call in cached.call_args_list)
+    assert offsets == list(landing.MESSAGE_KEY) and "order_id" in decoded
