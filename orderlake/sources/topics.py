@@ -106,7 +106,16 @@ def subscribe(
         options = source.reader_options(spark.sparkContext.defaultParallelism, max_per_trigger)
         return from_kafka_records(spark.readStream.load(format="kafka", **options))
     messages = watch_folder(spark, source, ORDER_MESSAGES, max_per_trigger, max_bytes)
-    return messages.withMetadata("message_offset", {"backlog": source}) if max_per_trigger or max_bytes else messages
+    return as_files(messages, backlog=source if max_per_trigger or max_bytes else None)
+
+
+def as_files(messages: DataFrame, backlog: str | None = None) -> DataFrame:
+    """Tell consumers that a stream comes straight from files, which are cheaper to read again than to cache."""
+    return messages.withMetadata("message_offset", {"from_files": True, **({"backlog": backlog} if backlog else {})})
+
+
+def is_from_files(messages: DataFrame) -> bool:
+    return messages.schema["message_offset"].metadata.get("from_files", False)
 
 
 def backlog_folder(messages: DataFrame) -> str | None:

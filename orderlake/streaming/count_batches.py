@@ -4,35 +4,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.cleaning import LENIENT
+from orderlake.operators.joins import join_nulls_equal
 from orderlake.operators.ordered_groups import OrderedGroups, group_size, position
 from orderlake.sources.topics import decode
 
 DEFAULT_BATCH_SIZE = 10
 
+# Offset ranges are broadcast for up to this many topic partitions. With more, the messages are sorted instead.
+MAX_BROADCAST_PARTITIONS = 100_000
+
 
 def in_batches(messages: DataFrame, size: int, like: DataFrame | None = None) -> DataFrame:
     """Decode the messages and add `batch_no`, from 0 in each partition, `is_full` and `survives`.
 
     Messages fill batches in offset order, readable or not; gaps in the offsets don't count. A survivor is
-    its batch's first readable message of an order id, if that passes the lenient rules. A partition's
-    messages are numbered in slices, so even a topic with one partition is spread over many tasks. Only
-    unreadable messages and those of incomplete batches keep their payload.
+    its batch's first readable message of an order id, if that passes the lenient rules. Even a topic with
+    one partition is spread over many tasks. Only unreadable messages and those of incomplete batches keep
+    their payload.
     """
     if size < 1:
         raise ValueError("a batch needs at least one message")
-    partitions = OrderedGroups.of(messages, ["partition_id"], ["message_offset"], like)
     batched = (
-        partitions.with_columns(place=position(), queued=group_size())
-        .rows.withColumn("batch_no", F.expr(f"(place - 1) div {size:d}"))
+        _numbered(messages, like)
+        .withColumn("batch_no", F.expr(f"(place - 1) div {size:d}"))
         .withColumn("is_full", (F.col("batch_no") + 1) * size <= F.col("queued"))
         .drop("place", "queued")
-        .repartition("batch_no", "partition_id")
     )
     readable_offset = F.when(F.col("fault").isNull(), F.col("message_offset"))
     first_offset = F.min(readable_offset).over(Window.partitionBy("batch_no", "partition_id", "order_id"))
     survives = first_offset.eqNullSafe(F.col("message_offset")) & LENIENT.passes()
     still_needed = F.when(F.col("fault").isNotNull() | ~F.col("is_full"), F.col("payload"))
-    return decode(batched).withColumn("payload", still_needed).withColumn("survives", survives)
+    decoded = decode(batched).withColumn("payload", still_needed)
+    return decoded.repartition("batch_no", "partition_id").withColumn("survives", survives)
 
 
 def batch_log(messages: DataFrame, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
@@ -54,3 +57,36 @@ def batch_log(messages: DataFrame, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
             outcome.alias("outcome"),
         )
     )
+
+
+def _numbered(messages: DataFrame, like: DataFrame | None) -> DataFrame:
+    """Add each message's `place` in its partition, from 1, and how many are `queued` there.
+
+    Where offsets prove to be consecutive, a subtraction gives the place. Otherwise partitions are sorted in slices.
+    """
+    ranges = _offset_ranges(messages).limit(MAX_BROADCAST_PARTITIONS + 1).toArrow()
+    if 0 < len(ranges) <= MAX_BROADCAST_PARTITIONS and all(ranges["is_consecutive"].to_pylist()):
+        starts = messages.sparkSession.createDataFrame(ranges.drop_columns("is_consecutive"))
+        joined = join_nulls_equal(messages, F.broadcast(starts), ["partition_id"], "inner")
+        return joined.withColumn("place", F.col("message_offset") - F.col("_lowest") + 1).drop("_lowest")
+    partitions = OrderedGroups.of(messages, ["partition_id"], ["message_offset"], like)
+    return partitions.with_columns(place=position(), queued=group_size()).rows
+
+
+def _offset_ranges(messages: DataFrame) -> DataFrame:
+    """Each partition's lowest offset, its number of messages, and whether no offset is missing or repeated.
+
+    Distinct offsets are counted as bits, 64 to a row, so that a repeat cannot hide a gap and little is shuffled.
+    """
+    offset = F.col("message_offset")
+    blocks = messages.groupBy("partition_id", F.shiftright(offset, 6)).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(message_offset & 63))")).alias("seen"),
+        F.count("*").alias("messages"),
+        F.min(offset).alias("lowest"),
+        F.max(offset).alias("highest"),
+    )
+    queued, span = F.sum("messages"), F.try_subtract(F.max("highest"), F.min("lowest"))
+    is_consecutive = queued.eqNullSafe(F.sum(F.bit_count("seen"))) & span.eqNullSafe(queued - 1)
+    return blocks.groupBy("partition_id").agg(
+        F.min("lowest").alias("_lowest"), queued.alias("queued"), is_consecutive.alias("is_consecutive")
+    )

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from orderlake.operators.cleaning import LENIENT, priced
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import join_nulls_equal, lookup
 from orderlake.schemas import BIGINT, ORDER_MESSAGES, SHOP_ORDER, TAX_AND_MONTH, columns
-from orderlake.sources.topics import backlog_folder, read_log
+from orderlake.sources.topics import backlog_folder, is_from_files, read_log
 from orderlake.streaming.count_batches import DEFAULT_BATCH_SIZE, in_batches
 from orderlake.streaming.landing import DEAD_LETTERS, MESSAGE_KEY, as_dead_letters
 from orderlake.streaming.runner import TRIGGER_NO, StreamTarget, Trigger, appended_table, updated_table
@@ -64,7 +64,7 @@ def ingest_full_batches(messages: DataFrame, target: StreamTarget, batch_size: i
     def handle(batch: DataFrame, trigger: Trigger) -> None:
         before = progress.current(trigger.earlier(progress))
         standing = before.select("partition_id", "last_offset")
-        with _cached_offsets(batch, from_files=bool(backlog)) as offsets:
+        with _cached_offsets(batch, is_from_files(messages)) as offsets:
             if backlog:
                 skipped = fetch_skipped(offsets, standing, trigger)
                 batch = batch.join(trigger.earlier(fetched), list(MESSAGE_KEY), "left_anti").unionByName(skipped)
@@ -89,10 +89,9 @@ def ingest_without_waiting(
     its completion days later. `batch_no` counts from 0 within each `trigger_no`.
     """
     orders, dead_letters = target.table(STREAM_ORDERS), target.side_table(DEAD_LETTERS)
-    backlog = backlog_folder(messages)
 
     def handle(batch: DataFrame, trigger: Trigger) -> None:
-        with _cached_offsets(batch, from_files=bool(backlog)) as offsets:
+        with _cached_offsets(batch, is_from_files(messages)) as offsets:
             with cached(_closed_batches(batch, offsets, batch_size)) as batched:
                 _write(batched, trigger, orders, dead_letters, late=batch.limit(0))
 
@@ -148,8 +147,12 @@ def _write(batched: DataFrame, trigger: Trigger, orders: Table, dead_letters: Ta
 
 
 def _progress_after(batched: DataFrame) -> DataFrame:
-    return batched.groupBy("partition_id").agg(
+    """Only the waiting messages enter `collect_list`, which sorts all its input once a task meets many groups."""
+    reached = batched.groupBy("partition_id").agg(
         F.max("message_offset").alias("last_offset"),
         F.max(F.col("batch_no") + F.col("is_full").cast("int")).alias("next_batch_no"),
-        F.collect_list(F.when(~F.col("is_full"), F.struct(*ORDER_MESSAGES.names))).alias("waiting"),
     )
+    messages = F.collect_list(F.struct(*ORDER_MESSAGES.names)).alias("waiting")
+    waiting = batched.where(~F.col("is_full")).groupBy("partition_id").agg(messages)
+    progress = join_nulls_equal(reached, waiting, ["partition_id"], "left")
+    return progress.withColumn("waiting", F.coalesce("waiting", F.array()))

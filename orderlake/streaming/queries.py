@@ -12,12 +12,14 @@ from orderlake.warehouse.catalog import scratch_warehouse
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the order messages in batches of ten and append them to a table."""
-    return ingest.ingest_full_batches(_messages(spark, data_dir), _target(spark, "orders_stream_clean"))
+    messages = topics.as_files(_messages(spark, data_dir))
+    return ingest.ingest_full_batches(messages, _target(spark, "orders_stream_clean"))
 
 
 def stream_ingest_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and append whatever messages each trigger brings, without waiting for full batches."""
-    return ingest.ingest_without_waiting(_messages(spark, data_dir), _target(spark, "orders_stream_live"))
+    messages = topics.as_files(_messages(spark, data_dir))
+    return ingest.ingest_without_waiting(messages, _target(spark, "orders_stream_live"))
 
 
 def publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:

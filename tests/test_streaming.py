@@ -14,6 +14,7 @@ from orderlake.operators.joins import lookup
 from orderlake.schemas import ORDER_FEED, ORDER_MESSAGES, SHOP_ORDER
 from orderlake.sources.topics import publish, subscribe
 from orderlake.streaming import expected_sql, feed_files, ingest, landing, order_state, timeouts, windows
+from orderlake.streaming.count_batches import in_batches
 from orderlake.streaming.runner import StreamTarget
 from tests.helpers import assert_matches_sql, frame, physical_plan, stopped_at_write, tuples, write_table
 from tests.odd_tables import odd_tables
@@ -255,3 +256,36 @@ def test_messages_from_files_are_cached_only_once_they_are_decoded(inbox, target
         assert job(inbox.stream, target).count() == 20
     offsets, decoded = (call.args[0].columns for call in cached.call_args_list)
     assert offsets == list(landing.MESSAGE_KEY) and "order_id" in decoded
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_full_batches, ingest.ingest_without_waiting])
+def test_a_folder_read_in_one_trigger_is_not_cached_before_it_is_decoded(spark, inbox, target, job):
+    inbox.deliver([message(offset, offset) for offset in range(20)])
+    with patch.object(ingest, "cached", side_effect=ingest.cached) as cached:
+        assert job(subscribe(spark, str(inbox.folder)), target).count() == 20
+    assert cached.call_args_list[0].args[0].columns == list(landing.MESSAGE_KEY)
+
+
+@pytest.mark.parametrize(
+    ("offsets", "shuffles"),
+    [
+        ([*range(-70, 131)], 1),
+        ([*range(2**63 - 5, 2**63)], 1),
+        ([0, 1, 5, 6, 7], 2),
+        ([0, 0, 1, 2, 4], 2),
+        ([None, 0, 2], 2),
+        ([-(2**63), 0, 2**63 - 1], 2),
+    ],
+)
+def test_only_consecutive_offsets_are_numbered_without_a_shuffle(spark, offsets, shuffles):
+    partitions = {0: offsets, None: [7, 8, 9]}
+    rows = [(partition, *message(offset, 1)[1:]) for partition, held in partitions.items() for offset in held]
+    batched = in_batches(frame(spark, ORDER_MESSAGES, rows[::-1]), 2)
+    expected = [
+        (partition, offset, place // 2, place < len(held) - 1)
+        for partition, held in partitions.items()
+        for place, offset in enumerate(held)
+    ]
+    found = tuples(batched, "partition_id", "message_offset", "batch_no", "is_full")
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    assert physical_plan(batched.select("*")).count("Exchange hashpartitioning") == shuffles
